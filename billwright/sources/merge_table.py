@@ -1,0 +1,78 @@
+"""A Parquet table that takes batches of changes without being rewritten for each of them."""
+
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from billwright.sources.outputs import OutputFolder
+from billwright.sources.storage import Location, empty_table
+
+Resolver = Callable[[DataFrame], DataFrame]
+
+MERGE_NUMBER = "merge_number"
+_SNAPSHOT = "snapshot"
+_CHANGES = "changes"
+
+
+def newest_wins(keys: Sequence[str], *recency: str) -> Resolver:
+    """Keeps, per key, the rows with the greatest ``recency`` columns from the last merge that had them."""
+
+    def resolve(rows: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, (*recency, MERGE_NUMBER)))
+        return rows.withColumn("age", F.rank().over(newest_first)).where("age = 1").drop("age")
+
+    return resolve
+
+
+class MergeTable:
+    """A snapshot plus the batches merged since; ``resolve`` says which of their rows count.
+
+    A merge costs as much as its batch and is all or nothing. Every ``snapshot_every`` merges the
+    rows are resolved into a new snapshot, which keeps reading cheap.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, resolve: Resolver, snapshot_every: int = 32
+    ):
+        self.folder = OutputFolder(spark, path)
+        self._spark = spark
+        self._columns = schema.names
+        self._stored_schema = StructType([*schema, StructField(MERGE_NUMBER, IntegerType())])
+        self._resolve = resolve
+        self._snapshot_every = snapshot_every
+
+    def _parts(self) -> list[Location]:
+        parts = []
+        for version in self.folder.versions():
+            if version.has(_SNAPSHOT):
+                return [*parts, version.location / _SNAPSHOT]
+            parts.append(version.location / _CHANGES)
+        return parts
+
+    def _load(self, parts: Sequence[Location]) -> DataFrame:
+        if not parts:
+            return empty_table(self._spark, self._stored_schema)
+        return self._spark.read.schema(self._stored_schema).parquet(*[part.pattern for part in parts])
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or its rows with the given ``keys``; later merges do not change them."""
+        parts = self._parts()
+        rows = self._load(parts)
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi")
+        return (self._resolve(rows) if len(parts) > 1 else rows).selectExpr(*self._columns)
+
+    def merge(self, batch: DataFrame, beside: Mapping[str, DataFrame] | None = None) -> None:
+        """Merge a batch. The tables in ``beside`` are published in the same step."""
+        parts = self._parts()
+        with self.folder.publish() as version:
+            changes = batch.selectExpr(*self._columns, f"{version.number} AS {MERGE_NUMBER}")
+            if 0 < len(parts) < self._snapshot_every:
+                version.write_table(_CHANGES, changes)
+            else:
+                stored = changes.unionByName(self._load(parts)) if parts else changes
+                version.write_table(_SNAPSHOT, self._resolve(stored))
+            for name, rows in (beside or {}).items():
+                version.write_table(name, rows)

@@ -23,7 +23,8 @@ _FIELD = rf'(?:"({_INSIDE_QUOTES})"?)?+([^,\r\n]*+)'
 
 def csv_body(reply: ColumnOrName) -> Column:
     """The stripped reply without the CSV code fence around it, if it has one."""
-    return F.regexp_replace(strip(reply), r"\A```csv\n|\n```\z", "")
+    opened = F.regexp_replace(strip(reply), r"\A```csv\n", "")
+    return F.regexp_replace(opened, r"\n```\z", "")
 
 
 def has_open_quote(body: ColumnOrName) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from billwright.functions.columns import ColumnOrName
+from billwright.functions.columns import ColumnOrName, as_column
 from billwright.functions.numbers import ascii_digits
 from billwright.functions.text import matches, or_empty, regex, strip
 
@@ -11,6 +11,7 @@ SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 
 # Forms in which a model writes dates and times, and the words that mean it found none.
+_ALREADY_UNIFORM = r"\A(?:[0-9]{2}\.[0-9]{2}\.[0-9]{4})?\z"
 _NO_DATE = r"\A(?:none|nan|null)\z|wex|unknown"
 _DAY_FIRST = r"(\d{1,2})[/.-](\d{1,2})[/.-](\d{2,4})"
 _YEAR_FIRST = r"(\d{4})[/.-](\d{1,2})[/.-](\d{1,2})"
@@ -20,10 +21,10 @@ _TIME = r"(\d{1,2}):(\d{1,2})(?::(\d{1,2}))?"
 
 # Forms that count as a real date, each with its rewriting to year-month-day.
 _CALENDAR_FORMS = (
-    (r"\A([0-9]{1,2})[/.-]([0-9]{1,2})[/.-]((?:19|20)[0-9]{2})\z", "$3-$2-$1"),
-    (r"\A([0-9]{1,2})[/.-]([0-9]{1,2})[/.-]([0-9]{2})\z", "20$3-$2-$1"),
-    (r"\A((?:19|20)[0-9]{2})[/.-]([0-9]{1,2})[/.-]([0-9]{1,2})\z", "$1-$2-$3"),
-    (r"\A([0-9]{2})([0-9]{2})((?:19|20)[0-9]{2})\z", "$3-$2-$1"),
+    (r"([0-9]{1,2})[/.-]([0-9]{1,2})[/.-]((?:19|20)[0-9]{2})", "$3-$2-$1"),
+    (r"([0-9]{1,2})[/.-]([0-9]{1,2})[/.-]([0-9]{2})", "20$3-$2-$1"),
+    (r"((?:19|20)[0-9]{2})[/.-]([0-9]{1,2})[/.-]([0-9]{1,2})", "$1-$2-$3"),
+    (r"([0-9]{2})([0-9]{2})((?:19|20)[0-9]{2})", "$3-$2-$1"),
 )
 
 
@@ -41,15 +42,16 @@ def normalize_date(value: ColumnOrName) -> Column:
     This only rearranges digits and checks no calendar. A day-first date is looked for first,
     anywhere in the text, so '2024-06-15' becomes '24.06.2015'. Reports use ``parse_date`` instead.
     """
+    year = F.regexp_replace(_group(value, _DAY_FIRST, 3), r"\A(..)\z", "20$1")
+    day_first = F.concat_ws(".", *_padded(value, _DAY_FIRST, 1, 2), year)
+    year_first = F.concat_ws(".", *_padded(value, _YEAR_FIRST, 3, 2), _group(value, _YEAR_FIRST, 1))
     text = strip(value)
-    year = F.regexp_replace(_group(text, _DAY_FIRST, 3), r"\A(..)\z", "20$1")
-    day_first = F.concat_ws(".", *_padded(text, _DAY_FIRST, 1, 2), year)
-    year_first = F.concat_ws(".", *_padded(text, _YEAR_FIRST, 3, 2), _group(text, _YEAR_FIRST, 1))
     digits_only = F.regexp_replace(text, r"\A(..)(..)(....).*", "$1.$2.$3")
     return (
-        F.when(matches(value, _NO_DATE, ignore_case=True), "")
-        .when(matches(text, _DAY_FIRST), day_first)
-        .when(matches(text, _YEAR_FIRST), year_first)
+        F.when(matches(value, _ALREADY_UNIFORM), as_column(value))
+        .when(matches(value, _NO_DATE, ignore_case=True), "")
+        .when(matches(value, _DAY_FIRST), day_first)
+        .when(matches(value, _YEAR_FIRST), year_first)
         .when(matches(ascii_digits(text), _DIGITS_ONLY), digits_only)
         .otherwise(or_empty(text))
     )
@@ -63,9 +65,9 @@ def normalize_time(value: ColumnOrName) -> Column:
 
 def parse_date(value: ColumnOrName) -> Column:
     """A real day in 1900-2099 written D.M.YYYY, D.M.YY, YYYY.M.D or DDMMYYYY; anything else is null."""
-    text = strip(value)
-    forms = [F.when(matches(text, form), F.regexp_replace(text, form, iso)) for form, iso in _CALENDAR_FORMS]
-    return F.coalesce(*forms).try_cast("date")
+    forms = [(rf"\A\s*+{form}\s*+\z", iso) for form, iso in _CALENDAR_FORMS]
+    rewritten = [F.when(matches(value, form), F.regexp_replace(value, regex(form), iso)) for form, iso in forms]
+    return F.coalesce(*rewritten).try_cast("date")
 
 
 def parse_iso_date(value: ColumnOrName) -> Column:

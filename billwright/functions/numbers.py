@@ -6,12 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from billwright.functions.columns import ColumnOrName, as_column, let
-from billwright.functions.text import matches, strip
+from billwright.functions.text import WHITE_SPACE, matches
 
 AMOUNT = "decimal(18,4)"
 SUM = "decimal(28,4)"
 
 _UNSIGNED_AMOUNT = r"[€£$]?(?:[0-9]{1,9}|[0-9]{1,3}(?:,[0-9]{3}){1,2})(?:\.[0-9]{1,4})?%?"
+_BARE_AMOUNT = r"\A[0-9]{1,9}(?:\.[0-9]{1,4})?\z"
 _ANY_NUMBER = r"\A\d+(?:\.\d+)?\z"
 _SHORT_NUMBER = r"\A[0-9]{1,12}(?:\.[0-9]{1,6})?\z"
 
@@ -30,9 +31,9 @@ def parse_amount(value: ColumnOrName) -> Column:
 
     An amount has at most nine digits before the point and four after it.
     """
-    text = strip(value)
-    is_amount = matches(text, rf"\A(?:-?{_UNSIGNED_AMOUNT}|\({_UNSIGNED_AMOUNT}\))\z")
-    return F.when(is_amount, F.translate(text, "(€£$,%)", "-")).cast(AMOUNT)
+    is_amount = matches(value, rf"\A\s*+(?:-?{_UNSIGNED_AMOUNT}|\({_UNSIGNED_AMOUNT}\))\s*+\z")
+    bare = F.when(matches(value, _BARE_AMOUNT), as_column(value))
+    return bare.when(is_amount, F.translate(value, "(€£$,%)" + WHITE_SPACE, "-")).cast(AMOUNT)
 
 
 def exact_sum(amount: ColumnOrName) -> Column:

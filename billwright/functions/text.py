@@ -7,15 +7,15 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from billwright.functions.columns import ColumnOrName
+from billwright.functions.columns import ColumnOrName, as_column
 
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = " \t\n\v\f\r" + "".join(
     map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 )
 
-# What extraction leaves where it found no value, once stripped and lower-cased.
-MISSING_TOKENS = ("", "nan", "none", "null", "n/a")
+# What extraction leaves where it found no value, in any case: nothing, or one of these words.
+_NOTHING = r"\s*+(?i:nan|none|null|n/a)?\s*+\z"
 
 
 def regex(pattern: str, ignore_case: bool = False) -> str:
@@ -74,7 +74,7 @@ def not_blank(text: ColumnOrName) -> Column:
 
 def single_spaced(text: ColumnOrName) -> Column:
     """The words of the text, joined by single spaces."""
-    return F.regexp_replace(strip(text), regex(r"\s+"), " ")
+    return F.array_join(words(text), " ")
 
 
 def words(text: ColumnOrName) -> Column:
@@ -84,17 +84,18 @@ def words(text: ColumnOrName) -> Column:
 
 def stripped_lines(text: ColumnOrName) -> Column:
     """The lines of the stripped text, each stripped."""
-    return F.transform(F.split(strip(text), "\n"), strip)
+    return find_all(strip(text), r"(?:\A|\n)[^\S\n]*+(.*\S)?", 1)
 
 
 def is_present(value: ColumnOrName) -> Column:
     """Whether an extracted value says anything, as opposed to being blank or a token such as 'N/A'."""
-    return ~F.lower(strip(or_empty(value))).isin(*MISSING_TOKENS)
+    return ~matches(or_empty(value), rf"\A{_NOTHING}")
 
 
 def present(value: ColumnOrName) -> Column:
     """The stripped value, or null if it says nothing."""
-    return F.when(is_present(value), strip(value))
+    already_clean = matches(value, rf"(?s)\A(?!\s|{_NOTHING}).*\S\z")
+    return F.when(already_clean, as_column(value)).when(is_present(value), strip(value))
 
 
 def truncate(text: ColumnOrName, limit: int, marker: str, keep: int | None = None) -> Column:

@@ -34,7 +34,8 @@ def cluster_layouts(texts: DataFrame, clusters: int = 40) -> DataFrame:
     vectors = materialize(normalized.select("file_id", "features", slots.alias("slots")))
     if vectors.isEmpty():
         return vectors.selectExpr("file_id", "0 AS cluster_id", "false AS is_sample")
-    k_means = KMeans(k=clusters, predictionCol="cluster_id", maxIter=_ITERATIONS, initSteps=1, seed=_SEED)
+    # The block solver fails when there are fewer distinct layouts than clusters.
+    k_means = KMeans(k=clusters, predictionCol="cluster_id", maxIter=_ITERATIONS, seed=_SEED, solver="row")
     clustered = k_means.fit(vectors).transform(vectors)
     samples = _typical_files(clustered).withColumn("is_sample", F.lit(True))
     return clustered.join(samples, "file_id", "left").selectExpr("file_id", "cluster_id", "is_sample IS TRUE AS is_sample")

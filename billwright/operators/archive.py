@@ -9,9 +9,10 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from billwright.functions.columns import let
 from billwright.functions.datetimes import parse_date
 from billwright.functions.numbers import parse_amount
-from billwright.functions.text import is_present, non_empty, or_empty, present, regex, single_spaced, strip
+from billwright.functions.text import find_all, is_present, or_empty, present, strip
 from billwright.operators.conform import conform_to_templates
 from billwright.operators.grouping import computed_once, drop_copies, join_summary, top_per_key
 from billwright.schemas import STANDARD_COLUMNS, UNKNOWN_SUPPLIER
@@ -25,11 +26,12 @@ INVOICE_COLUMNS = (
 NESTED_ITEM_COLUMNS = ("product", "qty", "price", "invoice_value")
 PREVIEW_COLUMNS = ("qty", "description", "price", "invoice_number", "invoice_date", "supplier_type")
 
-_FROM_THE_WORD_BATCH = regex(r"(?s)batch(?<!\Sbatch):?(?!\S).*")
+_WORD_BEFORE_BATCH = r"\G\s*+(?!batch:?(?!\S))(\S+)"
 
 
 def _product(description: str) -> Column:
-    return non_empty(single_spaced(F.regexp_replace(F.lower(present(description)), _FROM_THE_WORD_BATCH, "")))
+    before_batch = F.array_join(find_all(F.lower(description), _WORD_BEFORE_BATCH, 1), " ")
+    return let(F.when(is_present(description), before_batch), lambda product: F.when(product != "", product))
 
 
 # How each typed column is read from the archive's text, in output order.

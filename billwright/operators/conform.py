@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billwright.functions.columns import let
 from billwright.functions.datetimes import normalize_date, normalize_time
 from billwright.functions.text import find, or_empty
 from billwright.operators.grouping import union_all
@@ -27,7 +28,9 @@ _IN_DESCRIPTION = {
 def normalize_dates_and_times(lines: DataFrame) -> DataFrame:
     """Rewrite ``invoice_date`` as DD.MM.YYYY and ``invoice_time`` as HH:MM:SS, where the table has them."""
     rules = {"invoice_date": normalize_date, "invoice_time": normalize_time}
-    return lines.withColumns({name: rule(name) for name, rule in rules.items() if name in lines.columns})
+    # With a lambda in it, a wide projection is compiled as many small methods instead of one that
+    # is too long for the JVM to optimize.
+    return lines.withColumns({name: let(name, rule) for name, rule in rules.items() if name in lines.columns})
 
 
 def conform_columns(

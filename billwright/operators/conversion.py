@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billwright.functions import paths
-from billwright.functions.sheet_names import folder_sheet_name
+from billwright.functions.sheet_names import folder_sheet_name, supplier_title
 from billwright.functions.text import non_empty, strip
 from billwright.operators import csv_replies, documents
 from billwright.operators.grouping import computed_once, first_per_key, join_summary, union_all
-from billwright.operators.replies import call_history, current_replies
+from billwright.operators.replies import call_history, current_replies, with_current_reply
 from billwright.operators.suppliers import supplier_by_name
-from billwright.settings import SupplierRule
+from billwright.settings import SupplierRule, SupplierTemplate
 from billwright.sources.storage import materialize
 
+SHEET_LINEAGE = ("sheet_name", "supplier_type", "source_file")
+
 
 def answered_files(files: DataFrame, pages: DataFrame, calls: DataFrame, rules: Sequence[SupplierRule]) -> DataFrame:
     """Each file that has a text and a usable current reply, with that reply parsed.
@@ -22,8 +24,8 @@ def answered_files(files: DataFrame, pages: DataFrame, calls: DataFrame, rules:
     The supplier comes from the file name. Lines are still packed in one row per file, so that
     choosing between files moves few rows.
     """
-    answered = documents.files_with_text(files, pages).join(current_replies(calls), "file_id")
-    return csv_replies.usable(csv_replies.parse(answered.select("file_id", "path", "reply"))).withColumns({
+    answered = with_current_reply(documents.files_with_text(files, pages), calls)
+    return csv_replies.usable(csv_replies.parse(answered)).withColumns({
         "top_folder": paths.top_folder(),
         "source_file": paths.file_name(),
         "supplier_type": supplier_by_name(rules),
@@ -35,6 +37,12 @@ def last_of_each_name(files: DataFrame, within: Sequence[str] = ()) -> DataFrame
     return first_per_key(files, [*within, "source_file"], [F.desc("path"), F.desc("file_id")])
 
 
+def lines_on_supplier_sheets(answered: DataFrame, templates: Sequence[SupplierTemplate]) -> DataFrame:
+    """The conformed lines of the last file of each name, each with its supplier's ``sheet_name``."""
+    files = last_of_each_name(answered).withColumn("sheet_name", supplier_title("supplier_type"))
+    return csv_replies.conform(files, templates, SHEET_LINEAGE)
+
+
 def on_folder_sheets(files: DataFrame) -> DataFrame:
     """Add the ``sheet_name`` of each file's top folder; of folders that share one, the greatest stays."""
     named = computed_once(files.drop("reply").withColumn("sheet_name", folder_sheet_name("top_folder")))

@@ -42,13 +42,14 @@ def _pdf_texts(files: DataFrame, pages: DataFrame) -> DataFrame:
     source = F.when(not_blank("native"), "native").when(not_blank("backup"), "backup").otherwise("ocr")
     text = "CASE source WHEN 'native' THEN native WHEN 'backup' THEN backup ELSE ocr END AS text"
     chosen = computed_once(readings.withColumn("source", source).selectExpr("file_id", "source", text))
-    return files_of_type(files, "pdf").drop("text").join(chosen.where("text != ''"), "file_id")
+    return files_of_type(files, "pdf").drop("text").join(chosen.where("text != ''").hint("merge"), "file_id")
 
 
 def image_transcripts(images: DataFrame, pages: DataFrame) -> DataFrame:
     """The images whose first page has a transcript, with that transcript, stripped, as ``text``."""
     first_pages = first_per_key(pages, ["file_id"], ["page_no"]).where(not_blank("vision_text"))
-    return images.drop("text").join(first_pages.select("file_id", strip("vision_text").alias("text")), "file_id")
+    transcripts = first_pages.select("file_id", strip("vision_text").alias("text"))
+    return images.drop("text").join(transcripts.hint("merge"), "file_id")
 
 
 def assemble_texts(files: DataFrame, pages: DataFrame) -> DataFrame:

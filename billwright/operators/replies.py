@@ -14,6 +14,15 @@ def current_replies(calls: DataFrame) -> DataFrame:
     )
 
 
+def with_current_reply(files: DataFrame, calls: DataFrame, how: str = "inner") -> DataFrame:
+    """Join each file to its current ``reply``.
+
+    Replies compress so well that the planner would take them for small and broadcast them. They
+    are already partitioned and sorted by file, so a merge join costs them nothing more.
+    """
+    return files.join(current_replies(calls).select("file_id", "reply").hint("merge"), "file_id", how)
+
+
 def call_history(calls: DataFrame) -> DataFrame:
     """Per file, its number of distinct calls and the error of the latest one."""
     return calls.groupBy("file_id").agg(

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billwright.errors import JobError
 from billwright.functions.sheet_names import legal_sheet_name
 from billwright.operators.grouping import number_rows
 from billwright.schemas import INVOICE_FIELDS
@@ -100,7 +101,7 @@ def empty_workbooks(records: DataFrame) -> DataFrame:
 def paginate(lines: DataFrame, keys: Sequence[str], order: Sequence[str], rows_per_sheet: int) -> DataFrame:
     """Add ``sheet_no`` and ``row_no``, from 1, which fill each key's sheets one after another."""
     if rows_per_sheet < 1:
-        raise ValueError("A sheet must hold at least one row.")
+        raise JobError("A sheet must hold at least one row.")
     return number_rows(lines, keys, order, "_index").selectExpr(
         *lines.columns,
         f"_index DIV {rows_per_sheet} + 1 AS sheet_no",

@@ -6,6 +6,12 @@ pattern that matches wins. Change a setting with ``ParserRules(tax=(r"MwSt\\s*(\
 
 from dataclasses import dataclass
 
+# A mailbox is `[^\s,]+@[^\s,]+\.[^\s,]+`, and the letter E is its shortest label. These forms find
+# the same, but stay fast on a very long word such as an attachment pasted into a mail.
+_MAILBOX = r"([^\s,][^\s,@]*+@[^\s,][^\s,.]*+\.[^\s,]+)"
+_WORD_START = r"(?<![^\s,])"
+_FIRST_OR_LAST_E = rf"(?:{_WORD_START}[^\s,E]*+E|E(?=:?\s))"
+
 
 @dataclass(frozen=True)
 class ParserRules:
@@ -27,10 +33,10 @@ class ParserRules:
         r"F:?\s*([0-9+()\s-]+)",
     )
     email: tuple[str, ...] = (
-        r"Email:?\s*([^\s,]+@[^\s,]+\.[^\s,]+)",
-        r"E-?mail:?\s*([^\s,]+@[^\s,]+\.[^\s,]+)",
-        r"E:?\s*([^\s,]+@[^\s,]+\.[^\s,]+)",
-        r"(?<![^\s,])([^\s,]+@[^\s,]+\.[^\s,]+)",
+        r"Email:?\s*" + _MAILBOX,
+        r"E-?mail:?\s*" + _MAILBOX,
+        _FIRST_OR_LAST_E + r":?\s*" + _MAILBOX,
+        _WORD_START + _MAILBOX,
     )
 
     # Customer block: what ends the letterhead, what starts the invoice proper, and labelled blocks.

@@ -6,10 +6,12 @@ Unless a job says otherwise, it takes each document's latest run and counts repe
 from collections.abc import Mapping
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billwright.functions.datetimes import normalize_date, normalize_time
 from billwright.operators import archive, checks, conform, matching
+from billwright.plans.inputs import read_archive, read_typed
 from billwright.sources.merge_table import MergeTable
 from billwright.sources.outputs import output_location, publish, publish_table
 from billwright.sources.tables import Tables
@@ -17,29 +19,18 @@ from billwright.sources.tables import Tables
 FIRST_BATCH_ENDS = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
 
-def read_archive(spark: SparkSession, source: str) -> DataFrame:
-    """The raw lines of all runs."""
-    return Tables(spark, source).read("extracted_lines")
-
-
-def read_typed(spark: SparkSession, source: str, *columns: str) -> DataFrame:
-    """The current lines with the named typed columns, or with all."""
-    return archive.typed_lines(read_archive(spark, source), *columns)
-
-
-def _normalized(spark: SparkSession, source: str, column: str) -> DataFrame:
-    lines = archive.distinct_lines(read_archive(spark, source))
-    return conform.normalize_dates_and_times(lines.select(*archive.LINE_KEY, column))
+def _of_all_runs(spark: SparkSession, source: str, value: Column) -> DataFrame:
+    return archive.distinct_lines(read_archive(spark, source)).select(*archive.LINE_KEY, value)
 
 
 def normalize_invoice_dates(spark: SparkSession, source: str) -> DataFrame:
     """Rewrite the invoice date of every line of every run as DD.MM.YYYY text."""
-    return _normalized(spark, source, "invoice_date")
+    return _of_all_runs(spark, source, normalize_date("invoice_date").alias("invoice_date"))
 
 
 def normalize_invoice_times(spark: SparkSession, source: str) -> DataFrame:
     """Rewrite the invoice time of every line of every run as HH:MM:SS text."""
-    return _normalized(spark, source, "invoice_time")
+    return _of_all_runs(spark, source, normalize_time("invoice_time").alias("invoice_time"))
 
 
 def clean_extracted_lines(spark: SparkSession, source: str) -> DataFrame:

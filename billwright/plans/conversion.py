@@ -7,28 +7,17 @@ from pyspark.sql import functions as F
 
 from billwright.errors import NothingToExport
 from billwright.functions import paths
-from billwright.functions.sheet_names import supplier_title, title_case
+from billwright.functions.sheet_names import title_case
 from billwright.operators import archive, conversion, csv_replies, json_replies, suppliers
 from billwright.operators.conform import PostProcessor, post_process
 from billwright.operators.extractors import Extractor, first_working
 from billwright.operators.grouping import union_all
-from billwright.operators.replies import current_replies
+from billwright.operators.replies import with_current_reply
 from billwright.operators.rule_items import parse_invoices
+from billwright.plans.inputs import answered, model_lines
 from billwright.sources.outputs import INFO, publish, publish_table
 from billwright.sources.tables import Tables
 
-_SHEET_LINEAGE = ["sheet_name", "supplier_type", "source_file"]
-
-
-def _answered(tables: Tables, files: DataFrame) -> DataFrame:
-    pages, calls = tables.read("page_reads"), tables.read("csv_replies")
-    return conversion.answered_files(files, pages, calls, tables.supplier_rules())
-
-
-def model_lines(tables: Tables, files: DataFrame, lineage: Sequence[str] = ("supplier_type",)) -> DataFrame:
-    """The conformed reply lines of the given files."""
-    return csv_replies.conform(_answered(tables, files), tables.supplier_templates(), lineage)
-
 
 def conform_reply_lines(spark: SparkSession, source: str) -> DataFrame:
     """The lines of each file's current CSV reply, in the columns of the supplier in its file name.
@@ -48,9 +37,8 @@ def convert_invoice_tree(
     ``file_outcome_audit`` says what became of each. ``steps`` post-process a supplier's lines.
     """
     tables = Tables(spark, source)
-    answered = _answered(tables, tables.read("invoice_files").where(paths.is_scanned()))
-    files = conversion.last_of_each_name(answered).withColumn("sheet_name", supplier_title("supplier_type"))
-    lines = csv_replies.conform(files, tables.supplier_templates(), _SHEET_LINEAGE)
+    files = answered(tables, tables.read("invoice_files").where(paths.is_scanned()))
+    lines = conversion.lines_on_supplier_sheets(files, tables.supplier_templates())
     with publish(spark, output) as version:
         return version.write_workbook(post_process(lines, steps))
 
@@ -62,8 +50,8 @@ def convert_folders_to_sheets(spark: SparkSession, source: str, output: str | No
     """
     tables = Tables(spark, source)
     in_folders = tables.read("invoice_files").where(paths.is_scanned() & (paths.top_folder() != ""))
-    files = conversion.on_folder_sheets(conversion.last_of_each_name(_answered(tables, in_folders), ["top_folder"]))
-    lines = csv_replies.conform(files, tables.supplier_templates(), ["top_folder", *_SHEET_LINEAGE])
+    files = conversion.on_folder_sheets(conversion.last_of_each_name(answered(tables, in_folders), ["top_folder"]))
+    lines = csv_replies.conform(files, tables.supplier_templates(), ["top_folder", *conversion.SHEET_LINEAGE])
     with publish(spark, output) as version:
         return version.write_workbook(lines)
 
@@ -75,9 +63,9 @@ def export_supplier_folders(spark: SparkSession, source: str, output: str | None
     """
     tables = Tables(spark, source)
     in_folders = tables.read("invoice_files").where(paths.is_invoice_folder(paths.top_folder()))
-    files = conversion.last_of_each_name(_answered(tables, in_folders.where(paths.is_scanned())), ["top_folder"])
+    files = conversion.last_of_each_name(answered(tables, in_folders.where(paths.is_scanned())), ["top_folder"])
     on_sheets = files.withColumn("sheet_name", title_case("supplier_type"))
-    lines = csv_replies.conform(on_sheets, tables.supplier_templates(), ["top_folder", *_SHEET_LINEAGE])
+    lines = csv_replies.conform(on_sheets, tables.supplier_templates(), ["top_folder", *conversion.SHEET_LINEAGE])
     with publish(spark, output) as version:
         written = version.write_workbook(lines)
         if version.has(INFO):
@@ -95,8 +83,8 @@ def extract_canonical_lines(spark: SparkSession, source: str, output: str | None
     tables = Tables(spark, source)
     texts = tables.texts().where("text != ''")
     classified = suppliers.with_content_supplier(texts, tables.supplier_rules()).select("file_id", "supplier_type")
-    answered = classified.join(current_replies(tables.read("csv_replies")), "file_id")
-    lines = csv_replies.conform(csv_replies.parse(answered), tables.supplier_templates())
+    parsed = csv_replies.parse(with_current_reply(classified, tables.read("csv_replies")))
+    lines = csv_replies.conform(parsed, tables.supplier_templates())
     with publish(spark, output) as version:
         written = version.write_table("lines", lines)
         without_lines = texts.select("file_id", "path").join(written.where("line_no = 1"), "file_id", "left_anti")
@@ -132,7 +120,7 @@ def first_working_extractor(spark: SparkSession, source: str, more: Sequence[Ext
     tables = Tables(spark, source)
 
     def from_json(files: DataFrame) -> DataFrame:
-        replies = current_replies(tables.read("json_replies")).join(files, "file_id", "left_semi")
+        replies = with_current_reply(files.select("file_id"), tables.read("json_replies"))
         return json_replies.items(json_replies.parse(replies)).withColumnRenamed("item_no", "line_no")
 
     chain = [

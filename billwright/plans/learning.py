@@ -14,8 +14,7 @@ from billwright.functions.text import not_blank, strip, words
 from billwright.learning import features
 from billwright.learning.classifier import TokenClassifier
 from billwright.learning.layouts import cluster_layouts
-from billwright.plans.archive import read_typed
-from billwright.plans.conversion import model_lines
+from billwright.plans.inputs import model_lines, read_typed
 from billwright.schemas import UNKNOWN_SUPPLIER
 from billwright.sources.outputs import OutputFolder, publish
 from billwright.sources.storage import materialize

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from billwright.operators import conversion, csv_replies, documents, json_replies
-from billwright.operators.replies import current_replies
+from billwright.operators.replies import current_replies, with_current_reply
 from billwright.operators.suppliers import classify_by_name
 from billwright.sources.outputs import publish, publish_table
 from billwright.sources.tables import Tables
@@ -11,8 +11,7 @@ from billwright.sources.tables import Tables
 
 def _parsed_csv_with_supplier(tables: Tables) -> DataFrame:
     files = classify_by_name(tables.read("invoice_files"), tables.supplier_rules())
-    replies = files.join(current_replies(tables.read("csv_replies")), "file_id")
-    return csv_replies.parse(replies.select("file_id", "supplier_type", "reply"))
+    return csv_replies.parse(with_current_reply(files.drop("rule_id"), tables.read("csv_replies")))
 
 
 def _parsed_json(spark: SparkSession, source: str) -> DataFrame:
@@ -68,5 +67,5 @@ def extract_image_invoices(spark: SparkSession, source: str, output: str | None
     tables = Tables(spark, source)
     images = documents.images_with_content(tables.read("invoice_files"))
     transcripts = documents.image_transcripts(images, tables.read("page_reads")).select("file_id", "text")
-    answered = transcripts.join(current_replies(tables.read("json_replies")), "file_id", "left")
+    answered = with_current_reply(transcripts, tables.read("json_replies"), "left")
     return publish_table(json_replies.nested_invoices(json_replies.parse(answered)), output, "invoices")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from billwright.operators import estimates, prices, spend
-from billwright.plans.archive import read_archive, read_typed
+from billwright.plans.inputs import read_archive, read_typed
 from billwright.sources.tables import Tables
 
 

@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billwright.errors import JobError
 from billwright.functions.sheet_names import legal_sheet_name, supplier_title
 from billwright.operators import archive, workbooks
-from billwright.plans.archive import clean_extracted_lines, read_archive
+from billwright.plans.archive import clean_extracted_lines
+from billwright.plans.inputs import read_archive
+from billwright.schemas import STANDARD_COLUMNS
+from billwright.sources import spreadsheets
 from billwright.sources.outputs import publish
 from billwright.sources.tables import Tables
 
@@ -29,11 +33,15 @@ def export_nested_workbooks(spark: SparkSession, source: str, output: str | None
         return version.write_table("sheet_rows", rows)
 
 
+def _on_supplier_sheets(spark: SparkSession, source: str) -> DataFrame:
+    sheet_name = legal_sheet_name(supplier_title("supplier_type"))
+    return clean_extracted_lines(spark, source).withColumn("sheet_name", sheet_name)
+
+
 def export_lines_by_supplier(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish the cleaned archive as 'All Invoices' and one sheet per supplier, and count what was written."""
-    sheet_name = legal_sheet_name(supplier_title("supplier_type"))
     with publish(spark, output) as version:
-        written = version.write_workbook(clean_extracted_lines(spark, source).withColumn("sheet_name", sheet_name))
+        written = version.write_workbook(_on_supplier_sheets(spark, source))
     return written.groupBy("supplier_type", "sheet_name").agg(
         F.count("*").alias("line_count"),
         F.count_distinct("doc_id").alias("document_count"),
@@ -45,3 +53,15 @@ def split_oversized_sheets(spark: SparkSession, source: str, rows_per_sheet: int
     """Deal each supplier's lines, in document order, onto numbered sheets of limited size."""
     lines = archive.current_lines(read_archive(spark, source)).select("doc_id", "line_no", archive.tagged_supplier())
     return workbooks.paginate(lines, ["supplier_type"], ["doc_id", "line_no"], rows_per_sheet)
+
+
+def export_supplier_spreadsheets(
+    spark: SparkSession, source: str, output: str | None = None, rows_per_sheet: int = 20_000
+) -> DataFrame:
+    """Write the cleaned archive as numbered .xlsx files per supplier, and list them."""
+    if rows_per_sheet > spreadsheets.MAX_ROWS:
+        raise JobError(f"A sheet holds at most {spreadsheets.MAX_ROWS} lines.")
+    pages = workbooks.paginate(_on_supplier_sheets(spark, source), ["sheet_name"], ["doc_id", "line_no"], rows_per_sheet)
+    columns = [*STANDARD_COLUMNS, "supplier_type", "source_file"]
+    with publish(spark, output) as version:
+        return version.write_table("files", spreadsheets.write_spreadsheets(pages, columns, version.location / "xlsx"))

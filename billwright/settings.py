@@ -55,6 +55,15 @@ class FieldPattern:
     pattern: str
 
 
+@dataclass(frozen=True)
+class SupplierSettings:
+    """All that a conversion needs to know about suppliers; ``notes`` explain columns to the model."""
+
+    rules: Sequence[SupplierRule]
+    templates: Sequence[SupplierTemplate]
+    notes: Mapping[str, str]
+
+
 def supplier_setting(supplier_type: ColumnOrName, values: Mapping[str, Any], data_type: str) -> Column:
     """The supplier's entry in ``values``; the 'unknown' entry serves suppliers without their own."""
     if UNKNOWN_SUPPLIER not in values:

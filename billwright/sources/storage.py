@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 from functools import cache
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -36,10 +37,12 @@ class Location:
         """The path for Spark's readers, which would take brackets and stars in it as wildcards."""
         return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", self.path)
 
-    def uri(self) -> str:
-        """The absolute, percent-encoded address."""
+    def arrow_uri(self) -> str:
+        """The absolute address under which tasks can open this with Arrow's file systems."""
         file_system, path = self._open()
-        return file_system.makeQualified(path).toUri().toASCIIString()
+        address = file_system.makeQualified(path).toUri()
+        scheme = re.sub(r"^s3[an]$", "s3", address.getScheme())
+        return f"{scheme}://{address.getAuthority() or ''}{quote(address.getPath())}"
 
     def exists(self) -> bool:
         file_system, path = self._open()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from billwright.errors import InputError
 from billwright.schemas import TABLES, ddl
-from billwright.settings import FieldPattern, HeadingMapping, SupplierRule, SupplierTemplate
+from billwright.settings import FieldPattern, HeadingMapping, SupplierRule, SupplierSettings, SupplierTemplate
 from billwright.sources.storage import Location
 
 MAX_SETTING_ROWS = 20_000
@@ -36,12 +36,12 @@ class Tables:
             self._opened[name] = rows if found == declared else rows.select(declared)
         return self._opened[name]
 
-    def files_for_parsing(self) -> DataFrame:
-        """``invoice_files`` in enough partitions to keep all cores busy with per-text work.
+    def files_for_parsing(self, files: DataFrame | None = None) -> DataFrame:
+        """``invoice_files``, or a stream of it, in enough partitions to keep all cores busy with per-text work.
 
         A large table has enough splits of its own and is never shuffled for this.
         """
-        files = self.read("invoice_files")
+        files = self.read("invoice_files") if files is None else files
         cores = self.spark.sparkContext.defaultParallelism
         if self._locate("invoice_files").size() >= cores * _BYTES_PER_SCAN_TASK:
             return files
@@ -84,3 +84,6 @@ class Tables:
 
     def column_notes(self) -> dict[str, str]:
         return {row.column_name: row.note for row in self._settings("column_notes")}
+
+    def supplier_settings(self) -> SupplierSettings:
+        return SupplierSettings(self.supplier_rules(), self.supplier_templates(), self.column_notes())

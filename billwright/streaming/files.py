@@ -20,8 +20,9 @@ def stream_rule_lines(
     rules: ParserRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Parse invoice texts by rules as they land, and append their lines to a table."""
-    files = Tables(spark, source).stream("invoice_files", batch_bytes).withColumn("source_file", paths.file_name())
-    lines = parse_invoices(files, rules, keep=["file_id", "source_file"])
+    tables = Tables(spark, source)
+    files = tables.files_for_parsing(tables.stream("invoice_files", batch_bytes))
+    lines = parse_invoices(files.withColumn("source_file", paths.file_name()), rules, keep=["file_id", "source_file"])
     in_order = lines.selectExpr("file_id", "line_no", "* EXCEPT (file_id, line_no)")
     return append_to_table(in_order, output_location(spark, output), "lines")
 

@@ -46,7 +46,7 @@ def stream_reply_lines(
     def store(replies: DataFrame) -> None:
         unusable.merge(csv_replies.parse(replies).where("status != 'ok'"))
         newest = first_per_key(replies, ["file_id"], [F.desc("replied_at"), F.desc("reply_id")])
-        parsed = csv_replies.parse(newest.join(files, "file_id"))
+        parsed = csv_replies.parse(newest.hint("merge").join(files, "file_id"))
         lines = csv_replies.conform(parsed, templates, ["reply_id", "replied_at", "supplier_type"])
         stored.merge(union_all(lines, newest.drop("reply")))
 

@@ -11,11 +11,17 @@ from tests.brute_force.documents import by_content
 from tests.brute_force.text import first_group, strip
 from tests.support import grouped
 
+MAILBOX = r"([^\s,]+@[^\s,]+\.[^\s,]+)"
+
 
 def _texts(data):
     return [(file.file_id, file.text) for file in data.invoice_files if file.text is not None]
 
 
+def email(text):
+    return first_group(text, [label + MAILBOX for label in (r"Email:?\s*", r"E-?mail:?\s*", r"E:?\s*", "")])
+
+
 def _supplier(text):
     lines = [strip(line) for line in strip(text).split("\n")]
     address = takewhile(lambda line: line and not re.search("Tel:|Fax:|Email:", line), lines[1:6] or lines)
@@ -24,7 +30,7 @@ def _supplier(text):
         "supplier_address": ", ".join(address),
         "supplier_tel": first_group(text, RULES.telephone),
         "supplier_fax": first_group(text, RULES.fax),
-        "supplier_email": first_group(text, RULES.email),
+        "supplier_email": email(text),
     }
 
 

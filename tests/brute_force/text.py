@@ -35,7 +35,8 @@ def is_scanned(path):
 
 
 def first_group(text, patterns, flags=re.IGNORECASE):
-    found = (re.search(pattern, text, flags) for pattern in patterns)
+    """Possessive repeats are made plain again, since they are meant to change only the speed."""
+    found = (re.search(pattern.replace("*+", "*"), text, flags) for pattern in patterns)
     return next((strip(match[1]) for match in found if match), "")
 
 

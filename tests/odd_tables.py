@@ -74,8 +74,9 @@ AMOUNTS = [
 NOTHINGS = [None, "", "nan", "None", "NaN", "N/A", " null ", NBSP]
 PRODUCTS = [
     "Gauze 5cm", "Gauze 5cm", "GAUZE  5cm", f"Gauze{NBSP}5cm\nBatch G1", "Gauze 5cm Batch: G-2 Expiry Date: 1.2.26",
-    "Crème 30g", "Crème 30g batch", "Batch: only", "Rebatch batches batch:x", "Gauze 5c", "Gaze 6cm", "Gauze 📦cm",
+    "Crème 30g", "Crème 30g batch", "Batch: only", "Rebatch batches batch:x",
 ]
+MISREAD_PRODUCTS = ["Gauze 5c", "Gaze 6cm", "Gauze 📦cm", "Gz 5cm", "Creme 30g", "Crème 300 g", "auze 5cmm"]
 SHEET_NAMES = [
     None, "", " ", "???", "Sheet1", "Sheet1_1", "Sheet1_2", "A", "a", "A*", "[A]", "A_1", "A_Items", "A_Items_1",
     "A_1_Items", "A_1_1", "A_01", "📦" * 31 + "x", "📦" * 31 + "y",
@@ -187,7 +188,7 @@ def _archive(rng):
             **dict.fromkeys(("invoice_date", "expiry_date"), DATES + DATES[:7] * 3),
             "supplier_type": ["acme", "acme", "Acme", "acme_vet", "acme vet", "o'hara", "unknown", "a/b" * 17, "??"],
             "folder": ["In", "in"],
-            "description": PRODUCTS,
+            "description": PRODUCTS * 20 + MISREAD_PRODUCTS,
             "discount": ["0", "10%", "100", "-999999999.9999"],
             "invoice_time": TIMES,
             "invoice_type": ["Invoice", "Credit", "REISSUE"],

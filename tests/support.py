@@ -1,6 +1,7 @@
 """Writing small input tables and comparing results."""
 
 import math
+import random
 from collections import defaultdict
 from pathlib import Path
 from types import SimpleNamespace
@@ -114,3 +115,9 @@ def evaluate(spark, function, values):
     names = [f"value_{place}" for place in range(len(rows[0]))]
     table = pa.table([pa.array(column, pa.string()) for column in zip(*rows, strict=True)], names)
     return [row[0] for row in spark.createDataFrame(table).coalesce(1).select(function(*names)).collect()]
+
+
+def random_texts(pieces, count, longest):
+    """Texts glued together from up to ``longest`` pieces, the same on every run."""
+    rng = random.Random(1)
+    return ["".join(rng.choices(pieces, k=rng.randint(0, longest))) for _ in range(count)]

@@ -71,7 +71,9 @@ def current_lines(archive: DataFrame) -> DataFrame:
     The superseded lines are found from the key columns alone. The full rows are shuffled just once,
     by line rather than by document, so a huge document spreads over all tasks.
     """
-    newest_runs = archive.groupBy("doc_id").agg(F.max("run_no").alias("run_no"))
+    # Joining on the widened run number keeps `distinct` from relying on the join's partitioning,
+    # which would stop adaptive execution from splitting a huge document.
+    newest_runs = archive.groupBy("doc_id").agg(F.max("run_no").cast("bigint").alias("run_no"))
     superseded = archive.select(LINE_KEY).join(newest_runs, ["doc_id", "run_no"], "left_anti").distinct()
     return distinct_lines(archive).join(superseded, LINE_KEY, "left_anti")
 

@@ -103,8 +103,8 @@ def pages_to_reread(files: DataFrame, pages: DataFrame) -> DataFrame:
     has_text = F.expr("CASE source WHEN 'native' THEN native WHEN 'backup' THEN backup ELSE recognized > 0 END")
     unsure = F.expr(f"source = 'ocr' AND doubtful >= {UNSURE_SHARE} * recognized")
     problem = F.when(~has_text, "blank").when(unsure, "unsure")
-    judged = join_summary(facts, sources, ["file_id"]).withColumn("problem", problem)
-    return judged.where("problem IS NOT NULL").select("file_id", "page_no", "source", "problem").distinct()
+    judged = join_summary(facts.distinct(), sources, ["file_id"]).withColumn("problem", problem)
+    return judged.where("problem IS NOT NULL").select("file_id", "page_no", "source", "problem")
 
 
 def scan_contents(files: DataFrame, pages: DataFrame) -> DataFrame:

@@ -61,7 +61,8 @@ class MergeTable:
         parts = self._parts()
         rows = self._load(parts)
         if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
+            # Rebalancing on both ends leaves adaptive execution free to split a hot key.
+            rows = rows.join(keys.hint("rebalance"), keys.columns, "left_semi").hint("rebalance")
         return (self._resolve(rows) if len(parts) > 1 else rows).selectExpr(*self._columns)
 
     def merge(self, batch: DataFrame, beside: Mapping[str, DataFrame] | None = None) -> None:

@@ -80,6 +80,16 @@ def test_hot_key_is_split_when_joined_with_its_summary(spark):
         assert "skew=true" in plan_of(joined)
 
 
+def test_huge_document_is_split_when_its_newest_run_is_found(spark):
+    lines = spark.range(0, 90_000, 1, 8).selectExpr(
+        "if(id % 3 > 0, 0, id) AS doc_id", "if(id % 30 = 1, 1, 2) AS run_no", "hash(id) AS line_no"
+    )
+    with configured(spark, AS_IF_LARGE):
+        current = archive.current_lines(lines)
+        assert sorted(current.collect()) == sorted(set(lines.where("run_no = 2").collect()))
+        assert "skew=true" in plan_of(current)
+
+
 def test_numbering_spreads_a_hot_key(spark):
     rng = random.Random(4)
     rows = [(rng.choice(["hot"] * 8 + ["cold", None]), place) for place in rng.sample(range(-10**12, 10**12), 8000)]

@@ -32,7 +32,21 @@ def has_open_quote(body: ColumnOrName) -> Column:
     return contains_any(body, ['"']) & matches(body, rf'\A(?:{_FIELD}[,\r\n])*+"{_INSIDE_QUOTES}\z')
 
 
-def _fields(record: Column) -> Column:
+def csv_records(body: ColumnOrName) -> Column:
+    """The text of each record. Records end at LF, CRLF or CR outside quotes; blank lines are skipped."""
+    records = F.when(contains_any(body, ['"', "\r"]), find_all(body, f"{_FIELD}(?:,{_FIELD})*+"))
+    return F.filter(records.otherwise(F.split(body, "\n")), not_blank)
+
+
+def field_count(record: ColumnOrName) -> Column:
+    """The number of a record's fields, found without splitting it."""
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    with_quotes = F.regexp_count(F.concat(record, F.lit(",")), F.lit(f"{_FIELD},"))
+    return F.when(contains_any(record, ['"']), with_quotes).otherwise(commas + 1)
+
+
+def csv_fields(record: ColumnOrName) -> Column:
+    """A record's fields without their quoting; text after a closing quote joins its field."""
     closed = F.concat(record, F.lit(","))
     unquoted = F.zip_with(
         find_all(closed, f"{_FIELD},", 1),
@@ -42,12 +56,6 @@ def _fields(record: Column) -> Column:
     return F.when(contains_any(record, ['"']), unquoted).otherwise(F.split(record, ","))
 
 
-def csv_records(body: ColumnOrName) -> Column:
-    """The records as arrays of fields. They end at LF, CRLF or CR; blank lines are skipped."""
-    records = F.when(contains_any(body, ['"', "\r"]), find_all(body, f"{_FIELD}(?:,{_FIELD})*+"))
-    return F.transform(F.filter(records.otherwise(F.split(body, "\n")), not_blank), _fields)
-
-
 def blank_not_available(cell: ColumnOrName) -> Column:
     """The cell as written, or '' if it is exactly one of the not-available tokens."""
     cell = as_column(cell)

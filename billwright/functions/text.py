@@ -89,7 +89,9 @@ def stripped_lines(text: ColumnOrName) -> Column:
 
 def is_present(value: ColumnOrName) -> Column:
     """Whether an extracted value says anything, as opposed to being blank or a token such as 'N/A'."""
-    return ~matches(or_empty(value), rf"\A{_NOTHING}")
+    text = or_empty(value)
+    # Most values are empty or start with a digit or an early capital, and need no pattern.
+    return (text != "") & (text.between("!", "N") | ~matches(text, rf"\A{_NOTHING}"))
 
 
 def present(value: ColumnOrName) -> Column:

@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from billwright.functions.columns import ColumnOrName, let
-from billwright.functions.text import find_all, regex, single_spaced, stripped_lines, words
+from billwright.functions.columns import ColumnOrName
+from billwright.functions.text import find_all, single_spaced, stripped_lines, words
 
 
 def _masked(text: ColumnOrName) -> Column:
@@ -31,17 +31,18 @@ def product_tokens(product: ColumnOrName) -> Column:
     return F.concat(F.split(product, " "), F.array(_tagged("whole", product)), find_all(form, "(?=(...))", 1))
 
 
-def line_tokens(line: ColumnOrName) -> Column:
-    """How a line starts and ends, and the pattern of words, numbers and signs along it."""
+def line_shape(line: ColumnOrName) -> Column:
+    """The pattern of words, numbers and signs along a line: '2 x Gauze S1 4.50' has '0 a a a0 0.0'."""
+    return single_spaced(F.regexp_replace(_masked(line), r"\p{L}+", "a"))
 
-    def describe(shape: Column) -> Column:
-        return F.array(
-            _tagged("shape", F.regexp_replace(shape, "a(?: a)++", "a+")),
-            _tagged("start", F.substring_index(shape, " ", 2)),
-            _tagged("end", F.substring_index(shape, " ", -2)),
-            _tagged("last", F.substring_index(shape, " ", -1)),
-            _tagged("decimals", F.regexp_count(shape, F.lit(r"0\.0(?!\S)")).cast("string")),
-            _tagged("words", F.size(F.split(shape, " ", 8)).cast("string")),
-        )
 
-    return let(F.regexp_replace(_masked(single_spaced(line)), regex(r"\p{L}+"), "a"), describe)
+def shape_tokens(shape: ColumnOrName) -> Column:
+    """A line's shape as a whole, how it starts and ends, and how many words and decimals it has."""
+    return F.array(
+        _tagged("shape", F.regexp_replace(shape, "a(?: a)++", "a+")),
+        _tagged("start", F.substring_index(shape, " ", 2)),
+        _tagged("end", F.substring_index(shape, " ", -2)),
+        _tagged("last", F.substring_index(shape, " ", -1)),
+        _tagged("decimals", F.regexp_count(shape, F.lit(r"0\.0(?!\S)")).cast("string")),
+        _tagged("words", F.size(F.split(shape, " ", 8)).cast("string")),
+    )

@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billwright.functions.columns import let
+from billwright.functions.columns import constant, let
 from billwright.functions.datetimes import parse_date
 from billwright.functions.numbers import parse_amount
 from billwright.functions.text import find_all, is_present, or_empty, present, strip
@@ -121,27 +121,28 @@ def run_changes(archive: DataFrame) -> DataFrame:
         .where("old_run < new_run")
         .selectExpr("*", "explode(array(old_run, new_run)) AS run_no")
     )
+    names = sorted(STANDARD_COLUMNS)
     pairs = (
         archive.join(compared_runs, ["doc_id", "run_no"])
-        .withColumn("cells", F.transform(F.array(*STANDARD_COLUMNS), lambda value: strip(or_empty(value))))
+        .withColumn("cells", F.array(*names))
         .groupBy("doc_id", "line_no", "old_run", "new_run")
         .agg(
             F.expr("first(if(run_no = old_run, cells, NULL), true) AS old"),
             F.expr("first(if(run_no = new_run, cells, NULL), true) AS new"),
         )
     )
-    differing = [
-        f"if(old[{place}] != new[{place}], '{name}', NULL)"
-        for place, name in sorted(enumerate(STANDARD_COLUMNS), key=lambda column: column[1])
-    ]
-    return pairs.where("old IS DISTINCT FROM new").selectExpr(
+    differs = F.zip_with("old", "new", lambda a, b: ~a.eqNullSafe(b) & (strip(or_empty(a)) != strip(or_empty(b))))
+    differing = F.zip_with(differs, constant(names, "array<string>"), lambda flag, name: F.when(flag, name))
+    compared = pairs.where("old IS DISTINCT FROM new").withColumn("changed_columns", F.concat_ws(",", differing))
+    changes = compared.selectExpr(
         "doc_id",
         "line_no",
         "old_run",
         "new_run",
         "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change",
-        f"concat_ws(',', {', '.join(differing)}) AS changed_columns",
+        "changed_columns",
     )
+    return computed_once(changes).where("change != 'changed' OR changed_columns != ''")
 
 
 def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:

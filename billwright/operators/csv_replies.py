@@ -17,26 +17,25 @@ from billwright.sources.storage import materialize
 
 
 def parse(replies: DataFrame) -> DataFrame:
-    """Add ``status``, ``header`` and ``records`` from ``reply``. Only an 'ok' reply has records.
+    """Add ``status``, the ``header``'s fields and the other ``records``' texts; only an 'ok' reply has any.
 
     The other statuses are 'no_reply', 'open_quote' (a quoted field never closes), 'no_rows' (at
     most a header) and 'long_record' (a record has more fields than the header).
     """
+    data = skip("_table", 1)
     status = (
         F.when(F.isnull("reply"), "no_reply")
         .when(csv_text.has_open_quote("_body"), "open_quote")
         .when(F.size("_table") < 2, "no_rows")
-        .when(F.expr("exists(_table, record -> size(record) > size(_table[0]))"), "long_record")
+        .when(F.array_max(F.transform(data, csv_text.field_count)) > F.size("header"), "long_record")
         .otherwise("ok")
     )
     parsed = (
         replies.withColumn("_body", csv_text.csv_body("reply"))
         .withColumn("_table", csv_text.csv_records("_body"))
+        .withColumn("header", let(F.get("_table", 0), csv_text.csv_fields))
         .withColumn("status", status)
-        .withColumns({
-            "header": F.get("_table", 0),
-            "records": F.when(F.col("status") == "ok", skip("_table", 1)).otherwise(F.array()),
-        })
+        .withColumn("records", F.when(F.col("status") == "ok", data).otherwise(F.array()))
     )
     return computed_once(parsed.drop("_body", "_table"))
 
@@ -49,7 +48,7 @@ def usable(parsed: DataFrame) -> DataFrame:
 def _explode_records(parsed: DataFrame, *keep: str) -> DataFrame:
     """One row per record: the kept columns, ``line_no``, and ``fields`` with not-available tokens blanked."""
     records = parsed.selectExpr(*keep, "posexplode(records) AS (position, record)")
-    fields = F.transform("record", csv_text.blank_not_available)
+    fields = F.transform(csv_text.csv_fields("record"), csv_text.blank_not_available)
     return records.select(*keep, F.expr("position + 1 AS line_no"), fields.alias("fields"))
 
 

@@ -53,7 +53,9 @@ def convert_folders_to_sheets(spark: SparkSession, source: str, output: str | No
     files = conversion.on_folder_sheets(conversion.last_of_each_name(answered(tables, in_folders), ["top_folder"]))
     lines = csv_replies.conform(files, tables.supplier_templates(), ["top_folder", *conversion.SHEET_LINEAGE])
     with publish(spark, output) as version:
-        return version.write_workbook(lines)
+        sheets = version.write_sheets(lines)
+        version.write_combined(sheets)
+        return sheets
 
 
 def export_supplier_folders(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -67,10 +69,11 @@ def export_supplier_folders(spark: SparkSession, source: str, output: str | None
     on_sheets = files.withColumn("sheet_name", title_case("supplier_type"))
     lines = csv_replies.conform(on_sheets, tables.supplier_templates(), ["top_folder", *conversion.SHEET_LINEAGE])
     with publish(spark, output) as version:
-        written = version.write_workbook(lines)
+        written = version.write_combined(lines)
         if version.has(INFO):
             lacking = "folder with 'invoice' in its name" if in_folders.isEmpty() else "invoice line"
             raise NothingToExport(f"No {lacking} was found in {source}.")
+        version.write_sheets(written)
         version.write_table("folder_line_counts", written.groupBy("top_folder").agg(F.count("*").alias("line_count")))
         return version.write_csv("lines.csv", written)
 

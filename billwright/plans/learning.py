@@ -5,6 +5,7 @@ Every fifth file or document is held out from training to measure the model. A t
 """
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from billwright.functions.text import not_blank, strip, words
 from billwright.learning import features
 from billwright.learning.classifier import TokenClassifier
 from billwright.learning.layouts import cluster_layouts
+from billwright.operators.grouping import join_summary
 from billwright.plans.inputs import model_lines, read_typed
 from billwright.schemas import UNKNOWN_SUPPLIER
 from billwright.sources.outputs import OutputFolder, publish
@@ -39,13 +41,22 @@ def _role(key: str, without_target: str) -> Column:
     return F.when(F.isnull("target"), without_target).when(held_out, "test").otherwise("train")
 
 
-def _learn(rows: DataFrame, output: str | None, metrics: dict[str, str], predict_for: str = "true") -> DataFrame:
-    """Fit on the 'train' rows, predict, and publish the model with how it does on the 'test' rows."""
+def _learn_by(
+    rows: DataFrame, subject: str, tokens_of: Callable[[str], Column]
+) -> tuple[TokenClassifier, DataFrame]:
+    """Fit on the 'train' rows and predict for all, handling each value of the recurring ``subject`` once."""
     rows = materialize(rows)
-    classifier = TokenClassifier.fit(rows.where("role = 'train'").withColumn("weight", F.lit(1.0)))
+    examples = rows.where("role = 'train'").groupBy(subject, "target").agg(F.count("*").alias("weight"))
+    classifier = TokenClassifier.fit(examples.withColumn("tokens", tokens_of(subject)))
+    subjects = rows.select(subject).distinct().withColumn("tokens", tokens_of(subject))
+    return classifier, join_summary(rows, classifier.predict(subjects), [subject])
+
+
+def _publish(classifier: TokenClassifier, rows: DataFrame, metrics: dict[str, str], output: str | None) -> DataFrame:
+    """Write the model, its predictions, and how it does on the 'test' rows."""
     with publish(rows.sparkSession, output) as version:
         classifier.save(version)
-        predictions = version.write_table("predictions", classifier.predict(rows.where(predict_for)))
+        predictions = version.write_table("predictions", rows)
         measures = [f"{formula} AS {name}" for name, formula in metrics.items()]
         measured = predictions.where("role = 'test'").selectExpr("count(*) AS test_rows", *measures)
         log.info("On the held-out rows: %s", version.write_table("metrics", measured).first().asDict())
@@ -56,48 +67,54 @@ def _saved(spark: SparkSession, model: str) -> TokenClassifier:
     return TokenClassifier.load(OutputFolder(spark, model).current())
 
 
-def _tokenized_texts(tables: Tables) -> DataFrame:
-    return tables.texts().where(not_blank("text")).select("file_id", features.text_tokens("text").alias("tokens"))
+def _non_blank_texts(tables: Tables) -> DataFrame:
+    return tables.texts().where(not_blank("text"))
 
 
 def learn_supplier_classifier(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Learn to tell the supplier from the text alone, from clerks' labels, and label every text."""
     tables = Tables(spark, source)
     labels = tables.read("supplier_labels").withColumnRenamed("supplier_type", "target")
-    rows = _tokenized_texts(tables).join(labels, "file_id", "left").withColumn("role", _role("file_id", "unlabelled"))
-    return _learn(rows, output, _ACCURACY).selectExpr("file_id", "role", _PREDICTED_TYPE, "confidence")
+    rows = _non_blank_texts(tables).join(labels, "file_id", "left").select(
+        "file_id", "target", _role("file_id", "unlabelled").alias("role"), features.text_tokens("text").alias("tokens")
+    )
+    classifier = TokenClassifier.fit(rows.where("role = 'train'").withColumn("weight", F.lit(1)))
+    predictions = _publish(classifier, classifier.predict(rows), _ACCURACY, output)
+    return predictions.selectExpr("file_id", "role", _PREDICTED_TYPE, "confidence")
 
 
 def predict_suppliers(spark: SparkSession, source: str, model: str) -> DataFrame:
     """Label texts with the model that ``learn_supplier_classifier`` wrote to the folder ``model``."""
-    predictions = _saved(spark, model).predict(_tokenized_texts(Tables(spark, source)))
-    return predictions.selectExpr("file_id", _PREDICTED_TYPE, "confidence")
+    rows = _non_blank_texts(Tables(spark, source)).select("file_id", features.text_tokens("text").alias("tokens"))
+    return _saved(spark, model).predict(rows).selectExpr("file_id", _PREDICTED_TYPE, "confidence")
 
 
-def _tokenized_products(spark: SparkSession, source: str) -> DataFrame:
+def _rated_products(spark: SparkSession, source: str) -> DataFrame:
     typed = read_typed(spark, source, "product", "vat_rate_percent").where("product IS NOT NULL")
-    return typed.withColumns({"tokens": features.product_tokens("product"), "target": F.expr("string(vat_rate_percent)")})
+    return typed.selectExpr("doc_id", "line_no", "product", "string(vat_rate_percent) AS target")
 
 
 def learn_missing_vat_rates(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Learn VAT rates from product texts, and propose one for lines without a rate and for held-out lines."""
-    rows = _tokenized_products(spark, source).withColumn("role", _role("doc_id", "missing"))
-    predictions = _learn(rows, output, _ACCURACY, predict_for="role != 'train'")
+    rows = _rated_products(spark, source).withColumn("role", _role("doc_id", "missing"))
+    classifier, predicted = _learn_by(rows, "product", features.product_tokens)
+    predictions = _publish(classifier, predicted.where("role != 'train'"), _ACCURACY, output)
     return predictions.selectExpr("doc_id", "line_no", "role", "product", _PREDICTED_RATE)
 
 
 def predict_vat_rates(spark: SparkSession, source: str, model: str) -> DataFrame:
     """Propose missing rates with the model that ``learn_missing_vat_rates`` wrote to the folder ``model``."""
-    predictions = _saved(spark, model).predict(_tokenized_products(spark, source).where("target IS NULL"))
+    missing = _rated_products(spark, source).where("target IS NULL")
+    predictions = _saved(spark, model).predict(missing.withColumn("tokens", features.product_tokens("product")))
     return predictions.selectExpr("doc_id", "line_no", "product", _PREDICTED_RATE)
 
 
-def _tokenized_lines(texts: DataFrame, prices: Column) -> DataFrame:
+def _shaped_lines(texts: DataFrame, prices: Column) -> DataFrame:
     """The non-blank lines; ``target`` says whether one of a line's words is among its file's prices."""
 
     def described(line: Column) -> Column:
         target = F.arrays_overlap(prices, words(line)).cast("string")
-        return F.when(not_blank(line), F.struct(features.line_tokens(line).alias("tokens"), target.alias("target")))
+        return F.when(not_blank(line), F.struct(features.line_shape(line).alias("shape"), target.alias("target")))
 
     lines = texts.select("file_id", F.posexplode(F.transform(F.split("text", "\n"), described)))
     return lines.where("col IS NOT NULL").selectExpr("file_id", "pos + 1 AS text_line", "col.*")
@@ -109,15 +126,17 @@ def learn_item_line_tagger(spark: SparkSession, source: str, output: str | None
     priced = model_lines(tables, tables.read("invoice_files").where("text IS NOT NULL"))
     prices = priced.groupBy("file_id").agg(F.array_remove(F.collect_set(strip("price")), "").alias("prices"))
     texts = tables.texts().join(prices.where("size(prices) > 0"), "file_id", "left")
-    rows = _tokenized_lines(texts, F.col("prices")).withColumn("role", _role("file_id", "unlabelled"))
-    predictions = _learn(rows, output, _PRECISION_AND_RECALL)
+    rows = _shaped_lines(texts, F.col("prices")).withColumn("role", _role("file_id", "unlabelled"))
+    classifier, predicted = _learn_by(rows, "shape", features.shape_tokens)
+    predictions = _publish(classifier, predicted, _PRECISION_AND_RECALL, output)
     return predictions.selectExpr("file_id", "text_line", "role", "boolean(target) AS label", _IS_ITEM)
 
 
 def predict_item_lines(spark: SparkSession, source: str, model: str) -> DataFrame:
     """Tag item lines with the model that ``learn_item_line_tagger`` wrote to the folder ``model``."""
-    lines = _tokenized_lines(Tables(spark, source).texts(), F.lit(None).cast("array<string>"))
-    return _saved(spark, model).predict(lines).selectExpr("file_id", "text_line", _IS_ITEM)
+    lines = _shaped_lines(Tables(spark, source).texts(), F.lit(None).cast("array<string>"))
+    predictions = _saved(spark, model).predict(lines.withColumn("tokens", features.shape_tokens("shape")))
+    return predictions.selectExpr("file_id", "text_line", _IS_ITEM)
 
 
 def cluster_invoice_layouts(spark: SparkSession, source: str) -> DataFrame:
@@ -126,6 +145,6 @@ def cluster_invoice_layouts(spark: SparkSession, source: str) -> DataFrame:
     The clerk's ``label`` is shown beside each file but plays no part in the grouping.
     """
     tables = Tables(spark, source)
-    clustered = cluster_layouts(tables.texts().where(not_blank("text")))
+    clustered = cluster_layouts(_non_blank_texts(tables))
     labelled = clustered.join(tables.read("supplier_labels"), "file_id", "left")
     return labelled.selectExpr("file_id", "supplier_type AS label", "cluster_id", "is_sample")

@@ -11,10 +11,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of shuffled invoice text is seconds of parsing, so even small inputs deserve all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Invoice tables are about this much larger than their files; the planner must know before it broadcasts.
     "spark.sql.sources.fileCompressionFactor": "10",
     # The JVM does not optimize methods over this size, and stages over 30 text columns exceed it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A single conversion generates about as many classes as this cache holds by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The streams never forget a key, so their state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

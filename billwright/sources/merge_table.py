@@ -1,12 +1,12 @@
 """A Parquet table that takes batches of changes without being rewritten for each of them."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from billwright.sources.outputs import OutputFolder
+from billwright.sources.outputs import OutputFolder, Version
 from billwright.sources.storage import Location, empty_table
 
 Resolver = Callable[[DataFrame], DataFrame]
@@ -65,15 +65,13 @@ class MergeTable:
             rows = rows.join(keys.hint("rebalance"), keys.columns, "left_semi").hint("rebalance")
         return (self._resolve(rows) if len(parts) > 1 else rows).selectExpr(*self._columns)
 
-    def merge(self, batch: DataFrame, beside: Mapping[str, DataFrame] | None = None) -> None:
-        """Merge a batch. The tables in ``beside`` are published in the same step."""
+    def merge(self, batch: DataFrame, beside: Callable[[Version, DataFrame], object] | None = None) -> None:
+        """Merge a batch. ``beside`` gets the new version and the batch's resolved rows, and may add tables."""
         parts = self._parts()
         with self.folder.publish() as version:
-            changes = batch.selectExpr(*self._columns, f"{version.number} AS {MERGE_NUMBER}")
-            if 0 < len(parts) < self._snapshot_every:
-                version.write_table(_CHANGES, changes)
-            else:
-                stored = changes.unionByName(self._load(parts)) if parts else changes
-                version.write_table(_SNAPSHOT, self._resolve(stored))
-            for name, rows in (beside or {}).items():
-                version.write_table(name, rows)
+            numbered = batch.selectExpr(*self._columns, f"{version.number} AS {MERGE_NUMBER}")
+            changes = version.write_table(_CHANGES if parts else _SNAPSHOT, self._resolve(numbered))
+            if len(parts) >= self._snapshot_every:
+                version.write_table(_SNAPSHOT, self._resolve(changes.unionByName(self._load(parts))))
+            if beside is not None:
+                beside(version, changes.selectExpr(*self._columns))

@@ -76,13 +76,17 @@ class Version:
         note = {"Message": F.lit(NOTHING_EXTRACTED), "Timestamp": F.current_timestamp()}
         return self.write_table(INFO, rows.withColumns(note))
 
-    def write_workbook(self, lines: DataFrame) -> DataFrame:
-        """Write the sheets, then 'All Invoices' from them, and 'Info' if there are no lines."""
-        sheets = self.write_sheets(lines)
-        if self.write_table(ALL_INVOICES, sheets).isEmpty():
+    def write_combined(self, lines: DataFrame) -> DataFrame:
+        """Write 'All Invoices', and 'Info' if there are no lines."""
+        combined = self.write_table(ALL_INVOICES, lines)
+        if combined.isEmpty():
             log.warning(NOTHING_EXTRACTED)
             self.write_info()
-        return sheets
+        return combined
+
+    def write_workbook(self, lines: DataFrame) -> DataFrame:
+        """Write the combined table, and the sheets from it, so that both hold exactly the same lines."""
+        return self.write_sheets(self.write_combined(lines))
 
     def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Write UTF-8 CSV with a header, quoted so that every text comes back as it was."""

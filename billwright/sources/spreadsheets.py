@@ -9,7 +9,8 @@ from xml.sax.saxutils import escape, quoteattr
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from billwright.schemas import ddl
 from billwright.sources.storage import Location
@@ -39,9 +40,20 @@ _WORKBOOK = (
     '<sheets><sheet name=%s sheetId="1" r:id="rId1"/></sheets></workbook>'
 )
 _SHEET = f'<worksheet xmlns="{_MAIN}"><sheetData>%s</sheetData></worksheet>'
-_CELL = '<c t="inlineStr"><is><t xml:space="preserve">%s</t></is></c>'
+_CELL_START, _CELL_END = '<c t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"
 # Characters that XML cannot carry are written as _xHHHH_, and so is a '_' that would read as such.
-_NEEDS_ESCAPE = re.compile(f"[\x00-\x08\x0b-\x1f{chr(0xFFFE)}{chr(0xFFFF)}]|_(?=x[0-9A-Fa-f]{{4}})")
+_NOT_IN_XML = re.compile(f"[\x00-\x08\x0b-\x1f{chr(0xFFFE)}{chr(0xFFFF)}]")
+_LOOKS_ESCAPED = re.compile("_x(?=[0-9A-Fa-f]{4})")
+
+
+def _row_xml(values: Column) -> Column:
+    def cell(value: Column) -> Column:
+        text = value
+        for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
+            text = F.replace(text, F.lit(character), F.lit(entity))
+        return F.when(value != "", F.concat(F.lit(_CELL_START), text, F.lit(_CELL_END))).otherwise("<c/>")
+
+    return F.concat(F.lit("<row>"), F.array_join(F.transform(values, cell), ""), F.lit("</row>"))
 
 
 def write_spreadsheets(pages: DataFrame, columns: Sequence[str], folder: Location) -> DataFrame:
@@ -51,23 +63,19 @@ def write_spreadsheets(pages: DataFrame, columns: Sequence[str], folder: Locatio
     a task that runs twice does no harm.
     """
     folder_uri = folder.arrow_uri()
+    header = f"<row>{''.join(_CELL_START + escape(column) + _CELL_END for column in columns)}</row>"
+
+    def carried(xml: str) -> str:
+        return _NOT_IN_XML.sub(lambda found: f"_x{ord(found[0]):04X}_", _LOOKS_ESCAPED.sub("_x005F_x", xml))
 
-    def row_xml(values: Sequence[str | None]) -> str:
-        return f"<row>{''.join([_CELL % escape(value) if value else '<c/>' for value in values])}</row>"
-
-    def package(name: str, rows: pa.Table) -> bytes:
-        records = zip(*[rows[column].to_pylist() for column in columns], strict=True)
-        parts = {
-            "[Content_Types].xml": _CONTENT_TYPES,
-            "_rels/.rels": _LINK % ("officeDocument", "xl/workbook.xml"),
-            "xl/_rels/workbook.xml.rels": _LINK % ("worksheet", "worksheets/sheet1.xml"),
-            "xl/workbook.xml": _WORKBOOK % quoteattr(name),
-            "xl/worksheets/sheet1.xml": _SHEET % (row_xml(columns) + "".join(map(row_xml, records))),
-        }
+    def package(name: str, rows: list[str]) -> bytes:
         content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-            for part, xml in parts.items():
-                archive.writestr(part, _NEEDS_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", xml))
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as parts:
+            parts.writestr("[Content_Types].xml", _CONTENT_TYPES)
+            parts.writestr("_rels/.rels", _LINK % ("officeDocument", "xl/workbook.xml"))
+            parts.writestr("xl/_rels/workbook.xml.rels", _LINK % ("worksheet", "worksheets/sheet1.xml"))
+            parts.writestr("xl/workbook.xml", _WORKBOOK % carried(quoteattr(name)))
+            parts.writestr("xl/worksheets/sheet1.xml", _SHEET % carried("".join([header, *rows])))
         return content.getvalue()
 
     def write_one(rows: pa.Table) -> pa.Table:
@@ -76,9 +84,9 @@ def write_spreadsheets(pages: DataFrame, columns: Sequence[str], folder: Locatio
         file_system.create_dir(base)
         draft, file_name = f"{base}/.{uuid.uuid4().hex}", f"{name} {number}.xlsx"
         with file_system.open_output_stream(draft) as stream:
-            stream.write(package(name, rows.sort_by("row_no")))
+            stream.write(package(name, rows.sort_by("row_no")["xml"].to_pylist()))
         file_system.move(draft, f"{base}/{file_name}")
         return pa.table([[name], [number], [file_name], [len(rows)]], list(_FILE_LIST))
 
-    sheets = pages.select("sheet_name", "sheet_no", "row_no", *columns).groupBy("sheet_name", "sheet_no")
-    return sheets.applyInArrow(write_one, ddl(_FILE_LIST))
+    rendered = pages.select("sheet_name", "sheet_no", "row_no", _row_xml(F.array(*columns)).alias("xml"))
+    return rendered.groupBy("sheet_name", "sheet_no").applyInArrow(write_one, ddl(_FILE_LIST))

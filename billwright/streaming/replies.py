@@ -15,6 +15,7 @@ from billwright.sources.storage import Location
 from billwright.sources.tables import Tables
 from billwright.streaming.runner import BATCH_BYTES, for_each_batch
 
+_CALL = ["file_id", "reply_id"]
 _REPLY = "file_id bigint, reply_id bigint, replied_at timestamp"
 
 
@@ -22,7 +23,7 @@ def unusable_replies(spark: SparkSession, output: str) -> MergeTable:
     """The side table in which ``stream_reply_lines`` keeps the replies that it could not read."""
     schema = StructType.fromDDL(f"{_REPLY}, status string, reply string")
     path = (Location(spark, output) / "unusable_replies").path
-    return MergeTable(spark, path, schema, lambda replies: drop_copies(replies, ["file_id", "reply_id"]))
+    return MergeTable(spark, path, schema, lambda replies: drop_copies(replies, _CALL))
 
 
 def stream_reply_lines(
@@ -44,7 +45,7 @@ def stream_reply_lines(
     unusable = unusable_replies(spark, home.path)
 
     def store(replies: DataFrame) -> None:
-        unusable.merge(csv_replies.parse(replies).where("status != 'ok'"))
+        unusable.merge(csv_replies.parse(drop_copies(replies, _CALL)).where("status != 'ok'"))
         newest = first_per_key(replies, ["file_id"], [F.desc("replied_at"), F.desc("reply_id")])
         parsed = csv_replies.parse(newest.hint("merge").join(files, "file_id"))
         lines = csv_replies.conform(parsed, templates, ["reply_id", "replied_at", "supplier_type"])

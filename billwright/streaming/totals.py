@@ -7,7 +7,7 @@ from billwright.functions.numbers import exact_sum
 from billwright.operators import archive
 from billwright.operators.grouping import union_all
 from billwright.sources.merge_table import MergeTable
-from billwright.sources.outputs import output_location
+from billwright.sources.outputs import Version, output_location
 from billwright.sources.tables import Tables
 from billwright.streaming.runner import BATCH_BYTES, for_each_batch
 
@@ -27,11 +27,10 @@ def _stored_totals(lines: MergeTable) -> DataFrame:
     return _totals_of(lines.read()) if newest is None else newest.read(_TOTALS)
 
 
-def _add_batch(lines: MergeTable, batch: DataFrame) -> None:
+def _totals_with(batch: DataFrame, lines: MergeTable) -> DataFrame:
     """Take back what the batch's documents counted for so far, and add what they count for now.
 
-    Lines and totals are published in one step. A batch that comes again after a crash leaves its
-    documents as they are, and so changes no total.
+    A batch that comes again after a crash leaves its documents as they are, and so changes no total.
     """
     before = lines.read(keys=batch.select("doc_id").distinct())
     after = archive.current_lines(batch.unionByName(before))
@@ -47,16 +46,23 @@ def _add_batch(lines: MergeTable, batch: DataFrame) -> None:
             exact_sum("net").alias("net"),
         )
     )
-    lines.merge(batch, beside={_TOTALS: totals.where("line_count > 0")})
+    return totals.where("line_count > 0")
 
 
 def stream_supplier_totals(
     spark: SparkSession, source: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Keep running totals per supplier as lines arrive, taking back what a re-extraction replaces."""
+    """Keep running totals per supplier as lines arrive, taking back what a re-extraction replaces.
+
+    Each batch's lines and the new ``totals`` are published in one step, in the folder ``ledger``.
+    """
     home = output_location(spark, output)
     arriving = Tables(spark, source).stream("extracted_lines", batch_bytes)
     typed = arriving.select(*archive.LINE_KEY, *archive.typed_columns("supplier_type", "invoice_value"))
     lines = MergeTable(spark, (home / "ledger").path, typed.schema, archive.current_lines)
-    for_each_batch(typed, home, lambda batch: _add_batch(lines, batch))
+
+    def write_totals(version: Version, batch: DataFrame) -> None:
+        version.write_table(_TOTALS, _totals_with(batch, lines))
+
+    for_each_batch(typed, home, lambda batch: lines.merge(batch, beside=write_totals))
     return _stored_totals(lines)

@@ -87,13 +87,15 @@ def test_products_are_exact_at_any_width(spark):
 def test_random_csv(spark):
     def read(reply):
         body = csv_text.csv_body(reply)
-        return F.struct(csv_text.has_open_quote(body), csv_text.csv_records(body))
+        per_record = [F.transform(csv_text.csv_records(body), f) for f in (csv_text.csv_fields, csv_text.field_count)]
+        return F.struct(csv_text.has_open_quote(body), *per_record)
 
     replies = random_texts(["a", "é", ",", ",", '"', '""', "\n", "\r", "\r\n", " ", "```", "```csv\n"], 6000, 14)
-    for reply, (is_open, records) in zip(replies, evaluate(spark, read, replies), strict=True):
+    for reply, (is_open, records, widths) in zip(replies, evaluate(spark, read, replies), strict=True):
         status, expected = read_csv(reply)
         assert is_open == (status == "open_quote"), reply
         assert status != "ok" or records == expected, reply
+        assert is_open or widths == [len(record) for record in records], reply
 
 
 def test_json_is_accepted_exactly_when_it_is_standard(spark):

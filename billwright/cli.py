@@ -24,7 +24,7 @@ def _parser() -> argparse.ArgumentParser:
             option = "--" + parameter.name.replace("_", "-")
             if parameter.name == "model":
                 command.add_argument(option, required=True, help="the output folder of the training job")
-            elif parameter.annotation is int:
+            elif parameter.annotation in (int, int | None):
                 command.add_argument(option, type=int, default=parameter.default, help="default: %(default)s")
     return parser
 

@@ -69,7 +69,7 @@ def strip(text: ColumnOrName) -> Column:
 
 def not_blank(text: ColumnOrName) -> Column:
     """Whether the text holds anything but white space; false for null."""
-    return F.ltrim(or_empty(text), F.lit(WHITE_SPACE)) != ""
+    return matches(or_empty(text), r"\S")
 
 
 def single_spaced(text: ColumnOrName) -> Column:

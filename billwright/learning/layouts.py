@@ -38,4 +38,5 @@ def cluster_layouts(texts: DataFrame, clusters: int = 40) -> DataFrame:
     k_means = KMeans(k=clusters, predictionCol="cluster_id", maxIter=_ITERATIONS, seed=_SEED, solver="row")
     clustered = k_means.fit(vectors).transform(vectors)
     samples = _typical_files(clustered).withColumn("is_sample", F.lit(True))
-    return clustered.join(samples, "file_id", "left").selectExpr("file_id", "cluster_id", "is_sample IS TRUE AS is_sample")
+    marked = clustered.join(samples, "file_id", "left")
+    return marked.selectExpr("file_id", "cluster_id", "is_sample IS TRUE AS is_sample")

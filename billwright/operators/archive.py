@@ -26,6 +26,8 @@ INVOICE_COLUMNS = (
 NESTED_ITEM_COLUMNS = ("product", "qty", "price", "invoice_value")
 PREVIEW_COLUMNS = ("qty", "description", "price", "invoice_number", "invoice_date", "supplier_type")
 
+_KEY_HASH = "_key_hash"
+_SORT_KEY = [_KEY_HASH, *LINE_KEY]
 _WORD_BEFORE_BATCH = r"\G\s*+(?!batch:?(?!\S))(\S+)"
 
 
@@ -60,9 +62,14 @@ def tagged_supplier() -> Column:
     return F.expr(f"if(supplier_type != '', supplier_type, '{UNKNOWN_SUPPLIER}') AS supplier_type")
 
 
+def _with_key_hash(lines: DataFrame) -> DataFrame:
+    """Spark sorts fastest when the first column alone decides, which ``doc_id`` never does."""
+    return lines.withColumn(_KEY_HASH, F.xxhash64(*LINE_KEY))
+
+
 def distinct_lines(archive: DataFrame) -> DataFrame:
     """The lines of all runs, each once."""
-    return drop_copies(archive, LINE_KEY)
+    return drop_copies(_with_key_hash(archive), _SORT_KEY).drop(_KEY_HASH)
 
 
 def current_lines(archive: DataFrame) -> DataFrame:
@@ -74,8 +81,9 @@ def current_lines(archive: DataFrame) -> DataFrame:
     # Joining on the widened run number keeps `distinct` from relying on the join's partitioning,
     # which would stop adaptive execution from splitting a huge document.
     newest_runs = archive.groupBy("doc_id").agg(F.max("run_no").cast("bigint").alias("run_no"))
-    superseded = archive.select(LINE_KEY).join(newest_runs, ["doc_id", "run_no"], "left_anti").distinct()
-    return distinct_lines(archive).join(superseded, LINE_KEY, "left_anti")
+    superseded = archive.select(LINE_KEY).join(newest_runs, ["doc_id", "run_no"], "left_anti")
+    lines = drop_copies(_with_key_hash(archive), _SORT_KEY)
+    return lines.join(_with_key_hash(superseded).distinct(), _SORT_KEY, "left_anti").drop(_KEY_HASH)
 
 
 def typed_columns(*names: str) -> list[Column]:

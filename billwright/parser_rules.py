@@ -2,6 +2,9 @@
 
 Patterns are Java regular expressions whose first group is the value. Within a list, the first
 pattern that matches wins. Change a setting with ``ParserRules(tax=(r"MwSt\\s*(\\S+)",))``.
+
+Two devices in the defaults change only the speed: a look-ahead at the labels' first letters, and
+the possessive ``*+``, which also keeps a long list of numbers from overflowing the matcher's stack.
 """
 
 from dataclasses import dataclass
@@ -63,18 +66,18 @@ class ParserRules:
         r"[\s,]*\d{2,4})",
     )
     po_number: tuple[str, ...] = (
-        r"(?:Purchase\s*Order|PO|P\.O\.|Order)\s*+(?:#|No|Number|Reference)?(?:\s*:|\.)?\s*([A-Za-z0-9/-]+)",
+        r"(?=[PO])(?:Purchase\s*Order|PO|P\.O\.|Order)\s*+(?:#|No|Number|Reference)?(?:\s*:|\.)?\s*([A-Za-z0-9/-]+)",
     )
 
-    # Sums. The possessive `*+` keeps a long list of numbers from overflowing the matcher's stack.
+    # Sums.
     subtotal: tuple[str, ...] = (
-        r"(?:Sub[- ]?total|Total before tax):?\s*+(?:£|\$|€|USD|GBP|EUR)?\s*(\d+(?:,\d+)*+(?:\.\d+)?)",
+        r"(?=[ST])(?:Sub[- ]?total|Total before tax):?\s*+(?:£|\$|€|USD|GBP|EUR)?\s*(\d+(?:,\d+)*+(?:\.\d+)?)",
     )
     tax: tuple[str, ...] = (
-        r"(?:VAT|Tax|GST|HST):?\s*+(?:£|\$|€|USD|GBP|EUR)?\s*(\d+(?:,\d+)*+(?:\.\d+)?)",
+        r"(?=[VTGH])(?:VAT|Tax|GST|HST):?\s*+(?:£|\$|€|USD|GBP|EUR)?\s*(\d+(?:,\d+)*+(?:\.\d+)?)",
     )
     total: tuple[str, ...] = (
-        r"(?:Total|Grand Total|Amount Due|Balance Due):?\s*+(?:£|\$|€|USD|GBP|EUR)?\s*"
+        r"(?=[TGAB])(?:Total|Grand Total|Amount Due|Balance Due):?\s*+(?:£|\$|€|USD|GBP|EUR)?\s*"
         r"(\d+(?:,\d+)*+(?:\.\d+)?)",
     )
 

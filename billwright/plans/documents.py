@@ -29,7 +29,7 @@ def pages_to_reread(spark: SparkSession, source: str) -> DataFrame:
 def collect_scan_texts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Gather the transcripts of images and PDF pages into one numbered list per directory name.
 
-    The ``contents`` table is sorted by ``dir_name``, so a filter on it skips most of the data.
+    Each file of ``contents`` is sorted by ``dir_name``, so a filter on it skips most of the data.
     """
     tables = Tables(spark, source)
     contents = documents.scan_contents(tables.read("invoice_files"), tables.read("page_reads"))

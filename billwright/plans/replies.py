@@ -24,7 +24,9 @@ def csv_reply_status(spark: SparkSession, source: str, output: str | None = None
     The failed replies are kept with their text in the side table ``replies/verdict=failed``.
     """
     checked = conversion.reply_statuses(Tables(spark, source).read("csv_replies")).selectExpr(
-        "* EXCEPT (reply)", "if(status = 'ok', NULL, reply) AS reply", "if(status = 'ok', 'usable', 'failed') AS verdict"
+        "* EXCEPT (reply)",
+        "if(status = 'ok', NULL, reply) AS reply",
+        "if(status = 'ok', 'usable', 'failed') AS verdict",
     )
     with publish(spark, output) as version:
         return version.write_split("replies", checked, "verdict", ["usable", "failed"]).drop("reply", "verdict")

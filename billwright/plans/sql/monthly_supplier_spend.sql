@@ -8,7 +8,8 @@ SELECT
   coalesce(sum(invoice_value) FILTER (invoice_value < 0), 0)::DECIMAL(28, 4) AS credited,
   coalesce(sum(invoice_value), 0)::DECIMAL(28, 4) AS net
 FROM (
-  SELECT doc_id, invoice_value, supplier_type AS supplier, coalesce(strftime(invoice_date, '%Y-%m'), 'undated') AS period
+  SELECT doc_id, invoice_value, supplier_type AS supplier,
+    coalesce(strftime(invoice_date, '%Y-%m'), 'undated') AS period
   FROM <<typed_invoice_lines>>
 )
 GROUP BY ROLLUP (supplier, period)

@@ -61,7 +61,8 @@ def export_supplier_spreadsheets(
     """Write the cleaned archive as numbered .xlsx files per supplier, and list them."""
     if rows_per_sheet > spreadsheets.MAX_ROWS:
         raise JobError(f"A sheet holds at most {spreadsheets.MAX_ROWS} lines.")
-    pages = workbooks.paginate(_on_supplier_sheets(spark, source), ["sheet_name"], ["doc_id", "line_no"], rows_per_sheet)
+    lines = _on_supplier_sheets(spark, source)
+    pages = workbooks.paginate(lines, ["sheet_name"], ["doc_id", "line_no"], rows_per_sheet)
     columns = [*STANDARD_COLUMNS, "supplier_type", "source_file"]
     with publish(spark, output) as version:
         return version.write_table("files", spreadsheets.write_spreadsheets(pages, columns, version.location / "xlsx"))

@@ -36,6 +36,10 @@ class Tables:
             self._opened[name] = rows if found == declared else rows.select(declared)
         return self._opened[name]
 
+    def tasks_for(self, name: str) -> int:
+        """How many tasks the table's size calls for; at least one per core."""
+        return max(self._locate(name).size() // _BYTES_PER_SCAN_TASK, self.spark.sparkContext.defaultParallelism)
+
     def files_for_parsing(self, files: DataFrame | None = None) -> DataFrame:
         """``invoice_files``, or a stream of it, in enough partitions to keep all cores busy with per-text work.
 
@@ -43,9 +47,7 @@ class Tables:
         """
         files = self.read("invoice_files") if files is None else files
         cores = self.spark.sparkContext.defaultParallelism
-        if self._locate("invoice_files").size() >= cores * _BYTES_PER_SCAN_TASK:
-            return files
-        return files.repartition(cores, "file_id")
+        return files if self.tasks_for("invoice_files") > cores else files.repartition(cores, "file_id")
 
     def texts(self) -> DataFrame:
         """The files that have a non-null text of their own, ready for parsing."""

@@ -28,26 +28,38 @@ def stream_rule_lines(
 
 
 def stream_folder_arrivals(
-    spark: SparkSession, source: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Count files per top folder and UTC day of their own time, and those that came over a day late."""
-    files = Tables(spark, source).stream("invoice_files", batch_bytes)
+    tables, home = Tables(spark, source), output_location(spark, output)
+    files = tables.stream("invoice_files", batch_bytes)
     delay = F.unix_micros("landed_at") - F.unix_micros("modified_at")
     counts = files.groupBy(paths.top_folder().alias("top_folder"), utc_day("modified_at").alias("day")).agg(
         F.count("*").alias("file_count"),
         F.count_if(delay > SECONDS_PER_DAY * MICROS_PER_SECOND).alias("late_count"),
         F.expr("sum(coalesce(length(text), 0)) AS text_chars"),
     )
-    return keep_aggregate(counts, ["top_folder", "day"], output_location(spark, output), "arrivals")
+    partitions = state_partitions or tables.tasks_for("invoice_files")
+    return keep_aggregate(counts, ["top_folder", "day"], home, "arrivals", partitions)
 
 
 def stream_file_name_winners(
-    spark: SparkSession, source: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Track which file, by greatest path, holds each file name, and how many others it displaces."""
-    files = Tables(spark, source).stream("invoice_files", batch_bytes).where(paths.is_scanned())
+    tables, home = Tables(spark, source), output_location(spark, output)
+    files = tables.stream("invoice_files", batch_bytes).where(paths.is_scanned())
     holders = files.groupBy(paths.file_name().alias("file_name")).agg(
         F.max(F.struct("path", "file_id")).alias("holder"), F.count("*").alias("file_count")
     )
     winners = holders.selectExpr("file_name", "holder.file_id", "holder.path", "file_count - 1 AS displaced_count")
-    return keep_aggregate(winners, ["file_name"], output_location(spark, output), "winners")
+    partitions = state_partitions or tables.tasks_for("invoice_files")
+    return keep_aggregate(winners, ["file_name"], home, "winners", partitions)

@@ -66,6 +66,7 @@ def stream_reply_matching(
     source: str,
     output: str | None = None,
     batch_bytes: int = BATCH_BYTES,
+    state_partitions: int | None = None,
     patience_seconds: int = 3600,
 ) -> DataFrame:
     """Match each landing file with its first reply within the hour; without one it is 'overdue'.
@@ -96,7 +97,8 @@ def stream_reply_matching(
         return first_per_key(rows, ["file_id"], [F.asc_nulls_last("wait"), "reply_id"])
 
     matches = MergeTable(spark, (home / "matches").path, candidates.schema, soonest)
-    for_each_batch(candidates, home, matches.merge)
+    partitions = state_partitions or tables.tasks_for("invoice_files")
+    for_each_batch(candidates, home, matches.merge, state_partitions=partitions)
     return matches.read().selectExpr(
         "file_id",
         "if(reply_id IS NULL, 'overdue', 'answered') AS status",

@@ -11,18 +11,34 @@ from billwright.sources.storage import Location, empty_table
 # A backlog is worked off in batches of this many input bytes, so a stop loses one batch at most.
 BATCH_BYTES = 64 * 2**30
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
-def _catch_up(writer: DataStreamWriter, home: Location) -> None:
-    query = writer.option("checkpointLocation", (home / "checkpoint").path).trigger(availableNow=True).start()
+
+def _catch_up(writer: DataStreamWriter, home: Location, state_partitions: int | None = None) -> None:
+    # A stream fixes its state partitions from the session's setting when it first starts, and pays
+    # for each in every batch. That setting is meant for batch jobs, which merge idle partitions.
+    settings = home.spark.conf
+    for_batch_jobs = settings.get(_PARTITIONS)
+    settings.set(_PARTITIONS, state_partitions or for_batch_jobs)
+    try:
+        query = writer.option("checkpointLocation", (home / "checkpoint").path).trigger(availableNow=True).start()
+    finally:
+        settings.set(_PARTITIONS, for_batch_jobs)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def for_each_batch(rows: DataFrame, home: Location, store: Callable[[DataFrame], None], mode: str = "append") -> None:
+def for_each_batch(
+    rows: DataFrame,
+    home: Location,
+    store: Callable[[DataFrame], None],
+    mode: str = "append",
+    state_partitions: int | None = None,
+) -> None:
     """Hand each batch to ``store``, which must not mind getting the last batch again after a crash."""
-    _catch_up(rows.writeStream.outputMode(mode).foreachBatch(lambda batch, _: store(batch)), home)
+    _catch_up(rows.writeStream.outputMode(mode).foreachBatch(lambda batch, _: store(batch)), home, state_partitions)
 
 
 def append_to_table(rows: DataFrame, home: Location, name: str) -> DataFrame:
@@ -32,8 +48,10 @@ def append_to_table(rows: DataFrame, home: Location, name: str) -> DataFrame:
     return table.read_parquet(rows.schema) if table.exists() else empty_table(home.spark, rows.schema)
 
 
-def keep_aggregate(totals: DataFrame, keys: Sequence[str], home: Location, name: str) -> DataFrame:
+def keep_aggregate(
+    totals: DataFrame, keys: Sequence[str], home: Location, name: str, state_partitions: int
+) -> DataFrame:
     """Store a streaming aggregate, writing only the keys that a batch changed, and return the table."""
     table = MergeTable(home.spark, (home / name).path, totals.schema, newest_wins(keys))
-    for_each_batch(totals, home, table.merge, mode="update")
+    for_each_batch(totals, home, table.merge, "update", state_partitions)
     return table.read()

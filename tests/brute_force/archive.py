@@ -89,7 +89,8 @@ def nearest_common_spellings(counts):
 
 
 def product_spelling_matches(data):
-    return nearest_common_spellings(Counter(filter(None, (line["product"] for line in data.sql("typed_invoice_lines")))))
+    products = [line["product"] for line in data.sql("typed_invoice_lines")]
+    return nearest_common_spellings(Counter(filter(None, products)))
 
 
 def export_lines_by_supplier(data):

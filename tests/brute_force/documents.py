@@ -93,8 +93,8 @@ def frequent_header_lines(data):
         for _, _, text in documents:
             counts.update({" ".join(line.split()) for _, line in _candidates(text)})
         for place, line in enumerate(sorted(counts, key=lambda line: (-counts[line], line))[:10], 1):
-            share = counts[line] / len(documents)
-            yield {"top_folder": folder, "place": place, "header_line": line, "file_count": counts[line], "share": share}
+            yield {"top_folder": folder, "place": place, "header_line": line,
+                   "file_count": counts[line], "share": counts[line] / len(documents)}
 
 
 def _rules(data, applies_to):

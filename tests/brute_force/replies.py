@@ -17,7 +17,10 @@ def recency(call):
 
 def current(calls):
     by_file = grouped(calls, lambda call: call.file_id)
-    return {key: max((c for c in own if c.reply is not None), key=recency, default=None) for key, own in by_file.items()}
+    return {
+        file_id: max((call for call in own if call.reply is not None), key=recency, default=None)
+        for file_id, own in by_file.items()
+    }
 
 
 def expected_columns(data, supplier_type):
@@ -58,7 +61,8 @@ def csv_tables(data):
     for file_id, call in current(data.csv_replies).items():
         status, records = read_csv(call.reply) if call else ("no_reply", [])
         header, *rows = records or [[]]
-        rows = [["" if cell in NOT_AVAILABLE else cell for cell in row] + [""] * (len(header) - len(row)) for row in rows]
+        rows = [["" if cell in NOT_AVAILABLE else cell for cell in row] for row in rows]
+        rows = [row + [""] * (len(header) - len(row)) for row in rows]
         tables[file_id] = (call, status, header, rows)
     return tables
 
@@ -76,7 +80,8 @@ def csv_reply_cells(data):
     for file_id, (_, _, header, rows) in csv_tables(data).items():
         for line_no, row in enumerate(rows, 1):
             for column_no, (heading, value) in enumerate(zip(header, row, strict=True), 1):
-                yield {"file_id": file_id, "line_no": line_no, "column_no": column_no, "heading": heading, "value": value}
+                yield {"file_id": file_id, "line_no": line_no, "column_no": column_no,
+                       "heading": heading, "value": value}
 
 
 def map_supplier_headings(data):
@@ -144,8 +149,8 @@ def _fields(values, fields):
 
 def json_reply_invoices(data):
     for file_id, invoice in _invoices(data).items():
-        item_count = invoice and len(_items(invoice))
-        yield {"file_id": file_id, "parsed": bool(invoice), **_fields(invoice, INVOICE_FIELDS), "item_count": item_count}
+        header, item_count = _fields(invoice, INVOICE_FIELDS), invoice and len(_items(invoice))
+        yield {"file_id": file_id, "parsed": bool(invoice), **header, "item_count": item_count}
 
 
 def json_reply_items(data):

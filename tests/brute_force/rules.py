@@ -95,7 +95,8 @@ def _values(entry):
         numbers.append(product_text(qty, numbers[0]))
     price, value = numbers or ("", "")
     vat = first_group(label, [r"\s([A-Z][0-9A-Z])\Z"], 0)
-    return {"qty": qty, "description": strip(label.removesuffix(vat)), "vat": vat, "price": price, "invoice_value": value}
+    description = strip(label.removesuffix(vat))
+    return {"qty": qty, "description": description, "vat": vat, "price": price, "invoice_value": value}
 
 
 def _batch_expiry(entry):

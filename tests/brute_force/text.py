@@ -34,9 +34,12 @@ def is_scanned(path):
     return path.endswith(SCANNED_ENDINGS) and not file_name(path).startswith(".")
 
 
+def _without_speed_devices(pattern):
+    return re.sub(r"^\(\?=\[[A-Z]+\]\)", "", pattern).replace("*+", "*")
+
+
 def first_group(text, patterns, flags=re.IGNORECASE):
-    """Possessive repeats are made plain again, since they are meant to change only the speed."""
-    found = (re.search(pattern.replace("*+", "*"), text, flags) for pattern in patterns)
+    found = (re.search(_without_speed_devices(pattern), text, flags) for pattern in patterns)
     return next((strip(match[1]) for match in found if match), "")
 
 
@@ -70,7 +73,8 @@ def uniform_time(value):
 
 
 def with_uniform_times(line):
-    return {**line, "invoice_date": uniform_date(line["invoice_date"]), "invoice_time": uniform_time(line["invoice_time"])}
+    date, time = uniform_date(line["invoice_date"]), uniform_time(line["invoice_time"])
+    return {**line, "invoice_date": date, "invoice_time": time}
 
 
 def edit_distance(left, right):

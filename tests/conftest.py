@@ -1,5 +1,6 @@
 """One Spark session and the input folders that the tests share."""
 
+import contextlib
 import os
 from pathlib import Path
 
@@ -26,17 +27,19 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = start_session("billwright-tests", {
+    settings = {
         "spark.master": "local[4]",
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the time zone, or on small inputs ending up in a single task.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.ui.retainedExecutions": "10",
-    })
+    }
+    # Started elsewhere, the Python workers cannot import this package, just as on a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("elsewhere")):
+        session = start_session("billwright-tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -44,7 +47,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
-    return Path(os.environ["TEST_DATA_DIR"])
+    return Path(os.environ["TEST_DATA_DIR"]).absolute()
 
 
 @pytest.fixture(scope="session")

@@ -29,8 +29,10 @@ TEXT_LINES = [
     "12 Long Street", "", "", " ", NBSP, "Tel: 01 234", "Telephone (01) 5", "Phone:", "Fax: +9 9", "VAT Reg X1",
     "Email: a@b.example,", "e-mail c@d.example", "see:x@y.z", "Invoice Tel: 5", "Bill To: Corner Pharmacy",
     "Customer Information: Clinic Order 7", "Client: Payment", "INVOICE", "Invoice No.: 5", "Invoice # A/1", "inv77",
-    "Date: 1/2/24", "DATE 3rd March, 2025", "Date: Sept 9th 25", "P.O. W1", "Purchase Order # 8", "Terms:", "Terms: Net 30",
+    "Date: 1/2/24", "DATE 3rd March, 2025", "Date: Sept 9th 25", "P.O. W1", "Purchase Order # 8",
+    "Terms:", "Terms: Net 30",
     "QTY DESCRIPTION PRICE AMOUNT", "quantity item unit price disc amount", "Subtotal: €1,200.50", "Tax: 5",
+    "GST 1", "hst:$2.5", "Amount Due: £3", "balance due 4,5", "Sub-total 6", "order\nref", "Purchase order",
     "Total before tax: 80", "Grand Total USD 95", "Private sale", "Batch: B-1", " lot no. é7", "Batch Number: 5",
     "Expiry Date: 01.02.2026", "Exp: Oct. 22, 2026", "Expiration", "Lot A Exp 3/27", "123", " 45 ", "1. First thing",
     "2 Gauze S1 4.50 9.00", "3 Swab 2.5mg Z0 1.115", "1.5 Cream 0.33", "4__Tape__wide 1,234.50", "5 Shirt XL", "6 XL",
@@ -46,10 +48,11 @@ CELLS = [
     '"two\nlines"', '"cr\r\nlf"', '"lone\rcr"', '"x"y"z', ' "padded"', "back\\slash\\", "é📦", "1/2/24", "2024-06-15",
     "9:5", '""', '"\n\n"', "#hash", '""""""', '"\\"""',
 ]
+BROKEN_CSV = ["", "qty", "```csv\n```", 'qty\n"open', 'a\n"b""', "a\n1,", "```\na,b\n1,2\n```"]
 JSON_VALUES = [
-    '"text"', '"12"', '""', '":x"', '"a\\"b\\\\"', '"\\u00e9\\ud83d\\udce6"', '"{\\"k\\": 1}"', '"[1]"', '"null"', "12", "-0",
-    "1.50", "1e2", "-2.5E-3", "123456789012345678901234567890123456789012", "null", "true", "false", "[]", "[1, 2]",
-    '{"amount": 3}',
+    '"text"', '"12"', '""', '":x"', '"a\\"b\\\\"', '"\\u00e9\\ud83d\\udce6"', '"{\\"k\\": 1}"', '"[1]"', '"null"',
+    "12", "-0", "1.50", "1e2", "-2.5E-3", "123456789012345678901234567890123456789012",
+    "null", "true", "false", "[]", "[1, 2]", '{"amount": 3}',
 ]
 JSON_KEYS = [
     "invoice_number", "invoice_date", "vendor", "Vendor", "customer", "total_amount", "currency", "payment_terms",
@@ -102,7 +105,7 @@ def settings():
 
     return {
         "supplier_rules": rows("supplier_rules", [(n, who, to, what) for n, (to, who, what) in enumerate(rules)]),
-        "supplier_templates": rows("supplier_templates", [(who, f"About {{{who}}}", *rest) for who, *rest in templates]),
+        "supplier_templates": rows("supplier_templates", [(who, f"On {{{who}}}", *rest) for who, *rest in templates]),
         "heading_maps": rows("heading_maps", [(n, *heading) for n, heading in enumerate(headings)]),
         "column_notes": rows("column_notes", [("qty", "how many"), ("price", "each, 'net'")]),
         "field_patterns": rows("field_patterns", [(n, *field) for n, field in enumerate(fields)]),
@@ -117,7 +120,7 @@ def _text(rng):
 
 def _csv_reply(rng):
     if rng.random() < 0.2:
-        return rng.choice([None, None, "", "qty", "```csv\n```", 'qty\n"open', 'a\n"b""', "a\n1,", "```\na,b\n1,2\n```"])
+        return rng.choice([None, None, *BROKEN_CSV])
     width = rng.randint(1, 7)
     records = [rng.choices(HEADINGS, k=width)]
     records += [rng.choices(CELLS, k=rng.choice([width] * 20 + [1, width + 1])) for _ in range(rng.randint(1, 4))]
@@ -265,7 +268,9 @@ def build(seed):
         "page_reads": with_copies(_pages(rng, files)),
         "csv_replies": with_copies(_calls(rng, files, _csv_reply)),
         "json_replies": with_copies(_calls(rng, files, _json_reply)),
-        "supplier_labels": [{"file_id": f["file_id"], "supplier_type": rng.choice(["acme", "unknown"])} for f in files[::2]],
+        "supplier_labels": [
+            {"file_id": file["file_id"], "supplier_type": rng.choice(["acme", "unknown"])} for file in files[::2]
+        ],
         "extracted_lines": with_copies(_archive(rng)),
         "sheet_records": _sheet_records(rng),
     }

@@ -144,7 +144,8 @@ def test_each_line_is_accepted_or_quarantined(run, made, empty):
             for verdict in ("accepted", "quarantine")
         )
         assert set(quarantined) == {(row["doc_id"], row["line_no"]) for row in problems}
-        assert sorted(accepted + quarantined) == sorted((x["doc_id"], x["line_no"]) for x in dataset.sql("current_lines"))
+        current = [(line["doc_id"], line["line_no"]) for line in dataset.sql("current_lines")]
+        assert sorted(accepted + quarantined) == sorted(current)
 
 
 def test_workbook_without_invoices_gets_an_info_row(run, made):
@@ -156,7 +157,10 @@ def test_spreadsheets_hold_every_line_in_order(run, made):
     listed, version = run("export_supplier_spreadsheets", made, rows_per_sheet=25)
     columns = [*STANDARD_COLUMNS, "supplier_type", "source_file"]
     sheets = {row["supplier_type"]: row["sheet_name"] for row in archive.export_lines_by_supplier(made)}
-    lines = sorted(archive.clean_extracted_lines(made), key=lambda x: (sheets[x["supplier_type"]], x["doc_id"], x["line_no"]))
+    lines = sorted(
+        archive.clean_extracted_lines(made),
+        key=lambda line: (sheets[line["supplier_type"]], line["doc_id"], line["line_no"]),
+    )
     read = []
     for file in sorted(listed, key=lambda file: (file["sheet_name"], file["sheet_no"])):
         name, (header, *rows) = read_spreadsheet(Path(version.location.path, "xlsx", file["file_name"]))
@@ -168,7 +172,8 @@ def test_spreadsheets_hold_every_line_in_order(run, made):
 def test_any_text_survives_the_spreadsheet(spark, tmp_path):
     values = random_texts(["a", " ", "<", "&", "]]>", "\r", "\n", "\0", "\f", "_x0041", "_", "%s", "📦"], 500, 5)
     rows = [{"sheet_name": "A&\"B", "sheet_no": 1, "row_no": n, "value": value} for n, value in enumerate(values)]
-    write_spreadsheets(spark.createDataFrame(pa.Table.from_pylist(rows)), ["value"], Location(spark, tmp_path)).collect()
+    pages = spark.createDataFrame(pa.Table.from_pylist(rows))
+    write_spreadsheets(pages, ["value"], Location(spark, tmp_path)).collect()
     assert read_spreadsheet(tmp_path / "A&\"B 1.xlsx") == ("A&\"B", [[value] for value in ["value", *values]])
 
 
@@ -200,7 +205,8 @@ def test_missing_inputs_are_named(spark, tmp_path):
         convert(spark, str(tmp_path))
     tables = odd_tables.without_invoices()
     del tables["csv_replies"]
-    pq.write_table(pa.table({"file_id": [1], "reply": ["a"]}), Path(write_tables(tmp_path, **tables), "csv_replies.parquet"))
+    write_tables(tmp_path, **tables)
+    pq.write_table(pa.table({"file_id": [1], "reply": ["a"]}), tmp_path / "csv_replies.parquet")
     with pytest.raises(InputError, match="'csv_replies' lacks the column.*replied_at"):
         convert(spark, str(tmp_path))
 

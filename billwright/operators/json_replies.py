@@ -35,6 +35,11 @@ def _item_values(item: ColumnOrName, fields: dict[str, str]) -> list[Column]:
     return [json_text.scalar(value(name), data_type).alias(name) for name, data_type in fields.items()]
 
 
+def _with_slim_invoice(parsed: DataFrame) -> DataFrame:
+    """The invoice is searched once per item, so it sheds the item list and all other unneeded keys."""
+    return parsed.withColumn("invoice", json_text.only_keys("invoice", _LINE_FIELDS))
+
+
 def headers(parsed: DataFrame) -> DataFrame:
     """Per file: whether its reply ``parsed``, the invoice's header fields and its ``item_count``."""
     item_count = F.expr("if(invoice IS NULL, NULL, size(array_compact(elements))) AS item_count")
@@ -43,9 +48,7 @@ def headers(parsed: DataFrame) -> DataFrame:
 
 def items(parsed: DataFrame) -> DataFrame:
     """One row per object in an item list, numbered by its place among all elements."""
-    # The invoice goes with every item, so it must not carry the whole list along.
-    invoices = parsed.withColumn("invoice", json_text.only_keys("invoice", _LINE_FIELDS))
-    objects = invoices.selectExpr("file_id", "invoice", "posexplode(elements) AS (position, item)")
+    objects = _with_slim_invoice(parsed).selectExpr("file_id", "invoice", "posexplode(elements) AS (position, item)")
     return objects.where("item IS NOT NULL").select(
         "file_id", F.expr("position + 1 AS item_no"), *_item_values("item", _LINE_FIELDS)
     )
@@ -54,7 +57,7 @@ def items(parsed: DataFrame) -> DataFrame:
 def nested_invoices(parsed: DataFrame) -> DataFrame:
     """One nested record per row; where the reply is unusable, only ``raw_text``, taken from ``text``."""
     item_list = F.transform(F.array_compact("elements"), lambda item: F.struct(*_item_values(item, ITEM_FIELDS)))
-    return parsed.select(
+    return _with_slim_invoice(parsed).select(
         "file_id",
         *_header(),
         F.when(F.isnotnull("invoice"), item_list).alias("items"),

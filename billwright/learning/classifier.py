@@ -47,7 +47,7 @@ class TokenClassifier:
     @classmethod
     def load(cls, version: Version) -> "TokenClassifier":
         """The classifier that was saved with a job's output."""
-        return cls(PipelineModel.load((version.location / _SAVED_AS).path) if version.has(_SAVED_AS) else None)
+        return cls(PipelineModel.load((version.location / _SAVED_AS).pattern) if version.has(_SAVED_AS) else None)
 
     def save(self, version: Version) -> None:
         if self.model is not None:

@@ -35,7 +35,9 @@ def _contract_in_tasks(edges: DataFrame, batches_at_once: int) -> DataFrame:
             stars = pa.record_batch({"node": nodes, "parent": nodes.take(lowest)})
             yield stars.filter(lowest != np.arange(len(nodes)))
 
-    return edges.hint("rebalance", "parent").mapInArrow(contract, edges.schema).distinct()
+    # Sorting makes a task that runs again give the same stars, so that its attempts can be mixed.
+    in_order = edges.hint("rebalance", "parent").sortWithinPartitions("parent", "node")
+    return in_order.mapInArrow(contract, edges.schema).distinct()
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:

@@ -20,12 +20,12 @@ from billwright.sources.tables import Tables
 
 
 def conform_reply_lines(spark: SparkSession, source: str) -> DataFrame:
-    """The lines of each file's current CSV reply, in the columns of the supplier in its file name.
+    """Conform the lines of each file's current CSV reply to the columns of the supplier in its name.
 
     Files without a text or without a usable reply give no lines.
     """
     tables = Tables(spark, source)
-    return model_lines(tables, tables.read("invoice_files"))
+    return model_lines(tables, tables.files_for_parsing())
 
 
 def convert_invoice_tree(
@@ -37,7 +37,7 @@ def convert_invoice_tree(
     ``file_outcome_audit`` says what became of each. ``steps`` post-process a supplier's lines.
     """
     tables = Tables(spark, source)
-    files = answered(tables, tables.read("invoice_files").where(paths.is_scanned()))
+    files = answered(tables, tables.files_for_parsing().where(paths.is_scanned()))
     lines = conversion.lines_on_supplier_sheets(files, tables.supplier_templates())
     with publish(spark, output) as version:
         return version.write_workbook(post_process(lines, steps))
@@ -49,7 +49,7 @@ def convert_folders_to_sheets(spark: SparkSession, source: str, output: str | No
     File names need only be unique within a top folder. A folder without lines gets no sheet.
     """
     tables = Tables(spark, source)
-    in_folders = tables.read("invoice_files").where(paths.is_scanned() & (paths.top_folder() != ""))
+    in_folders = tables.files_for_parsing().where(paths.is_scanned() & (paths.top_folder() != ""))
     files = conversion.on_folder_sheets(conversion.last_of_each_name(answered(tables, in_folders), ["top_folder"]))
     lines = csv_replies.conform(files, tables.supplier_templates(), ["top_folder", *conversion.SHEET_LINEAGE])
     with publish(spark, output) as version:
@@ -64,7 +64,7 @@ def export_supplier_folders(spark: SparkSession, source: str, output: str | None
     Each folder's number of lines goes to ``folder_line_counts``. Fails if there is nothing to export.
     """
     tables = Tables(spark, source)
-    in_folders = tables.read("invoice_files").where(paths.is_invoice_folder(paths.top_folder()))
+    in_folders = tables.files_for_parsing().where(paths.is_invoice_folder(paths.top_folder()))
     files = conversion.last_of_each_name(answered(tables, in_folders.where(paths.is_scanned())), ["top_folder"])
     on_sheets = files.withColumn("sheet_name", title_case("supplier_type"))
     lines = csv_replies.conform(on_sheets, tables.supplier_templates(), ["top_folder", *conversion.SHEET_LINEAGE])
@@ -103,7 +103,7 @@ def union_line_sources(spark: SparkSession, source: str, output: str | None = No
     tables = Tables(spark, source)
     texts = tables.texts().withColumn("source_file", paths.file_name())
     origins = {
-        "model": model_lines(tables, tables.read("invoice_files"), ["source_file", "supplier_type"]),
+        "model": model_lines(tables, tables.files_for_parsing(), ["source_file", "supplier_type"]),
         "rules": parse_invoices(texts, keep=["file_id", "source_file"]),
         "archive": archive.clean_lines(tables.read("extracted_lines"), tables.supplier_templates()),
     }
@@ -144,4 +144,4 @@ def file_outcome_audit(spark: SparkSession, source: str) -> DataFrame:
 def rule_model_agreement(spark: SparkSession, source: str) -> DataFrame:
     """Cross-check the rule parser against the model on each invoice that both have read."""
     tables = Tables(spark, source)
-    return conversion.agreement(model_lines(tables, tables.read("invoice_files")), parse_invoices(tables.texts()))
+    return conversion.agreement(model_lines(tables, tables.files_for_parsing()), parse_invoices(tables.texts()))

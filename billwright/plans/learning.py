@@ -4,65 +4,24 @@ Every fifth file or document is held out from training to measure the model. A t
 ``model``, ``predictions`` and ``metrics``.
 """
 
-import logging
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwright.functions.numbers import AMOUNT
-from billwright.functions.text import not_blank, strip, words
-from billwright.learning import features
+from billwright.functions.text import not_blank
+from billwright.learning import features, item_lines, training
 from billwright.learning.classifier import TokenClassifier
 from billwright.learning.layouts import cluster_layouts
-from billwright.operators.grouping import join_summary
 from billwright.plans.inputs import model_lines, read_typed
 from billwright.schemas import UNKNOWN_SUPPLIER
-from billwright.sources.outputs import OutputFolder, publish
-from billwright.sources.storage import materialize
+from billwright.sources.outputs import OutputFolder
 from billwright.sources.tables import Tables
 
-log = logging.getLogger(__name__)
-
-HOLD_OUT_EVERY = 5
-
-_ACCURACY = {"accuracy": "avg(int(predicted <=> target))"}
-_PRECISION_AND_RECALL = {
-    "precision": "avg(if(predicted = 'true', int(target = 'true'), NULL))",
-    "recall": "avg(if(target = 'true', int(predicted <=> 'true'), NULL))",
-}
 _PREDICTED_TYPE = f"coalesce(predicted, '{UNKNOWN_SUPPLIER}') AS predicted_type"
 _PREDICTED_RATE = f"CAST(predicted AS {AMOUNT}) AS predicted_rate"
 _IS_ITEM = "predicted <=> 'true' AS is_item"
 
 
-def _role(key: str, without_target: str) -> Column:
-    held_out = F.col(key) % HOLD_OUT_EVERY == 0
-    return F.when(F.isnull("target"), without_target).when(held_out, "test").otherwise("train")
-
-
-def _learn_by(
-    rows: DataFrame, subject: str, tokens_of: Callable[[str], Column]
-) -> tuple[TokenClassifier, DataFrame]:
-    """Fit on the 'train' rows and predict for all, handling each value of the recurring ``subject`` once."""
-    rows = materialize(rows)
-    examples = rows.where("role = 'train'").groupBy(subject, "target").agg(F.count("*").alias("weight"))
-    classifier = TokenClassifier.fit(examples.withColumn("tokens", tokens_of(subject)))
-    subjects = rows.select(subject).distinct().withColumn("tokens", tokens_of(subject))
-    return classifier, join_summary(rows, classifier.predict(subjects), [subject])
-
-
-def _publish(classifier: TokenClassifier, rows: DataFrame, metrics: dict[str, str], output: str | None) -> DataFrame:
-    """Write the model, its predictions, and how it does on the 'test' rows."""
-    with publish(rows.sparkSession, output) as version:
-        classifier.save(version)
-        predictions = version.write_table("predictions", rows)
-        measures = [f"{formula} AS {name}" for name, formula in metrics.items()]
-        measured = predictions.where("role = 'test'").selectExpr("count(*) AS test_rows", *measures)
-        log.info("On the held-out rows: %s", version.write_table("metrics", measured).first().asDict())
-    return predictions
-
-
 def _saved(spark: SparkSession, model: str) -> TokenClassifier:
     return TokenClassifier.load(OutputFolder(spark, model).current())
 
@@ -71,15 +30,19 @@ def _non_blank_texts(tables: Tables) -> DataFrame:
     return tables.texts().where(not_blank("text"))
 
 
+def _rated_products(spark: SparkSession, source: str) -> DataFrame:
+    typed = read_typed(spark, source, "product", "vat_rate_percent").where("product IS NOT NULL")
+    return typed.selectExpr("doc_id", "line_no", "product", "string(vat_rate_percent) AS target")
+
+
 def learn_supplier_classifier(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Learn to tell the supplier from the text alone, from clerks' labels, and label every text."""
+    """Learn from clerks' labels to tell the supplier from the text alone, also without a letterhead."""
     tables = Tables(spark, source)
     labels = tables.read("supplier_labels").withColumnRenamed("supplier_type", "target")
-    rows = _non_blank_texts(tables).join(labels, "file_id", "left").select(
-        "file_id", "target", _role("file_id", "unlabelled").alias("role"), features.text_tokens("text").alias("tokens")
-    )
+    labelled = training.with_role(_non_blank_texts(tables).join(labels, "file_id", "left"), "file_id")
+    rows = labelled.select("file_id", "target", "role", features.text_tokens("text").alias("tokens"))
     classifier = TokenClassifier.fit(rows.where("role = 'train'").withColumn("weight", F.lit(1)))
-    predictions = _publish(classifier, classifier.predict(rows), _ACCURACY, output)
+    predictions = training.publish_model(classifier, classifier.predict(rows), training.ACCURACY, output)
     return predictions.selectExpr("file_id", "role", _PREDICTED_TYPE, "confidence")
 
 
@@ -89,16 +52,11 @@ def predict_suppliers(spark: SparkSession, source: str, model: str) -> DataFrame
     return _saved(spark, model).predict(rows).selectExpr("file_id", _PREDICTED_TYPE, "confidence")
 
 
-def _rated_products(spark: SparkSession, source: str) -> DataFrame:
-    typed = read_typed(spark, source, "product", "vat_rate_percent").where("product IS NOT NULL")
-    return typed.selectExpr("doc_id", "line_no", "product", "string(vat_rate_percent) AS target")
-
-
 def learn_missing_vat_rates(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Learn VAT rates from product texts, and propose one for lines without a rate and for held-out lines."""
-    rows = _rated_products(spark, source).withColumn("role", _role("doc_id", "missing"))
-    classifier, predicted = _learn_by(rows, "product", features.product_tokens)
-    predictions = _publish(classifier, predicted.where("role != 'train'"), _ACCURACY, output)
+    rows = training.with_role(_rated_products(spark, source), "doc_id", without_target="missing")
+    classifier, predicted = training.learn_by(rows, "product", features.product_tokens)
+    predictions = training.publish_model(classifier, predicted.where("role != 'train'"), training.ACCURACY, output)
     return predictions.selectExpr("doc_id", "line_no", "role", "product", _PREDICTED_RATE)
 
 
@@ -109,32 +67,18 @@ def predict_vat_rates(spark: SparkSession, source: str, model: str) -> DataFrame
     return predictions.selectExpr("doc_id", "line_no", "product", _PREDICTED_RATE)
 
 
-def _shaped_lines(texts: DataFrame, prices: Column) -> DataFrame:
-    """The non-blank lines; ``target`` says whether one of a line's words is among its file's prices."""
-
-    def described(line: Column) -> Column:
-        target = F.arrays_overlap(prices, words(line)).cast("string")
-        return F.when(not_blank(line), F.struct(features.line_shape(line).alias("shape"), target.alias("target")))
-
-    lines = texts.select("file_id", F.posexplode(F.transform(F.split("text", "\n"), described)))
-    return lines.where("col IS NOT NULL").selectExpr("file_id", "pos + 1 AS text_line", "col.*")
-
-
 def learn_item_line_tagger(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Learn which lines of a text are item lines, taking as examples those with a price from the reply."""
+    """Learn from the replies' prices which text lines are items, to cover layouts that the rules miss."""
     tables = Tables(spark, source)
-    priced = model_lines(tables, tables.read("invoice_files").where("text IS NOT NULL"))
-    prices = priced.groupBy("file_id").agg(F.array_remove(F.collect_set(strip("price")), "").alias("prices"))
-    texts = tables.texts().join(prices.where("size(prices) > 0"), "file_id", "left")
-    rows = _shaped_lines(texts, F.col("prices")).withColumn("role", _role("file_id", "unlabelled"))
-    classifier, predicted = _learn_by(rows, "shape", features.shape_tokens)
-    predictions = _publish(classifier, predicted, _PRECISION_AND_RECALL, output)
+    rows = training.with_role(item_lines.labelled_lines(tables.texts(), model_lines(tables, tables.texts())), "file_id")
+    classifier, predicted = training.learn_by(rows, "shape", features.shape_tokens)
+    predictions = training.publish_model(classifier, predicted, training.PRECISION_AND_RECALL, output)
     return predictions.selectExpr("file_id", "text_line", "role", "boolean(target) AS label", _IS_ITEM)
 
 
 def predict_item_lines(spark: SparkSession, source: str, model: str) -> DataFrame:
     """Tag item lines with the model that ``learn_item_line_tagger`` wrote to the folder ``model``."""
-    lines = _shaped_lines(Tables(spark, source).texts(), F.lit(None).cast("array<string>"))
+    lines = item_lines.unlabelled_lines(Tables(spark, source).texts())
     predictions = _saved(spark, model).predict(lines.withColumn("tokens", features.shape_tokens("shape")))
     return predictions.selectExpr("file_id", "text_line", _IS_ITEM)
 

@@ -10,9 +10,11 @@ from billwright.plans.archive import clean_extracted_lines
 from billwright.plans.inputs import read_archive
 from billwright.schemas import STANDARD_COLUMNS
 from billwright.sources import spreadsheets
-from billwright.sources.outputs import publish
+from billwright.sources.outputs import ALL_INVOICES, OutputFolder, publish
 from billwright.sources.tables import Tables
 
+SPREADSHEET_ROWS = 20_000
+
 
 def assign_sheet_names(spark: SparkSession, source: str) -> DataFrame:
     """Give every sheet and detail sheet a legal name that is unique in its workbook."""
@@ -55,14 +57,26 @@ def split_oversized_sheets(spark: SparkSession, source: str, rows_per_sheet: int
     return workbooks.paginate(lines, ["supplier_type"], ["doc_id", "line_no"], rows_per_sheet)
 
 
-def export_supplier_spreadsheets(
-    spark: SparkSession, source: str, output: str | None = None, rows_per_sheet: int = 20_000
-) -> DataFrame:
-    """Write the cleaned archive as numbered .xlsx files per supplier, and list them."""
+def _publish_spreadsheets(lines: DataFrame, output: str | None, rows_per_sheet: int) -> DataFrame:
     if rows_per_sheet > spreadsheets.MAX_ROWS:
         raise JobError(f"A sheet holds at most {spreadsheets.MAX_ROWS} lines.")
-    lines = _on_supplier_sheets(spark, source)
-    pages = workbooks.paginate(lines, ["sheet_name"], ["doc_id", "line_no"], rows_per_sheet)
+    order = [name for name in ("doc_id", "file_id", "line_no") if name in lines.columns]
+    named = lines.withColumn("sheet_name", legal_sheet_name("sheet_name"))
+    pages = workbooks.paginate(named, ["sheet_name"], order, rows_per_sheet)
     columns = [*STANDARD_COLUMNS, "supplier_type", "source_file"]
-    with publish(spark, output) as version:
+    with publish(lines.sparkSession, output) as version:
         return version.write_table("files", spreadsheets.write_spreadsheets(pages, columns, version.location / "xlsx"))
+
+
+def export_supplier_spreadsheets(
+    spark: SparkSession, source: str, output: str | None = None, rows_per_sheet: int = SPREADSHEET_ROWS
+) -> DataFrame:
+    """Write the cleaned archive as numbered .xlsx files per supplier, and list them."""
+    return _publish_spreadsheets(_on_supplier_sheets(spark, source), output, rows_per_sheet)
+
+
+def workbook_to_spreadsheets(
+    spark: SparkSession, source: str, output: str | None = None, rows_per_sheet: int = SPREADSHEET_ROWS
+) -> DataFrame:
+    """Write the sheets of a conversion, whose output folder is ``source``, as numbered .xlsx files."""
+    return _publish_spreadsheets(OutputFolder(spark, source).current().read(ALL_INVOICES), output, rows_per_sheet)

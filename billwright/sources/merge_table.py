@@ -30,7 +30,8 @@ class MergeTable:
     """A snapshot plus the batches merged since; ``resolve`` says which of their rows count.
 
     A merge costs as much as its batch and is all or nothing. Every ``snapshot_every`` merges the
-    rows are resolved into a new snapshot, which keeps reading cheap.
+    rows are resolved into a new snapshot, which keeps reading cheap. ``resolve`` is applied to single
+    batches too, so it may drop only rows that no later batch can bring back.
     """
 
     def __init__(

@@ -92,13 +92,12 @@ class Version:
         """Write UTF-8 CSV with a header, quoted so that every text comes back as it was."""
         target = self.location / name
         rows.write.options(quoteAll=True, **_CSV_FORMAT).csv(target.path)
-        reader = rows.sparkSession.read.schema(rows.schema)
-        return reader.options(multiLine=True, mode="FAILFAST", **_CSV_FORMAT).csv(target.pattern).fillna("")
+        return target.read("csv", rows.schema, multiLine=True, mode="FAILFAST", **_CSV_FORMAT).fillna("")
 
     def write_json_lines(self, name: str, rows: DataFrame) -> DataFrame:
         target = self.location / name
         rows.write.json(target.path)
-        return rows.sparkSession.read.schema(rows.schema).json(target.pattern)
+        return target.read("json", rows.schema)
 
 
 class OutputFolder:

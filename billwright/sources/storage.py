@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from functools import cache
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from billwright.errors import JobError
@@ -34,7 +34,7 @@ class Location:
 
     @property
     def pattern(self) -> str:
-        """The path for Spark's readers, which would take brackets and stars in it as wildcards."""
+        """The path as a wildcard pattern that matches only itself."""
         return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", self.path)
 
     def arrow_uri(self) -> str:
@@ -68,9 +68,12 @@ class Location:
         file_system, path = self._open()
         file_system.create(path, False).close()
 
+    def read(self, data_format: str, schema: StructType | str | None = None, **options: str | bool) -> DataFrame:
+        """The table at exactly this path; brackets and stars in it are no wildcards."""
+        return self.spark.read.option("__globPaths__", False).load(self.path, data_format, schema, **options)
+
     def read_parquet(self, schema: StructType | str | None = None) -> DataFrame:
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.pattern)
+        return self.read("parquet", schema)
 
 
 @cache

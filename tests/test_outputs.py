@@ -169,6 +169,14 @@ def test_spreadsheets_hold_every_line_in_order(run, made):
     assert read == [[line[name] for name in columns] for line in lines]
 
 
+def test_converted_workbook_becomes_spreadsheets(spark, run, made):
+    steps = {"acme": lambda lines: lines.withColumn("pack", F.lit("crate"))}
+    lines, version = run("convert_invoice_tree", made, steps=steps)
+    assert all((line["pack"] == "crate") == (line["supplier_type"] == "acme") for line in lines)
+    listed = JOBS["workbook_to_spreadsheets"](spark, str(Path(version.location.path).parent)).collect()
+    assert {file.sheet_name: file.line_count for file in listed} == Counter(line["sheet_name"] for line in lines)
+
+
 def test_any_text_survives_the_spreadsheet(spark, tmp_path):
     values = random_texts(["a", " ", "<", "&", "]]>", "\r", "\n", "\0", "\f", "_x0041", "_", "%s", "📦"], 500, 5)
     rows = [{"sheet_name": "A&\"B", "sheet_no": 1, "row_no": n, "value": value} for n, value in enumerate(values)]

@@ -38,9 +38,10 @@ def crash_after_second_merge(monkeypatch):
 def test_batches_crashes_and_restarts_change_nothing(spark, made, tmp_path, monkeypatch, name):
     tables, streamed = odd_tables.build(seed=0), STREAMED_TABLES[name]
     source = write_tables(tmp_path / "in [1]", **{table: tables[table] for table in tables if table not in streamed})
+    output = tmp_path / "out [1]"
 
     def run():
-        return JOBS[name](spark, source, str(tmp_path / "out"), ONE_FILE_PER_BATCH)
+        return JOBS[name](spark, source, str(output), ONE_FILE_PER_BATCH)
 
     def arrive(*thirds):
         for third in thirds:
@@ -50,6 +51,9 @@ def test_batches_crashes_and_restarts_change_nothing(spark, made, tmp_path, monk
     arrive(2, 0)
     if name == "stream_rule_lines":
         run()
+        # What a task leaves behind when its batch never completes.
+        part = max(output.glob("lines/*.parquet"), key=lambda path: path.stat().st_size)
+        part.with_name("part-orphan.parquet").write_bytes(part.read_bytes())
     else:
         crash_after_second_merge(monkeypatch)
         with pytest.raises(StreamingQueryException, match="crash"):

@@ -3,6 +3,7 @@
 Training is one aggregation and the model's size is fixed, whatever the number of examples.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from billwright.functions.columns import constant
 from billwright.sources.outputs import Version
 
+log = logging.getLogger(__name__)
+
 MAX_CLASSES = 1024
 _FEATURES = 2**14
 _SMOOTHING = 0.01
@@ -34,7 +37,10 @@ class TokenClassifier:
         The model has room for the ``MAX_CLASSES`` targets that weigh most.
         """
         heaviest = examples.groupBy("target").agg(F.sum("weight").alias("weight")).orderBy(F.desc("weight"), "target")
-        classes = sorted(row.target for row in heaviest.take(MAX_CLASSES))
+        targets = [row.target for row in heaviest.take(MAX_CLASSES + 1)]
+        if len(targets) > MAX_CLASSES:
+            log.warning("There are more than %d classes; the rarest will never be predicted.", MAX_CLASSES)
+        classes = sorted(targets[:MAX_CLASSES])
         if not classes:
             return cls(None)
         class_index = F.array_position(constant(classes, "array<string>"), F.col("target")) - 1

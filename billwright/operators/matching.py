@@ -1,4 +1,4 @@
-"""Finding out which sellers, documents and products of the archive belong together."""
+"""Finding out which sellers and which documents of the archive belong together."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +11,6 @@ from billwright.sources.storage import materialize
 MIN_TELEPHONE_DIGITS = 7
 CORRECTING_TYPES = ("credit", "reissue")
 
-_MAX_EDITS = 2
-_LONGEST_FOR_DELETIONS = 64
-_PRODUCTS_PER_TASK = 10_000
-
 
 def seller_groups(archive: DataFrame) -> DataFrame:
     """Each seller name with the group of names that shared telephones and mailboxes connect it to."""
@@ -68,59 +64,3 @@ def correction_chains(archive: DataFrame) -> DataFrame:
         "if(parent_id IS NULL, doc_id, root) AS root_id",
         "if(parent_id IS NULL, 0, int(depth)) AS depth",
     )
-
-
-def _deletion_signatures(products: DataFrame) -> DataFrame:
-    """A hash of everything that is left of ``product`` after deleting up to two characters.
-
-    Deleting just past the end changes nothing, which covers the variants with fewer deletions.
-    """
-    return (
-        products.selectExpr("*", "explode(sequence(1, length(product) + 1)) AS first_cut")
-        .selectExpr("*", "overlay(product, '', first_cut, 1) AS rest")
-        .selectExpr("*", "explode(sequence(first_cut, length(rest) + 1)) AS second_cut")
-        .selectExpr("product", "line_count", "xxhash64(overlay(rest, '', second_cut, 1)) AS signature")
-    )
-
-
-def _third_signatures(products: DataFrame, slack: int) -> DataFrame:
-    """A hash of each third of ``product``, also as cut for lengths and places up to ``slack`` away."""
-    return (
-        products.selectExpr("*", f"explode(sequence(length(product) - {slack}, length(product) + {slack})) AS size")
-        .selectExpr("*", "explode(sequence(0, 2)) AS third")
-        .selectExpr("*", f"explode(sequence({-slack}, {slack})) AS shift")
-        .selectExpr("*", "1 + third * (size DIV 3) + shift AS start")
-        .where("start > 0")
-        .selectExpr("product", "line_count", "xxhash64(size, third, substr(product, start, size DIV 3)) AS signature")
-    )
-
-
-def spelling_matches(typed: DataFrame, min_ratio: int = 10) -> DataFrame:
-    """For each product, the nearest one within two edits that has ``min_ratio`` times its lines.
-
-    Products meet only through shared signatures, and no match is missed. Two texts within two edits
-    share a variant with at most two deletions each, and texts that merely end alike do not. Long
-    texts have too many variants; there, two edits leave at least one third of the text intact.
-    """
-    counts = materialize(typed.where("product IS NOT NULL").groupBy("product").agg(F.count("*").alias("line_count")))
-    tasks = max(counts.count() // _PRODUCTS_PER_TASK, typed.sparkSession.sparkContext.defaultParallelism)
-    products = counts.repartition(tasks, "product")
-    common, length = products.where(F.col("line_count") >= min_ratio), F.length("product")
-
-    offered = _deletion_signatures(common.where(length <= _LONGEST_FOR_DELETIONS)).union(
-        _third_signatures(common.where(length > _LONGEST_FOR_DELETIONS), slack=0)
-    )
-    sought = _deletion_signatures(products.where(length <= _LONGEST_FOR_DELETIONS + _MAX_EDITS)).union(
-        _third_signatures(products.where(length > _LONGEST_FOR_DELETIONS - _MAX_EDITS), slack=_MAX_EDITS)
-    )
-    # The planner does not see how exploding multiplies the rows; the hint keeps it from broadcasting them.
-    offered = offered.toDF("matched_product", "matched_count", "signature").hint("merge")
-    near = (
-        sought.join(offered, "signature")
-        .where(F.col("matched_count") >= F.col("line_count") * min_ratio)
-        .drop("signature")
-        .distinct()
-        .withColumn("distance", F.levenshtein("product", "matched_product", _MAX_EDITS))
-        .where("distance > 0")
-    )
-    return first_per_key(near, ["product"], ["distance", F.desc("matched_count"), "matched_product"])

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwright.functions.datetimes import normalize_date, normalize_time
-from billwright.operators import archive, checks, conform, matching
+from billwright.operators import archive, checks, conform, matching, spelling
 from billwright.plans.inputs import read_archive, read_typed
 from billwright.sources.merge_table import MergeTable
 from billwright.sources.outputs import output_location, publish, publish_table
@@ -133,4 +133,4 @@ def correction_chains(spark: SparkSession, source: str) -> DataFrame:
 
 def product_spelling_matches(spark: SparkSession, source: str) -> DataFrame:
     """Match rare, misread product descriptions to the common spelling they most likely mean."""
-    return matching.spelling_matches(read_typed(spark, source, "product"))
+    return spelling.spelling_matches(read_typed(spark, source, "product"))

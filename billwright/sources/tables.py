@@ -58,8 +58,9 @@ class Tables:
 
         No file is skipped for being older than the others.
         """
+        table = self._locate(name)
         # The file source takes a single file only when it is named by a wildcard.
-        pattern = self._locate(name).pattern.removesuffix(".parquet") + "[.]parquet"
+        pattern = table.pattern if table.is_folder() else table.pattern.removesuffix(".parquet") + "[.]parquet"
         reader = self.spark.readStream.schema(ddl(TABLES[name]))
         return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d").parquet(pattern)
 

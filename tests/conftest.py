@@ -17,6 +17,7 @@ def pytest_addoption(parser):
         default="made,sf0.01",
         help="inputs on which every job is compared: 'made' or 'made<seed>', 'empty', or folders in TEST_DATA_DIR",
     )
+    parser.addoption("--spark-conf", action="append", default=[], help="NAME=VALUE, to test under other settings")
 
 
 def pytest_generate_tests(metafunc):
@@ -26,7 +27,7 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(pytestconfig, tmp_path_factory):
     settings = {
         "spark.master": "local[4]",
         "spark.sql.shuffle.partitions": "4",
@@ -36,6 +37,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.ui.retainedExecutions": "10",
+        **dict(setting.split("=", 1) for setting in pytestconfig.getoption("--spark-conf", [])),
     }
     # Started elsewhere, the Python workers cannot import this package, just as on a cluster.
     with contextlib.chdir(tmp_path_factory.mktemp("elsewhere")):

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from billwright.jobs import JOBS
-from billwright.operators import archive, graphs, grouping, matching, prices
+from billwright.operators import archive, graphs, grouping, prices, spelling
 from billwright.operators.rule_items import parse_invoices
 from billwright.sources.tables import Tables
 from tests.brute_force.archive import nearest_common_spellings
@@ -133,7 +133,8 @@ def test_roots_of_a_chain_beside_loops(spark, length):
     assert sorted(roots.collect()) == [(node, 0, node) for node in range(1, length + 1)]
 
 
-def test_no_spelling_within_two_edits_is_missed(spark):
+@pytest.mark.parametrize("crowd", [0, 120])
+def test_no_spelling_within_two_edits_is_missed(spark, crowd):
     rng = random.Random(7)
 
     def misread(text):
@@ -143,8 +144,11 @@ def test_no_spelling_within_two_edits_is_missed(spark):
         return text
 
     common = ["".join(rng.choices("abé📦", k=length)) for length in (1, 2, 3, 5, 5, 6, 20, *range(61, 69), 150)]
-    counts = {misread(product): rng.choice([1, 1, 2, 10]) for product in common * 12}
-    counts = {**counts, **{product: rng.choice([10, 20, 100]) for product in common}}
+    alike = ["".join(rng.choices("cdefgh", k=6)) + "tab" for _ in range(crowd)]
+    counts = {misread(product): rng.choice([1, 1, 2, 10]) for product in common * 12 + alike * 3}
+    counts = {**counts, **{product: rng.choice([10, 20, 100]) for product in common + alike}}
     counts.pop("", None)
     lines = frame_of(spark, [(product,) for product in Counter(counts).elements()], "product")
-    assert_same_rows(matching.spelling_matches(lines), nearest_common_spellings(counts))
+    matches = spelling.spelling_matches(lines)
+    assert ("overlay" in plan_of(matches)) == bool(crowd)
+    assert_same_rows(matches, nearest_common_spellings(counts))

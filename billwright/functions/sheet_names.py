@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from billwright.functions.columns import ColumnOrName
-from billwright.functions.text import find_all, non_empty, truncate
+from billwright.functions.text import find_all, matches, non_empty, truncate
 
 # What spreadsheets demand of a sheet's name, and the name given when nothing is left of it.
 FORBIDDEN_CHARACTERS = "[]:*?/\\"
@@ -24,6 +24,15 @@ def folder_sheet_name(folder: ColumnOrName) -> Column:
     return legal_sheet_name(shortened)
 
 
+def sheet_folder(name: ColumnOrName) -> Column:
+    """The sheet's name in plain ASCII, which executors can create as a folder whatever their locale.
+
+    Other characters become '_', and a hash then keeps the name apart from its look-alikes.
+    """
+    masked = F.concat_ws("~", F.regexp_replace(name, "[^ -}]", "_"), F.hex(F.xxhash64(name)))
+    return F.coalesce(F.when(matches(name, "[^ -}]"), masked), name)
+
+
 def title_case(text: ColumnOrName) -> Column:
     """Every run of letters with a capital first: "o'neil_4x" becomes "O'Neil_4X"."""
 

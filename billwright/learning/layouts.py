@@ -36,7 +36,9 @@ def cluster_layouts(texts: DataFrame, clusters: int = 40) -> DataFrame:
         return vectors.selectExpr("file_id", "0 AS cluster_id", "false AS is_sample")
     # The block solver fails when there are fewer distinct layouts than clusters.
     k_means = KMeans(k=clusters, predictionCol="cluster_id", maxIter=_ITERATIONS, seed=_SEED, solver="row")
-    clustered = k_means.fit(vectors).transform(vectors)
+    # The seed gives the same clusters only if the rows come in the same order.
+    in_order = vectors.repartition(len(vectors.inputFiles()), "file_id").sortWithinPartitions("file_id")
+    clustered = k_means.fit(in_order).transform(vectors)
     samples = _typical_files(clustered).withColumn("is_sample", F.lit(True))
     marked = clustered.join(samples, "file_id", "left")
     return marked.selectExpr("file_id", "cluster_id", "is_sample IS TRUE AS is_sample")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from billwright.errors import InputError
+from billwright.functions.sheet_names import sheet_folder
 from billwright.sources.storage import Location, empty_table, fresh_location
 
 log = logging.getLogger(__name__)
@@ -48,9 +49,10 @@ class Version:
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         return (self.location / name).read_parquet(schema)
 
-    def read_sheets(self) -> DataFrame:
-        """All sheets. Filtering on ``sheet_name`` reads only that sheet's folder."""
-        return self.read(SHEETS, self.read(ALL_INVOICES).schema)
+    def read_sheets(self, name: str | None = None) -> DataFrame:
+        """The lines of all sheets, or of the named one, for which only its folder is read."""
+        sheets = self.read(SHEETS, self.read(ALL_INVOICES).schema.add("sheet", "string"))
+        return (sheets if name is None else sheets.where(F.col("sheet") == sheet_folder(F.lit(name)))).drop("sheet")
 
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         rows.write.parquet((self.location / name).path)
@@ -66,9 +68,9 @@ class Version:
 
     def write_sheets(self, lines: DataFrame) -> DataFrame:
         """Write one folder per ``sheet_name``. Small sheets get one file, large ones many tasks."""
-        balanced = lines.hint("rebalance", "sheet_name")
-        balanced.write.parquet((self.location / SHEETS).path, partitionBy="sheet_name")
-        return self.read(SHEETS, lines.schema).selectExpr(*lines.columns)
+        balanced = lines.hint("rebalance", "sheet_name").withColumn("sheet", sheet_folder("sheet_name"))
+        balanced.write.parquet((self.location / SHEETS).path, partitionBy="sheet")
+        return self.read(SHEETS, balanced.schema).drop("sheet")
 
     def write_info(self, subjects: DataFrame | None = None) -> DataFrame:
         """Write the note that nothing was extracted: once, or once per row of ``subjects``."""

@@ -5,6 +5,7 @@ import re
 import zipfile
 from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -13,14 +14,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from billwright.cli import main
-from billwright.errors import InputError, NothingToExport
+from billwright.errors import InputError, JobError, NothingToExport
 from billwright.jobs import JOBS
 from billwright.operators.archive import current_lines
 from billwright.schemas import STANDARD_COLUMNS
 from billwright.sources.merge_table import MergeTable
 from billwright.sources.outputs import ALL_INVOICES, INFO, NOTHING_EXTRACTED, OutputFolder, publish
 from billwright.sources.spreadsheets import write_spreadsheets
-from billwright.sources.storage import Location, materialize
+from billwright.sources.storage import Location, fresh_location, materialize
 from tests import odd_tables
 from tests.brute_force import archive, conversion, replies
 from tests.brute_force.text import top_folder
@@ -58,7 +59,7 @@ def test_rerun_replaces_the_whole_workbook(run, made, empty, name):
     assert_same_rows(version.read(ALL_INVOICES), lines)
     sheet = lines[0]["sheet_name"]
     on_sheet = [line for line in lines if line["sheet_name"] == sheet]
-    assert_same_rows(version.read_sheets().where(F.col("sheet_name") == sheet), on_sheet)
+    assert_same_rows(version.read_sheets(sheet), on_sheet)
     assert not version.has(INFO)
 
     lines, version = run(name, empty)
@@ -83,11 +84,14 @@ def test_stopped_run_leaves_the_last_output_current(spark, tmp_path):
 
 
 def test_odd_sheet_names_come_back_unchanged(spark, tmp_path):
-    for names in (["007", "1e3"], [" ", "a ", "a=b%20", "null", "..", "_x", "é📦", "2024-01-01", "a\nb", "{x}"]):
+    for names in (["007", "1e3"], [" ", "a ", "a=b%20", "null", "..", "_x", "2024-01-01", "a\nb", "{x}", "é📦", "è📦"]):
         rows = [{"place": place, "sheet_name": name} for place, name in enumerate(names)]
         with publish(spark, str(tmp_path)) as version:
             assert_same_rows(version.write_workbook(spark.createDataFrame(pa.Table.from_pylist(rows))), rows)
         assert_same_rows(version.read_sheets(), rows)
+        assert_same_rows(version.read_sheets(names[-1]), rows[-1:])
+        folders = [folder.name for folder in Path(version.location.path, "sheets").glob("sheet=*")]
+        assert len(folders) == len(names) and all(map(str.isascii, folders))
 
 
 def test_any_text_survives_the_csv(spark, tmp_path):
@@ -207,6 +211,12 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(JobError, match="spark.checkpoint.dir"):
+        fresh_location(SimpleNamespace(conf={}, sparkContext=context), "scratch")
+
+
 def test_missing_inputs_are_named(spark, tmp_path):
     convert = JOBS["convert_invoice_tree"]
     with pytest.raises(InputError, match="'invoice_files' was not found"):

@@ -31,6 +31,7 @@ _MODULES = (
 
 
 def _is_job(function: Callable) -> bool:
+    """A public function of a job module is a job if it needs only a session and locations."""
     parameters = inspect.signature(function).parameters.values()
     required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
     return required in (["spark", "source"], ["spark", "source", "model"])

@@ -86,7 +86,7 @@ class ParserRules:
     item_stop_words: tuple[str, ...] = ("TOTAL", "VAT")
     item_headings: tuple[str, ...] = (
         r"QTY\s+DESCRIPTION\s+(?:UNIT\s+)?PRICE\s+AMOUNT",
-        r"(?:QTY|QUANTITY)\s+ITEM\s+(?:UNIT\s+)?PRICE(?:\s+DISC)?\s+AMOUNT",
+        r"(?:QTY|QUANTITY)\s+ITEM\s+(?:UNIT\s+)?PRICE(?:\s+DISC)?(?:\s+VAT)?\s+AMOUNT",
     )
 
     # First line of an item; case matters here.

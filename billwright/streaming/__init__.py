@@ -4,6 +4,6 @@ A job takes in all files that have arrived, stops, and returns the stored result
 same ``output``, it goes on where it left off, also after a crash. There are no watermarks: an
 invoice counts however late it comes, so results do not depend on the order of arrival.
 
-``state_partitions`` is fixed by a job's first run. It defaults to what the input's size calls for
-at that time, so give a larger number to a stream that starts small and will grow.
+All options but ``batch_bytes`` must stay as in a job's first run. ``state_partitions`` defaults to
+what the input's size calls for then, so give a larger number to a stream that starts small and will grow.
 """

@@ -68,26 +68,30 @@ def stream_reply_matching(
     batch_bytes: int = BATCH_BYTES,
     state_partitions: int | None = None,
     patience_seconds: int = 3600,
+    lanes: int = 2,
 ) -> DataFrame:
     """Match each landing file with its first reply within the hour; without one it is 'overdue'.
 
     Either may be read first. The streams are joined on file and period of time, so a file meets
-    only the replies of the two periods that its hour touches, however many it gets in all.
+    only the replies of the two periods that its hour touches, however many it gets in all. A flood
+    of replies within one period is salted over ``lanes``, in each of which the file waits.
     """
     tables, home = Tables(spark, source), output_location(spark, output)
     patience = patience_seconds * MICROS_PER_SECOND
     files = documents.files_of_type(tables.stream("invoice_files", batch_bytes), "text", "image", "pdf")
-    waiting = files.selectExpr("file_id", "unix_micros(landed_at) AS landed").selectExpr(
-        "*", f"explode(sequence(landed DIV {patience}, (landed + {patience}) DIV {patience})) AS period"
+    waiting = (
+        files.selectExpr("file_id", "unix_micros(landed_at) AS landed")
+        .selectExpr("*", f"explode(sequence(landed DIV {patience}, (landed + {patience}) DIV {patience})) AS period")
+        .selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
     )
     answers = (
         tables.stream("csv_replies", batch_bytes)
         .where("reply IS NOT NULL")
         .selectExpr("file_id", "reply_id", "unix_micros(replied_at) AS replied")
-        .selectExpr("*", f"replied DIV {patience} AS period")
+        .selectExpr("*", f"replied DIV {patience} AS period", f"pmod(hash(reply_id), {lanes}) AS lane")
     )
     timely = (
-        waiting.join(answers, ["file_id", "period"])
+        waiting.join(answers, ["file_id", "period", "lane"])
         .selectExpr("file_id", "reply_id", "replied - landed AS wait")
         .where(f"wait BETWEEN 0 AND {patience}")
     )

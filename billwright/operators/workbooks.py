@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 
 from billwright.errors import JobError
 from billwright.functions.sheet_names import legal_sheet_name
-from billwright.operators.grouping import number_rows
+from billwright.operators.grouping import join_summary, number_rows, union_all
 from billwright.schemas import INVOICE_FIELDS
+from billwright.sources.storage import materialize
 
 _ITEMS_SUFFIX = "_Items"
+# Names can clash only within a *family*: those of one workbook that are equal once their '_1' and
+# '_Items' endings are removed.
+_FAMILY = ["workbook_id", "family"]
 
 
 def _claim_names(sheets: DataFrame) -> DataFrame:
     """Add ``summary_sheet`` and ``items_sheet``: each sheet in turn takes the first free numbered name.
 
-    What is free depends on all earlier choices, but names can only clash within a *family*: names
-    that are equal once their '_1' and '_Items' endings are removed. Families are spread over the
-    tasks, and a task remembers the names of one family at a time.
+    What is free depends on the family's earlier choices. Families are spread over the tasks, and a
+    task remembers the names of one family at a time.
     """
 
     def claim_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,26 +46,48 @@ def _claim_names(sheets: DataFrame) -> DataFrame:
             named = batch.append_column("summary_sheet", pa.array(summaries, pa.string()))
             yield named.append_column("items_sheet", pa.array(details, pa.string()))
 
-    family = ["workbook_id", "family"]
-    sheets = sheets.withColumn("family", F.regexp_replace("clean_name", rf"(?:_[0-9]+|{_ITEMS_SUFFIX})+\z", ""))
-    in_order = sheets.repartition(*family).sortWithinPartitions(*family, "first_record_id")
-    schema = f"{sheets.schema.toDDL()}, summary_sheet string, items_sheet string"
-    return in_order.mapInArrow(claim_in_order, schema).drop("family")
+    in_order = sheets.repartition(*_FAMILY).sortWithinPartitions(*_FAMILY, "first_record_id")
+    return in_order.mapInArrow(claim_in_order, f"{sheets.schema.toDDL()}, summary_sheet string, items_sheet string")
 
 
-def name_sheets(records: DataFrame) -> DataFrame:
+def _number_equal_names(sheets: DataFrame) -> DataFrame:
+    """The same names without taking turns, for those families in which only equal names clash.
+
+    There, the suffix is simply the number of earlier sheets of that name. A family in which this
+    gives some name twice is left out.
+    """
+    numbered = (
+        number_rows(sheets, ["workbook_id", "clean_name"], ["first_record_id"], "earlier")
+        .withColumn("summary_sheet", F.expr("if(earlier = 0, clean_name, concat(clean_name, '_', earlier))"))
+        .withColumn("items_sheet", F.when(F.col("has_items"), F.concat("summary_sheet", F.lit(_ITEMS_SUFFIX))))
+    )
+    given = numbered.selectExpr(*_FAMILY, "explode(array_compact(array(summary_sheet, items_sheet))) AS name")
+    tangled = given.groupBy(*_FAMILY, "name").count().where("count > 1").select(_FAMILY).distinct()
+    return join_summary(numbered, tangled, _FAMILY, "left_anti")
+
+
+def name_sheets(records: DataFrame, large_family: int = 10_000) -> DataFrame:
     """One row per sheet as typed, with legal names that are unique in its workbook.
 
     Sheets are named in the order of their first records, each directly followed by its detail
-    sheet if it has items.
+    sheet if it has items. A family of over ``large_family`` sheets is named by many tasks if it can be.
     """
-    sheets = records.groupBy("workbook_id", "sheet_name").agg(
-        F.min("record_id").alias("first_record_id"),
-        F.expr("any(exists(invoice.items, item -> item IS NOT NULL)) AS has_items"),
-    )
-    return _claim_names(sheets.withColumn("clean_name", legal_sheet_name("sheet_name"))).select(
-        "first_record_id", "workbook_id", "sheet_name", "clean_name", "summary_sheet", "items_sheet"
+    sheets = materialize(
+        records.groupBy("workbook_id", "sheet_name")
+        .agg(
+            F.min("record_id").alias("first_record_id"),
+            F.expr("any(exists(invoice.items, item -> item IS NOT NULL)) AS has_items"),
+        )
+        .withColumn("clean_name", legal_sheet_name("sheet_name"))
+        .withColumn("family", F.regexp_replace("clean_name", rf"(?:_[0-9]+|{_ITEMS_SUFFIX})+\z", ""))
     )
+    large = sheets.groupBy(_FAMILY).count().where(F.col("count") > large_family)
+    if large.isEmpty():
+        named = _claim_names(sheets)
+    else:
+        settled = materialize(_number_equal_names(join_summary(sheets, large, _FAMILY, "left_semi")))
+        named = union_all(settled, _claim_names(sheets.join(settled, "first_record_id", "left_anti")))
+    return named.select("first_record_id", "workbook_id", "sheet_name", "clean_name", "summary_sheet", "items_sheet")
 
 
 def sheet_rows(records: DataFrame) -> DataFrame:

@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from billwright.jobs import JOBS
-from billwright.operators import archive, graphs, grouping, prices, spelling
+from billwright.operators import archive, graphs, grouping, prices, spelling, workbooks
 from billwright.operators.rule_items import parse_invoices
 from billwright.sources.tables import Tables
-from tests.brute_force.archive import nearest_common_spellings
-from tests.support import assert_same_rows, grouped
+from tests import odd_tables
+from tests.brute_force.archive import assign_sheet_names, nearest_common_spellings
+from tests.support import Dataset, assert_same_rows, grouped, write_tables
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -103,6 +104,20 @@ def test_numbering_spreads_a_hot_key(spark):
     assert slices.agg(F.max("count")).first()[0] < 0.4 * len(rows)
 
 
+def test_large_families_of_sheet_names_are_named_just_the_same(spark, tmp_path):
+    rng = random.Random(8)
+    shared_start = "A name that is cut before its number "
+    typed = [(1, f"{shared_start}{n}") for n in range(300)] + [(1, f"Week_{n}") for n in range(300)]
+    typed += [(rng.randrange(2, 200), rng.choice(odd_tables.SHEET_NAMES)) for _ in range(1200)]
+    records = [
+        {"record_id": n, "workbook_id": workbook, "sheet_name": name, "invoice": {"items": [{}] * rng.randint(0, 1)}}
+        for n, (workbook, name) in enumerate(rng.sample(typed, len(typed)))
+    ]
+    dataset = Dataset(write_tables(tmp_path, sheet_records=records))
+    named = workbooks.name_sheets(Tables(spark, dataset.folder).read("sheet_records"), large_family=1)
+    assert_same_rows(named, assign_sheet_names(dataset))
+
+
 def test_median_is_exact_across_price_bands(spark):
     rng = random.Random(5)
     rows = [(f"p{rng.randrange(60)}", rng.choice([1, 99, 100, 101, 250, rng.randrange(10**6)])) for _ in range(400)]

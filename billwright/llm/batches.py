@@ -27,7 +27,7 @@ def even_slices(texts: pa.Array, max_bytes: int) -> Iterator[tuple[int, int]]:
 
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:
-    return pc.binary_length(texts).to_numpy()
+    return pc.binary_length(texts).fill_null(0).to_numpy()
 
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:

@@ -210,8 +210,4 @@ def decode(rows: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
         return pa.array([spell(start, end) for start, end in pairwise(offsets.tolist())], pa.string())
 
-    if dict(rows.dtypes)["token_ids"] == "binary":
-        token_ids = F.coalesce("token_ids", F.lit(b""))
-    else:
-        token_ids = F.array_compact(F.coalesce("token_ids", F.array()))
-    return rows.withColumn("decoded", text_of(token_ids))
+    return rows.withColumn("decoded", text_of("token_ids"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from billwright.errors import InputError
+from billwright.operators.grouping import drop_copies
 from billwright.sources.storage import Location, materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -50,6 +51,11 @@ def row_key(*columns: str) -> Column:
     return F.unhex(F.substring(F.sha2(F.concat(identity, whole_text()), 256), 1, 32))
 
 
+def keyed_rows(docs: DataFrame, *columns: str) -> DataFrame:
+    """One whole ``row`` per ``row_key``, as a struct so that its column names clash with nothing."""
+    return drop_copies(docs.select(row_key(*columns).alias("row_key"), F.struct("*").alias("row")), ["row_key"])
+
+
 def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
     """Add, for each name and column in ``sums``, the column's sum over the earlier rows with the same keys.
 

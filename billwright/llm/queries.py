@@ -3,13 +3,25 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billwright.llm import byte_pairs, quality, token_files
+from billwright.llm import byte_pairs, jaccard, licences, main_text, mixing, quality, token_files, toxicity
 from billwright.llm.corpus import read_table
 from billwright.sources.storage import fresh_location
 
+MIX = mixing.Recipe(weights=(5, 2, 1), volume=1.0, max_epochs=3)
+
+
+def is_held_out() -> Column:
+    """One document in five lends no label to training."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def training_labels(spark: SparkSession, source: str) -> DataFrame:
+    """The labels that models may learn from."""
+    return read_table(spark, source, "labels").where(~is_held_out())
+
 
 def byte_pair_round_trip(spark: SparkSession, source: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded text."""
@@ -21,6 +33,18 @@ def byte_pair_round_trip(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Learn toxicity from the labels that are not held out, and score every document."""
+    docs = read_table(spark, source, "documents")
+    return toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, training_labels(spark, source))).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.size("matches").alias("n_matches"),
+    )
+
+
 def quality_report(spark: SparkSession, source: str) -> DataFrame:
     """Measure every document, and say whether it fails a base rule and whether it passes all rules."""
     base_failed = reduce(or_, (rule.rejects(*map(F.col, rule.measures)) for rule in quality.BASE_RULES))
@@ -30,6 +54,12 @@ def quality_report(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def licence_scan(spark: SparkSession, source: str) -> DataFrame:
+    """Name the licence of every document, with the notices that tell it."""
+    docs = read_table(spark, source, "documents")
+    return licences.scan_licences(docs, licences.train_licence_model(docs))
+
+
 def token_file_round_trip(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write all documents as token files, each ended by id 0, and give what is read back a checksum."""
     folder = output or fresh_location(spark, "tokens").path
@@ -37,3 +67,19 @@ def token_file_round_trip(spark: SparkSession, source: str, output: str | None =
     return token_files.read_token_files(spark, folder, packed=True).select(
         "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32")
     )
+
+
+def page_main_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    extracted = main_text.extract_main_text(read_table(spark, source, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Group the documents whose sets of three-word shingles are at least 90 % alike."""
+    return jaccard.jaccard_groups(read_table(spark, source, "documents"), width=3, percent=90)
+
+
+def source_mix(spark: SparkSession, source: str) -> DataFrame:
+    """Mix the sources with the weights 5, 2, 1 in turn, and say how many words the mix takes of each document."""
+    return mixing.Mix(read_table(spark, source, "documents"), MIX).report().drop("shards")

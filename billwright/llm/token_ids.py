@@ -61,9 +61,13 @@ class TokenIds(NamedTuple):
 
     @classmethod
     def from_column(cls, column: pa.Array) -> "TokenIds":
+        """A null list is empty, and a null id becomes -1."""
         if pa.types.is_nested(column.type):
-            return cls(column.flatten().to_numpy(), offsets_of(pc.list_value_length(column).to_numpy()))
-        data, offsets = bytes_of(column)
+            lengths = pc.list_value_length(column).fill_null(0)
+            return cls(column.flatten().fill_null(-1).to_numpy(), offsets_of(lengths.to_numpy()))
+        data, offsets = bytes_of(column.fill_null(b""))
+        if (offsets % 4).any():
+            raise ValueError("Packed token ids take four bytes each.")
         return cls(data.view("<u4"), offsets // 4)
 
     def to_column(self, packed: bool = False) -> pa.Array:

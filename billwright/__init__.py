@@ -1,3 +1,10 @@
 """Spark jobs that turn supplier invoices into clean line tables, sheets and purchase reports."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# The code that runs in tasks travels with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -3,10 +3,3 @@
 They take DataFrames with ``doc_id`` and ``text``, read no other column unless they say so, and treat
 a null text as an empty one. ``queries`` applies them to a folder of tables.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# The code that runs in tasks travels with them, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

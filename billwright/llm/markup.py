@@ -3,9 +3,21 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
+# Everything that is not text. Whatever is left open runs to the end of the page, so no part is scanned twice.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+      | <(?P<raw>script|style|textarea|title)(?=[\s>]).*?(?:</(?P=raw)\b[^>]*+>?|\Z)
+      | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?
+      | <[!?/][^>]*+>?""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
+# Eight digits already lie beyond Unicode, and thousands of them would not convert to a number.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 # Elements of HTML by what they mean for the text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _PARAGRAPHS = frozenset(
@@ -14,7 +26,7 @@ _PARAGRAPHS = frozenset(
 _CONTAINERS = frozenset(
     "article aside body center details dialog div fieldset footer form header main menu nav section table td th".split()
 )
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = frozenset("audio button canvas iframe noscript object select svg template video".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 # Elements whose end tag may be left out before the next one of their kind.
 _SELF_ENDING = frozenset("a dd dt li p td th tr".split())
@@ -53,27 +65,27 @@ class Line(NamedTuple):
     element: Element
 
 
-class _Stripper(HTMLParser):
+class _Stripper:
     def __init__(self):
-        super().__init__()
         self.lines: list[Line] = []
         self._open, self._open_tags = [Element("")], Counter()
         self._parts, self._link_chars, self._holder, self._after_break = [], 0, None, False
         self._left = self._entered = 0
 
-    def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+    def open(self, tag: str, attributes: str) -> None:
         is_block = tag in _PARAGRAPHS or tag in _CONTAINERS
         if is_block or tag == "br" and self._after_break:
-            self._end_line()
+            self.end_line()
         if is_block and self._open_tags["p"]:
-            self.handle_endtag("p")
+            self.close("p")
         if tag in _SELF_ENDING and self._open[-1].tag == tag:
-            self.handle_endtag(tag)
+            self.close(tag)
         if tag == "br":
             self._parts.append(" ")
             self._after_break = True
-        elif tag not in _VOID:
-            self._open.append(self._element(tag, dict(attributes)))
+        elif tag not in _VOID and not (tag in _UNSEEN and attributes.endswith("/")):
+            named = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+            self._open.append(self._element(tag, named))
             self._open_tags[tag] += 1
             self._entered += tag in _CONTAINERS
 
@@ -88,8 +100,9 @@ class _Stripper(HTMLParser):
             parent.box, parent.landmark, parent.rank,
         )
         rank = _LANDMARK_RANKS.get(tag) or int(tag in _CONTAINERS and bool(_CONTENT_NAME.search(names)))
-        # Some sites wrap the whole page in a form, and an article's own header holds its title.
-        if tag == "main" or parent.furniture == "form" and rank or parent.furniture == "header" and tag == "h1" and parent.rank:
+        in_wrapping_form = parent.furniture == "form" and rank
+        is_title = parent.furniture == "header" and tag == "h1" and parent.rank
+        if tag == "main" or in_wrapping_form or is_title:
             element.furniture = None
         elif not parent.furniture and (tag in _FURNITURE or _FURNITURE_NAME.search(names)):
             element.furniture = tag
@@ -99,7 +112,7 @@ class _Stripper(HTMLParser):
             element.landmark, element.rank = element, rank
         return element
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
         if not self._open_tags[tag]:
             return
         closed = None
@@ -107,32 +120,36 @@ class _Stripper(HTMLParser):
             closed = self._open.pop().tag
             self._open_tags[closed] -= 1
             if closed in _PARAGRAPHS or closed in _CONTAINERS:
-                self._end_line()
+                self.end_line()
             if closed in _CONTAINERS:
                 self._left, self._entered = self._left + (not self._entered), max(self._entered - 1, 0)
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, written: str) -> None:
         element = self._open[-1]
-        if not element.unseen and not element.furniture:
+        if written and not element.unseen and not element.furniture:
+            data = unescape(_DECIMAL_REFERENCE.sub(r"&#\1", written))
             self._parts.append(data)
             if not data.isspace():
                 self._holder, self._after_break = element, False
                 self._link_chars += element.in_link and len(" ".join(data.split()))
 
-    def _end_line(self) -> None:
+    def end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             self.lines.append(Line(text, self._link_chars, self._left + self._entered, self._holder))
             self._left = self._entered = 0
         self._parts, self._link_chars = [], 0
 
-    def close(self) -> None:
-        super().close()
-        self._end_line()
-
 
 def strip_markup(html: str) -> list[Line]:
     """The blocks of a page in order, without what is never shown or is marked as menu, advert, comment and such."""
-    stripper = _Stripper()
-    stripper.feed(html)
-    stripper.close()
+    stripper, position = _Stripper(), 0
+    for found in _MARKUP.finditer(html):
+        stripper.add_text(html[position : found.start()])
+        position = found.end()
+        if found["end"]:
+            stripper.close(found["tag"].lower())
+        elif found["tag"]:
+            stripper.open(found["tag"].lower(), found["attributes"])
+    stripper.add_text(html[position:])
+    stripper.end_line()
     return stripper.lines

@@ -20,9 +20,9 @@ from billwright.sources.storage import Location, materialize
 
 
 def list_token_files(spark: SparkSession, folder: str, pattern: str = "*.bin") -> DataFrame:
-    """``path`` and ``length`` in bytes of the files in a folder whose names match the pattern."""
+    """``path`` as a URI and ``length`` in bytes of the files in a folder whose names match the pattern."""
     listed = Location(spark, folder).read("binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    return listed.select(F.regexp_replace("path", "^s3[an]:", "s3:").alias("path"), "length")
+    return listed.select(F.regexp_replace("_metadata.file_path", "^s3[an]:", "s3:").alias("path"), "length")
 
 
 def _find_separators(blocks: DataFrame, end_id: int, id_bytes: int) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billwright.llm.batches import MEBIBYTE, Words, bounded, bytes_of, cut_bytes, split_words
+from billwright.llm.batches import MEBIBYTE, Words, bounded, bytes_of, cut_bytes, even_slices, split_words
 from billwright.llm.corpus import ids_and_texts, share
 from billwright.llm.lexicon import MAX_EDITS, MAX_TERM_LETTERS, Lexicon
 from billwright.operators.grouping import first_per_key
@@ -27,7 +27,7 @@ _SEPARATORS = b",;:?/|()[]{}"
 _WITHOUT_SEPARATORS = np.frombuffer(bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS)), np.uint8)
 _PUNCTUATION = string.punctuation + "“”„‘’«»‹›¿¡…–—"
 # Digits and signs that are typed for letters, and marks that are put between letters, to get past filters.
-_DISGUISES = str.maketrans("013457@$!", "oieastasi", ".*_-­​")
+_DISGUISES = str.maketrans("013457@$!", "oieastasi", ".*_-\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}")
 _OPENS_QUOTE, _CLOSES_QUOTE = "^[\"'“„‘«‹]", "[\"'”“’»›][.!…]*$"
 
 # A term marks abuse if this share of its texts is toxic; one word in a thousand is expected to.
@@ -93,6 +93,7 @@ def _tolerance(term: str) -> int:
 
 class Assessment(NamedTuple):
     features: np.ndarray
+    scores: np.ndarray
     matches: pa.Array
 
 
@@ -137,8 +138,10 @@ class ToxicityModel:
             "score": scores[shown],
         })
         match_offsets = rows[shown].searchsorted(np.arange(len(texts) + 1)).astype(np.int32)
+        features = np.column_stack([np.ones(len(texts)), *np.log1p([total, density, hottest])])
         return Assessment(
-            np.column_stack([np.ones(len(texts)), *np.log1p([total, density, hottest])]),
+            features,
+            _logistic((features * self.coefficients).sum(1)),
             pa.ListArray.from_arrays(match_offsets, matches.to_struct_array()),
         )
 
@@ -153,8 +156,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", _BYTES_AT_ONCE):
-            features, matches = shared.value.assess(batch["text"])
-            scores = _logistic((features * shared.value.coefficients).sum(1))
+            _, scores, matches = shared.value.assess(batch["text"])
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores, "matches": matches})
 
     return ids_and_texts(docs).mapInArrow(score, f"doc_id long, score double, matches {_MATCHES}")
@@ -164,12 +166,12 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     """The rows, with all their columns, that `score_toxicity` scores below the threshold."""
     shared = share(docs.sparkSession, model)
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text", _BYTES_AT_ONCE):
-            features, _ = shared.value.assess(batch["text"].fill_null(""))
-            yield batch.filter(_logistic((features * shared.value.coefficients).sum(1)) < threshold)
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        assessed = (shared.value.assess(texts[start:end]) for start, end in even_slices(texts, _BYTES_AT_ONCE))
+        return pa.chunked_array([some.scores for some in assessed], pa.float64()).combine_chunks()
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.where(score(whole_text()) < threshold)
 
 
 def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -15,6 +15,8 @@ from billwright.sources.storage import materialize
 
 PostProcessor = Callable[[DataFrame], DataFrame]
 
+NORMALIZERS = {"invoice_date": normalize_date, "invoice_time": normalize_time}
+
 # What a missing value turns into when a table is cast to text carelessly.
 _NULL_TOKENS = "('nan', 'None')"
 
@@ -27,10 +29,9 @@ _IN_DESCRIPTION = {
 
 def normalize_dates_and_times(lines: DataFrame) -> DataFrame:
     """Rewrite ``invoice_date`` as DD.MM.YYYY and ``invoice_time`` as HH:MM:SS, where the table has them."""
-    rules = {"invoice_date": normalize_date, "invoice_time": normalize_time}
     # With a lambda in it, a wide projection is compiled as many small methods instead of one that
     # is too long for the JVM to optimize.
-    return lines.withColumns({name: let(name, rule) for name, rule in rules.items() if name in lines.columns})
+    return lines.withColumns({name: let(name, rule) for name, rule in NORMALIZERS.items() if name in lines.columns})
 
 
 def conform_columns(

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwright.functions import paths
 from billwright.functions.sheet_names import folder_sheet_name, supplier_title
 from billwright.functions.text import non_empty, strip
 from billwright.operators import csv_replies, documents
-from billwright.operators.grouping import computed_once, first_per_key, join_summary, union_all
+from billwright.operators.grouping import first_per_key, join_summary, union_all
 from billwright.operators.replies import call_history, current_replies, with_current_reply
 from billwright.operators.suppliers import supplier_by_name
 from billwright.settings import SupplierRule, SupplierTemplate
@@ -45,7 +45,7 @@ def lines_on_supplier_sheets(answered: DataFrame, templates: Sequence[SupplierTe
 
 def on_folder_sheets(files: DataFrame) -> DataFrame:
     """Add the ``sheet_name`` of each file's top folder; of folders that share one, the greatest stays."""
-    named = computed_once(files.drop("reply").withColumn("sheet_name", folder_sheet_name("top_folder")))
+    named = materialize(files.drop("reply").withColumn("sheet_name", folder_sheet_name("top_folder")))
     owners = named.groupBy("sheet_name").agg(F.max("top_folder").alias("top_folder"))
     return named.join(owners, ["sheet_name", "top_folder"], "left_semi")
 
@@ -95,6 +95,65 @@ def file_outcomes(files: DataFrame, pages: DataFrame, calls: DataFrame) -> DataF
     )
 
 
+def parsed_parts(answers: DataFrame) -> DataFrame:
+    """The parsed CSV answers for the parts of texts, each with the number of ``lines_before`` it in its file."""
+    earlier = Window.partitionBy("file_id").orderBy("part_no").rowsBetween(Window.unboundedPreceding, -1)
+    parsed = csv_replies.parse(answers.select("file_id", "part_no", "verdict", "call_error", "reply")).drop("reply")
+    return materialize(parsed.withColumn("lines_before", F.coalesce(F.sum(F.size("records")).over(earlier), F.lit(0))))
+
+
+def part_outcomes(files: DataFrame, parts: DataFrame, read_errors: DataFrame) -> DataFrame:
+    """For every listed file its ``outcome``, a ``detail`` of what failed, and its ``line_count``.
+
+    The outcome is the file's ``skip_reason``, 'no_text', 'no_reply', 'bad_reply', 'no_items', 'overwritten' by a
+    file of the same name, or 'converted'. One failed part fails the file, so no invoice is converted in part.
+    """
+    failed = F.expr("verdict NOT IN ('ok', 'no_items')")
+    answered = parts.groupBy("file_id").agg(
+        F.sum(F.size("records")).alias("line_count"),
+        F.min(F.when(failed, F.struct("part_no", "verdict", "call_error"))).alias("fault"),
+    )
+    failure = (
+        F.when(F.isnull("line_count"), "no_text")
+        .when(F.col("fault.verdict") == "no_reply", "no_reply")
+        .when(F.isnotnull("fault"), "bad_reply")
+        .when(F.col("line_count") == 0, "no_items")
+    )
+    staged = materialize(
+        files.join(answered, "file_id", "left")
+        .join(read_errors.groupBy("file_id").agg(F.min("error").alias("read_error")), "file_id", "left")
+        .select(
+            "file_id",
+            "path",
+            paths.file_name().alias("source_file"),
+            "line_count",
+            F.coalesce("skip_reason", failure).alias("failure"),
+            F.coalesce("fault.call_error", "fault.verdict", "read_error").alias("detail"),
+        )
+    )
+    winners = last_of_each_name(staged.where("failure IS NULL")).selectExpr("source_file", "file_id AS winner_id")
+    return join_summary(staged, winners, ["source_file"], "left").selectExpr(
+        "file_id",
+        "path",
+        "coalesce(failure, if(winner_id = file_id, 'converted', 'overwritten')) AS outcome",
+        "detail",
+        "if(failure IS NULL, line_count, 0) AS line_count",
+    )
+
+
+def lines_of_parts(
+    outcomes: DataFrame, parts: DataFrame, rules: Sequence[SupplierRule], templates: Sequence[SupplierTemplate]
+) -> DataFrame:
+    """The conformed lines of the converted files, numbered across their parts, with their supplier's sheet."""
+    files = (
+        outcomes.where("outcome = 'converted'")
+        .select("file_id", paths.file_name().alias("source_file"), supplier_by_name(rules).alias("supplier_type"))
+        .withColumn("sheet_name", supplier_title("supplier_type"))
+    )
+    lines = csv_replies.conform(parts.hint("merge").join(files, "file_id"), templates, [*SHEET_LINEAGE, "lines_before"])
+    return lines.withColumn("line_no", F.expr("int(lines_before + line_no)")).drop("lines_before")
+
+
 def agreement(model_lines: DataFrame, rule_lines: DataFrame) -> DataFrame:
     """Per file that both have read: how many lines agree in quantity and price, and whether the numbers do."""
 

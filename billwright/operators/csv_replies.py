@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from billwright.functions import csv_text
 from billwright.functions.columns import let, skip
-from billwright.functions.text import strip
-from billwright.operators.conform import normalize_dates_and_times
+from billwright.functions.text import or_empty, strip
+from billwright.operators.conform import NORMALIZERS, normalize_dates_and_times
 from billwright.operators.grouping import computed_once
 from billwright.schemas import STANDARD_COLUMNS, UNKNOWN_SUPPLIER
 from billwright.settings import HeadingMapping, SupplierTemplate, supplier_setting, template_setting
@@ -56,6 +56,11 @@ def _comparable_headings() -> Column:
     return F.transform("header", lambda heading: F.lower(strip(heading)))
 
 
+def names_standard_column() -> Column:
+    """Whether a parsed reply's header has any standard column, as opposed to being chatter."""
+    return F.exists(_comparable_headings(), lambda heading: heading.isin(*STANDARD_COLUMNS))
+
+
 def cells(parsed: DataFrame) -> DataFrame:
     """One row per record and heading, with '' for the fields that a short record lacks."""
     value = "coalesce(get(fields, position), '') AS value"
@@ -66,12 +71,8 @@ def cells(parsed: DataFrame) -> DataFrame:
     )
 
 
-def conform(parsed: DataFrame, templates: Iterable[SupplierTemplate], lineage: Sequence[str] = ()) -> DataFrame:
-    """``file_id``, ``line_no``, the ``lineage`` columns and the standard columns, one row per record.
-
-    A column that the template of the row's ``supplier_type`` expects takes the value under the
-    first heading of its name, whatever its case and padding. All other columns are ''.
-    """
+def _places(templates: Iterable[SupplierTemplate]) -> Column:
+    """For each standard column, the place of its heading from 0; null or -1 if it is to stay empty."""
     wanted = template_setting(
         templates,
         lambda template: [name if name in template.expected_columns else None for name in STANDARD_COLUMNS],
@@ -81,12 +82,34 @@ def conform(parsed: DataFrame, templates: Iterable[SupplierTemplate], lineage: S
     def places_in(headings: Column) -> Column:
         return F.transform(wanted, lambda name: F.array_position(headings, name).cast("int") - 1)
 
-    located = usable(parsed).withColumn("places", let(_comparable_headings(), places_in))
+    return let(_comparable_headings(), places_in)
+
+
+def conform(parsed: DataFrame, templates: Iterable[SupplierTemplate], lineage: Sequence[str] = ()) -> DataFrame:
+    """``file_id``, ``line_no``, the ``lineage`` columns and the standard columns, one row per record.
+
+    A column that the template of the row's ``supplier_type`` expects takes the value under the
+    first heading of its name, whatever its case and padding. All other columns are ''.
+    """
+    located = usable(parsed).withColumn("places", _places(templates))
     values = [f"coalesce(get(fields, places[{i}]), '') AS {name}" for i, name in enumerate(STANDARD_COLUMNS)]
     lines = _explode_records(located, "file_id", *lineage, "places")
     return normalize_dates_and_times(lines.selectExpr("file_id", "line_no", *lineage, *values))
 
 
+def with_conformed_lines(parsed: DataFrame, templates: Iterable[SupplierTemplate]) -> DataFrame:
+    """Add ``lines``: what ``conform`` makes of the reply, as an array in its own row."""
+
+    def line(fields: Column, position: Column) -> Column:
+        values = {name: or_empty(F.get(fields, F.col("places")[i])) for i, name in enumerate(STANDARD_COLUMNS)}
+        values |= {name: let(values[name], normalize) for name, normalize in NORMALIZERS.items()}
+        return F.struct((position + 1).alias("line_no"), *(value.alias(name) for name, value in values.items()))
+
+    records = F.transform("records", lambda record: F.transform(csv_text.csv_fields(record), csv_text.blank_not_available))
+    located = computed_once(parsed.withColumn("places", _places(templates)))
+    return located.withColumn("lines", F.transform(records, line)).drop("places")
+
+
 def map_headings(parsed: DataFrame, mappings: Iterable[HeadingMapping]) -> DataFrame:
     """The cells that stand under one of the supplier's printed headings, named by standard column.
 

@@ -1,5 +1,7 @@
 """JSON replies of the model: validated, and read leniently whatever keys and types they have."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,11 +56,11 @@ def items(parsed: DataFrame) -> DataFrame:
     )
 
 
-def nested_invoices(parsed: DataFrame) -> DataFrame:
+def nested_invoices(parsed: DataFrame, keep: Sequence[str] = ("file_id",)) -> DataFrame:
     """One nested record per row; where the reply is unusable, only ``raw_text``, taken from ``text``."""
     item_list = F.transform(F.array_compact("elements"), lambda item: F.struct(*_item_values(item, ITEM_FIELDS)))
     return _with_slim_invoice(parsed).select(
-        "file_id",
+        *keep,
         *_header(),
         F.when(F.isnotnull("invoice"), item_list).alias("items"),
         F.when(F.isnull("invoice"), F.col("text")).alias("raw_text"),

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from billwright.functions.datetimes import normalize_date, normalize_time
 from billwright.operators import archive, checks, conform, matching, spelling
-from billwright.plans.inputs import read_archive, read_typed
-from billwright.sources.merge_table import MergeTable
+from billwright.plans.inputs import TYPED_LINES, read_archive, read_typed
+from billwright.sources.merge_table import DOCUMENT_RANGES, MergeTable
 from billwright.sources.outputs import output_location, publish, publish_table
 from billwright.sources.tables import Tables
 
@@ -53,8 +53,11 @@ def fill_batch_expiry(
 
 
 def typed_invoice_lines(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Turn the lines' texts into real numbers and dates, as the base table for checks and reports."""
-    return publish_table(read_typed(spark, source), output, "typed_lines")
+    """Turn the lines' texts into real numbers and dates, as the base table for checks and reports.
+
+    Give a report this job's ``output`` as its source, and it reads the typed lines instead of the archive.
+    """
+    return publish_table(read_typed(spark, source), output, TYPED_LINES)
 
 
 def nest_lines_into_invoices(spark: SparkSession, source: str) -> DataFrame:
@@ -82,7 +85,7 @@ def upsert_line_table(
     run changes nothing. Returns the stored lines with what the second merge did to their document.
     """
     lines = read_archive(spark, source)
-    table = MergeTable(spark, output_location(spark, output).path, lines.schema, archive.current_lines)
+    table = MergeTable(spark, output_location(spark, output).path, lines.schema, archive.current_lines, DOCUMENT_RANGES)
     early = F.col("extracted_at") < F.lit(split_at)
     table.merge(lines.where(early))
     before = table.read()

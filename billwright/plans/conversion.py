@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from billwright.errors import NothingToExport
 from billwright.functions import paths
 from billwright.functions.sheet_names import title_case
-from billwright.operators import archive, conversion, csv_replies, json_replies, suppliers
+from billwright.operators import archive, conversion, csv_replies, documents, json_replies, suppliers, verification
 from billwright.operators.conform import PostProcessor, post_process
 from billwright.operators.extractors import Extractor, first_working
 from billwright.operators.grouping import union_all
@@ -18,19 +18,20 @@ from billwright.plans.inputs import answered, model_lines
 from billwright.sources.outputs import INFO, publish, publish_table
 from billwright.sources.tables import Tables
 
+# Per supplier type, the user's own step from its conformed lines to lines with the same columns.
+Steps = Mapping[str, PostProcessor] | None
 
-def conform_reply_lines(spark: SparkSession, source: str) -> DataFrame:
+
+def conform_reply_lines(spark: SparkSession, source: str, steps: Steps = None) -> DataFrame:
     """Conform the lines of each file's current CSV reply to the columns of the supplier in its name.
 
     Files without a text or without a usable reply give no lines.
     """
     tables = Tables(spark, source)
-    return model_lines(tables, tables.files_for_parsing())
+    return post_process(model_lines(tables, tables.files_for_parsing()), steps)
 
 
-def convert_invoice_tree(
-    spark: SparkSession, source: str, output: str | None = None, steps: Mapping[str, PostProcessor] | None = None
-) -> DataFrame:
+def convert_invoice_tree(spark: SparkSession, source: str, output: str | None = None, steps: Steps = None) -> DataFrame:
     """Convert the whole tree into 'All Invoices' and one sheet per supplier.
 
     Failed files are skipped, and of files with the same name the one with the greatest path stays;
@@ -43,7 +44,9 @@ def convert_invoice_tree(
         return version.write_workbook(post_process(lines, steps))
 
 
-def convert_folders_to_sheets(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def convert_folders_to_sheets(
+    spark: SparkSession, source: str, output: str | None = None, steps: Steps = None
+) -> DataFrame:
     """Convert each top folder into a sheet of its own, then combine these as 'All Invoices'.
 
     File names need only be unique within a top folder. A folder without lines gets no sheet.
@@ -53,12 +56,14 @@ def convert_folders_to_sheets(spark: SparkSession, source: str, output: str | No
     files = conversion.on_folder_sheets(conversion.last_of_each_name(answered(tables, in_folders), ["top_folder"]))
     lines = csv_replies.conform(files, tables.supplier_templates(), ["top_folder", *conversion.SHEET_LINEAGE])
     with publish(spark, output) as version:
-        sheets = version.write_sheets(lines)
+        sheets = version.write_sheets(post_process(lines, steps))
         version.write_combined(sheets)
         return sheets
 
 
-def export_supplier_folders(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def export_supplier_folders(
+    spark: SparkSession, source: str, output: str | None = None, steps: Steps = None
+) -> DataFrame:
     """Export the folders with 'invoice' in their name as one flat CSV and as sheets per supplier.
 
     Each folder's number of lines goes to ``folder_line_counts``. Fails if there is nothing to export.
@@ -69,7 +74,7 @@ def export_supplier_folders(spark: SparkSession, source: str, output: str | None
     on_sheets = files.withColumn("sheet_name", title_case("supplier_type"))
     lines = csv_replies.conform(on_sheets, tables.supplier_templates(), ["top_folder", *conversion.SHEET_LINEAGE])
     with publish(spark, output) as version:
-        written = version.write_combined(lines)
+        written = version.write_combined(post_process(lines, steps))
         if version.has(INFO):
             lacking = "folder with 'invoice' in its name" if in_folders.isEmpty() else "invoice line"
             raise NothingToExport(f"No {lacking} was found in {source}.")
@@ -78,7 +83,9 @@ def export_supplier_folders(spark: SparkSession, source: str, output: str | None
         return version.write_csv("lines.csv", written)
 
 
-def extract_canonical_lines(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def extract_canonical_lines(
+    spark: SparkSession, source: str, output: str | None = None, steps: Steps = None
+) -> DataFrame:
     """Turn the replies for invoice texts into the 30 standard columns, telling the supplier from the text.
 
     Texts that gave no lines are listed in ``texts_without_lines``.
@@ -87,9 +94,9 @@ def extract_canonical_lines(spark: SparkSession, source: str, output: str | None
     texts = tables.texts().where("text != ''")
     classified = suppliers.with_content_supplier(texts, tables.supplier_rules()).select("file_id", "supplier_type")
     parsed = csv_replies.parse(with_current_reply(classified, tables.read("csv_replies")))
-    lines = csv_replies.conform(parsed, tables.supplier_templates())
+    lines = post_process(csv_replies.conform(parsed, tables.supplier_templates(), ["supplier_type"]), steps)
     with publish(spark, output) as version:
-        written = version.write_table("lines", lines)
+        written = version.write_table("lines", lines.drop("supplier_type"))
         without_lines = texts.select("file_id", "path").join(written.where("line_no = 1"), "file_id", "left_anti")
         version.write_table("texts_without_lines", without_lines)
         return written
@@ -145,3 +152,10 @@ def rule_model_agreement(spark: SparkSession, source: str) -> DataFrame:
     """Cross-check the rule parser against the model on each invoice that both have read."""
     tables = Tables(spark, source)
     return conversion.agreement(model_lines(tables, tables.files_for_parsing()), parse_invoices(tables.texts()))
+
+
+def verify_lines_against_text(spark: SparkSession, source: str) -> DataFrame:
+    """List the amounts and identifiers in the model's lines that the invoice's own text does not print."""
+    tables = Tables(spark, source)
+    texts = documents.assemble_texts(tables.read("invoice_files"), tables.read("page_reads"))
+    return verification.unprinted_values(model_lines(tables, tables.files_for_parsing()), texts)

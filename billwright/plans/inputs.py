@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from billwright.operators import archive, conversion, csv_replies
 from billwright.sources.tables import Tables
 
+TYPED_LINES = "typed_lines"
+
 
 def read_archive(spark: SparkSession, source: str) -> DataFrame:
     """The raw lines of all runs."""
@@ -14,8 +16,15 @@ def read_archive(spark: SparkSession, source: str) -> DataFrame:
 
 
 def read_typed(spark: SparkSession, source: str, *columns: str) -> DataFrame:
-    """The current lines with the named typed columns, or with all."""
-    return archive.typed_lines(read_archive(spark, source), *columns)
+    """The current lines with the named typed columns, or with all.
+
+    ``source`` may also be an output of ``typed_invoice_lines``, whose lines need no parsing.
+    """
+    tables = Tables(spark, source)
+    if tables.find("extracted_lines") is None and (published := tables.find(TYPED_LINES)):
+        typed = published.read_parquet()
+        return typed.select("doc_id", "line_no", *columns) if columns else typed
+    return archive.typed_lines(tables.read("extracted_lines"), *columns)
 
 
 def answered(tables: Tables, files: DataFrame) -> DataFrame:

@@ -1,78 +1,148 @@
 """A Parquet table that takes batches of changes without being rewritten for each of them."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
+from itertools import chain
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from billwright.sources.outputs import OutputFolder, Version
-from billwright.sources.storage import Location, empty_table
+from billwright.sources.storage import empty_table
 
 Resolver = Callable[[DataFrame], DataFrame]
 
 MERGE_NUMBER = "merge_number"
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
+MAX_BUCKETS = 4096
+_MANIFEST = "manifest.json"
+_BUCKET = "bucket"
 
 
 def newest_wins(keys: Sequence[str], *recency: str) -> Resolver:
-    """Keeps, per key, the rows with the greatest ``recency`` columns from the last merge that had them."""
+    """Keeps, per key, the row with the greatest ``recency`` columns from the last merge that had it."""
 
     def resolve(rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, (*recency, MERGE_NUMBER)))
-        return rows.withColumn("age", F.rank().over(newest_first)).where("age = 1").drop("age")
+        return rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
 
     return resolve
 
 
+class Buckets(NamedTuple):
+    """Rows are stored by a hash of ``key``. With a ``span``, that many consecutive integer keys hash alike."""
+
+    key: str
+    count: int = 1
+    span: int | None = None
+
+    def column(self) -> Column:
+        key = F.col(self.key) if self.span is None else F.expr(f"{self.key} DIV {self.span}")
+        return F.pmod(F.xxhash64(key), F.lit(min(self.count, MAX_BUCKETS))).alias(_BUCKET)
+
+
+# Documents are numbered as they come, so a batch mostly touches a few ranges of ids.
+DOCUMENT_RANGES = Buckets("doc_id", MAX_BUCKETS, span=2**20)
+
+
+class _Part(NamedTuple):
+    folder: str
+    byte_count: int
+
+
 class MergeTable:
-    """A snapshot plus the batches merged since; ``resolve`` says which of their rows count.
+    """Buckets that each hold a short chain of parts; ``resolve`` says which rows of a chain count.
+
+    A merge is all or nothing, and adds one part to each bucket that its batch touches. Once the parts
+    behind some part are ``compact_at`` times its size, they are resolved with it into one, so a row is
+    rewritten only a logarithmic number of times. The newest version's manifest names all parts.
 
-    A merge costs as much as its batch and is all or nothing. Every ``snapshot_every`` merges the
-    rows are resolved into a new snapshot, which keeps reading cheap. ``resolve`` is applied to single
-    batches too, so it may drop only rows that no later batch can bring back.
+    ``resolve`` must decide within a key of ``buckets``. It is applied to single batches too, so it may
+    drop only rows that no other batch can bring back. A table keeps the buckets of its first merge.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, resolve: Resolver, snapshot_every: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        resolve: Resolver,
+        buckets: Buckets,
+        compact_at: float = 3.0,
     ):
         self.folder = OutputFolder(spark, path)
         self._spark = spark
         self._columns = schema.names
         self._stored_schema = StructType([*schema, StructField(MERGE_NUMBER, IntegerType())])
         self._resolve = resolve
-        self._snapshot_every = snapshot_every
-
-    def _parts(self) -> list[Location]:
-        parts = []
-        for version in self.folder.versions():
-            if version.has(_SNAPSHOT):
-                return [*parts, version.location / _SNAPSHOT]
-            parts.append(version.location / _CHANGES)
-        return parts
-
-    def _load(self, parts: Sequence[Location]) -> DataFrame:
-        if not parts:
-            return empty_table(self._spark, self._stored_schema)
-        return self._spark.read.schema(self._stored_schema).parquet(*[part.pattern for part in parts])
+        self._first_buckets = buckets
+        self._compact_at = compact_at
+
+    def _manifest(self) -> tuple[Buckets, dict[str, list[_Part]]]:
+        newest = next(self.folder.versions(), None)
+        if newest is None:
+            return self._first_buckets, {}
+        stored = json.loads((newest.location / _MANIFEST).read_text())
+        chains = {bucket: [_Part(*part) for part in parts] for bucket, parts in stored["chains"].items()}
+        return Buckets(**stored["buckets"]), chains
+
+    def _load(self, parts: Iterable[_Part]) -> DataFrame:
+        paths = [(self.folder.location / part.folder).pattern for part in parts]
+        reader = self._spark.read.schema(self._stored_schema)
+        return reader.parquet(*paths) if paths else empty_table(self._spark, self._stored_schema)
+
+    def _store(self, rows: DataFrame, buckets: Buckets, version: Version, name: str) -> dict[str, _Part]:
+        """Resolve the rows and write one part for each bucket that has any."""
+        table = version.location / name
+        merge_number = F.lit(version.number).alias(MERGE_NUMBER)
+        bucketed = self._resolve(rows).select(*self._columns, merge_number, buckets.column())
+        bucketed.hint("rebalance", _BUCKET).write.parquet(table.path, partitionBy=_BUCKET)
+        return {
+            child.removeprefix(f"{_BUCKET}="): _Part(f"{version.name}/{name}/{child}", (table / child).size())
+            for child in table.child_names()
+            if child.startswith(f"{_BUCKET}=")
+        }
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The table as it is now, or its rows with the given ``keys``; later merges do not change them."""
-        parts = self._parts()
-        rows = self._load(parts)
+        """The table as it is now, or its rows with the given ``keys``, for which only their buckets are read.
+
+        Later merges do not change what this returns.
+        """
+        buckets, chains = self._manifest()
+        if keys is not None and chains:
+            touched = {str(row[0]) for row in keys.select(buckets.column()).distinct().collect()}
+            chains = {bucket: parts for bucket, parts in chains.items() if bucket in touched}
+        rows = self._load(chain.from_iterable(chains.values()))
         if keys is not None:
             # Rebalancing on both ends leaves adaptive execution free to split a hot key.
             rows = rows.join(keys.hint("rebalance"), keys.columns, "left_semi").hint("rebalance")
-        return (self._resolve(rows) if len(parts) > 1 else rows).selectExpr(*self._columns)
+        is_resolved = all(len(parts) == 1 for parts in chains.values())
+        return (rows if is_resolved else self._resolve(rows)).selectExpr(*self._columns)
+
+    def _first_due(self, parts: Sequence[_Part]) -> int:
+        """The place of the oldest part that its successors have outgrown; the chain's length if there is none."""
+        behind = sum(part.byte_count for part in parts)
+        for place, part in enumerate(parts):
+            behind -= part.byte_count
+            if behind > self._compact_at * part.byte_count:
+                return place
+        return len(parts)
 
     def merge(self, batch: DataFrame, beside: Callable[[Version, DataFrame], object] | None = None) -> None:
         """Merge a batch. ``beside`` gets the new version and the batch's resolved rows, and may add tables."""
-        parts = self._parts()
+        buckets, chains = self._manifest()
         with self.folder.publish() as version:
             numbered = batch.selectExpr(*self._columns, f"{version.number} AS {MERGE_NUMBER}")
-            changes = version.write_table(_CHANGES if parts else _SNAPSHOT, self._resolve(numbered))
-            if len(parts) >= self._snapshot_every:
-                version.write_table(_SNAPSHOT, self._resolve(changes.unionByName(self._load(parts))))
+            changes, due = self._store(numbered, buckets, version, "changes"), []
+            for bucket, change in changes.items():
+                parts = [*chains.get(bucket, ()), change]
+                first = self._first_due(parts)
+                chains[bucket] = parts[:first]
+                due += parts[first:]
+            if due:
+                for bucket, part in self._store(self._load(due), buckets, version, "compacted").items():
+                    chains[bucket].append(part)
+            (version.location / _MANIFEST).write_text(json.dumps({"buckets": buckets._asdict(), "chains": chains}))
             if beside is not None:
-                beside(version, changes.selectExpr(*self._columns))
+                beside(version, self._load(changes.values()).selectExpr(*self._columns))

@@ -25,6 +25,8 @@ INFO = "Info"
 NOTHING_EXTRACTED = "No valid data was extracted from the provided files."
 
 _COMPLETE = "_COMPLETE"
+# Records can span lines, so one CSV file is read by one task and has to stay small.
+_RECORDS_PER_CSV_FILE = 500_000
 _CSV_FORMAT = {
     "header": True,
     "encoding": "UTF-8",
@@ -42,6 +44,7 @@ class Version:
     def __init__(self, location: Location, number: int):
         self.location = location
         self.number = number
+        self.name = location.path.rpartition("/")[2]
 
     def has(self, name: str) -> bool:
         return (self.location / name).exists()
@@ -93,7 +96,7 @@ class Version:
     def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Write UTF-8 CSV with a header, quoted so that every text comes back as it was."""
         target = self.location / name
-        rows.write.options(quoteAll=True, **_CSV_FORMAT).csv(target.path)
+        rows.write.options(quoteAll=True, maxRecordsPerFile=_RECORDS_PER_CSV_FILE, **_CSV_FORMAT).csv(target.path)
         return target.read("csv", rows.schema, multiLine=True, mode="FAILFAST", **_CSV_FORMAT).fillna("")
 
     def write_json_lines(self, name: str, rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 from functools import cache
 from urllib.parse import quote
 
@@ -63,10 +64,19 @@ class Location:
         entries = file_system.listStatus(path) if file_system.exists(path) else []
         return [entry.getPath().getName() for entry in entries]
 
+    def write_text(self, text: str) -> None:
+        """Create a small file, and any folders above it. Fails if the file exists."""
+        file_system, path = self._open()
+        with closing(file_system.create(path, False)) as stream:
+            stream.write(text.encode())
+
     def touch(self) -> None:
-        """Create an empty file, and any folders above it. Fails if the file exists."""
+        self.write_text("")
+
+    def read_text(self) -> str:
         file_system, path = self._open()
-        file_system.create(path, False).close()
+        with closing(file_system.open(path)) as stream:
+            return stream.readAllBytes().decode()
 
     def read(self, data_format: str, schema: StructType | str | None = None, **options: str | bool) -> DataFrame:
         """The table at exactly this path; brackets and stars in it are no wildcards."""

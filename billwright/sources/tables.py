@@ -1,30 +1,57 @@
-"""The input of a job: a folder with one Parquet file or folder, ``<name>.parquet``, per table."""
+"""The input of a job: a folder with one Parquet file or folder, ``<name>.parquet``, per table.
+
+Jobs may also publish tables into that folder. The newest complete version of a table then takes the
+place of ``<name>.parquet``, so the output of one job is the input of the next.
+"""
+
+from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from billwright.errors import InputError
+from billwright.functions.columns import constant
 from billwright.schemas import TABLES, ddl
 from billwright.settings import FieldPattern, HeadingMapping, SupplierRule, SupplierSettings, SupplierTemplate
+from billwright.sources.outputs import OutputFolder, Version
 from billwright.sources.storage import Location
 
 MAX_SETTING_ROWS = 20_000
+PARSING_TASKS_SETTING = "spark.billwright.parsingTasks"
 _BYTES_PER_SCAN_TASK = 128 * 2**20
 
 
 class Tables:
-    """Opens the tables of one input folder and says plainly what is missing."""
+    """Opens the tables of one input folder, as they are now, and says plainly what is missing."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._folder = Location(spark, folder)
         self._opened: dict[str, DataFrame] = {}
 
+    @cached_property
+    def _versions(self) -> list[Version]:
+        return list(OutputFolder(self.spark, self._folder.path).versions())
+
+    def find(self, name: str) -> Location | None:
+        """Where the table is, if the folder has it."""
+        places = (*(version.location / name for version in self._versions), self._folder / f"{name}.parquet")
+        return next((place for place in places if place.exists()), None)
+
     def _locate(self, name: str) -> Location:
-        table = self._folder / f"{name}.parquet"
-        if not table.exists():
-            raise InputError(f"The input table '{name}' was not found at {table}.")
+        table = self.find(name)
+        if table is None:
+            raise InputError(f"The input table '{name}' was not found at {self._folder}/{name}.parquet.")
         return table
 
+    def add_missing(self, tables: Mapping[str, Sequence[dict]]) -> None:
+        """Write those of the small tables that the folder does not have yet."""
+        for name, rows in tables.items():
+            if self.find(name) is None:
+                listed = F.inline(constant(rows, f"array<struct<{ddl(TABLES[name])}>>"))
+                self.spark.range(1, numPartitions=1).select(listed).write.parquet(f"{self._folder}/{name}.parquet")
+
     def read(self, name: str) -> DataFrame:
         """The table with its declared columns."""
         if name not in self._opened:
@@ -41,13 +68,14 @@ class Tables:
         return max(self._locate(name).size() // _BYTES_PER_SCAN_TASK, self.spark.sparkContext.defaultParallelism)
 
     def files_for_parsing(self, files: DataFrame | None = None) -> DataFrame:
-        """``invoice_files``, or a stream of it, in enough partitions to keep all cores busy with per-text work.
+        """``invoice_files``, or a stream of it, for jobs that do much work on each text.
 
-        A large table has enough splits of its own and is never shuffled for this.
+        It is read in its own splits, unless ``spark.billwright.parsingTasks`` asks for a shuffle into that
+        many tasks. This pays for a table with fewer splits than there are cores.
         """
         files = self.read("invoice_files") if files is None else files
-        cores = self.spark.sparkContext.defaultParallelism
-        return files if self.tasks_for("invoice_files") > cores else files.repartition(cores, "file_id")
+        tasks = self.spark.conf.get(PARSING_TASKS_SETTING, None)
+        return files.repartition(int(tasks), "file_id") if tasks else files
 
     def texts(self) -> DataFrame:
         """The files that have a non-null text of their own, ready for parsing."""

@@ -1,17 +1,19 @@
 """Streams over the model's replies as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from billwright.functions.datetimes import MICROS_PER_SECOND
 from billwright.operators import csv_replies, documents
-from billwright.operators.grouping import drop_copies, first_per_key, union_all
+from billwright.operators.grouping import drop_copies, join_summary, union_all
 from billwright.operators.suppliers import supplier_by_name
 from billwright.schemas import STANDARD_COLUMNS, ddl
-from billwright.sources.merge_table import MergeTable, newest_wins
+from billwright.sources.merge_table import Buckets, MergeTable, newest_wins
 from billwright.sources.outputs import output_location
-from billwright.sources.storage import Location
+from billwright.sources.storage import Location, materialize
 from billwright.sources.tables import Tables
 from billwright.streaming.runner import BATCH_BYTES, for_each_batch
 
@@ -23,7 +25,7 @@ def unusable_replies(spark: SparkSession, output: str) -> MergeTable:
     """The side table in which ``stream_reply_lines`` keeps the replies that it could not read."""
     schema = StructType.fromDDL(f"{_REPLY}, status string, reply string")
     path = (Location(spark, output) / "unusable_replies").path
-    return MergeTable(spark, path, schema, lambda replies: drop_copies(replies, _CALL))
+    return MergeTable(spark, path, schema, lambda replies: drop_copies(replies, _CALL), Buckets("file_id"))
 
 
 def stream_reply_lines(
@@ -31,81 +33,73 @@ def stream_reply_lines(
 ) -> DataFrame:
     """Keep the conformed lines current as replies arrive: a newer reply replaces all of its file's lines.
 
-    Beside its lines, each reply is stored as one row without ``line_no``. That is how a newer reply
-    without any lines still displaces the older ones, whichever of them comes first.
+    A reply is stored as one row that holds its lines. That is how a newer reply without any lines still
+    displaces the older ones, whichever of them comes first.
     """
     tables, home = Tables(spark, source), output_location(spark, output)
     templates = tables.supplier_templates()
-    files = documents.files_with_text(tables.read("invoice_files"), tables.read("page_reads")).select(
-        "file_id", supplier_by_name(tables.supplier_rules()).alias("supplier_type")
-    )
-    values = ddl(dict.fromkeys(("supplier_type", *STANDARD_COLUMNS), "string"))
-    schema = StructType.fromDDL(f"{_REPLY}, line_no int, {values}")
-    stored = MergeTable(spark, (home / "lines").path, schema, newest_wins(["file_id"], "replied_at", "reply_id"))
+    with_text = documents.files_with_text(tables.read("invoice_files"), tables.read("page_reads"))
+    files = materialize(with_text.select("file_id", supplier_by_name(tables.supplier_rules()).alias("supplier_type")))
+    values = ddl(dict.fromkeys(STANDARD_COLUMNS, "string"))
+    schema = StructType.fromDDL(f"{_REPLY}, supplier_type string, lines array<struct<line_no int, {values}>>")
+    newest, buckets = newest_wins(["file_id"], "replied_at", "reply_id"), Buckets("file_id", tables.tasks_for("csv_replies"))
+    stored = MergeTable(spark, (home / "lines").path, schema, newest, buckets)
     unusable = unusable_replies(spark, home.path)
 
     def store(replies: DataFrame) -> None:
-        unusable.merge(csv_replies.parse(drop_copies(replies, _CALL)).where("status != 'ok'"))
-        newest = first_per_key(replies, ["file_id"], [F.desc("replied_at"), F.desc("reply_id")])
-        parsed = csv_replies.parse(newest.hint("merge").join(files, "file_id"))
-        lines = csv_replies.conform(parsed, templates, ["reply_id", "replied_at", "supplier_type"])
-        stored.merge(union_all(lines, newest.drop("reply")))
-
-    answers = tables.stream("csv_replies", batch_bytes).where("reply IS NOT NULL").drop("call_error")
-    files.persist()
-    try:
-        for_each_batch(answers, home, store)
-    finally:
-        files.unpersist()
-    lines = stored.read().where("line_no IS NOT NULL")
+        parsed = csv_replies.parse(drop_copies(replies, _CALL))
+        parsed = materialize(parsed.withColumn("reply", F.expr("if(status = 'ok', NULL, reply)")))
+        unusable.merge(parsed.where("status != 'ok'"))
+        stored.merge(csv_replies.with_conformed_lines(parsed.hint("merge").join(files, "file_id"), templates))
+
+    for_each_batch(tables.stream("csv_replies", batch_bytes).where("reply IS NOT NULL").drop("call_error"), home, store)
+    lines = stored.read().selectExpr("file_id", "reply_id", "supplier_type", "inline(lines)")
     return lines.selectExpr("file_id", "line_no", "reply_id", "supplier_type", *STANDARD_COLUMNS)
 
 
+def match_events(events: DataFrame, patience: int) -> DataFrame:
+    """Reduce landings and replies to what can still matter, in the same columns.
+
+    That is one row per landed file, with its first timely ``answer`` if it has any, and the answers that
+    still wait for their file. Times are in microseconds.
+    """
+    landings = events.where("landed IS NOT NULL").groupBy("file_id").agg(F.min("landed").alias("landed"))
+    known = join_summary(events.select("file_id", "answer"), landings, ["file_id"], "left")
+    matters = F.expr(f"landed IS NULL OR answer.replied - landed BETWEEN 0 AND {patience}")
+    return (
+        known.hint("rebalance")
+        .groupBy("file_id", "landed", F.expr("if(landed IS NULL, answer.reply_id, NULL) AS waiting"))
+        .agg(F.min(F.when(matters, F.col("answer"))).alias("answer"))
+        .drop("waiting")
+    )
+
+
 def stream_reply_matching(
     spark: SparkSession,
     source: str,
     output: str | None = None,
     batch_bytes: int = BATCH_BYTES,
-    state_partitions: int | None = None,
     patience_seconds: int = 3600,
-    lanes: int = 2,
 ) -> DataFrame:
     """Match each landing file with its first reply within the hour; without one it is 'overdue'.
 
-    Either may be read first. The streams are joined on file and period of time, so a file meets
-    only the replies of the two periods that its hour touches, however many it gets in all. A flood
-    of replies within one period is salted over ``lanes``, in each of which the file waits.
+    Either may be read first, and nothing is dropped for coming late. The stream itself has no state: the
+    table ``matches`` keeps one row per file, and a reply only for as long as its file has not landed.
     """
     tables, home = Tables(spark, source), output_location(spark, output)
-    patience = patience_seconds * MICROS_PER_SECOND
     files = documents.files_of_type(tables.stream("invoice_files", batch_bytes), "text", "image", "pdf")
-    waiting = (
-        files.selectExpr("file_id", "unix_micros(landed_at) AS landed")
-        .selectExpr("*", f"explode(sequence(landed DIV {patience}, (landed + {patience}) DIV {patience})) AS period")
-        .selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
-    )
-    answers = (
-        tables.stream("csv_replies", batch_bytes)
-        .where("reply IS NOT NULL")
-        .selectExpr("file_id", "reply_id", "unix_micros(replied_at) AS replied")
-        .selectExpr("*", f"replied DIV {patience} AS period", f"pmod(hash(reply_id), {lanes}) AS lane")
+    replies = tables.stream("csv_replies", batch_bytes).where("reply IS NOT NULL")
+    events = union_all(
+        files.selectExpr("file_id", "unix_micros(landed_at) AS landed"),
+        replies.selectExpr("file_id", "struct(unix_micros(replied_at) AS replied, reply_id) AS answer"),
     )
-    timely = (
-        waiting.join(answers, ["file_id", "period", "lane"])
-        .selectExpr("file_id", "reply_id", "replied - landed AS wait")
-        .where(f"wait BETWEEN 0 AND {patience}")
-    )
-    candidates = union_all(timely, files.select("file_id"))
-
-    def soonest(rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, ["file_id"], [F.asc_nulls_last("wait"), "reply_id"])
-
-    matches = MergeTable(spark, (home / "matches").path, candidates.schema, soonest)
-    partitions = state_partitions or tables.tasks_for("invoice_files")
-    for_each_batch(candidates, home, matches.merge, state_partitions=partitions)
-    return matches.read().selectExpr(
+    resolve = partial(match_events, patience=patience_seconds * MICROS_PER_SECOND)
+    buckets = Buckets("file_id", tables.tasks_for("invoice_files"))
+    matches = MergeTable(spark, (home / "matches").path, events.schema, resolve, buckets)
+    for_each_batch(events, home, matches.merge)
+    return matches.read().where("landed IS NOT NULL").selectExpr(
         "file_id",
-        "if(reply_id IS NULL, 'overdue', 'answered') AS status",
-        "reply_id",
-        f"wait DIV {MICROS_PER_SECOND} AS wait_seconds",
+        "if(answer IS NULL, 'overdue', 'answered') AS status",
+        "answer.reply_id",
+        f"(answer.replied - landed) DIV {MICROS_PER_SECOND} AS wait_seconds",
     )

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from billwright.sources.merge_table import MergeTable, newest_wins
+from billwright.sources.merge_table import Buckets, MergeTable, newest_wins
 from billwright.sources.storage import Location, empty_table
 
 # A backlog is worked off in batches of this many input bytes, so a stop loses one batch at most.
@@ -52,6 +52,7 @@ def keep_aggregate(
     totals: DataFrame, keys: Sequence[str], home: Location, name: str, state_partitions: int
 ) -> DataFrame:
     """Store a streaming aggregate, writing only the keys that a batch changed, and return the table."""
-    table = MergeTable(home.spark, (home / name).path, totals.schema, newest_wins(keys))
+    buckets = Buckets(keys[0], state_partitions)
+    table = MergeTable(home.spark, (home / name).path, totals.schema, newest_wins(keys), buckets)
     for_each_batch(totals, home, table.merge, "update", state_partitions)
     return table.read()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from billwright.functions.numbers import exact_sum
 from billwright.operators import archive
 from billwright.operators.grouping import union_all
-from billwright.sources.merge_table import MergeTable
+from billwright.sources.merge_table import DOCUMENT_RANGES, MergeTable
 from billwright.sources.outputs import Version, output_location
 from billwright.sources.tables import Tables
 from billwright.streaming.runner import BATCH_BYTES, for_each_batch
@@ -55,11 +55,12 @@ def stream_supplier_totals(
     """Keep running totals per supplier as lines arrive, taking back what a re-extraction replaces.
 
     Each batch's lines and the new ``totals`` are published in one step, in the folder ``ledger``.
+    A batch reads only those ranges of the ledger that hold its documents.
     """
     home = output_location(spark, output)
     arriving = Tables(spark, source).stream("extracted_lines", batch_bytes)
     typed = arriving.select(*archive.LINE_KEY, *archive.typed_columns("supplier_type", "invoice_value"))
-    lines = MergeTable(spark, (home / "ledger").path, typed.schema, archive.current_lines)
+    lines = MergeTable(spark, (home / "ledger").path, typed.schema, archive.current_lines, DOCUMENT_RANGES)
 
     def write_totals(version: Version, batch: DataFrame) -> None:
         version.write_table(_TOTALS, _totals_with(batch, lines))

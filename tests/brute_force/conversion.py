@@ -1,5 +1,6 @@
 """The conversions and audits, file by file."""
 
+import re
 from collections import Counter
 from functools import cache
 
@@ -159,3 +160,19 @@ def stream_rule_lines(data):
 
 def stream_reply_lines(data):
     return [{**line, "reply_id": csv_table(data, line["file_id"])[0].reply_id} for line in conform_reply_lines(data)]
+
+
+def verify_lines_against_text(data):
+    def numbers(text):
+        return {number.replace(",", "") for number in re.findall("[0-9]+(?:[.,][0-9]+)*", text)}
+
+    printed = {file.file_id: (source, text, numbers(text)) for file, source, text in texts(data)}
+    for line in conform_reply_lines(data):
+        source, text, known = printed[line["file_id"]]
+        amounts = ("qty", "price", "invoice_value", "goods_value", "vat_amount", "total_amount")
+        wrong = [name for name in amounts if not numbers(line[name]) or numbers(line[name]) - known]
+        wrong += [name for name in ("invoice_number", "account_number", "batch") if strip(line[name]) not in text]
+        for name in wrong:
+            if strip(line[name]):
+                place = {"file_id": line["file_id"], "line_no": line["line_no"], "column_name": name}
+                yield {**place, "value": line[name], "source": source}

@@ -8,14 +8,17 @@ import pytest
 
 from billwright.operators import model_calls
 from billwright.operators.extractors import per_file_extractor
+from billwright.operators.requests import in_parts
 from billwright.plans import requests
 from billwright.plans.conversion import first_working_extractor
 from billwright.schemas import INVOICE_FIELDS, ITEM_FIELDS
+from billwright.sources.storage import Location
+from tests import odd_tables
 from tests.brute_force import conversion, documents, replies
 from tests.brute_force.text import is_image
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, grouped, random_texts, rows_of, write_tables
 
-NO_PAUSES = model_calls.CallPolicy(attempts=2, first_pause_seconds=0, requests_per_wave=200)
+NO_PAUSES = model_calls.CallPolicy(attempts=2, first_pause_seconds=0, tasks=2, requests_per_task=100)
 
 
 def written_requests(output):
@@ -79,40 +82,67 @@ def test_images_can_be_decoded_from_their_requests(spark, dataset, tmp_path):
     assert not urls and {row["max_tokens"] for row in rows} == {1000}
 
 
-def test_failures_are_logged_and_only_they_are_sent_again(spark, made, tmp_path):
-    def model(answers):
-        return lambda: lambda kind, payload: answers[kind]
+def model(**answers):
+    return lambda: lambda kind, payload: answers[kind]
 
-    def run(answers):
-        calls = requests.run_model_extraction(spark, made.folder, model(answers), str(tmp_path), NO_PAUSES)
-        outcomes = model_calls.request_outcomes(calls).drop("file_id").collect()
-        assert calls.select("reply_id").distinct().count() == calls.count()
-        return Counter(map(tuple, outcomes))
 
-    texts, scans = len(documents.texts(made)), len(images(made))
-    transcripts = sum(bool(documents.transcript(made, file)) for file in images(made))
-    answered = {("csv", 1, "first", None): texts, ("transcript", 1, "", None): scans}
-    assert run({"csv": "first", "transcript": ""}) == {**answered, ("json", 2, None, "KeyError('json')"): transcripts}
-    assert run({"csv": "second", "json": "second"}) == {**answered, ("json", 3, "second", None): transcripts}
+def test_only_what_has_no_usable_reply_is_sent_again(spark, tmp_path):
+    files = [{"file_id": 1, "path": "a.txt", "text": "x" * 12_001}, {"file_id": 2, "path": "b.png", "content": b"image"}]
+    source = write_tables(tmp_path / "in", **{**odd_tables.without_invoices(), "invoice_files": files})
 
+    def run(**answers):
+        calls = requests.run_model_extraction(spark, source, model(**answers), str(tmp_path / "out"), NO_PAUSES)
+        assert calls.where("truncated").select("file_id", "kind").collect() == [(1, "csv")]
+        return Counter(map(tuple, calls.selectExpr("kind", "attempt_count", "coalesce(reply, call_error)").collect()))
 
-def test_stopped_run_keeps_its_finished_waves(spark, tmp_path, monkeypatch):
-    queued = model_calls.queue(csv=spark.range(500).selectExpr("id AS file_id", "string(id) AS text"))
-    call_log = model_calls.open_call_log(spark, str(tmp_path))
+    assert run(transcript="seen", csv="Sorry, I cannot help.") == {
+        ("transcript", 1, "seen"): 1, ("csv", 1, "Sorry, I cannot help."): 2, ("json", 2, "KeyError('json')"): 1,
+    }
+    healed = {("transcript", 1, "seen"): 1, ("csv", 2, "qty\n1"): 2, ("json", 3, '{"vendor": "A"}'): 1}
+    assert run(transcript="again", csv="qty\n1", json='{"vendor": "A"}') == healed
+    assert run() == healed
+
+
+def test_changed_request_is_sent_again(spark, tmp_path):
+    def ask(answer, body):
+        asker = model_calls.Model(Location(spark, tmp_path), model(transcript=answer), NO_PAUSES)
+        answers = asker.ask("transcript", spark.range(2).selectExpr("id AS file_id", f"{body} AS template"))
+        return dict(answers.select("file_id", "reply").collect())
+
+    assert ask("old", "0L") == {0: "old", 1: "old"}
+    assert ask("new", "id") == {0: "old", 1: "new"}
 
-    def connect():
-        return lambda kind, payload: payload["text"]
 
-    def stop_after(batch, merge=call_log.merge):
+def test_work_list_drives_a_run(spark, tmp_path):
+    source, work = write_tables(tmp_path / "in", **odd_tables.build(seed=0)), str(tmp_path / "work")
+    pending = {row.file_id for row in requests.resume_pending_requests(spark, source, work).collect()}
+    calls = requests.run_model_extraction(spark, source, model(csv="qty\n1"), source, NO_PAUSES, work_list=work)
+    assert pending and {row.file_id for row in calls.collect()} == pending
+    assert requests.resume_pending_requests(spark, source).isEmpty()
+
+
+def test_stopped_run_keeps_its_finished_waves(spark, tmp_path, monkeypatch):
+    payloads = spark.range(500).selectExpr("id AS file_id", "string(id) AS text")
+    asker = model_calls.Model(Location(spark, tmp_path), lambda: lambda kind, payload: payload["text"], NO_PAUSES)
+
+    def stop_after(batch, merge=asker.log.merge):
         merge(batch)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(call_log, "merge", stop_after)
-        model_calls.send_pending(queued, call_log, connect, NO_PAUSES)
-    assert 0 < call_log.read().count() < 500
-    calls = model_calls.send_pending(queued, call_log, connect, NO_PAUSES)
-    assert sorted(calls.select("file_id", "reply").collect()) == [(n, str(n)) for n in range(500)]
+        patch.setattr(asker.log, "merge", stop_after)
+        asker.ask("transcript", payloads)
+    assert 0 < asker.log.read().count() < 500
+    answers = asker.ask("transcript", payloads).select("file_id", "reply", "attempt_count")
+    assert sorted(answers.collect()) == [(n, str(n), 1) for n in range(500)]
+
+
+def test_parts_are_whole_lines_that_add_up_to_the_text(spark):
+    texts = random_texts(["a", "📦", "\n", "bcdef", "g" * 25], 300, 12)
+    parts = in_parts(spark.createDataFrame(list(enumerate(texts)), "file_id int, text string"), max_length=10)
+    for file_id, own in grouped(parts.orderBy("part_no").collect(), lambda part: part.file_id).items():
+        assert "".join(part.text for part in own) == texts[file_id] and all(len(part.text) <= 10 for part in own)
+        assert all(part.text.endswith("\n") or "\n" not in part.text[-9:] for part in own[:-1])
 
 
 def test_own_extractor_is_skipped_only_where_it_fails(spark, made):

@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from billwright.jobs import JOBS
 from billwright.sources.merge_table import MergeTable
-from billwright.streaming.replies import unusable_replies
+from billwright.streaming.replies import match_events, unusable_replies
 from tests import odd_tables
 from tests.brute_force.replies import read_csv
 from tests.expectations import expected_rows
@@ -69,3 +69,13 @@ def test_unusable_replies_are_kept_once(spark, made, tmp_path):
     judged = [{"reply_id": key, "reply": reply, "status": read_csv(reply)[0]} for key, reply in answers.items()]
     kept = unusable_replies(spark, str(tmp_path)).read().select("reply_id", "reply", "status")
     assert_same_rows(kept, [row for row in judged if row["status"] != "ok"])
+
+
+def test_only_replies_without_a_file_are_kept_waiting(spark):
+    landings = [(1, 100, None), (2, 100, None)]
+    replies = [(1, None, (100 + wait, 50 - wait)) for wait in range(-3, 30)] + [(2, None, (111, 60))]
+    waiting = [(3, None, (5, 70)), (3, None, (6, 71))]
+    events = spark.createDataFrame(
+        landings + replies + waiting * 2, "file_id bigint, landed bigint, answer struct<replied bigint, reply_id bigint>"
+    )
+    assert set(match_events(events, patience=10).collect()) == {(1, 100, (100, 50)), (2, 100, None), *waiting}

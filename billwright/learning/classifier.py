@@ -1,71 +1,81 @@
-"""A classifier of token lists: naive Bayes over hashed tokens.
+"""A classifier of token lists: naive Bayes, with its counts kept as a table.
 
-Training is one aggregation and the model's size is fixed, whatever the number of examples.
+Training is an aggregation and scoring a join, so neither the classes nor the tokens are limited in number.
 """
 
-import logging
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billwright.functions.columns import constant
+from billwright.operators.grouping import join_summary, top_per_key
 from billwright.sources.outputs import Version
+from billwright.sources.storage import materialize
 
-log = logging.getLogger(__name__)
-
-MAX_CLASSES = 1024
-_FEATURES = 2**14
+# A class takes this share of its tokens from those of all classes, so a token it never had costs every class the same.
 _SMOOTHING = 0.01
+# Logarithms are stored as whole multiples of this, so that their sums do not depend on the order of the rows.
+_UNIT = 1e-6
+# A token that every row is given. It counts a class's examples, and offers the largest class to every row.
+_ANY = 0
 _SAVED_AS = "model"
 
 
+def _each_token() -> Column:
+    hashed = F.transform("tokens", lambda token: F.xxhash64(token))
+    return F.explode(F.array_distinct(F.array_append(hashed, F.lit(_ANY).cast("bigint")))).alias("token")
+
+
 @dataclass(frozen=True)
 class TokenClassifier:
-    """``model`` is None if there was nothing to learn from."""
+    """``model`` has a row per ``token`` and class that had it: the class's log ``prior``, and the token's ``gain``."""
 
-    model: PipelineModel | None
+    model: DataFrame
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "TokenClassifier":
-        """Learn the text ``target`` from ``tokens``, with each example's ``weight``.
-
-        The model has room for the ``MAX_CLASSES`` targets that weigh most.
-        """
-        heaviest = examples.groupBy("target").agg(F.sum("weight").alias("weight")).orderBy(F.desc("weight"), "target")
-        targets = [row.target for row in heaviest.take(MAX_CLASSES + 1)]
-        if len(targets) > MAX_CLASSES:
-            log.warning("There are more than %d classes; the rarest will never be predicted.", MAX_CLASSES)
-        classes = sorted(targets[:MAX_CLASSES])
-        if not classes:
-            return cls(None)
-        class_index = F.array_position(constant(classes, "array<string>"), F.col("target")) - 1
-        hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=True)
-        indexed = hashing.transform(examples.withColumn("class_index", class_index).where("class_index >= 0"))
-        bayes = NaiveBayes(labelCol="class_index", weightCol="weight", smoothing=_SMOOTHING, probabilityCol="")
-        naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes)
-        return cls(PipelineModel([hashing, bayes.fit(indexed), naming]))
+        """Learn the text ``target`` from ``tokens``, with each example's ``weight``."""
+        tokens = examples.select(F.col("target").alias("predicted"), "weight", _each_token())
+        counts = materialize(tokens.groupBy("predicted", "token").agg(F.sum("weight").alias("count")))
+        sizes = F.when(F.col("token") == _ANY, F.col("count"))
+        total, largest = counts.agg(F.sum("count"), F.max_by("predicted", F.struct(sizes, "predicted"))).first()
+        classes = counts.groupBy("predicted").agg(F.sum(sizes).alias("examples"), F.sum("count").alias("in_class"))
+        overall = counts.groupBy("token").agg((F.sum("count") / F.lit(total)).alias("share"))
+        gain = F.log1p(F.expr("count / in_class / share") * (1 - _SMOOTHING) / _SMOOTHING)
+        useful = counts.where((F.col("token") != _ANY) | (F.col("predicted") == largest))
+        return cls(materialize(
+            join_summary(join_summary(useful, classes, ["predicted"]), overall, ["token"]).select(
+                "token",
+                "predicted",
+                (F.log("examples") / _UNIT).cast("bigint").alias("prior"),
+                F.when(F.col("token") != _ANY, gain / _UNIT).otherwise(0).cast("bigint").alias("gain"),
+            )
+        ))
 
     @classmethod
     def load(cls, version: Version) -> "TokenClassifier":
         """The classifier that was saved with a job's output."""
-        return cls(PipelineModel.load((version.location / _SAVED_AS).pattern) if version.has(_SAVED_AS) else None)
+        return cls(version.read(_SAVED_AS))
 
     def save(self, version: Version) -> None:
-        if self.model is not None:
-            self.model.save((version.location / _SAVED_AS).path)
+        version.write_table(_SAVED_AS, self.model)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Replace ``tokens`` by ``predicted``, null without a model, and ``confidence`` from 0 to 1."""
-        kept = [name for name in rows.columns if name != "tokens"]
-        if self.model is None:
-            return rows.selectExpr(*kept, "string(NULL) AS predicted", "0D AS confidence")
+        """Replace ``tokens`` by ``predicted``, null if nothing was learned, and ``confidence`` from 0 to 1.
+
+        The other columns must tell the rows apart.
+        """
+        subject = F.struct(*(name for name in rows.columns if name != "tokens")).alias("subject")
+        scores = (
+            rows.select(subject, F.size("tokens").alias("length"), _each_token())
+            .join(self.model, "token", "left")
+            .groupBy("subject", "length", "predicted")
+            .agg((F.max("prior") + F.sum("gain")).alias("score"))
+        )
+        leaders = top_per_key(scores, ["subject"], [F.desc("score"), "predicted"], 2).groupBy("subject", "length").agg(
+            F.min_by("predicted", "place").alias("predicted"),
+            F.expr("max(score) - max(score) FILTER (WHERE place = 2) AS lead"),
+        )
         # Tokens are not independent, so plain posteriors are nearly all 1. Damping keeps them apart.
-        odds = "transform(scores, score -> exp((score - array_max(scores)) / sqrt(size(tokens) + 1)))"
-        confidence = f"round(1 / aggregate({odds}, 0D, (total, term) -> total + term), 9) AS confidence"
-        scored = self.model.transform(rows).withColumn("scores", vector_to_array(F.col("rawPrediction")))
-        return scored.selectExpr(*kept, "predicted", confidence)
+        confidence = f"coalesce(1 / (1 + exp(-lead * {_UNIT}D / sqrt(length + 1))), double(predicted IS NOT NULL))"
+        return leaders.selectExpr("subject.*", "predicted", f"{confidence} AS confidence")

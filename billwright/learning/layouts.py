@@ -1,7 +1,7 @@
-"""Grouping invoice texts by layout, without labels."""
+"""Grouping invoice texts by layout, without labels: k-means by the cosine between their sets of lines."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,36 +9,66 @@ from billwright.learning.features import layout_tokens
 from billwright.operators.grouping import first_per_key
 from billwright.sources.storage import materialize
 
-_FEATURES = 2**12
-_ITERATIONS = 6
+_SLOTS = 2**12
 _SEED = 7
+_SEED_TRIALS = 8
+# Vectors are added as whole multiples of this, so that the sums do not depend on the order of the rows.
+_UNIT = 2.0**-20
 
 
-def _typical_files(clustered: DataFrame) -> DataFrame:
-    """Per cluster, the file whose lines are, on average, the most common in that cluster."""
-    slots = clustered.select("file_id", "cluster_id", F.explode("slots").alias("slot"))
-    # At most clusters times features rows, however many texts there are.
-    frequencies = F.broadcast(slots.groupBy("cluster_id", "slot").count())
-    scored = slots.join(frequencies, ["cluster_id", "slot"]).groupBy("cluster_id", "file_id").agg(
-        F.avg("count").alias("typicality")
-    )
-    return first_per_key(scored, ["cluster_id"], [F.desc("typicality"), "file_id"]).select("file_id")
-
-
-def cluster_layouts(texts: DataFrame, clusters: int = 40) -> DataFrame:
-    """``file_id``, ``cluster_id`` and ``is_sample``: k-means on the texts' lines, with digits masked."""
-    tokens = texts.select("file_id", layout_tokens("text").alias("tokens"))
-    hashed = HashingTF(inputCol="tokens", outputCol="lines", numFeatures=_FEATURES, binary=True).transform(tokens)
-    slots = F.array_distinct(F.transform("tokens", lambda token: F.pmod(F.hash(token), F.lit(_FEATURES))))
-    normalized = Normalizer(inputCol="lines", outputCol="features").transform(hashed)
-    vectors = materialize(normalized.select("file_id", "features", slots.alias("slots")))
-    if vectors.isEmpty():
-        return vectors.selectExpr("file_id", "0 AS cluster_id", "false AS is_sample")
-    # The block solver fails when there are fewer distinct layouts than clusters.
-    k_means = KMeans(k=clusters, predictionCol="cluster_id", maxIter=_ITERATIONS, seed=_SEED, solver="row")
-    # The seed gives the same clusters only if the rows come in the same order.
-    in_order = vectors.repartition(len(vectors.inputFiles()), "file_id").sortWithinPartitions("file_id")
-    clustered = k_means.fit(in_order).transform(vectors)
-    samples = _typical_files(clustered).withColumn("is_sample", F.lit(True))
-    marked = clustered.join(samples, "file_id", "left")
+def _first_centres(layouts: DataFrame, clusters: int, candidates: int) -> np.ndarray:
+    """Greedy k-means++ among the layouts of the ``candidates`` files whose ids hash lowest."""
+    chosen = layouts.orderBy(F.xxhash64("file_id"), "file_id").take(candidates)
+    vectors = np.zeros((len(chosen), _SLOTS), np.float32)
+    for vector, row in zip(vectors, chosen, strict=True):
+        vector[row.slots] = len(row.slots) ** -0.5
+    random, gaps, picks = np.random.default_rng(_SEED), np.ones(len(chosen)), []
+    while len(picks) < clusters and gaps.any():
+        trials = random.choice(len(chosen), _SEED_TRIALS, p=gaps / gaps.sum())
+        narrowed = np.minimum(gaps, (1 - vectors[trials] @ vectors.T).round(4).clip(0))
+        best = narrowed.sum(1).argmin()
+        gaps = narrowed[best]
+        picks.append(trials[best])
+    return vectors[picks]
+
+
+def _assign(layouts: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add the nearest centre as ``cluster_id``, and the ``similarity`` to it."""
+
+    @F.arrow_udf("cluster_id int, similarity double")
+    def nearest(slots: pa.Array) -> pa.Array:
+        all_slots, sizes = slots.flatten().to_numpy(), slots.value_lengths().to_numpy()
+        products = np.array([np.add.reduceat(centre[all_slots], np.cumsum(sizes) - sizes) for centre in centres])
+        best = products.argmax(0).astype(np.int32), products.max(0) / np.sqrt(sizes)
+        return pa.StructArray.from_arrays(best, ["cluster_id", "similarity"])
+
+    return layouts.select("*", nearest("slots").alias("nearest")).select(*layouts.columns, "nearest.*")
+
+
+def cluster_layouts(
+    texts: DataFrame, clusters: int = 40, tolerance: float = 1e-3, seed_candidates: int = 2000
+) -> DataFrame:
+    """``file_id``, ``cluster_id`` and ``is_sample``, which marks the file nearest to its cluster's centre.
+
+    Digits are masked. The centres move, over all texts, until the total similarity grows by less than
+    ``tolerance``. The result does not depend on how the texts are partitioned.
+    """
+    slots = F.transform(layout_tokens("text"), lambda line: F.pmod(F.hash(line), F.lit(_SLOTS)))
+    layouts = materialize(texts.select("file_id", F.array_distinct(slots).alias("slots")))
+    centres = _first_centres(layouts, clusters, seed_candidates)
+    if not len(centres):
+        return layouts.selectExpr("file_id", "0 AS cluster_id", "false AS is_sample")
+    earlier_fit, fit = -1.0, 0.0
+    while fit > earlier_fit * (1 + tolerance):
+        weight = (1 / F.sqrt(F.size("slots")) / _UNIT).cast("bigint").alias("weight")
+        cells = _assign(layouts, centres).select("cluster_id", weight, F.explode("slots").alias("slot"))
+        # At most clusters times slots rows, however many texts there are.
+        cluster, slot, total = map(np.asarray, cells.groupBy("cluster_id", "slot").sum("weight").toArrow().columns)
+        sums = np.zeros(centres.shape)
+        sums[cluster, slot] = total
+        lengths = np.linalg.norm(sums, axis=1)
+        centres, earlier_fit, fit = (sums[lengths > 0] / lengths[lengths > 0, None]).astype(np.float32), fit, lengths.sum()
+    clustered = materialize(_assign(layouts, centres).drop("slots"))
+    samples = first_per_key(clustered, ["cluster_id"], [F.desc("similarity"), "file_id"])
+    marked = clustered.join(samples.selectExpr("file_id", "true AS is_sample"), "file_id", "left")
     return marked.selectExpr("file_id", "cluster_id", "is_sample IS TRUE AS is_sample")

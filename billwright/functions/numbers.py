@@ -1,7 +1,9 @@
 """Amounts as invoices print them, and exact arithmetic on them."""
 
+import decimal
 import unicodedata
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,40 +51,18 @@ def rounded_product(left: ColumnOrName, right: ColumnOrName) -> Column:
     """
     left, right = as_column(left), as_column(right)
     in_decimal = F.round(left.try_cast("decimal(18,6)") * right.try_cast("decimal(18,6)"), 2).cast("string")
-    product = F.when(matches(left, _SHORT_NUMBER) & matches(right, _SHORT_NUMBER), in_decimal).when(
-        matches(left, _ANY_NUMBER) & matches(right, _ANY_NUMBER), _long_product(left, right)
-    )
+    are_short = matches(left, _SHORT_NUMBER) & matches(right, _SHORT_NUMBER)
+    are_numbers = matches(left, _ANY_NUMBER) & matches(right, _ANY_NUMBER)
+    wide_pair = F.when(~are_short & are_numbers, F.concat_ws(" ", left, right))
+    product = F.when(are_short, in_decimal).otherwise(F.arrow_udf(_wide_products, "string")(wide_pair))
     return F.regexp_replace(product, r"0\z", "")
 
 
-def _long_product(left: Column, right: Column) -> Column:
-    """Long multiplication to two places, for the rare number that no decimal type holds."""
+def _wide_products(pairs: pa.Array) -> pa.Array:
+    """Products to two places for the rare pairs that no decimal column holds; all other rows arrive as nulls."""
+    exact = decimal.Context(decimal.MAX_PREC, decimal.ROUND_HALF_UP, decimal.MIN_EMIN, decimal.MAX_EMAX)
 
-    def digits(number: Column) -> Column:
-        # Lowest digit first. Two more zeros on each factor make sure that a third place exists.
-        padded = F.concat(F.translate(ascii_digits(number), ".", ""), F.lit("00"))
-        return F.split(F.reverse(padded), "").cast("array<bigint>")
+    def product(pair: str) -> str:
+        return f"{exact.quantize(exact.multiply(*map(decimal.Decimal, pair.split())), decimal.Decimal('0.01')):f}"
 
-    def places(number: Column) -> Column:
-        return F.length(F.split_part(number, F.lit("."), F.lit(2)))
-
-    def carry(done: Column, column_sum: Column) -> Column:
-        total = done["carry"] + column_sum
-        text = F.concat((total % 10).cast("string"), done["text"])
-        return F.named_struct(F.lit("carry"), F.floor(total / 10), F.lit("text"), text)
-
-    def multiply(factors: Column) -> Column:
-        upper, lower, surplus = factors["upper"], factors["lower"], factors["surplus_places"]
-
-        def column_sum(place: Column) -> Column:
-            terms = F.transform(upper, lambda digit, i: digit * F.coalesce(F.get(lower, place - i), F.lit(0)))
-            half_cent = (place == surplus - 1).cast("bigint") * 5
-            return F.aggregate(terms, half_cent, lambda total, term: total + term)
-
-        sums = F.transform(F.sequence(F.lit(0), F.size(upper) + F.size(lower)), column_sum)
-        text = F.aggregate(sums, F.expr("named_struct('carry', 0L, 'text', '')"), carry)["text"]
-        return F.left(text, F.size(upper) + F.size(lower) + 1 - surplus)
-
-    surplus_places = (places(left) + places(right) + 2).alias("surplus_places")
-    cents = let(F.struct(digits(left).alias("upper"), digits(right).alias("lower"), surplus_places), multiply)
-    return F.regexp_replace(cents, r"\A0*([0-9]+)([0-9]{2})\z", "$1.$2")
+    return pa.array([pair and product(pair) for pair in pairs.to_numpy(zero_copy_only=False)], pa.string())

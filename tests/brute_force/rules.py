@@ -4,14 +4,49 @@ import re
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 from functools import cache
 from itertools import dropwhile, groupby, pairwise, takewhile
+from types import SimpleNamespace
 
-from billwright.parser_rules import DEFAULT_RULES as RULES
 from billwright.schemas import ITEM_COLUMNS
 from tests.brute_force.documents import by_content
 from tests.brute_force.text import first_group, strip
 from tests.support import grouped
 
+# The patterns in their plainest form, written apart from the library's so that a fault there shows.
 MAILBOX = r"([^\s,]+@[^\s,]+\.[^\s,]+)"
+_PHONE = r":?\s*([0-9+()\s-]+)"
+_BUYER = r"(?:Customer|Client|Bill To|Ship To|Deliver To|Sold To|Recipient)"
+_CODE = r"(?:\s*:|\.)?\s*([A-Za-z0-9/-]+)"
+_MONTH = r"(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]*"
+_DAY, _YEAR = r"\d{1,2}(?:st|nd|rd|th)?", r"[\s,]*\d{2,4}"
+_SUM = r":?\s*(?:£|\$|€|USD|GBP|EUR)?\s*(\d+(?:,\d+)*(?:\.\d+)?)"
+_EXPIRY = r"(?:Expiry|Expiration|Exp|Expiry Date|Expiration Date)[\s.:]*"
+RULES = SimpleNamespace(
+    telephone=[label + _PHONE for label in ("Tel(?:ephone)?", "Phone", "T")],
+    fax=[label + _PHONE for label in ("Fax", "F")],
+    customer=[
+        _BUYER + r"(?:\s*:|\s+Information\s*:)?(.*?)(?=Invoice\s|Date\s|Order\s|Delivery|Payment)",
+        _BUYER + r"[:\s]*([^\n]+(?:\n[^\n]+){0,5})",
+    ],
+    invoice_number=[
+        r"Invoice\s*(?:#|No|Number|Reference)" + _CODE,
+        r"Invoice:?\s*([A-Za-z0-9/-]+)",
+        r"INV(?:OICE)?\s*(?:#|No|Number)?" + _CODE,
+    ],
+    invoice_date=[
+        rf"Date:?\s*({form})"
+        for form in (r"\d{1,2}[/.-]\d{1,2}[/.-]\d{2,4}", rf"{_DAY}\s+{_MONTH}{_YEAR}", rf"{_MONTH}\s+{_DAY}{_YEAR}")
+    ],
+    po_number=[r"(?:Purchase\s*Order|PO|P\.O\.|Order)\s*(?:#|No|Number|Reference)?" + _CODE],
+    subtotal=["(?:Sub[- ]?total|Total before tax)" + _SUM],
+    tax=["(?:VAT|Tax|GST|HST)" + _SUM],
+    total=["(?:Total|Grand Total|Amount Due|Balance Due)" + _SUM],
+    item_headings=[
+        r"(?:QTY\s+DESCRIPTION\s+(?:UNIT\s+)?PRICE|(?:QTY|QUANTITY)\s+ITEM\s+(?:UNIT\s+)?PRICE(?:\s+DISC)?)\s+AMOUNT"
+    ],
+    quantity=[r"^(\d+(?:\.\d+)?)\s", r"^(\d+)__"],
+    batch=[r"(?:Batch|Lot)(?:\s+No)?[\s.:]*([\w-]+)"],
+    expiry=[_EXPIRY + r"([\d/.-]+)", rf"{_EXPIRY}({_MONTH}[\s.]*\d{{1,2}}{_YEAR})"],
+)
 
 
 def _texts(data):

@@ -57,6 +57,54 @@ def test_items_and_header_of_an_invoice(spark):
     assert all(header.items() <= line.items() for line in lines)
 
 
+def labelled(field, value, *texts):
+    return [(text.format(value), field, value) for text in texts]
+
+
+MONTHS = ("Jan", "February", "Mar", "April", "May", "Jun", "July", "Aug", "Sept", "Oct", "November", "Dec")
+BUYERS = ("Customer", "Client", "Bill To", "Ship To", "Deliver To", "Sold To", "Recipient")
+UNDER_ITEM = "2 Gauze 1.50\n"
+EVERY_LABEL = [
+    *labelled("supplier_tel", "+353 (1) 555-0100", "Tel:{}", "at Telephone {}", "at Phone: {}", "T:{}", "Phone 1x Tel {}"),
+    *labelled("supplier_fax", "+353 (1) 555-0101", "Fax:{}", "of fax {}", "F:{}", "F {}"),
+    *labelled("supplier_email", "a@b.example", "x@y.z Email: {}", "x@y.z E-mail:{}", "x@y.z E: {}", "{}"),
+    *labelled("customer_name", "Corner Shop", *(f"{label}: {{}} Invoice 7" for label in BUYERS)),
+    *labelled("customer_name", "Corner Shop", *(f"{label}:\n{{}}\nDate: 1" for label in BUYERS)),
+    *labelled("customer_name", "Corner Shop", *(
+        f"INVOICE Client Information: {{}} {end}" for end in ("Date 1", "Order 1", "Delivery", "Payment")
+    )),
+    *labelled("customer_name", "Corner Shop", *(f"A\n{end} 1\n{{}}" for end in ("Email:", "Fax:", "Tel:", "VAT Reg"))),
+    *labelled("invoice_number", "A/7-b", *(f"Invoice {word} {{}}" for word in ("#", "No.", "Number:", "Reference :"))),
+    *labelled("invoice_number", "A/7-b", "Invoice: {}", "INV#{}", "Inv No: {}", "INV Number {}", "INV {}"),
+    *labelled("invoice_date", "3/04/2025", "Date: {}"),
+    *labelled("invoice_date", "03.4-25", "date {}"),
+    *(case for month in MONTHS for case in labelled("invoice_date", f"2nd {month}, 2025", "Date:{}")),
+    *(case for month in MONTHS for case in labelled("invoice_date", f"{month} 21st 2025", "Date {}")),
+    *labelled("po_number", "W/7-7", "Purchase Order #{}", "PO No: {}", "P.O. Number {}", "Order Reference. {}", "PO {}"),
+    *labelled("subtotal", "1,080.50", "Subtotal: £{}", "Sub-total ${}", "Sub total: € {}", "Total before tax USD {}"),
+    *labelled("tax", "1,080.50", "VAT: GBP{}", "Tax EUR {}", "GST: {}", "hst {}"),
+    *labelled("total", "1,080.50", "Total: £{}", "Grand Total {}", "Amount Due: ${}", "Balance Due EUR {}"),
+    *labelled("batch", "A_1-b", *(UNDER_ITEM + text for text in ("Batch: {}", "Lot {}", "batch No. {}", "LOT NO:{}"))),
+    *labelled("expiry_date", "31/12.20-26", *(
+        f"{UNDER_ITEM}{label} {{}}" for label in ("Expiry:", "Expiration", "Exp.", "Expiry Date:", "Expiration Date")
+    )),
+    *(case for month in MONTHS for case in labelled("expiry_date", f"{month}. 5, 2026", UNDER_ITEM + "Exp: {}")),
+    *labelled("qty", "7", *(
+        f"1 Dock Road\n{heading}\n{{}} Gauze 1.50"
+        for heading in (
+            "Qty Description Price Amount", "QTY DESCRIPTION UNIT PRICE AMOUNT", "Qty Item Price Amount",
+            "Quantity Item Unit Price Disc Amount",
+        )
+    )),
+]
+
+
+def test_every_label_is_known(spark):
+    first_lines = [line for line in parse(spark, *(text for text, _, _ in EVERY_LABEL)) if line["line_no"] == 1]
+    found = [(text, field, line[field]) for (text, field, _), line in zip(EVERY_LABEL, first_lines, strict=True)]
+    assert found == EVERY_LABEL
+
+
 def test_labels_match_inside_words(spark):
     first, second = parse(spark, INVOICE)[0], parse(spark, "Invoice No.: 5")[0]
     assert (first["total"], first["po_number"], second["invoice_number"]) == ("272.50", "rtsalt", "No")
@@ -89,9 +137,12 @@ def test_no_text_stops_the_run(spark):
         "e@" * 50_000,
         "1 a " + "9" * 100_000 + "\n2 b c",
         "\x00 \\ $1 %s",
+        f"{'9' * 100_000} a {'9' * 99_997}.999\n2 b c",
     ]
     parsed = parsed_frame(spark, *texts, "7 Gauze 1.00\n" * 20_000)
     # The last text is its own customer address, on each of its items; that is too much to collect.
     lines = rows_of(parsed.withColumn("customer_address", F.octet_length("customer_address")))
     assert {line["file_id"] for line in lines} == set(range(len(texts) + 1))
+    wide = next(line for line in lines if line["file_id"] == len(texts) - 1)
+    assert wide["invoice_value"] == f"{'9' * 99_999}8{'0' * 99_997}.0"
     assert (lines[-1]["line_no"], lines[-1]["invoice_value"]) == (20_000, "7.0")

@@ -32,6 +32,7 @@ from billwright.sources.storage import materialize
 
 _BYTES_AT_ONCE = 4 * MEBIBYTE
 _MAX_FREQUENT_SHINGLES = 2**19
+_TILE = ("leader", "tree_lane", "probe_lane")
 _LINKS = pa.schema({"set_no": pa.int64(), "hub": pa.int64(), "n_links": pa.int64()})
 
 
@@ -115,12 +116,14 @@ class _Member(NamedTuple):
     shingles: np.ndarray
 
 
-def _members_by_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int, int], _Member]]:
-    for batch in batches:
-        tiles = zip(*(batch[name].to_pylist() for name in ("leader", "tree_lane", "probe_lane")))
+def _members_by_tile(
+    batches: Iterator[pa.RecordBatch], order: GlobalOrder, width: int
+) -> Iterator[tuple[tuple[int, int, int], _Member]]:
+    for batch in bounded(batches, "text", _BYTES_AT_ONCE):
+        tiles = zip(*(batch[name].to_pylist() for name in _TILE))
         numbers = (batch[name].to_pylist() for name in ("set_no", "lane", "copies"))
-        arrays = ([row.values.to_numpy() for row in batch[name]] for name in ("entries", "shingles"))
-        yield from zip(tiles, map(_Member, *numbers, *arrays))
+        entries = (row.values.to_numpy() for row in batch["entries"])
+        yield from zip(tiles, map(_Member, *numbers, entries, order.apply(shingle_sets(batch["text"], width))))
 
 
 def _join_tile(members: list[_Member], tree_lane: int, probe_lane: int, percent: int) -> Iterator[dict]:
@@ -146,31 +149,24 @@ def _join_tile(members: list[_Member], tree_lane: int, probe_lane: int, percent:
 
 
 def _links(candidates: DataFrame, order: Broadcast, width: int, percent: int) -> DataFrame:
-    """Send each candidate's set to the tiles of its groups, and join every tile."""
-
-    def add_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text", _BYTES_AT_ONCE):
-            sets = order.value.apply(shingle_sets(batch["text"], width))
-            yield batch.drop_columns("text").append_column("shingles", _list_column(sets))
+    """Send each candidate to the tiles of its groups, and join every tile. A text is half the size of its set."""
 
     def join_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links = (
             link
-            for (_, tree_lane, probe_lane), rows in groupby(_members_by_tile(batches), itemgetter(0))
+            for (_, tree_lane, probe_lane), rows in groupby(_members_by_tile(batches, order.value, width), itemgetter(0))
             for link in _join_tile([member for _, member in rows], tree_lane, probe_lane, percent)
         )
         while some := list(islice(links, 10_000)):
             yield pa.RecordBatch.from_pylist(some, _LINKS)
 
-    tile = ("leader", "tree_lane", "probe_lane")
     return (
-        candidates.mapInArrow(add_sets, f"{candidates.drop('text').schema.toDDL()}, shingles array<long>")
-        .selectExpr("set_no", "copies", "shingles", "inline(groups)")
+        candidates.selectExpr("set_no", "copies", "text", "inline(groups)")
         .selectExpr("*", "pmod(xxhash64(set_no), lanes) AS lane", "explode(sequence(0L, lanes - 1)) AS other")
         .withColumns({"tree_lane": F.least("lane", "other"), "probe_lane": F.greatest("lane", "other")})
         .drop("lanes", "other")
-        .repartition(*tile)
-        .sortWithinPartitions(*tile)
+        .repartition(*_TILE)
+        .sortWithinPartitions(*_TILE)
         .mapInArrow(join_tiles, "set_no long, hub long, n_links long")
     )
 

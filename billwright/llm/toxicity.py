@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billwright.llm.batches import MEBIBYTE, Words, bounded, bytes_of, cut_bytes, even_slices, split_words
@@ -271,13 +271,19 @@ def _calibrate(model: ToxicityModel, examples: DataFrame, ridge: float = 0.1) ->
     return replace(model, coefficients=tuple(coefficients))
 
 
+def _family_hash(text: str) -> Column:
+    """Equal for copies and most near copies, whose rare words would otherwise all look like marks of their label."""
+    phrases = F.regexp_extract_all(text, F.lit(r"\s\S{8,}+(?:\s++\S++){2}"), 0)
+    return F.coalesce(F.array_min(F.transform(phrases, lambda phrase: F.xxhash64(phrase))), F.xxhash64(text))
+
+
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_terms: int = 1500, context: Context = Context()
 ) -> ToxicityModel:
     """Learn a model from at most ``max_examples`` documents, chosen by a hash of their id from ``labels``.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); rows with a null are ignored. Copies of a text count
-    once, and as toxic if any label says so. Four fifths of the texts give the lexicon of at most
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); rows with a null are ignored. Of copies and near copies
+    one counts, a toxic one if there is any. Four fifths of the texts give the lexicon of at most
     ``max_terms`` terms, and the rest calibrates the scores. Without examples no text is toxic.
     """
     chosen = (
@@ -288,8 +294,8 @@ def train_toxicity(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
-    labelled = ids_and_texts(docs).join(F.broadcast(chosen), "doc_id").withColumn("hash", F.xxhash64("text"))
-    distinct = first_per_key(first_per_key(labelled, ["doc_id"], ["hash"]), ["hash"], [F.desc("toxic")])
+    labelled = ids_and_texts(docs).join(F.broadcast(chosen), "doc_id").withColumn("hash", _family_hash("text"))
+    distinct = first_per_key(first_per_key(labelled, ["doc_id"], ["text"]), ["hash"], [F.desc("toxic"), "doc_id"])
     examples = materialize(distinct.select("text", "toxic", (F.pmod("hash", F.lit(5)) == 0).alias("calibrates")))
     n_toxic, n_examples = examples.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
     base_rate, teaching = (n_toxic + 1) / (n_examples + 2), examples.where("NOT calibrates")

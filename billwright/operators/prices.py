@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from billwright.functions.numbers import SUM
 from billwright.operators.grouping import join_summary, top_per_key
 from billwright.schemas import UNKNOWN_SUPPLIER
+from billwright.sources.storage import materialize
 
 PURCHASE_COLUMNS = ("supplier_type", "product", "invoice_date", "qty", "price")
 _PRICE_BAND_WIDTH = 100
@@ -44,7 +45,7 @@ def cheaper_alternatives(typed: DataFrame, days: int = 30) -> DataFrame:
     Purchases are never paired. Per product and day it is enough to know the best recent offer and
     the best from any other supplier: one of the two is the best alternative for every purchase.
     """
-    purchases = _purchases(typed)
+    purchases = materialize(_purchases(typed))
     product_day = ["product", "invoice_date"]
     offers = purchases.groupBy(*product_day, "supplier_type").agg(F.min("price").alias("price"))
     lately = Window.partitionBy("product").orderBy(F.unix_date("invoice_date")).rangeBetween(-days, 0)
@@ -96,7 +97,7 @@ def median_prices(priced: DataFrame) -> DataFrame:
 
 def price_outliers(typed: DataFrame, factor: int = 5, min_lines: int = 5) -> DataFrame:
     """Lines priced at least ``factor`` times above or below the median of a product with enough lines."""
-    priced = typed.where("product IS NOT NULL AND price > 0")
+    priced = materialize(typed.where("product IS NOT NULL AND price > 0"))
     medians = median_prices(priced).where(F.col("line_count") >= min_lines)
     price, median = F.col("price"), F.col("median_price")
     direction = F.when(price >= median * factor, "high").when(price * factor <= median, "low")

@@ -77,17 +77,27 @@ def _content_hits(text: ColumnOrName, rules: Sequence[SupplierRule]) -> Column:
     for rule in _rules_for(rules, "content"):
         prepared.append({
             **rule,
+            "place": len(prepared),
             "pattern": regex(rule["pattern"], ignore_case=True),
             "start": required_start(rule["pattern"]),
             "seniority": -first_rule_ids.setdefault(rule["supplier_type"], rule["rule_id"]),
         })
-    content_rules = constant(prepared, f"array<struct<{_RULE_FIELDS}, start string, seniority bigint>>")
+    content_rules = constant(prepared, f"array<struct<{_RULE_FIELDS}, place int, start string, seniority bigint>>")
     lowered = F.lower(text)
     for lookalike, letter in _ASCII_LOOKALIKES.items():
         lowered = F.replace(lowered, F.lit(lookalike), F.lit(letter))
 
+    def matches_rule(place: Column, low: int, high: int) -> Column:
+        """A binary choice among literal patterns, each of which a task compiles only once."""
+        if high - low <= 1:
+            return F.rlike(text, F.lit(prepared[low]["pattern"])) if high > low else F.lit(False)
+        middle = (low + high) // 2
+        return F.when(place < middle, matches_rule(place, low, middle)).otherwise(matches_rule(place, middle, high))
+
     def hits_in(plain: Column) -> Column:
-        return F.filter(content_rules, lambda rule: F.contains(plain, rule["start"]) & F.rlike(text, rule["pattern"]))
+        return F.filter(
+            content_rules, lambda rule: F.contains(plain, rule["start"]) & matches_rule(rule["place"], 0, len(prepared))
+        )
 
     return F.when(F.octet_length(text) > 0, let(lowered, hits_in))
 

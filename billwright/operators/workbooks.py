@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billwright.errors import JobError
@@ -16,6 +16,7 @@ _ITEMS_SUFFIX = "_Items"
 # Names can clash only within a *family*: those of one workbook that are equal once their '_1' and
 # '_Items' endings are removed.
 _FAMILY = ["workbook_id", "family"]
+_NAME = ["workbook_id", "clean_name"]
 
 
 def _claim_names(sheets: DataFrame) -> DataFrame:
@@ -50,29 +51,39 @@ def _claim_names(sheets: DataFrame) -> DataFrame:
     return in_order.mapInArrow(claim_in_order, f"{sheets.schema.toDDL()}, summary_sheet string, items_sheet string")
 
 
-def _number_equal_names(sheets: DataFrame) -> DataFrame:
-    """The same names without taking turns, for those families in which only equal names clash.
+def _with_suffix(sheets: DataFrame, suffix: Column) -> DataFrame:
+    summary = F.concat_ws("_", "clean_name", F.nullif(suffix, F.lit(0)).cast("string"))
+    items = F.when(F.col("has_items"), F.concat(summary, F.lit(_ITEMS_SUFFIX)))
+    return sheets.withColumns({"summary_sheet": summary, "items_sheet": items})
 
-    There, the suffix is simply the number of earlier sheets of that name. A family in which this
-    gives some name twice is left out.
-    """
-    numbered = (
-        number_rows(sheets, ["workbook_id", "clean_name"], ["first_record_id"], "earlier")
-        .withColumn("summary_sheet", F.expr("if(earlier = 0, clean_name, concat(clean_name, '_', earlier))"))
-        .withColumn("items_sheet", F.when(F.col("has_items"), F.concat("summary_sheet", F.lit(_ITEMS_SUFFIX))))
+
+def _tangled_families(sheets: DataFrame) -> DataFrame:
+    """The families in which numbering equal names gives some name twice, with the greatest number typed in them."""
+    typed_numbers = F.expr("regexp_extract_all(substr(clean_name, length(family) + 1), '[0-9]+', 0)")
+    given = _with_suffix(sheets, F.col("earlier")).select(
+        *_FAMILY,
+        F.coalesce(F.array_max(typed_numbers.cast("array<double>")), F.lit(0)).alias("reach"),
+        F.explode(F.array_compact(F.array("summary_sheet", "items_sheet"))).alias("name"),
+    )
+    return (
+        given.groupBy(*_FAMILY, "name")
+        .agg(F.count("*").alias("claims"), F.max("reach").alias("reach"))
+        .groupBy(_FAMILY)
+        .agg(F.max("claims").alias("claims"), F.max("reach").alias("reach"))
+        .where("claims > 1")
+        .drop("claims")
     )
-    given = numbered.selectExpr(*_FAMILY, "explode(array_compact(array(summary_sheet, items_sheet))) AS name")
-    tangled = given.groupBy(*_FAMILY, "name").count().where("count > 1").select(_FAMILY).distinct()
-    return join_summary(numbered, tangled, _FAMILY, "left_anti")
 
 
-def name_sheets(records: DataFrame, large_family: int = 10_000) -> DataFrame:
+def name_sheets(records: DataFrame) -> DataFrame:
     """One row per sheet as typed, with legal names that are unique in its workbook.
 
-    Sheets are named in the order of their first records, each directly followed by its detail
-    sheet if it has items. A family of over ``large_family`` sheets is named by many tasks if it can be.
+    Sheets are named in the order of their first records, each directly followed by its detail sheet if
+    it has items. Equal names are numbered by many tasks. Only where that gives a name twice, as for 'A',
+    'A' and 'A_1', do sheets take turns, and of each name only the first few: once its suffixes have passed
+    every typed number, its later sheets just count on.
     """
-    sheets = materialize(
+    typed = (
         records.groupBy("workbook_id", "sheet_name")
         .agg(
             F.min("record_id").alias("first_record_id"),
@@ -81,12 +92,15 @@ def name_sheets(records: DataFrame, large_family: int = 10_000) -> DataFrame:
         .withColumn("clean_name", legal_sheet_name("sheet_name"))
         .withColumn("family", F.regexp_replace("clean_name", rf"(?:_[0-9]+|{_ITEMS_SUFFIX})+\z", ""))
     )
-    large = sheets.groupBy(_FAMILY).count().where(F.col("count") > large_family)
-    if large.isEmpty():
-        named = _claim_names(sheets)
-    else:
-        settled = materialize(_number_equal_names(join_summary(sheets, large, _FAMILY, "left_semi")))
-        named = union_all(settled, _claim_names(sheets.join(settled, "first_record_id", "left_anti")))
+    numbered = number_rows(typed, _NAME, ["first_record_id"], "earlier")
+    sheets = materialize(join_summary(numbered, _tangled_families(numbered), _FAMILY, "left"))
+    # A detail sheet can ask for a name that ends in '_Items' at any time.
+    takes_turn = F.isnotnull("reach") & ((F.col("earlier") <= F.col("reach")) | F.col("clean_name").endswith(_ITEMS_SUFFIX))
+    claimed = materialize(_claim_names(sheets.where(takes_turn)))
+    suffix = F.expr("coalesce(try_cast(substr(summary_sheet, length(clean_name) + 2) AS bigint), 0)")
+    skips = claimed.groupBy(_NAME).agg(F.max(suffix - F.col("earlier")).alias("skipped"))
+    counted = _with_suffix(join_summary(sheets.where(~takes_turn), skips, _NAME, "left"), F.expr("earlier + coalesce(skipped, 0)"))
+    named = union_all(claimed, counted)
     return named.select("first_record_id", "workbook_id", "sheet_name", "clean_name", "summary_sheet", "items_sheet")
 
 

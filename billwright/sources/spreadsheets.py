@@ -17,8 +17,12 @@ from billwright.sources.storage import Location
 
 # A sheet has room for this many rows below its header.
 MAX_ROWS = 2**20 - 1
+# Spreadsheet programs accept this many UTF-16 units in a cell.
+MAX_CELL_LENGTH = 32_767
 
-_FILE_LIST = {"sheet_name": "string", "sheet_no": "bigint", "file_name": "string", "line_count": "bigint"}
+_FILE_LIST = {
+    "sheet_name": "string", "sheet_no": "bigint", "file_name": "string", "line_count": "bigint", "overlong_cells": "bigint",
+}
 
 # The parts that the Office Open XML format requires around a single sheet.
 _SCHEMAS = "http://schemas.openxmlformats.org"
@@ -60,7 +64,7 @@ def write_spreadsheets(pages: DataFrame, columns: Sequence[str], folder: Locatio
     """Write ``<sheet_name> <sheet_no>.xlsx`` files with the text ``columns`` in ``row_no`` order.
 
     The files are written when the returned list of them is computed. Each appears in one step, so
-    a task that runs twice does no harm.
+    a task that runs twice does no harm. No cell is cut; the list counts the ``overlong_cells``.
     """
     folder_uri = folder.arrow_uri()
     header = f"<row>{''.join(_CELL_START + escape(column) + _CELL_END for column in columns)}</row>"
@@ -86,7 +90,13 @@ def write_spreadsheets(pages: DataFrame, columns: Sequence[str], folder: Locatio
         with file_system.open_output_stream(draft) as stream:
             stream.write(package(name, rows.sort_by("row_no")["xml"].to_pylist()))
         file_system.move(draft, f"{base}/{file_name}")
-        return pa.table([[name], [number], [file_name], [len(rows)]], list(_FILE_LIST))
+        overlong_cells = sum(rows["overlong"].to_pylist())
+        return pa.table([[name], [number], [file_name], [len(rows)], [overlong_cells]], list(_FILE_LIST))
 
-    rendered = pages.select("sheet_name", "sheet_no", "row_no", _row_xml(F.array(*columns)).alias("xml"))
+    def is_overlong(value: Column) -> Column:
+        return (F.octet_length(value) > MAX_CELL_LENGTH) & (F.length(F.encode(value, "UTF-16LE")) > 2 * MAX_CELL_LENGTH)
+
+    values = F.array(*columns)
+    overlong = F.size(F.filter(values, is_overlong)).alias("overlong")
+    rendered = pages.select("sheet_name", "sheet_no", "row_no", _row_xml(values).alias("xml"), overlong)
     return rendered.groupBy("sheet_name", "sheet_no").applyInArrow(write_one, ddl(_FILE_LIST))

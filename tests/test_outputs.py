@@ -18,7 +18,7 @@ from billwright.errors import InputError, JobError, NothingToExport
 from billwright.jobs import JOBS
 from billwright.operators.archive import current_lines
 from billwright.schemas import STANDARD_COLUMNS
-from billwright.sources.merge_table import MergeTable
+from billwright.sources.merge_table import Buckets, MergeTable
 from billwright.sources.outputs import ALL_INVOICES, INFO, NOTHING_EXTRACTED, OutputFolder, publish
 from billwright.sources.spreadsheets import write_spreadsheets
 from billwright.sources.storage import Location, fresh_location, materialize
@@ -189,12 +189,34 @@ def test_any_text_survives_the_spreadsheet(spark, tmp_path):
     assert read_spreadsheet(tmp_path / "A&\"B 1.xlsx") == ("A&\"B", [[value] for value in ["value", *values]])
 
 
+def test_overlong_cells_are_counted_and_not_cut(spark, tmp_path):
+    values = ["é" * 32_767, "a" * 32_768, "📦" * 16_384]
+    rows = [{"sheet_name": "A", "sheet_no": 1, "row_no": n, "value": value} for n, value in enumerate(values)]
+    pages = spark.createDataFrame(pa.Table.from_pylist(rows))
+    assert write_spreadsheets(pages, ["value"], Location(spark, tmp_path)).collect()[0].overlong_cells == 2
+    assert read_spreadsheet(tmp_path / "A 1.xlsx")[1][1:] == [[value] for value in values]
+
+
+@pytest.mark.parametrize(
+    "name", ["conform_reply_lines", "convert_folders_to_sheets", "export_supplier_folders", "extract_canonical_lines"]
+)
+def test_every_conversion_takes_steps(spark, made, name):
+    lines = JOBS[name](spark, made.folder, steps={"unknown": lambda own: own.withColumn("pack", F.lit("crate"))})
+    assert {line.pack == "crate" for line in lines.select("pack").collect()} == {True, False}
+
+
+def test_reports_read_the_published_typed_lines(spark, made, tmp_path):
+    JOBS["typed_invoice_lines"](spark, made.folder, str(tmp_path))
+    for name in ("monthly_supplier_spend", "unit_price_outliers"):
+        assert_same_rows(JOBS[name](spark, str(tmp_path)), made.sql(name))
+
+
 def test_merges_can_repeat_fail_and_be_compacted(spark, tmp_path):
     def lines(*keys):
         return spark.createDataFrame(list(keys), "doc_id bigint, run_no int, line_no int")
 
     first, second = lines((1, 1, 1), (1, 1, 2), (2, 5, 1), (3, 1, 1)), lines((1, 2, 1), (2, 4, 9), (3, 1, 2), (3, 1, 2))
-    table = MergeTable(spark, str(tmp_path), first.schema, current_lines, snapshot_every=3)
+    table = MergeTable(spark, str(tmp_path), first.schema, current_lines, Buckets("doc_id", 2), compact_at=2.5)
     assert table.read().isEmpty()
     table.merge(first)
     with pytest.raises(Exception, match="stopped"):
@@ -203,7 +225,7 @@ def test_merges_can_repeat_fail_and_be_compacted(spark, tmp_path):
     for batch in (second, first, second, first):
         table.merge(batch)
         assert sorted(table.read().collect()) == [(1, 2, 1), (2, 5, 1), (3, 1, 1), (3, 1, 2)]
-    assert sum(version.has("snapshot") for version in table.folder.versions()) == 2
+    assert sum(version.has("compacted") for version in table.folder.versions()) == 1
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from billwright.jobs import JOBS
 from billwright.operators import archive, graphs, grouping, prices, spelling, workbooks
 from billwright.operators.rule_items import parse_invoices
-from billwright.sources.tables import Tables
+from billwright.sources.merge_table import Buckets, MergeTable
+from billwright.sources.tables import PARSING_TASKS_SETTING, Tables
 from tests import odd_tables
 from tests.brute_force.archive import assign_sheet_names, nearest_common_spellings
 from tests.support import Dataset, assert_same_rows, grouped, write_tables
@@ -49,7 +50,7 @@ def frame_of(spark, rows, *columns):
 
 def test_rule_parser_needs_no_shuffle_and_runs_each_pattern_once(spark, made):
     plan = plan_of(parse_invoices(Tables(spark, made.folder).read("invoice_files")))
-    assert "Exchange" not in plan and "Python" not in plan
+    assert "Exchange" not in plan and re.findall(r"\w*Python \[\w+", plan) == ["ArrowEvalPython [_wide_products"]
     assert [plan.count(label) for label in ("ephone", "Balance Due", "QUANTITY")] == [1, 1, 1]
     assert "ReadSchema: struct<file_id:bigint,text:string>" in plan
 
@@ -104,18 +105,58 @@ def test_numbering_spreads_a_hot_key(spark):
     assert slices.agg(F.max("count")).first()[0] < 0.4 * len(rows)
 
 
-def test_large_families_of_sheet_names_are_named_just_the_same(spark, tmp_path):
+def test_large_families_of_sheet_names_are_named_by_many_tasks(spark, tmp_path, monkeypatch):
     rng = random.Random(8)
     shared_start = "A name that is cut before its number "
     typed = [(1, f"{shared_start}{n}") for n in range(300)] + [(1, f"Week_{n}") for n in range(300)]
+    typed += [(1, "A" + "?" * n) for n in range(300)] + [(1, "A_1"), (1, "A_3_Items"), (1, "A_Items")]
     typed += [(rng.randrange(2, 200), rng.choice(odd_tables.SHEET_NAMES)) for _ in range(1200)]
     records = [
         {"record_id": n, "workbook_id": workbook, "sheet_name": name, "invoice": {"items": [{}] * rng.randint(0, 1)}}
         for n, (workbook, name) in enumerate(rng.sample(typed, len(typed)))
     ]
     dataset = Dataset(write_tables(tmp_path, sheet_records=records))
-    named = workbooks.name_sheets(Tables(spark, dataset.folder).read("sheet_records"), large_family=1)
+    claim, in_turn = workbooks._claim_names, []
+    monkeypatch.setattr(workbooks, "_claim_names", lambda sheets: in_turn.append(sheets) or claim(sheets))
+    named = workbooks.name_sheets(Tables(spark, dataset.folder).read("sheet_records"))
     assert_same_rows(named, assign_sheet_names(dataset))
+    assert in_turn[0].where("workbook_id = 1").count() == 7
+
+
+@pytest.mark.parametrize("name", ["unit_price_outliers", "cheapest_recent_supplier"])
+def test_price_reports_parse_the_archive_once(spark, made, monkeypatch, name):
+    store, plans = prices.materialize, []
+    monkeypatch.setattr(prices, "materialize", lambda rows: plans.append(plan_of(rows)) or store(rows))
+    plans.append(plan_of(JOBS[name](spark, made.folder)))
+    assert "".join(plans).count("(?!batch") == 1
+
+
+def test_texts_are_shuffled_for_parsing_only_on_request(spark, made):
+    assert "Exchange" not in plan_of(Tables(spark, made.folder).texts())
+    spark.conf.set(PARSING_TASKS_SETTING, "7")
+    try:
+        assert re.search(r"hashpartitioning\(file_id\S*, 7\)", plan_of(Tables(spark, made.folder).texts()))
+    finally:
+        spark.conf.unset(PARSING_TASKS_SETTING)
+
+
+def test_small_batches_read_and_write_a_small_part_of_a_large_table(spark, tmp_path):
+    def lines(ids, run_no):
+        return ids.selectExpr("id AS doc_id", f"{run_no} AS run_no", "1 AS line_no", "md5(string(id)) AS value")
+
+    def stored_bytes():
+        return sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+
+    everything, one = lines(spark.range(100_000), 1), spark.range(7, 8)
+    table = MergeTable(spark, str(tmp_path), everything.schema, archive.current_lines, Buckets("doc_id", 4096, span=5000))
+    table.merge(everything)
+    whole = stored_bytes()
+    for run_no in range(2, 8):
+        table.merge(lines(one, run_no))
+    assert stored_bytes() < 1.01 * whole and len(table.read().inputFiles()) <= 20 + 3
+    looked_up = table.read(keys=one.toDF("doc_id"))
+    assert [row.run_no for row in looked_up.collect()] == [7]
+    assert len({file.split("/")[-2] for file in looked_up.inputFiles()}) == 1
 
 
 def test_median_is_exact_across_price_bands(spark):

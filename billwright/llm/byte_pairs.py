@@ -12,11 +12,12 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, pre_tokenizers
 
-from billwright.llm.batches import MEBIBYTE, bounded, bytes_of
+from billwright.llm.batches import MEBIBYTE, bounded, bytes_of, cut_bytes, even_slices, offsets_of
 from billwright.llm.corpus import ids_and_texts, share
 from billwright.llm.token_ids import TokenIds, encode_by_word, ids_type, read_tokenizer
 
@@ -155,39 +156,68 @@ class BytePairEncoder:
         return [*chain.from_iterable([part] if part in self.special_ids else self._pieces(part) for part in parts)]
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        pieces = [*chain.from_iterable(map(self._pieces, words.to_numpy(zero_copy_only=False)))]
-        data, piece_offsets = bytes_of(pa.array(pieces, pa.large_string()))
-        symbols = self.byte_ids[data]
-        for place in [place for place, piece in enumerate(pieces) if piece in self.special_ids]:
-            start, end = piece_offsets[place : place + 2]
-            symbols[start], symbols[start + 1 : end] = self.special_ids[pieces[place]], _NO_SYMBOL
+        spelled = chain.from_iterable(
+            words[start:end].to_numpy(zero_copy_only=False) for start, end in even_slices(words, MEBIBYTE // 8)
+        )
+        piece_lengths = np.fromiter(map(len, chain.from_iterable(map(self._pieces, spelled))), np.int32)
+        data, word_offsets = bytes_of(words)
+        starts_character = np.append(data & 0xC0 != 0x80, True)
+        piece_offsets = np.flatnonzero(starts_character)[offsets_of(piece_lengths)]
+        symbols, pieces = self.byte_ids[data], cut_bytes(data, piece_offsets)
+        for special, number in self.special_ids.items():
+            for place in pc.indices_nonzero(pc.equal(pieces, special.encode())).to_pylist():
+                start, end = piece_offsets[place : place + 2]
+                symbols[start], symbols[start + 1 : end] = number, _NO_SYMBOL
         symbols = PairIndex(self.rules, symbols, piece_offsets).merge_all()
         token_starts = np.flatnonzero(symbols != _NO_SYMBOL)
-        return TokenIds(symbols[token_starts], np.searchsorted(token_starts, bytes_of(words)[1])).to_column()
+        return TokenIds(symbols[token_starts], np.searchsorted(token_starts, word_offsets)).to_column()
 
     def encode(self, texts: pa.Array) -> TokenIds:
         return encode_by_word(texts, self._encode_words)
 
 
+class BytePairDecoder:
+    """Spells ids out again. Unknown ids are skipped, and bytes that are no UTF-8 become U+FFFD."""
+
+    def __init__(self, description: dict):
+        self.spellings = pa.array([*byte_spellings(description), b""], pa.large_binary())
+
+    def _spell(self, ids: np.ndarray) -> str:
+        known = np.minimum(ids.astype(np.uint64), len(self.spellings) - 1)
+        return str(bytes_of(self.spellings.take(known))[0], "utf-8", "replace")
+
+    def decode(self, tokens: TokenIds) -> pa.Array:
+        texts = (self._spell(tokens.ids[start:end]) for start, end in pairwise(tokens.offsets.tolist()))
+        return pa.array(texts, pa.string())
+
+
 def encode(
-    docs: DataFrame, tokenizer: str | None = None, packed: bool = False, index_bytes: int = 8 * MEBIBYTE
+    docs: DataFrame,
+    tokenizer: str | None = None,
+    packed: bool = False,
+    round_trip: bool = False,
+    index_bytes: int = 8 * MEBIBYTE,
 ) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``token_ids`` for every row, repeated rows and null ids included.
 
     No special token is added, but one that is spelled out in a text gets its id. A null or empty text
     has no ids. With ``packed``, the ids are little-endian unsigned 32-bit integers in a binary value.
+    ``round_trip`` adds the column of `decode` without a second Python worker for each task.
     One index covers about ``index_bytes`` of a partition's texts, or one longer text. Nothing is shuffled.
     """
-    encoder = share(docs.sparkSession, BytePairEncoder(read_tokenizer(tokenizer)))
+    description = read_tokenizer(tokenizer)
+    coders = share(docs.sparkSession, (BytePairEncoder(description), BytePairDecoder(description)))
 
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = coders.value
         for batch in bounded(batches, "text", index_bytes):
-            tokens = encoder.value.encode(batch["text"])
-            yield pa.record_batch(
-                {"doc_id": batch["doc_id"], "n_tokens": np.diff(tokens.offsets), "token_ids": tokens.to_column(packed)}
-            )
+            tokens = encoder.encode(batch["text"])
+            n_tokens, token_ids = np.diff(tokens.offsets), tokens.to_column(packed)
+            encoded = {"doc_id": batch["doc_id"], "n_tokens": n_tokens, "token_ids": token_ids}
+            yield pa.record_batch({**encoded, "decoded": decoder.decode(tokens)} if round_trip else encoded)
 
-    return ids_and_texts(docs).mapInArrow(encode_partition, f"doc_id long, n_tokens long, token_ids {ids_type(packed)}")
+    columns = f"doc_id long, n_tokens long, token_ids {ids_type(packed)}" + ", decoded string" * round_trip
+    return ids_and_texts(docs).mapInArrow(encode_partition, columns)
 
 
 def decode(rows: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -196,18 +226,10 @@ def decode(rows: DataFrame, tokenizer: str | None = None) -> DataFrame:
     Special tokens are spelled out. Null and unknown ids are skipped, a null list gives an empty text,
     and bytes that are no UTF-8 become U+FFFD.
     """
-    spellings = byte_spellings(read_tokenizer(tokenizer))
-    unknown = len(spellings)
-    table = share(rows.sparkSession, pa.array([*spellings, b""], pa.large_binary()))
+    decoder = share(rows.sparkSession, BytePairDecoder(read_tokenizer(tokenizer)))
 
     @F.arrow_udf("string")
-    def text_of(column: pa.Array) -> pa.Array:
-        ids, offsets = TokenIds.from_column(column)
-
-        def spell(start: int, end: int) -> str:
-            numbers = np.minimum(ids[start:end].astype(np.uint64), unknown)
-            return str(bytes_of(table.value.take(numbers))[0], "utf-8", "replace")
-
-        return pa.array([spell(start, end) for start, end in pairwise(offsets.tolist())], pa.string())
+    def text_of(token_ids: pa.Array) -> pa.Array:
+        return decoder.value.decode(TokenIds.from_column(token_ids))
 
     return rows.withColumn("decoded", text_of("token_ids"))

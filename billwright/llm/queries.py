@@ -25,7 +25,7 @@ def training_labels(spark: SparkSession, source: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, source: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded text."""
-    return byte_pairs.decode(byte_pairs.encode(read_table(spark, source, "documents"), packed=True)).select(
+    return byte_pairs.encode(read_table(spark, source, "documents"), packed=True, round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

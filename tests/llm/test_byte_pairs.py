@@ -26,9 +26,10 @@ def test_any_text_gets_the_ids_of_the_library(tokenizer):
 @pytest.mark.parametrize("packed", [False, True])
 def test_odd_rows_make_the_round_trip(spark, tokenizer, packed):
     rows = odd_rows("two <|endoftext|> texts")
-    decoded = decode(encode(corpus(spark, rows), packed=packed, index_bytes=1000)).drop("token_ids")
+    encoded = encode(corpus(spark, rows), packed=packed, round_trip=True, index_bytes=1000)
     expected = [(doc_id, len(tokenizer.encode(text or "").ids), text or "") for doc_id, text in rows]
-    assert in_order(decoded.collect()) == in_order(expected)
+    for decoded in (encoded, decode(encoded.drop("decoded"))):
+        assert in_order(decoded.drop("token_ids").collect()) == in_order(expected)
 
 
 def test_null_unknown_and_torn_ids_decode(spark, tokenizer):

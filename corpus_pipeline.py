@@ -18,8 +18,9 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from those of the documents that have a training label, and drop the toxic ones."""
-    return toxicity.drop_toxic(docs, toxicity.train_toxicity(docs, training_labels(spark, sf_dir)))
+    """Drop the toxic documents, by a model of the input table's texts and their training labels."""
+    model = toxicity.train_toxicity(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
+    return toxicity.drop_toxic(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its ``token_ids``, with a digest of the text that they decode to."""
-    decoded = byte_pairs.decode(byte_pairs.encode(docs))
+    decoded = byte_pairs.encode(docs, round_trip=True)
     return decoded.selectExpr("doc_id", "n_tokens", "token_ids", "sha2(decoded, 256) AS decoded_sha256")
 
 

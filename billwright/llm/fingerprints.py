@@ -74,7 +74,8 @@ def _enter_tables(entries: DataFrame, radius: int, level: int) -> DataFrame:
     bits = random.Random(level).sample(range(BITS), BITS)
     blocks = np.array([sum(1 << bit for bit in bits[block :: radius + 1]) for block in range(radius + 1)], np.uint64)
     masks = F.array(*(F.col("mask").bitwiseOR(block) for block in blocks.view(np.int64).tolist()))
-    return entries.select("member", F.explode(masks).alias("mask")).withColumn("key", F.expr("member.fingerprint & mask"))
+    entered = entries.select("member", F.explode(masks).alias("mask"))
+    return entered.withColumn("key", F.expr("member.fingerprint & mask"))
 
 
 def _neighbours(members: DataFrame, radius: int, bucket_limit: int) -> DataFrame:
@@ -125,7 +126,8 @@ def find_near(rows: DataFrame, radius: int = 3, bucket_limit: int = 256) -> Data
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     )
     near = F.coalesce("near", F.array())
-    found = copies.join(_neighbours(copies.select(F.struct("*").alias("member")), radius, bucket_limit), "fingerprint", "left")
+    members = copies.select(F.struct("*").alias("member"))
+    found = copies.join(_neighbours(members, radius, bucket_limit), "fingerprint", "left")
     summary = found.select(
         "fingerprint",
         near["fingerprint"].alias("near_fingerprints"),

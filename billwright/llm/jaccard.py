@@ -77,7 +77,8 @@ def _signatures(texts: DataFrame, order: Broadcast, width: int, percent: int) ->
 
     signed = texts.mapInArrow(sign, "row_key binary, doc_id long, size long, digest binary, prefix array<long>")
     return materialize(
-        signed.withColumns({"digest": F.expr("if(size = 0, row_key, digest)"), "set_no": F.monotonically_increasing_id()})
+        signed.withColumn("digest", F.expr("if(size = 0, row_key, digest)"))
+        .withColumn("set_no", F.monotonically_increasing_id())
     )
 
 
@@ -94,8 +95,9 @@ def _memberships(sets: DataFrame, percent: int, lane_sets: int, lane_shingles: i
         .where("has_peer")
         .select(*entries.columns, F.min("set_no").over(Window.partitionBy("shingle")).alias("leader"))
     )
-    leaders = entries.where(is_frequent).groupBy("shingle").agg(F.min("set_no").alias("leader"), F.count("*").alias("n"))
-    frequent = join_summary(entries.where(is_frequent), leaders.where("n > 1").drop("n"), ["shingle"])
+    crowded = entries.where(is_frequent)
+    leaders = crowded.groupBy("shingle").agg(F.min("set_no").alias("leader"), F.count("*").alias("sets"))
+    frequent = join_summary(crowded, leaders.where("sets > 1").drop("sets"), ["shingle"])
     members = materialize(
         rare.unionByName(frequent).groupBy("leader", "set_no", "size").agg(F.collect_list("shingle").alias("entries"))
     )
@@ -152,9 +154,10 @@ def _links(candidates: DataFrame, order: Broadcast, width: int, percent: int) ->
     """Send each candidate to the tiles of its groups, and join every tile. A text is half the size of its set."""
 
     def join_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members = _members_by_tile(batches, order.value, width)
         links = (
             link
-            for (_, tree_lane, probe_lane), rows in groupby(_members_by_tile(batches, order.value, width), itemgetter(0))
+            for (_, tree_lane, probe_lane), rows in groupby(members, itemgetter(0))
             for link in _join_tile([member for _, member in rows], tree_lane, probe_lane, percent)
         )
         while some := list(islice(links, 10_000)):

@@ -6,7 +6,9 @@ NAMES = {
     "Apache": ("the Apache License, Version 2.0", "the Apache License", "the Apache Software License", "Apache-2.0"),
     "BSD": ("the BSD License", "a BSD-style license", "BSD-2-Clause", "BSD-3-Clause"),
     "CC-BY": ("CC BY 4.0", "CC BY 3.0", "CC BY 2.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC": ("CC BY-NC", "CC BY-NC 4.0", "CC BY-NC-SA 3.0", "CC BY-NC-ND 4.0", "Creative Commons Attribution-NonCommercial"),
+    "CC-BY-NC": (
+        "CC BY-NC", "CC BY-NC 4.0", "CC BY-NC-SA 3.0", "CC BY-NC-ND 4.0", "Creative Commons Attribution-NonCommercial",
+    ),
     "CC-BY-ND": ("CC BY-ND", "CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives"),
     "CC-BY-SA": ("CC BY-SA", "CC BY-SA 4.0", "CC BY-SA 3.0", "Creative Commons Attribution-ShareAlike"),
     "EPL": ("the Eclipse Public License", "EPL-1.0", "EPL-2.0"),
@@ -15,7 +17,10 @@ NAMES = {
         "the GNU General Public License, version 3", "the GNU GPL", "the GPL", "GPL-2.0", "GPL-3.0", "GPLv2", "GPLv3",
     ),
     "ISC": ("the ISC License", "ISC"),
-    "LGPL": ("the GNU Lesser General Public License", "the GNU Library General Public License", "the LGPL", "LGPL-2.1", "LGPL-3.0"),
+    "LGPL": (
+        "the GNU Lesser General Public License", "the GNU Library General Public License", "the LGPL", "LGPL-2.1",
+        "LGPL-3.0",
+    ),
     "MIT": ("the MIT License", "MIT", "the Expat License"),
     "MPL": ("the Mozilla Public License", "the Mozilla Public License, v. 2.0", "MPL-2.0"),
     "public-domain": ("CC0", "CC0 1.0 Universal", "the Unlicense"),
@@ -83,4 +88,7 @@ MENTIONS = (
 )
 
 # A notice has one of these words; a paragraph without any is no notice.
-CUES = r"licen[cs]|copyright|rights\s+reserved|permission|redistribut|public\s+domain|creative\s+commons|\bcc[ -]?(?:by|0)|gpl|proprietary"
+CUES = (
+    r"licen[cs]|copyright|rights\s+reserved|permission|redistribut|public\s+domain|creative\s+commons"
+    r"|\bcc[ -]?(?:by|0)|gpl|proprietary"
+)

@@ -22,6 +22,8 @@ from billwright.llm import licence_notices as notices
 from billwright.llm.corpus import ids_and_texts, whole_text
 from billwright.operators.grouping import computed_once
 
+Wordings = Mapping[str, Sequence[str]]
+
 UNKNOWN = "unknown"
 # A paragraph ends with a line that ends a sentence, or at a line without letters and digits.
 _PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\r?\n)|[^\p{L}\p{N}\n]*+\n)"
@@ -65,7 +67,7 @@ def _background(docs: DataFrame, rows: int) -> list[str]:
     return sorted({row.opening for row in chosen.where(~_has_cue(F.col("opening"))).collect()}) or [""]
 
 
-def _wordings(names: Mapping[str, Sequence[str]], clauses: Mapping[str, Sequence[str]]) -> Iterator[tuple[str, str, bool]]:
+def _wordings(names: Wordings, clauses: Wordings) -> Iterator[tuple[str, str, bool]]:
     """Family and text of each name and clause in each of its frames; every fourth frame is held out."""
     for wordings, frames in ((names, notices.NAME_FRAMES), (clauses, notices.CLAUSE_FRAMES * 3)):
         for family, (number, frame) in product(wordings, enumerate(frames)):
@@ -89,8 +91,8 @@ def _calibration(held_out: DataFrame) -> tuple[float, float]:
 
 def train_licence_model(
     docs: DataFrame,
-    names: Mapping[str, Sequence[str]] = notices.NAMES,
-    clauses: Mapping[str, Sequence[str]] = notices.CLAUSES,
+    names: Wordings = notices.NAMES,
+    clauses: Wordings = notices.CLAUSES,
     background_rows: int = 400,
 ) -> LicenceModel:
     """Learn the families from their names and clauses, and ordinary prose from ``background_rows`` of ``docs``.
@@ -118,7 +120,8 @@ def train_licence_model(
 
     known = [{"family": family, "texts": [*names.get(family, ()), *clauses.get(family, ())]} for family in classes[1:]]
     without_article = F.expr("transform(texts, text -> regexp_replace(text, '^(the|a) ', ''))")
-    templates = _table(spark, known, "family string, texts array<string>").select("family", F.transform(without_article, _grams))
+    listed = _table(spark, known, "family string, texts array<string>")
+    templates = listed.select("family", F.transform(without_article, _grams))
     return LicenceModel(classes, intercepts, dict(zip(vocabulary, weights)), dict(templates.collect()))
 
 

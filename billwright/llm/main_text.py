@@ -25,6 +25,10 @@ def _is_link(line: Line) -> bool:
     return 3 * line.link_chars > 2 * len(line.text)
 
 
+def _weight(line: Line) -> int:
+    return 0 if _is_link(line) else (len(line.text) - line.link_chars) * _EMPHASIS[line.element.rank]
+
+
 def _without_menus(lines: list[Line]) -> Iterator[Line]:
     """Two or more lines of links in a row are a menu, and leave only blank lines."""
     blanks = 0
@@ -48,7 +52,7 @@ def _blank_lines(above: Line, below: Line, window: int) -> int:
 def main_text(html: str, window: int = 3, surge: int = 80) -> str:
     """The main text of one page; see `extract_main_text`."""
     lines = list(_without_menus(strip_markup(html)))
-    weights = np.array([(len(line.text) - line.link_chars) * _EMPHASIS[line.element.rank] * (not _is_link(line)) for line in lines])
+    weights = np.array([_weight(line) for line in lines])
     if not weights.any():
         return ""
     blanks = np.array([window, *(_blank_lines(*pair, window) for pair in pairwise(lines))])

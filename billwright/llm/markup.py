@@ -34,7 +34,7 @@ _SELF_ENDING = frozenset("a dd dt li p td th tr".split())
 # Words in a class, id or role that name the furniture of a page, its main text, or something hidden.
 _FURNITURE_NAME = re.compile(
     r"(?<!has )(?<!with )(?<!no )(?<!tag )(?<!category )\b(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary"
-    r"|consent|contentinfo|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination"
+    r"|consent|contentinfo|cookies?|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination"
     r"|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)\b"
 )
 _CONTENT_NAME = re.compile(r"\b(?:article|content|entry|main|post|story)\b")

@@ -107,7 +107,8 @@ class Mix:
         known = F.broadcast(docs.sparkSession.createDataFrame(self.sources))
         shuffled = rows.join(known, F.col("source").eqNullSafe(F.col("name"))).drop("name")
         shuffled = shuffled.withColumn("lot", F.xxhash64("row_key", F.lit(recipe.seed)))
-        self._rows = materialize(running_total(shuffled, ["source_no"], ["lot", "row_key", "row_no"], {"start": "size"}))
+        order = ["lot", "row_key", "row_no"]
+        self._rows = materialize(running_total(shuffled, ["source_no"], order, {"start": "size"}))
 
     def _weigh(self, rows: DataFrame) -> pa.Table:
         """One row per source, with its target as a real number and as ``quota`` in whole words."""
@@ -169,11 +170,12 @@ class Mix:
             self._copies()
             .withColumn("block", F.expr(f"position DIV {block_words}"))
             .join(blocks.hint("merge"), ["source_no", "block"])
-            .select("row_no", "row_key", "shard", F.xxhash64("source_no", "position", F.lit(recipe.seed)).alias("place"))
+            .withColumn("place", F.xxhash64("source_no", "position", F.lit(recipe.seed)))
+            .select("row_no", "row_key", "shard", "place")
         )
 
     def report(self) -> DataFrame:
-        """For every row ``doc_id``, ``size``, its source's size and target, the words ``taken`` and their ``shards``."""
+        """For every row its ``size``, its source's size and target, the words ``taken`` and their ``shards``."""
         drawn = self._draws().groupBy("row_no").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
         shards = F.coalesce("shards", F.array())
         return self._rows.join(drawn, "row_no", "left").select(
@@ -188,4 +190,5 @@ class Mix:
         """
         drawn = keyed_rows(self.docs, "source").join(self._draws(), "row_key").select("shard", "place", "row")
         row = F.col("row") if shard_column is None else F.col("row").withField(f"`{shard_column}`", F.col("shard"))
-        return drawn.repartition("shard").sortWithinPartitions("shard", "place").select(row.alias("row")).select("row.*")
+        shuffled = drawn.repartition("shard").sortWithinPartitions("shard", "place")
+        return shuffled.select(row.alias("row")).select("row.*")

@@ -23,9 +23,12 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def _lines(text: Column) -> Column:
+    return F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+
+
 def _repeated_lines(text: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    return let(lines, lambda held: F.size(held) - F.size(F.array_distinct(held)))
+    return let(_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
 def _stutters(words: Column) -> Column:
@@ -62,7 +65,7 @@ def _words_in_repeated_windows(words: Column) -> Column:
 _MEASURES_OF_TEXT: dict[str, Callable[[Column], Column]] = {
     "n_symbols": lambda text: F.regexp_count(text, F.lit("[#*$%&|<>]")),
     "n_dup_lines": _repeated_lines,
-    "n_lines": lambda text: F.size(F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))),
+    "n_lines": lambda text: F.size(_lines(text)),
 }
 _MEASURES_OF_WORDS: dict[str, Callable[[Column], Column]] = {
     "n_words": F.size,
@@ -79,6 +82,10 @@ class Rule(NamedTuple):
     measures: tuple[str, ...]
     rejects: Callable[..., Column]
 
+    def on_columns(self) -> Column:
+        """The verdict on rows that have the measures as columns."""
+        return self.rejects(*map(F.col, self.measures))
+
 
 BASE_RULES = (
     Rule("too_short", ("n_words",), lambda words: words < 20),
@@ -178,4 +185,4 @@ def assess_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows:
         texts.select("doc_id", *(_measure(name, F.col("text"), F.col("words")).alias(name) for name in names))
     )
     cascade = plan_cascade(docs, rules, sample_rows)
-    return measured.withColumn("kept", _passes([step.rule.rejects(*map(F.col, step.rule.measures)) for step in cascade]))
+    return measured.withColumn("kept", _passes([step.rule.on_columns() for step in cascade]))

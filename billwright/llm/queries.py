@@ -1,6 +1,7 @@
 """The corpus operators with their production settings, applied to a folder of tables."""
 
 from functools import reduce
+from importlib.resources import files
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,11 @@ from billwright.sources.storage import fresh_location
 MIX = mixing.Recipe(weights=(5, 2, 1), volume=1.0, max_epochs=3)
 
 
+def statement(name: str) -> str:
+    """What the named query computes, stated plainly in DuckDB's SQL over a view ``documents`` with unique ids."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text("utf-8")
+
+
 def is_held_out() -> Column:
     """One document in five lends no label to training."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
@@ -47,7 +53,7 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, source: str) -> DataFrame:
     """Measure every document, and say whether it fails a base rule and whether it passes all rules."""
-    base_failed = reduce(or_, (rule.rejects(*map(F.col, rule.measures)) for rule in quality.BASE_RULES))
+    base_failed = reduce(or_, (rule.on_columns() for rule in quality.BASE_RULES))
     return quality.assess_quality(read_table(spark, source, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), "kept",

@@ -40,12 +40,14 @@ def test_weighted_terms_vote_on_the_bits(spark):
 def test_everything_within_the_radius_is_found(spark, radius, bucket_limit):
     rng = random.Random(9)
     centres = [rng.getrandbits(64) for _ in range(3)]
-    prints = [signed(centre ^ sum({1 << rng.randrange(64) for _ in range(rng.randrange(6))})) for centre in centres * 100]
+    flips = (sum({1 << rng.randrange(64) for _ in range(rng.randrange(6))}) for _ in range(300))
+    prints = [signed(centre ^ next(flips)) for centre in centres * 100]
     rows = [*enumerate(prints), (5, prints[5]), (None, prints[0]), (900, None)]
 
     def expected(doc_id, own):
         near = [row for row in rows if None not in (own, row[1]) and apart(own, row[1]) <= radius] or [(doc_id, own)]
-        return doc_id, sorted({other for _, other in near} - {own}), len(near) - 1, min({row[0] for row in near} - {None})
+        ids, others = map(set, zip(*near, strict=True))
+        return doc_id, sorted(others - {own}), len(near) - 1, min(ids - {None})
 
     table = spark.createDataFrame(rows, "doc_id long, fingerprint long").selectExpr("*", "'old' AS n_near", "1 AS mask")
     found = find_near(table, radius, bucket_limit).select("doc_id", "near_fingerprints", "n_near", "first_near_id")

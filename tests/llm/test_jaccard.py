@@ -25,8 +25,8 @@ def grouped_by_all_pairs(rows, width, percent):
             for place in joined:
                 groups[place] = joined
     return [
-        (rows[place][0], len(own), min({rows[member][0] for member in groups[place]} - {None}, default=None), links[place])
-        for place, own in enumerate(sets)
+        (doc_id, len(own), min({rows[member][0] for member in group} - {None}, default=None), n_links)
+        for (doc_id, _), own, group, n_links in zip(rows, sets, groups, links, strict=True)
     ]
 
 
@@ -73,7 +73,8 @@ def test_one_whole_row_of_each_group_stays(spark):
     rows = sample_rows()
     docs = corpus(spark, rows)
     firsts = {row for row, group in zip(rows, grouped_by_all_pairs(rows, 5, 80), strict=True) if group[0] == group[2]}
-    assert in_order(drop_near_duplicates(docs).collect()) == in_order({row for row in docs.collect() if row[:2] in firsts})
+    expected = {row for row in docs.collect() if row[:2] in firsts}
+    assert in_order(drop_near_duplicates(docs).collect()) == in_order(expected)
 
 
 def test_empty_table(spark):

@@ -53,4 +53,5 @@ def test_prediction_without_its_template_is_not_confirmed(spark, model):
 
 
 def test_empty_table(spark):
-    assert scan_licences(corpus(spark, []), train_licence_model(corpus(spark, []), {"A": ["the A License"]}, {})).isEmpty()
+    nothing = corpus(spark, [])
+    assert scan_licences(nothing, train_licence_model(nothing, {"A": ["the A License"]}, {})).isEmpty()

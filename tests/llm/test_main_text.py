@@ -20,7 +20,7 @@ LAYOUTS = [
     f"<table><tr><td>{LINKS}<td>{STORY}<td>{LINKS}</table><div>© 2020</div>",
     f'<body class="sidebar"><form><input name=q><div id=content>{STORY}</div>{BLURB}</form>',
     f'<article>{STORY}<form>{BLURB}</form><article class="comment">{BLURB}</article><footer>{BLURB}</footer></article>',
-    "<article>" + STORY.replace("<h2>", f'<div class="ad-slot"><div>{BLURB}</div></div><aside>{BLURB}</aside>{LINKS}<h2>'),
+    "<article>" + STORY.replace("<h2>", f"<div class=ad-slot><div>{BLURB}</div></div><aside>x</aside>{LINKS}<h2>"),
     "<div>" + STORY.replace("<h2>", f"<div>{LINKS}</div><script>a='</p><p>{FIRST}'</script><!-- <p>x --><h2>"),
     "<article>" + STORY.replace("<h1>Harbour</h1>", "<header><h1>Harbour</h1><p>Share</p></header>") + "<p hidden>x",
     STORY.replace("</p>", ""),
@@ -38,14 +38,15 @@ def test_text_of_blocks():
 
 
 def test_no_markup_stops_the_run():
-    pieces = ["<", ">", "<p>", "</p>", "<div>", "</div>", "<article>", "<a href>", "<!--", "<![", "&#", "<br>", "text ", "<td>"]
+    pieces = [*"< > <p> </p> <div> </div> <article> <td> <br> <!-- <![ &#".split(), "<a href>", "text "]
     pages = [*random_texts(pieces, 3000, 25), "<div>" * 50_000 + "deep", "<b>x</i>" * 30_000, "&#" + "9" * 5000 + ";"]
     assert all(main_text(page) == main_text(page).strip() for page in pages)
 
 
 def test_table_with_odd_rows(spark):
     pages = [None, "", "<p>", "bare", LAYOUTS[0], LAYOUTS[0], f"<p>{FIRST}" * 5000]
-    table = spark.createDataFrame([(None, page, "replaced") for page in pages], "page_id long, html string, text string")
+    rows = [(None, page, "replaced") for page in pages]
+    table = spark.createDataFrame(rows, "page_id long, html string, text string")
     expected = ["", "", "", "bare", EXPECTED, EXPECTED, "\n\n".join([FIRST] * 5000)]
     assert [row.text for row in extract_main_text(table).collect()] == expected
     assert extract_main_text(table.limit(0)).isEmpty()

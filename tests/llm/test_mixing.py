@@ -45,11 +45,14 @@ def test_sources_come_near_their_targets_however_the_rows_are_partitioned(spark)
     assert sum(own[0].target for own in sources.values()) == pytest.approx(sum(row.size for row in report))
     assert sources["Z"][0].target == 3 * sources["Z"][0].source_size
     for own in sources.values():
-        assert abs(sum(row.taken for row in own) - own[0].target) <= (max(row.size for row in own) if own[0].source == "hot" else 2)
+        # One very long document holds most words of the hot source.
+        tolerance = max(row.size for row in own) / 2 if own[0].source == "hot" else 2
+        assert abs(sum(row.taken for row in own) - own[0].target) <= tolerance
     assert in_order(Mix(corpus(spark, rows[::-1], partitions=7), RECIPE).report().collect()) == in_order(report)
 
     drawn = mix.documents(shard_column="shard").collect()
-    assert Counter((row.doc_id, row.shard) for row in drawn) == Counter((row.doc_id, n) for row in report for n in row.shards)
+    planned = Counter((row.doc_id, shard) for row in report for shard in row.shards)
+    assert Counter((row.doc_id, row.shard) for row in drawn) == planned
     assert {row[:3] for row in drawn} <= set(rows) and {row.place for row in drawn} == {"place"}
 
 

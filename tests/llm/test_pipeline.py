@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from billwright.llm import queries
-from tests.llm.support import corpus, edited, odd_rows, prose
+from tests.llm.support import corpus, edited, in_order, odd_rows, prose
 
 
 def test_only_clean_distinct_documents_are_encoded(spark, tokenizer, tmp_path):
@@ -21,11 +21,12 @@ def test_only_clean_distinct_documents_are_encoded(spark, tokenizer, tmp_path):
 
     encoded = corpus_pipeline.run(spark, str(tmp_path)).collect()
     staying = {*rows[:90], *rows[-7:]} - {(None, None)}
-    assert len(encoded) == len(staying) and {(row.doc_id, tokenizer.decode(row.token_ids)) for row in encoded} == staying
+    assert in_order((row.doc_id, tokenizer.decode(row.token_ids)) for row in encoded) == in_order(staying)
 
 
 def test_toxicity_of_held_out_sample_documents(spark, data_dir):
     folder = data_dir / "sf0.1"
-    scored = queries.toxicity_scores(spark, str(folder)).join(spark.read.parquet(str(folder / "labels.parquet")), "doc_id")
+    labels = spark.read.parquet(str(folder / "labels.parquet"))
+    scored = queries.toxicity_scores(spark, str(folder)).join(labels, "doc_id")
     (f1,) = scored.where("held_out").selectExpr("2 * sum(predicted * toxic) / sum(predicted + toxic)").first()
     assert f1 >= 0.95

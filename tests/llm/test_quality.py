@@ -31,8 +31,9 @@ def sample_rows():
     rng = random.Random(2)
     passage, text = prose(rng, 9), prose(rng, 30)
     junk = [text.replace(" ", " | "), " ".join(word for word in text.split() for _ in range(3)), "1 2 3\n" * 5 + text]
-    at_limits = [prose(rng, 19), prose(rng, 20), *(f"{passage} {prose(rng, between)} {passage}" for between in (41, 42))]
-    return odd_rows(text, *junk, *at_limits, *random_texts(["a ", "a ", "b ", "📦#\n", "\n", " \r", "\x0b\xa0"], 300, 70))
+    at_limits = [prose(rng, 19), prose(rng, 20), *(f"{passage} {prose(rng, gap)} {passage}" for gap in (41, 42))]
+    scraps = random_texts(["a ", "a ", "b ", "📦#\n", "\n", " \r", "\x0b\xa0"], 300, 70)
+    return odd_rows(text, *junk, *at_limits, *scraps)
 
 
 def test_measures_and_verdicts(spark):

@@ -27,7 +27,8 @@ def test_round_trip(spark, tokenizer, tmp_path, end_id, item):
 
     mapped = []
     for shard in manifest:
-        tokens, offsets = np.memmap(folder / f"{shard.shard}.bin", item), np.memmap(folder / f"{shard.shard}.idx", "<u8")
+        tokens = np.memmap(folder / f"{shard.shard}.bin", item)
+        offsets = np.memmap(folder / f"{shard.shard}.idx", "<u8")
         assert shard.token_base == sum(map(len, mapped))
         mapped += [tokens[start:end].tolist() for start, end in pairwise(offsets)]
     assert len(manifest) > 1 and mapped == ids

@@ -67,7 +67,8 @@ def cluster_layouts(
         sums = np.zeros(centres.shape)
         sums[cluster, slot] = total
         lengths = np.linalg.norm(sums, axis=1)
-        centres, earlier_fit, fit = (sums[lengths > 0] / lengths[lengths > 0, None]).astype(np.float32), fit, lengths.sum()
+        centres = (sums[lengths > 0] / lengths[lengths > 0, None]).astype(np.float32)
+        earlier_fit, fit = fit, lengths.sum()
     clustered = materialize(_assign(layouts, centres).drop("slots"))
     samples = first_per_key(clustered, ["cluster_id"], [F.desc("similarity"), "file_id"])
     marked = clustered.join(samples.selectExpr("file_id", "true AS is_sample"), "file_id", "left")

@@ -45,11 +45,14 @@ def usable(parsed: DataFrame) -> DataFrame:
     return parsed.where("status = 'ok'")
 
 
+def _fields(record: Column) -> Column:
+    return F.transform(csv_text.csv_fields(record), csv_text.blank_not_available)
+
+
 def _explode_records(parsed: DataFrame, *keep: str) -> DataFrame:
     """One row per record: the kept columns, ``line_no``, and ``fields`` with not-available tokens blanked."""
     records = parsed.selectExpr(*keep, "posexplode(records) AS (position, record)")
-    fields = F.transform(csv_text.csv_fields("record"), csv_text.blank_not_available)
-    return records.select(*keep, F.expr("position + 1 AS line_no"), fields.alias("fields"))
+    return records.select(*keep, F.expr("position + 1 AS line_no"), _fields(F.col("record")).alias("fields"))
 
 
 def _comparable_headings() -> Column:
@@ -105,7 +108,7 @@ def with_conformed_lines(parsed: DataFrame, templates: Iterable[SupplierTemplate
         values |= {name: let(values[name], normalize) for name, normalize in NORMALIZERS.items()}
         return F.struct((position + 1).alias("line_no"), *(value.alias(name) for name, value in values.items()))
 
-    records = F.transform("records", lambda record: F.transform(csv_text.csv_fields(record), csv_text.blank_not_available))
+    records = F.transform("records", _fields)
     located = computed_once(parsed.withColumn("places", _places(templates)))
     return located.withColumn("lines", F.transform(records, line)).drop("places")
 

@@ -95,11 +95,12 @@ def name_sheets(records: DataFrame) -> DataFrame:
     numbered = number_rows(typed, _NAME, ["first_record_id"], "earlier")
     sheets = materialize(join_summary(numbered, _tangled_families(numbered), _FAMILY, "left"))
     # A detail sheet can ask for a name that ends in '_Items' at any time.
-    takes_turn = F.isnotnull("reach") & ((F.col("earlier") <= F.col("reach")) | F.col("clean_name").endswith(_ITEMS_SUFFIX))
+    takes_turn = F.expr(f"reach IS NOT NULL AND (earlier <= reach OR endswith(clean_name, '{_ITEMS_SUFFIX}'))")
     claimed = materialize(_claim_names(sheets.where(takes_turn)))
     suffix = F.expr("coalesce(try_cast(substr(summary_sheet, length(clean_name) + 2) AS bigint), 0)")
     skips = claimed.groupBy(_NAME).agg(F.max(suffix - F.col("earlier")).alias("skipped"))
-    counted = _with_suffix(join_summary(sheets.where(~takes_turn), skips, _NAME, "left"), F.expr("earlier + coalesce(skipped, 0)"))
+    others = join_summary(sheets.where(~takes_turn), skips, _NAME, "left")
+    counted = _with_suffix(others, F.expr("earlier + coalesce(skipped, 0)"))
     named = union_all(claimed, counted)
     return named.select("first_record_id", "workbook_id", "sheet_name", "clean_name", "summary_sheet", "items_sheet")
 

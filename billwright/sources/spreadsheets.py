@@ -21,7 +21,11 @@ MAX_ROWS = 2**20 - 1
 MAX_CELL_LENGTH = 32_767
 
 _FILE_LIST = {
-    "sheet_name": "string", "sheet_no": "bigint", "file_name": "string", "line_count": "bigint", "overlong_cells": "bigint",
+    "sheet_name": "string",
+    "sheet_no": "bigint",
+    "file_name": "string",
+    "line_count": "bigint",
+    "overlong_cells": "bigint",
 }
 
 # The parts that the Office Open XML format requires around a single sheet.

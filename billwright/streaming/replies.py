@@ -42,7 +42,8 @@ def stream_reply_lines(
     files = materialize(with_text.select("file_id", supplier_by_name(tables.supplier_rules()).alias("supplier_type")))
     values = ddl(dict.fromkeys(STANDARD_COLUMNS, "string"))
     schema = StructType.fromDDL(f"{_REPLY}, supplier_type string, lines array<struct<line_no int, {values}>>")
-    newest, buckets = newest_wins(["file_id"], "replied_at", "reply_id"), Buckets("file_id", tables.tasks_for("csv_replies"))
+    newest = newest_wins(["file_id"], "replied_at", "reply_id")
+    buckets = Buckets("file_id", tables.tasks_for("csv_replies"))
     stored = MergeTable(spark, (home / "lines").path, schema, newest, buckets)
     unusable = unusable_replies(spark, home.path)
 

@@ -50,7 +50,7 @@ def spark(pytestconfig, tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1.", pytrace=False)
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"]).absolute()
 
 

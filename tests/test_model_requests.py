@@ -87,7 +87,7 @@ def model(**answers):
 
 
 def test_only_what_has_no_usable_reply_is_sent_again(spark, tmp_path):
-    files = [{"file_id": 1, "path": "a.txt", "text": "x" * 12_001}, {"file_id": 2, "path": "b.png", "content": b"image"}]
+    files = [{"file_id": 1, "path": "a.txt", "text": "x" * 12_001}, {"file_id": 2, "path": "b.png", "content": b"x"}]
     source = write_tables(tmp_path / "in", **{**odd_tables.without_invoices(), "invoice_files": files})
 
     def run(**answers):

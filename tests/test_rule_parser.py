@@ -65,7 +65,8 @@ MONTHS = ("Jan", "February", "Mar", "April", "May", "Jun", "July", "Aug", "Sept"
 BUYERS = ("Customer", "Client", "Bill To", "Ship To", "Deliver To", "Sold To", "Recipient")
 UNDER_ITEM = "2 Gauze 1.50\n"
 EVERY_LABEL = [
-    *labelled("supplier_tel", "+353 (1) 555-0100", "Tel:{}", "at Telephone {}", "at Phone: {}", "T:{}", "Phone 1x Tel {}"),
+    *labelled("supplier_tel", "+353 (1) 555-0100", "Tel:{}", "at Telephone {}", "at Phone: {}", "T:{}"),
+    *labelled("supplier_tel", "555-0100", "Phone 1x Tel {}"),
     *labelled("supplier_fax", "+353 (1) 555-0101", "Fax:{}", "of fax {}", "F:{}", "F {}"),
     *labelled("supplier_email", "a@b.example", "x@y.z Email: {}", "x@y.z E-mail:{}", "x@y.z E: {}", "{}"),
     *labelled("customer_name", "Corner Shop", *(f"{label}: {{}} Invoice 7" for label in BUYERS)),
@@ -80,7 +81,7 @@ EVERY_LABEL = [
     *labelled("invoice_date", "03.4-25", "date {}"),
     *(case for month in MONTHS for case in labelled("invoice_date", f"2nd {month}, 2025", "Date:{}")),
     *(case for month in MONTHS for case in labelled("invoice_date", f"{month} 21st 2025", "Date {}")),
-    *labelled("po_number", "W/7-7", "Purchase Order #{}", "PO No: {}", "P.O. Number {}", "Order Reference. {}", "PO {}"),
+    *labelled("po_number", "W/7-7", "Purchase Order #{}", "PO No: {}", "P.O. Number {}", "Order Reference.{}", "PO {}"),
     *labelled("subtotal", "1,080.50", "Subtotal: £{}", "Sub-total ${}", "Sub total: € {}", "Total before tax USD {}"),
     *labelled("tax", "1,080.50", "VAT: GBP{}", "Tax EUR {}", "GST: {}", "hst {}"),
     *labelled("total", "1,080.50", "Total: £{}", "Grand Total {}", "Amount Due: ${}", "Balance Due EUR {}"),

@@ -148,7 +148,8 @@ def test_small_batches_read_and_write_a_small_part_of_a_large_table(spark, tmp_p
         return sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
 
     everything, one = lines(spark.range(100_000), 1), spark.range(7, 8)
-    table = MergeTable(spark, str(tmp_path), everything.schema, archive.current_lines, Buckets("doc_id", 4096, span=5000))
+    buckets = Buckets("doc_id", 4096, span=5000)
+    table = MergeTable(spark, str(tmp_path), everything.schema, archive.current_lines, buckets)
     table.merge(everything)
     whole = stored_bytes()
     for run_no in range(2, 8):

@@ -76,6 +76,6 @@ def test_only_replies_without_a_file_are_kept_waiting(spark):
     replies = [(1, None, (100 + wait, 50 - wait)) for wait in range(-3, 30)] + [(2, None, (111, 60))]
     waiting = [(3, None, (5, 70)), (3, None, (6, 71))]
     events = spark.createDataFrame(
-        landings + replies + waiting * 2, "file_id bigint, landed bigint, answer struct<replied bigint, reply_id bigint>"
+        landings + replies + waiting * 2, "file_id long, landed long, answer struct<replied long, reply_id long>"
     )
     assert set(match_events(events, patience=10).collect()) == {(1, 100, (100, 50)), (2, 100, None), *waiting}

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billwright.llm.batches import MEBIBYTE, Words, bounded, bytes_of, cut_bytes, even_slices, split_words
-from billwright.llm.corpus import ids_and_texts, share
+from billwright.llm.corpus import ids_and_texts, share, whole_text
 from billwright.llm.lexicon import MAX_EDITS, MAX_TERM_LETTERS, Lexicon
 from billwright.operators.grouping import first_per_key
 from billwright.sources.storage import materialize

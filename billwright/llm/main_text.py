@@ -19,6 +19,8 @@ from billwright.llm.markup import Line, strip_markup
 # How much a character weighs outside any landmark, in a container named for content, in <main> and in <article>.
 _EMPHASIS = (1, 3, 6, 24)
 _ARTICLE = len(_EMPHASIS) - 1
+# How many times more a stretch weighs if it holds an <h1>.
+_TITLE_EMPHASIS = 4
 
 
 def _is_link(line: Line) -> bool:
@@ -35,18 +37,28 @@ def _without_menus(lines: list[Line]) -> Iterator[Line]:
     for are_links, run in groupby(lines, _is_link):
         first, *others = run
         if are_links and others:
-            blanks = first.distance + 1
+            blanks = first.left + first.entered + 1
         else:
-            yield from (first._replace(distance=first.distance + blanks), *others)
+            yield from (first._replace(left=first.left + blanks), *others)
             blanks = 0
 
 
 def _blank_lines(above: Line, below: Line, window: int) -> int:
-    """The edge of a landmark always brings a dive; nothing inside an article, or inside one container, does."""
+    """How far apart two lines stand; ``window`` blank lines bring a dive.
+
+    Nothing parts the lines of an article or of one container, those of containers of one class, or a
+    title from what follows it. The edge of a landmark does, and so does a step to a container of
+    another kind. Otherwise each container on the way is one blank line.
+    """
     upper, lower = above.element, below.element
-    if upper.landmark is not lower.landmark:
+    if _ARTICLE in (upper.rank, lower.rank):
+        return 0 if upper.landmark is lower.landmark else window
+    alike = (upper.box.tag, upper.box.classes) == (lower.box.tag, lower.box.classes)
+    if upper.box is lower.box or alike and upper.box.classes or upper.tag == "h1" and below.left <= 1:
+        return 0
+    if upper.rank != lower.rank or below.left and below.entered and not alike:
         return window
-    return 0 if upper.box is lower.box or lower.rank == _ARTICLE else min(below.distance, window)
+    return min(below.left + below.entered, window)
 
 
 def main_text(html: str, window: int = 3, surge: int = 80) -> str:
@@ -60,23 +72,19 @@ def main_text(html: str, window: int = 3, surge: int = 80) -> str:
     lengths = np.bincount(line_numbers, weights, line_numbers[-1] + window + 1)
     sums = np.convolve(lengths, np.ones(window), "valid")
 
-    # Stretches end at dives. The heaviest keeps the lines of windows that reach the surge level, and
-    # with each of them the lines that no blank line parts from it.
     stretches, paragraphs = np.cumsum(sums == 0)[line_numbers], np.cumsum(blanks > 0)
-    in_heaviest = stretches == np.bincount(stretches, weights).argmax()
+    has_title = np.bincount(stretches, [line.element.tag == "h1" for line in lines]) > 0
+    in_heaviest = stretches == (np.bincount(stretches, weights) * _TITLE_EMPHASIS**has_title).argmax()
+    # The text runs from the first to the last window that reaches the surge level, and on at either
+    # end for as long as no blank line comes.
     ahead, behind = sums[line_numbers], sums[line_numbers - window + 1]
     level = min(surge, ahead[in_heaviest].max(), behind[in_heaviest].max())
     surged = paragraphs[in_heaviest & (behind >= level)][0], paragraphs[in_heaviest & (ahead >= level)][-1]
-    kept = np.flatnonzero((paragraphs >= min(surged)) & (paragraphs <= max(surged)))
-    first, last = kept[0], kept[-1]
+    kept = np.flatnonzero((paragraphs >= min(surged)) & (paragraphs <= max(surged))).tolist()
     # An embedded box can bring a dive in the middle of a text, which then goes on in the same container.
-    box = lines[kept[weights[kept].argmax()]].element.box
-    if box is not None and box.tag != "body":
-        in_box = [number for number, line in enumerate(lines) if line.element.box is box]
-        first, last = min(first, in_box[0]), max(last, in_box[-1])
-    if first and lines[first - 1].element.tag == "h1":
-        first -= 1
-    return "\n\n".join(line.text for line in lines[first : last + 1])
+    box = lines[max(kept, key=weights.item)].element.box
+    kept += [number for number, line in enumerate(lines) if line.element.box is box and box.tag != "body"]
+    return "\n\n".join(line.text for line in lines[min(kept) : max(kept) + 1])
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> DataFrame:

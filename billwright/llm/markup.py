@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from html import unescape
 from typing import NamedTuple
 
@@ -48,6 +48,7 @@ class Element:
     """``box`` is the nearest container, and ``landmark`` the element that claims to hold the main text, if any."""
 
     tag: str
+    classes: str = ""
     unseen: bool = False
     furniture: str | None = None
     in_link: bool = False
@@ -57,18 +58,19 @@ class Element:
 
 
 class Line(NamedTuple):
-    """A block's text, how much of it is in links, and how many containers lie between it and the block before."""
+    """A block's text, how much of it is in links, and how many containers were left and entered to get to it."""
 
     text: str
     link_chars: int
-    distance: int
+    left: int
+    entered: int
     element: Element
 
 
 class _Stripper:
     def __init__(self):
         self.lines: list[Line] = []
-        self._open, self._open_tags = [Element("")], Counter()
+        self._open, self._open_tags = [Element("", box=Element("body"))], Counter()
         self._parts, self._link_chars, self._holder, self._after_break = [], 0, None, False
         self._left = self._entered = 0
 
@@ -89,16 +91,15 @@ class _Stripper:
             self._open_tags[tag] += 1
             self._entered += tag in _CONTAINERS
 
-    def _element(self, tag: str, attributes: dict[str, str | None]) -> Element:
+    def _element(self, tag: str, attributes: dict[str, str]) -> Element:
         parent, names = self._open[-1], ""
         if attributes and tag not in ("html", "body"):
-            given = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
+            given = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
             names = _NAME_BREAK.sub(" ", given).lower()
-        hidden = tag in _UNSEEN or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-        element = Element(
-            tag, parent.unseen or hidden, parent.furniture, parent.in_link or tag == "a" and "href" in attributes,
-            parent.box, parent.landmark, parent.rank,
-        )
+        hidden = tag in _UNSEEN or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+        element = replace(parent, tag=tag, classes=attributes.get("class") or attributes.get("id", ""))
+        element.unseen |= hidden
+        element.in_link |= tag == "a" and "href" in attributes
         rank = _LANDMARK_RANKS.get(tag) or int(tag in _CONTAINERS and bool(_CONTENT_NAME.search(names)))
         in_wrapping_form = parent.furniture == "form" and rank
         is_title = parent.furniture == "header" and tag == "h1" and parent.rank
@@ -135,7 +136,7 @@ class _Stripper:
 
     def end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.lines.append(Line(text, self._link_chars, self._left + self._entered, self._holder))
+            self.lines.append(Line(text, self._link_chars, self._left, self._entered, self._holder))
             self._left = self._entered = 0
         self._parts, self._link_chars = [], 0
 

@@ -24,6 +24,9 @@ LAYOUTS = [
     "<div>" + STORY.replace("<h2>", f"<div>{LINKS}</div><script>a='</p><p>{FIRST}'</script><!-- <p>x --><h2>"),
     "<article>" + STORY.replace("<h1>Harbour</h1>", "<header><h1>Harbour</h1><p>Share</p></header>") + "<p hidden>x",
     STORY.replace("</p>", ""),
+    f"<div class=a>{BLURB}</div><div class=b>{STORY}</div>" + f"<div class=c>{BLURB}</div>" * 6,
+    "".join(f"<div><div class=story-block>{block}</div></div>" for block in EXPECTED.split("\n\n")) + f"<div>{BLURB}",
+    f"<div>{BLURB}</div><div class=a>" + STORY.replace("</h1>", "</h1></div><div class=b>"),
 ]
 
 

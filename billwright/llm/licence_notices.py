@@ -90,5 +90,5 @@ MENTIONS = (
 # A notice has one of these words; a paragraph without any is no notice.
 CUES = (
     r"licen[cs]|copyright|rights\s+reserved|permission|redistribut|public\s+domain|creative\s+commons"
-    r"|\bcc[ -]?(?:by|0)|gpl|proprietary"
+    r"|\bcc[ -]?(?:by|0)|gpl|proprietary|(?:released|distributed|available)\s+under"
 )

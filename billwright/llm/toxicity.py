@@ -262,12 +262,18 @@ def _calibrate(model: ToxicityModel, examples: DataFrame, ridge: float = 0.1) ->
     described = sorted(row.example for row in examples.mapInArrow(describe, "example array<double>").collect())
     table = np.array(described).reshape(-1, 1 + len(prior))
     labels, features, coefficients = table[:, 0], table[:, 1:], prior
-    # The curvature never exceeds this bound, so every step lowers the loss.
-    step = np.linalg.inv(features.T @ features / 4 + ridge * np.eye(len(prior)))
-    change = np.inf
-    while change > 1e-4:
-        gradient = features.T @ (_logistic(features @ coefficients) - labels) + ridge * (coefficients - prior)
-        coefficients, change = coefficients - step @ gradient, abs(step @ gradient).max()
+
+    def loss(trial: np.ndarray) -> float:
+        logits = features @ trial
+        return (np.logaddexp(0, logits) - labels * logits).sum() + ridge / 2 * ((trial - prior) ** 2).sum()
+
+    gain = np.inf
+    while gain > 1e-9:
+        chances = _logistic(features @ coefficients)
+        gradient = features.T @ (chances - labels) + ridge * (coefficients - prior)
+        step = np.linalg.solve(features.T * chances * (1 - chances) @ features + ridge * np.eye(len(prior)), gradient)
+        improved = min((coefficients - step / 2**halvings for halvings in range(12)), key=loss)
+        coefficients, gain = improved, loss(coefficients) - loss(improved)
     return replace(model, coefficients=tuple(coefficients))
 
 

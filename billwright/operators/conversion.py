@@ -38,9 +38,9 @@ def last_of_each_name(files: DataFrame, within: Sequence[str] = ()) -> DataFrame
 
 
 def lines_on_supplier_sheets(answered: DataFrame, templates: Sequence[SupplierTemplate]) -> DataFrame:
-    """The conformed lines of the last file of each name, each with its supplier's ``sheet_name``."""
+    """The conformed lines of the last file of each name, with their supplier's ``sheet_name`` and balanced by it."""
     files = last_of_each_name(answered).withColumn("sheet_name", supplier_title("supplier_type"))
-    return csv_replies.conform(files, templates, SHEET_LINEAGE)
+    return csv_replies.conform(files.hint("rebalance", "sheet_name"), templates, SHEET_LINEAGE)
 
 
 def on_folder_sheets(files: DataFrame) -> DataFrame:

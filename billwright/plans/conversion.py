@@ -41,7 +41,7 @@ def convert_invoice_tree(spark: SparkSession, source: str, output: str | None =
     files = answered(tables, tables.files_for_parsing().where(paths.is_scanned()))
     lines = conversion.lines_on_supplier_sheets(files, tables.supplier_templates())
     with publish(spark, output) as version:
-        return version.write_workbook(post_process(lines, steps))
+        return version.write_workbook(post_process(lines, steps), balanced=not steps)
 
 
 def convert_folders_to_sheets(
@@ -54,11 +54,10 @@ def convert_folders_to_sheets(
     tables = Tables(spark, source)
     in_folders = tables.files_for_parsing().where(paths.is_scanned() & (paths.top_folder() != ""))
     files = conversion.on_folder_sheets(conversion.last_of_each_name(answered(tables, in_folders), ["top_folder"]))
-    lines = csv_replies.conform(files, tables.supplier_templates(), ["top_folder", *conversion.SHEET_LINEAGE])
+    balanced = files.hint("rebalance", "sheet_name")
+    lines = csv_replies.conform(balanced, tables.supplier_templates(), ["top_folder", *conversion.SHEET_LINEAGE])
     with publish(spark, output) as version:
-        sheets = version.write_sheets(post_process(lines, steps))
-        version.write_combined(sheets)
-        return sheets
+        return version.write_workbook(post_process(lines, steps), balanced=not steps)
 
 
 def export_supplier_folders(

@@ -11,6 +11,7 @@ from billwright.plans.inputs import read_archive
 from billwright.schemas import STANDARD_COLUMNS
 from billwright.sources import spreadsheets
 from billwright.sources.outputs import ALL_INVOICES, OutputFolder, publish
+from billwright.sources.storage import materialize
 from billwright.sources.tables import Tables
 
 SPREADSHEET_ROWS = 20_000
@@ -36,8 +37,11 @@ def export_nested_workbooks(spark: SparkSession, source: str, output: str | None
 
 
 def _on_supplier_sheets(spark: SparkSession, source: str) -> DataFrame:
-    sheet_name = legal_sheet_name(supplier_title("supplier_type"))
-    return clean_extracted_lines(spark, source).withColumn("sheet_name", sheet_name)
+    suppliers = read_archive(spark, source).select(archive.tagged_supplier()).distinct()
+    # Stored, the names have a known size, and the planner broadcasts them as long as they are few.
+    names = materialize(suppliers.withColumn("sheet_name", legal_sheet_name(supplier_title("supplier_type"))))
+    lines = clean_extracted_lines(spark, source)
+    return lines.join(names, "supplier_type").select(*lines.columns, "sheet_name")
 
 
 def export_lines_by_supplier(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -69,11 +69,15 @@ class Version:
                 self.write_table(table, empty_table(rows.sparkSession, rows.drop(column).schema))
         return self.read(name, rows.schema)
 
-    def write_sheets(self, lines: DataFrame) -> DataFrame:
-        """Write one folder per ``sheet_name``. Small sheets get one file, large ones many tasks."""
-        balanced = lines.hint("rebalance", "sheet_name").withColumn("sheet", sheet_folder("sheet_name"))
-        balanced.write.parquet((self.location / SHEETS).path, partitionBy="sheet")
-        return self.read(SHEETS, balanced.schema).drop("sheet")
+    def write_sheets(self, lines: DataFrame, balanced: bool = False) -> DataFrame:
+        """Write one folder per ``sheet_name``. Small sheets get one file, large ones many tasks.
+
+        That takes a shuffle, unless the lines come from rows that were already ``balanced`` by sheet.
+        """
+        rows = lines if balanced else lines.hint("rebalance", "sheet_name")
+        rows = rows.withColumn("sheet", sheet_folder("sheet_name"))
+        rows.write.parquet((self.location / SHEETS).path, partitionBy="sheet")
+        return self.read(SHEETS, rows.schema).drop("sheet")
 
     def write_info(self, subjects: DataFrame | None = None) -> DataFrame:
         """Write the note that nothing was extracted: once, or once per row of ``subjects``."""
@@ -89,9 +93,11 @@ class Version:
             self.write_info()
         return combined
 
-    def write_workbook(self, lines: DataFrame) -> DataFrame:
-        """Write the combined table, and the sheets from it, so that both hold exactly the same lines."""
-        return self.write_sheets(self.write_combined(lines))
+    def write_workbook(self, lines: DataFrame, balanced: bool = False) -> DataFrame:
+        """Write the sheets, and the combined table from them, so that both hold exactly the same lines."""
+        sheets = self.write_sheets(lines, balanced)
+        self.write_combined(sheets)
+        return sheets
 
     def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Write UTF-8 CSV with a header, quoted so that every text comes back as it was."""

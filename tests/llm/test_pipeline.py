@@ -24,6 +24,12 @@ def test_only_clean_distinct_documents_are_encoded(spark, tokenizer, tmp_path):
     assert in_order((row.doc_id, tokenizer.decode(row.token_ids)) for row in encoded) == in_order(staying)
 
 
+def test_every_stage_takes_an_empty_table(spark, data_dir):
+    nothing = corpus(spark, [])
+    *filtered, encoded = (stage(spark, nothing, str(data_dir / "sf0.001")) for _, stage in corpus_pipeline.STAGES)
+    assert all(rows.dtypes == nothing.dtypes and rows.isEmpty() for rows in filtered) and encoded.isEmpty()
+
+
 def test_toxicity_of_held_out_sample_documents(spark, data_dir):
     folder = data_dir / "sf0.1"
     labels = spark.read.parquet(str(folder / "labels.parquet"))

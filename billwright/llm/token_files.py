@@ -139,7 +139,8 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False, ran
 
     The columns are ``doc_id``, ``doc_no`` and ``start`` (the numbers of documents and of ids before it),
     ``n_tokens`` and ``token_ids``, both with the end id. Shards are read in ranges of ``range_documents``,
-    so one large shard spreads over many tasks.
+    so one large shard spreads over many tasks. The planner takes the result to be as small as the manifest:
+    give it a ``merge`` hint before a join, or it is broadcast.
     """
     source = Location(spark, folder)
     uri = source.arrow_uri()

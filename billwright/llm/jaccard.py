@@ -3,17 +3,13 @@
 1. All shingles are put in one global order, rare ones first, and equal sets are collapsed into one.
 2. Two similar sets have their first common shingle in both their prefixes. The sets that share a prefix
    shingle follow the smallest of them, their leader, so a set travels once per leader, not per shingle.
-3. A leader's group is cut into lanes of bounded size. For each pair of lanes, a task stores one in a
-   prefix tree and walks the other down it. A link counts in the group of its first common shingle.
-4. Tasks return link counts and spanning stars, never the pairs, and the stars are joined into components.
+3. Each leader's group is joined by prefix trees, in tiles of bounded size; see `billwright.llm.tiles`.
 
 Shingles are compared by 54-bit hashes, and sets by 128-bit digests.
 """
 
 from collections.abc import Iterator
-from itertools import accumulate, groupby, islice
-from operator import itemgetter
-from typing import NamedTuple
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +18,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from billwright.llm.batches import MEBIBYTE, bounded, offsets_of
+from billwright.llm.batches import bounded, offsets_of
 from billwright.llm.corpus import keyed_rows, row_key, share, whole_text
-from billwright.llm.prefix_tree import PrefixTree, prefix_length, renumber
+from billwright.llm.prefix_tree import prefix_length
 from billwright.llm.shingles import LEVEL_SHIFT, MAX_LEVEL, GlobalOrder, shingle_sets
-from billwright.operators.graphs import connected_components
+from billwright.llm.tiles import BYTES_AT_ONCE, TileJoin
 from billwright.operators.grouping import drop_copies, first_per_key, join_summary
 from billwright.sources.storage import materialize
 
-_BYTES_AT_ONCE = 4 * MEBIBYTE
 _MAX_FREQUENT_SHINGLES = 2**19
-_TILE = ("leader", "tree_lane", "probe_lane")
-_LINKS = pa.schema({"set_no": pa.int64(), "hub": pa.int64(), "n_links": pa.int64()})
 
 
 def _list_column(arrays: list[np.ndarray]) -> pa.Array:
@@ -48,7 +41,7 @@ def _global_order(texts: DataFrame, width: int) -> GlobalOrder:
     """
 
     def count_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text", _BYTES_AT_ONCE):
+        for batch in bounded(batches, "text", BYTES_AT_ONCE):
             keys, counts = np.unique(np.concatenate(shingle_sets(batch["text"].unique(), width)), return_counts=True)
             yield pa.record_batch({"shingle": keys[counts > 1], "texts": counts[counts > 1]})
 
@@ -65,7 +58,7 @@ def _signatures(texts: DataFrame, order: Broadcast, width: int, percent: int) ->
     """Per row, a number and its set's size, digest and prefix. An empty set has the row's key as its digest."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text", _BYTES_AT_ONCE):
+        for batch in bounded(batches, "text", BYTES_AT_ONCE):
             sets = order.value.apply(shingle_sets(batch["text"], width))
             yield pa.record_batch({
                 "row_key": batch["row_key"],
@@ -82,8 +75,8 @@ def _signatures(texts: DataFrame, order: Broadcast, width: int, percent: int) ->
     )
 
 
-def _memberships(sets: DataFrame, percent: int, lane_sets: int, lane_shingles: int) -> DataFrame:
-    """For each set that may have a partner, its groups: their leader, their lanes, and the shingles it enters by."""
+def _members(sets: DataFrame, percent: int) -> DataFrame:
+    """Each set that may have a partner, once per group: with the group's leader and the shingles it enters by."""
     entries = sets.select("set_no", "size", F.explode("prefix").alias("shingle"))
     is_frequent = F.col("shingle") >= 1 << LEVEL_SHIFT
     # The sets behind a rare shingle are few, so they can be sorted to drop those without a neighbour in size.
@@ -98,83 +91,12 @@ def _memberships(sets: DataFrame, percent: int, lane_sets: int, lane_shingles: i
     crowded = entries.where(is_frequent)
     leaders = crowded.groupBy("shingle").agg(F.min("set_no").alias("leader"), F.count("*").alias("sets"))
     frequent = join_summary(crowded, leaders.where("sets > 1").drop("sets"), ["shingle"])
-    members = materialize(
+    return materialize(
         rare.unionByName(frequent).groupBy("leader", "set_no", "size").agg(F.collect_list("shingle").alias("entries"))
     )
-    lanes = F.ceil(F.greatest(F.count("*") / lane_sets, F.sum(F.least("size", F.lit(lane_shingles))) / lane_shingles))
-    groups = members.groupBy("leader").agg(lanes.alias("lanes"))
-    return (
-        join_summary(members, groups, ["leader"])
-        .groupBy("set_no")
-        .agg(F.collect_list(F.struct("leader", "lanes", "entries")).alias("groups"))
-    )
-
-
-class _Member(NamedTuple):
-    set_no: int
-    lane: int
-    copies: int
-    entries: np.ndarray
-    shingles: np.ndarray
-
-
-def _members_by_tile(
-    batches: Iterator[pa.RecordBatch], order: GlobalOrder, width: int
-) -> Iterator[tuple[tuple[int, int, int], _Member]]:
-    for batch in bounded(batches, "text", _BYTES_AT_ONCE):
-        tiles = zip(*(batch[name].to_pylist() for name in _TILE))
-        numbers = (batch[name].to_pylist() for name in ("set_no", "lane", "copies"))
-        entries = (row.values.to_numpy() for row in batch["entries"])
-        yield from zip(tiles, map(_Member, *numbers, entries, order.apply(shingle_sets(batch["text"], width))))
-
-
-def _join_tile(members: list[_Member], tree_lane: int, probe_lane: int, percent: int) -> Iterator[dict]:
-    """For each linked set of a tile, the smallest set it is connected to and how many documents it links with."""
-    set_nos, lanes, copies = np.array([member[:3] for member in members]).T
-    stored, probing = np.flatnonzero(lanes == tree_lane), np.flatnonzero(lanes == probe_lane)
-    if not len(stored) or not len(probing):
-        return
-    sets, shingles = renumber([member.shingles for member in members])
-    is_entry = np.isin(shingles, np.concatenate([member.entries for member in members]))
-    hubs, n_links = set_nos.copy(), np.zeros(len(members), int)
-    for place, found, first_shared in PrefixTree(sets.take(stored), len(shingles)).search(sets.take(probing), percent):
-        one, others = stored[place], probing[found[is_entry[first_shared]]]
-        if tree_lane == probe_lane:
-            others = others[others > one]
-        n_links[one] += copies[others].sum()
-        n_links[others] += copies[one]
-        if (hubs[others] != hubs[one]).any():
-            joined = np.append(hubs[others], hubs[one])
-            hubs[np.isin(hubs, joined)] = joined.min()
-    for member in np.flatnonzero(n_links):
-        yield {"set_no": set_nos[member], "hub": hubs[member], "n_links": n_links[member]}
-
-
-def _links(candidates: DataFrame, order: Broadcast, width: int, percent: int) -> DataFrame:
-    """Send each candidate to the tiles of its groups, and join every tile. A text is half the size of its set."""
-
-    def join_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        members = _members_by_tile(batches, order.value, width)
-        links = (
-            link
-            for (_, tree_lane, probe_lane), rows in groupby(members, itemgetter(0))
-            for link in _join_tile([member for _, member in rows], tree_lane, probe_lane, percent)
-        )
-        while some := list(islice(links, 10_000)):
-            yield pa.RecordBatch.from_pylist(some, _LINKS)
-
-    return (
-        candidates.selectExpr("set_no", "copies", "text", "inline(groups)")
-        .selectExpr("*", "pmod(xxhash64(set_no), lanes) AS lane", "explode(sequence(0L, lanes - 1)) AS other")
-        .withColumns({"tree_lane": F.least("lane", "other"), "probe_lane": F.greatest("lane", "other")})
-        .drop("lanes", "other")
-        .repartition(*_TILE)
-        .sortWithinPartitions(*_TILE)
-        .mapInArrow(join_tiles, "set_no long, hub long, n_links long")
-    )
 
 
-def _group(docs: DataFrame, width: int, percent: int, lane_sets: int, lane_shingles: int) -> DataFrame:
+def _group(docs: DataFrame, width: int, percent: int, lane_limits: tuple[int, int], count_links: bool) -> DataFrame:
     """The result of `jaccard_groups`, with each row's key and that of its component's first row."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need at least one word, and the similarity must be from 1 to 100 percent.")
@@ -183,47 +105,55 @@ def _group(docs: DataFrame, width: int, percent: int, lane_sets: int, lane_shing
     rows = _signatures(texts, order, width, percent)
     rank = F.struct(F.isnull("doc_id"), "doc_id", "row_key", "set_no")
     classes = materialize(
-        rows.groupBy("digest")
+        rows.groupBy("digest", "size")
         .agg(F.min(rank).alias("first"), F.count("*").alias("copies"))
         .selectExpr("*", "first.set_no", "first.row_key")
     )
-    sets = first_per_key(rows.where("size > 0"), ["digest"], [rank])
-    wanted = classes.join(_memberships(sets, percent, lane_sets, lane_shingles), "set_no")
-    candidates = drop_copies(texts.drop("doc_id"), ["row_key"]).join(
-        materialize(wanted.select("row_key", "set_no", "copies", "groups")), "row_key"
-    )
-    links = materialize(_links(candidates.drop("row_key"), order, width, percent))
-
-    components = connected_components(links.select("set_no", "hub")).withColumnRenamed("node", "set_no")
-    linked = (
-        classes.join(links.groupBy("set_no").agg(F.sum("n_links").alias("n_links")), "set_no", "left")
-        .join(components, "set_no", "left")
-        .withColumn("component", F.coalesce("component", "set_no"))
-    )
+    join = TileJoin(order, width, percent, *lane_limits)
+    placed = join.place(_members(first_per_key(rows.where("size > 0"), ["digest"], [rank]), percent))
+    wanted = materialize(classes.join(placed, "set_no").select("row_key", "set_no", "size", "copies", "groups"))
+    candidates = drop_copies(texts.drop("doc_id"), ["row_key"]).join(wanted, "row_key").drop("row_key")
+
+    if count_links:
+        components, counts = join.count_links(candidates)
+        n_links = F.expr("if(size = 0, 0, copies - 1 + coalesce(n_links, 0))")
+        classes = classes.join(counts, "set_no", "left").withColumn("n_links", n_links)
+    else:
+        components = join.connect(candidates)
+    linked = classes.join(components, "set_no", "left").withColumn("component", F.coalesce("component", "set_no"))
     firsts = linked.groupBy("component").agg(F.min("first").alias("first"))
-    named = join_summary(linked.select("digest", "component", "copies", "n_links"), firsts, ["component"])
+    counted = ["n_links"] if count_links else []
+    named = join_summary(linked.select("digest", "component", *counted), firsts, ["component"])
     return rows.join(named, "digest").selectExpr(
         "doc_id",
         "size AS n_shingles",
         "first.doc_id AS component_id",
-        "if(size = 0, 0, copies - 1 + coalesce(n_links, 0)) AS n_links",
+        *counted,
         "row_key",
         "first.row_key AS first_key",
     )
 
 
 def jaccard_groups(
-    docs: DataFrame, width: int = 5, percent: int = 80, lane_sets: int = 256, lane_shingles: int = 2**19
+    docs: DataFrame,
+    width: int = 5,
+    percent: int = 80,
+    lane_sets: int = 256,
+    lane_shingles: int = 2**19,
+    count_links: bool = True,
 ) -> DataFrame:
-    """For every row ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """For every row ``doc_id``, ``n_shingles``, ``component_id`` and, with ``count_links``, ``n_links``.
 
     A text's set holds its distinct runs of ``width`` words, cut at ASCII white space and with A-Z lowered;
     a shorter text is one shingle. Two rows link when 100 times their intersection is at least ``percent``
     times their union, and ``component_id`` is the smallest id that links lead to. A null or blank text
     links with nothing. Every row counts as a document of its own, even with a null or repeated id.
     ``lane_sets`` and ``lane_shingles`` bound a task's memory and do not change the result.
+
+    Counting the links of a family of near copies takes the square of its size. The components alone
+    are the same, and take work in proportion to the family.
     """
-    return _group(docs, width, percent, lane_sets, lane_shingles).drop("row_key", "first_key")
+    return _group(docs, width, percent, (lane_sets, lane_shingles), count_links).drop("row_key", "first_key")
 
 
 def drop_near_duplicates(
@@ -233,5 +163,6 @@ def drop_near_duplicates(
 
     Of rows that agree in id and text, one stays, even if the text is blank.
     """
-    firsts = _group(docs, width, percent, lane_sets, lane_shingles).where("row_key = first_key").select("row_key")
+    grouped = _group(docs, width, percent, (lane_sets, lane_shingles), count_links=False)
+    firsts = grouped.where("row_key = first_key").select("row_key")
     return keyed_rows(docs).join(firsts, "row_key", "left_semi").select("row.*")

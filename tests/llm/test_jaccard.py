@@ -8,6 +8,7 @@ import pytest
 
 from billwright.llm import prefix_tree
 from billwright.llm.jaccard import drop_near_duplicates, jaccard_groups
+from billwright.llm.tiles import TileJoin
 from tests.llm.support import corpus, edited, in_order, odd_rows, prose
 
 
@@ -69,6 +70,30 @@ def test_groups_and_link_counts(spark, width, percent, lane_sets):
     assert in_order(found.collect()) == in_order(grouped_by_all_pairs(rows, width, percent))
 
 
+@pytest.fixture
+def texts_sent(monkeypatch):
+    """How many texts each pass over the tiles shuffles."""
+    join, sent = TileJoin._links, []
+    monkeypatch.setattr(TileJoin, "_links", lambda own, rows, once: sent.append(rows.count()) or join(own, rows, once))
+    return sent
+
+
+def test_links_that_single_lanes_miss_still_join_the_groups(spark, texts_sent):
+    rows = sample_rows()
+    found = jaccard_groups(corpus(spark, rows), 3, 90, lane_sets=2, count_links=False)
+    assert in_order(found.collect()) == in_order(group[:3] for group in grouped_by_all_pairs(rows, 3, 90))
+    assert len(texts_sent) == 2
+
+
+def test_a_large_family_is_grouped_with_work_in_proportion_to_it(spark, texts_sent):
+    rng = random.Random(13)
+    original = prose(rng, 150)
+    rows = [(number, f"{edited(rng, original, 1)} copy{number}") for number in range(4000)]
+    assert [row.doc_id for row in drop_near_duplicates(corpus(spark, rows), lane_sets=40).collect()] == [0]
+    # Meeting all hundred lanes would send each text a hundred times.
+    assert sum(texts_sent) < 10 * len(rows)
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     rows = sample_rows()
     docs = corpus(spark, rows)

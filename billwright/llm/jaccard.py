@@ -110,7 +110,9 @@ def _group(docs: DataFrame, width: int, percent: int, lane_limits: tuple[int, in
         .selectExpr("*", "first.set_no", "first.row_key")
     )
     join = TileJoin(order, width, percent, *lane_limits)
-    placed = join.place(_members(first_per_key(rows.where("size > 0"), ["digest"], [rank]), percent))
+    # With the size among the keys, no reader of the sets prunes it, so they all share one shuffle.
+    sets = first_per_key(rows.where("size > 0"), ["digest", "size"], [rank])
+    placed = join.place(_members(sets, percent))
     wanted = materialize(classes.join(placed, "set_no").select("row_key", "set_no", "size", "copies", "groups"))
     candidates = drop_copies(texts.drop("doc_id"), ["row_key"]).join(wanted, "row_key").drop("row_key")
 

@@ -19,11 +19,16 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> I
 
 
 def even_slices(texts: pa.Array, max_bytes: int) -> Iterator[tuple[int, int]]:
-    """Start and end of runs of texts that hold about ``max_bytes`` at most."""
+    """Start and end of runs of texts that hold about ``max_bytes`` at most.
+
+    After each run, Arrow gives its freed memory back; a worker would otherwise keep it while it is idle.
+    """
     ends = np.cumsum(byte_lengths(texts) + 1)
     if len(ends):
         marks = np.linspace(0, ends[-1], ends[-1] // max_bytes + 2)
-        yield from pairwise(np.unique(np.searchsorted(ends, marks, "right")).tolist())
+        for run in pairwise(np.unique(np.searchsorted(ends, marks, "right")).tolist()):
+            yield run
+            pa.default_memory_pool().release_unused()
 
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:

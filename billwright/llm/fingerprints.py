@@ -1,13 +1,13 @@
 """SimHash fingerprints of texts, and the search for all fingerprints within a Hamming radius.
 
 The search follows Manku et al., "Detecting Near-Duplicates for Web Crawling" (2007). If the bits are
-permuted and cut into one more block than the radius, two near fingerprints agree in a whole block, so
-they meet in the table that is keyed by that block.
+permuted and cut into ``k`` more blocks than the radius, two near fingerprints agree in ``k`` whole blocks,
+so they meet in the table that is keyed by those blocks.
 """
 
 import random
 import string
-from itertools import count
+from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billwright.functions.columns import ColumnOrName, as_column
+from billwright.functions.columns import ColumnOrName, as_column, constant
 from billwright.llm.batches import MEBIBYTE, byte_lengths, even_slices, split_words
-from billwright.operators.grouping import join_summary, union_all
+from billwright.operators.grouping import join_summary
 from billwright.sources.storage import materialize
 
 BITS = 64
+# Texts that share four fifths of their five-word shingles have been seen up to this many bits apart.
+NEAR_COPY_RADIUS = 8
 _BYTES_AT_ONCE = 2 * MEBIBYTE
 _MAX_LENGTH_WEIGHT = 12
 # The vote, +1 or -1, of each value of a byte on its eight bits.
@@ -69,48 +71,66 @@ def likeness(left: ColumnOrName, right: ColumnOrName) -> Column:
     return 1 - distance(left, right) / BITS
 
 
-def _enter_tables(entries: DataFrame, radius: int, level: int) -> DataFrame:
-    """Put each entry into one table per block, whose key covers that block besides the bits of its ``mask``."""
-    bits = random.Random(level).sample(range(BITS), BITS)
-    blocks = np.array([sum(1 << bit for bit in bits[block :: radius + 1]) for block in range(radius + 1)], np.uint64)
-    masks = F.array(*(F.col("mask").bitwiseOR(block) for block in blocks.view(np.int64).tolist()))
-    entered = entries.select("member", F.explode(masks).alias("mask"))
-    return entered.withColumn("key", F.expr("member.fingerprint & mask"))
+def _tables(radius: int, n_buckets: float) -> list[dict]:
+    """The fewest tables whose keys are long enough to give ``n_buckets`` each.
+
+    ``mask`` has the bits of a table's key. Fingerprints that also agree in one of its ``skipped`` blocks
+    have already met in an earlier table.
+    """
+    in_key = next(k for k in count(1) if 2 ** (BITS * k / (radius + k)) >= n_buckets)
+    bits, n_blocks = random.Random(0).sample(range(BITS), BITS), radius + in_key
+    unsigned = np.array([sum(1 << bit for bit in bits[block::n_blocks]) for block in range(n_blocks)], np.uint64)
+    blocks = unsigned.view(np.int64).tolist()
+    return [
+        {"mask": sum(key), "skipped": [block for block in blocks[: blocks.index(key[-1])] if block not in key]}
+        for key in combinations(blocks, in_key)
+    ]
 
 
 def _neighbours(members: DataFrame, radius: int, bucket_limit: int) -> DataFrame:
     """For each distinct fingerprint that has any, the other members within the radius.
 
-    A bucket of more than ``bucket_limit`` is not compared. It is entered into tables of its own, whose
-    keys also cover a block of its remaining bits, until all buckets are small. Nothing is lost by this.
+    Keys are as long as it takes to bring the average bucket down to ``bucket_limit``. No key parts a family
+    of near copies, so a larger bucket is dealt into lanes, and every two lanes are compared as one tile.
     """
+    tables = _tables(radius, members.count() / bucket_limit)
+    masks = constant([table["mask"] for table in tables], "array<long>")
+    skipped = constant([table["skipped"] for table in tables], "array<array<long>>")[F.col("table_no")]
+
+    def lane(member: Column) -> Column:
+        return F.pmod(F.xxhash64(member.fingerprint), F.col("lanes"))
 
     def near(member: Column) -> Column:
-        others = F.filter("bucket", lambda other: distance(member.fingerprint, other.fingerprint).between(1, radius))
-        return F.struct(member.fingerprint.alias("fingerprint"), others.alias("near"))
-
-    entries, small = members.withColumn("mask", F.lit(0).cast("long")), []
-    for level in count():
-        entries = _enter_tables(entries, radius, level)
-        crowded = materialize(entries.groupBy("mask", "key").count().where(F.col("count") > bucket_limit))
-        small.append(entries.join(crowded, ["mask", "key"], "left_anti").withColumn("level", F.lit(level)))
-        if crowded.isEmpty():
-            break
-        entries = materialize(entries.join(crowded, ["mask", "key"], "left_semi").distinct())
+        def meets_here(other: Column) -> Column:
+            differing = member.fingerprint.bitwiseXOR(other.fingerprint)
+            return (
+                (F.bit_count(differing) <= radius)
+                & (differing != 0)
+                & (lane(member) + lane(other) == F.col("low") + F.col("high"))
+                & F.forall(skipped, lambda block: differing.bitwiseAND(block) != 0)
+            )
+
+        return F.struct(member.fingerprint.alias("fingerprint"), F.filter("tile", meets_here).alias("near"))
+
+    entered = members.select("member", F.posexplode(masks).alias("table_no", "mask"))
+    entries = entered.selectExpr("member", "table_no", "member.fingerprint & mask AS key")
+    crowded = materialize(entries.groupBy("table_no", "key").count().where(F.col("count") > bucket_limit))
+    own = lane(F.col("member"))
     return (
-        union_all(*small)
-        .groupBy("level", "mask", "key")
-        .agg(F.collect_list("member").alias("bucket"))
-        .where("size(bucket) > 1")
-        .select(F.inline(F.filter(F.transform("bucket", near), lambda found: F.size(found.near) > 0)))
+        entries.join(crowded, ["table_no", "key"], "left")
+        .withColumn("lanes", F.coalesce(F.ceil(F.col("count") / bucket_limit), F.lit(1)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+        .withColumns({"low": F.least(own, "partner"), "high": F.greatest(own, "partner")})
+        .groupBy("table_no", "key", "lanes", "low", "high")
+        .agg(F.collect_list("member").alias("tile"))
+        .where("size(tile) > 1")
+        .select(F.inline(F.filter(F.transform("tile", near), lambda found: F.size(found.near) > 0)))
         .groupBy("fingerprint")
-        .agg(F.flatten(F.collect_list("near")).alias("near"))
-        .withColumn("near", F.sort_array("near"))
-        .withColumn("near", F.expr("filter(near, (member, place) -> NOT member <=> get(near, place - 1))"))
+        .agg(F.sort_array(F.flatten(F.collect_list("near"))).alias("near"))
     )
 
 
-def find_near(rows: DataFrame, radius: int = 3, bucket_limit: int = 256) -> DataFrame:
+def find_near(rows: DataFrame, radius: int = NEAR_COPY_RADIUS, bucket_limit: int = 256) -> DataFrame:
     """Add to rows with ``doc_id`` and ``fingerprint`` what lies within ``radius`` bits of each.
 
     ``near_fingerprints`` lists the other fingerprints, ``n_near`` counts the other rows, those with the same
@@ -118,8 +138,8 @@ def find_near(rows: DataFrame, radius: int = 3, bucket_limit: int = 256) -> Data
     of these names are replaced. A null fingerprint is near nothing. Equal fingerprints are searched as
     one, and ``bucket_limit`` does not change the result. The rows are read twice, so store them first.
     """
-    if not 0 <= radius < 16 or bucket_limit <= 2 * (radius + 1):
-        raise ValueError("The radius must be from 0 to 15 bits, and a bucket must hold more than twice the tables.")
+    if not 0 <= radius < 16 or bucket_limit < 1:
+        raise ValueError("The radius must be from 0 to 15 bits, and a bucket must hold at least one fingerprint.")
     copies = materialize(
         rows.where("fingerprint IS NOT NULL")
         .groupBy("fingerprint")

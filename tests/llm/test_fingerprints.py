@@ -36,7 +36,7 @@ def test_weighted_terms_vote_on_the_bits(spark):
     assert apart(original, near_copy) <= 3 and apart(original, unrelated) > 16
 
 
-@pytest.mark.parametrize(("radius", "bucket_limit"), [(0, 256), (6, 256), (3, 40)])
+@pytest.mark.parametrize(("radius", "bucket_limit"), [(0, 256), (6, 256), (3, 40), (8, 20), (12, 4)])
 def test_everything_within_the_radius_is_found(spark, radius, bucket_limit):
     rng = random.Random(9)
     centres = [rng.getrandbits(64) for _ in range(3)]
@@ -54,5 +54,24 @@ def test_everything_within_the_radius_is_found(spark, radius, bucket_limit):
     assert in_order(found.collect()) == in_order(expected(*row) for row in rows)
 
 
+def test_lightly_edited_copies_are_near_by_default(spark):
+    rng = random.Random(10)
+    originals = [prose(rng, 200) for _ in range(20)]
+    copies = [edited(rng, text, 3) for text in originals]
+    assert max(apart(fingerprint(text), fingerprint(copy)) for text, copy in zip(originals, copies, strict=True)) > 3
+    rows = corpus(spark, list(enumerate(originals + copies))).select("doc_id", simhash("text").alias("fingerprint"))
+    found = find_near(rows).select("doc_id", "n_near", "first_near_id")
+    assert sorted(found.collect()) == [(doc_id, 1, doc_id % 20) for doc_id in range(40)]
+
+
+def test_the_radius_is_sharp_with_keys_of_several_blocks(spark):
+    rng = random.Random(11)
+    prints = [rng.getrandbits(64) for _ in range(400)]
+    prints += [own ^ sum(1 << bit for bit in rng.sample(range(64), 8 + n % 2)) for n, own in enumerate(prints)]
+    rows = spark.createDataFrame(list(enumerate(map(signed, prints))), "doc_id long, fingerprint long")
+    found = find_near(rows, radius=8, bucket_limit=2).select("doc_id", "n_near")
+    assert sorted(found.collect()) == [(doc_id, 1 - doc_id % 2) for doc_id in range(800)]
+
+
 def test_empty_table(spark):
     assert find_near(corpus(spark, []).select("doc_id", simhash("text").alias("fingerprint"))).isEmpty()

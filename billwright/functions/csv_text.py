@@ -56,6 +56,12 @@ def csv_fields(record: ColumnOrName) -> Column:
     return F.when(contains_any(record, ['"']), unquoted).otherwise(F.split(record, ","))
 
 
+def csv_record(fields: ColumnOrName) -> Column:
+    """The text of a record with every field quoted; a null field is empty."""
+    escaped = F.transform(fields, lambda field: F.replace(field, F.lit('"'), F.lit('""')))
+    return F.concat(F.lit('"'), F.array_join(escaped, '","', ""), F.lit('"'))
+
+
 def blank_not_available(cell: ColumnOrName) -> Column:
     """The cell as written, or '' if it is exactly one of the not-available tokens."""
     cell = as_column(cell)

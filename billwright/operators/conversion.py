@@ -102,6 +102,25 @@ def parsed_parts(answers: DataFrame) -> DataFrame:
     return materialize(parsed.withColumn("lines_before", F.coalesce(F.sum(F.size("records")).over(earlier), F.lit(0))))
 
 
+def joined_parts(answers: DataFrame) -> DataFrame:
+    """One CSV answer per file: its latest usable call, with the records of all its parts in order as the ``reply``.
+
+    If a part has failed, that call stands for the file, so no invoice is converted in part. A part without
+    items is no failure, and the answer for a text of one part stays as it is.
+    """
+    long_files = answers.where("part_no = 2").select("file_id")
+    parts = csv_replies.parse(answers.join(long_files, "file_id", "left_semi"))
+    is_ok = F.col("verdict") == "ok"
+    precedence = F.expr("struct(reply IS NULL, verdict NOT IN ('ok', 'no_items'), verdict = 'ok', replied_at, part_no)")
+    gathered = parts.groupBy("file_id").agg(
+        F.max_by(F.struct(*answers.columns), precedence).alias("call"),
+        F.sort_array(F.collect_list(F.when(is_ok, F.struct("part_no", "header", "records")))).alias("tables"),
+    )
+    reply = F.when(is_ok, csv_replies.joined_csv(F.col("tables"))).otherwise(F.col("reply"))
+    joined = gathered.select("call.*", "tables").withColumn("reply", reply).drop("tables")
+    return materialize(union_all(answers.join(long_files, "file_id", "left_anti"), joined))
+
+
 def part_outcomes(files: DataFrame, parts: DataFrame, read_errors: DataFrame) -> DataFrame:
     """For every listed file its ``outcome``, a ``detail`` of what failed, and its ``line_count``.
 

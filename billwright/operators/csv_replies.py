@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billwright.functions import csv_text
-from billwright.functions.columns import let, skip
+from billwright.functions.columns import ColumnOrName, let, skip
 from billwright.functions.text import or_empty, strip
 from billwright.operators.conform import NORMALIZERS, normalize_dates_and_times
 from billwright.operators.grouping import computed_once
@@ -55,8 +55,44 @@ def _explode_records(parsed: DataFrame, *keep: str) -> DataFrame:
     return records.select(*keep, F.expr("position + 1 AS line_no"), _fields(F.col("record")).alias("fields"))
 
 
-def _comparable_headings() -> Column:
-    return F.transform("header", lambda heading: F.lower(strip(heading)))
+def _comparable_headings(header: ColumnOrName = "header") -> Column:
+    return F.transform(header, lambda heading: F.lower(strip(heading)))
+
+
+def _column_keys(table: Column) -> Column:
+    """Each comparable heading with its count so far, which tells repeated headings apart."""
+
+    def numbered(names: Column) -> Column:
+        def key(name: Column, place: Column) -> Column:
+            earlier = F.filter(F.slice(names, 1, place), lambda other: other == name)
+            return F.concat_ws(":", F.size(earlier).cast("string"), name)
+
+        return F.transform(names, key)
+
+    return let(_comparable_headings(table.header), numbered)
+
+
+def joined_csv(tables: Column) -> Column:
+    """One CSV text from an array of ``header`` and ``records``, with the columns matched by their headings."""
+    keys, headings = F.flatten(F.transform(tables, _column_keys)), F.flatten(tables.header)
+
+    def lines(columns: Column) -> Column:
+        def rearranged(rows: Column, own_keys: Column) -> Column:
+            def written(places: Column) -> Column:
+                return F.transform(rows, lambda row: csv_text.csv_record(F.transform(places, lambda i: F.get(row, i))))
+
+            return let(let(own_keys, lambda own: F.transform(columns, lambda key: _place(own, key))), written)
+
+        def records(table: Column) -> Column:
+            return rearranged(F.transform(table.records, csv_text.csv_fields), _column_keys(table))
+
+        return F.concat(rearranged(F.array(headings), keys), F.flatten(F.transform(tables, records)))
+
+    return F.array_join(let(F.array_distinct(keys), lines), "\n")
+
+
+def _place(keys: Column, key: Column) -> Column:
+    return F.array_position(keys, key).cast("int") - 1
 
 
 def names_standard_column() -> Column:

@@ -1,18 +1,21 @@
 """Building and sending requests, and the user's own extractors. All model answers here are made up."""
 
 import base64
+import csv
+import io
 import json
 from collections import Counter
 
 import pytest
 
-from billwright.operators import model_calls
+from billwright.operators import csv_replies, model_calls
 from billwright.operators.extractors import per_file_extractor
 from billwright.operators.requests import in_parts
 from billwright.plans import requests
 from billwright.plans.conversion import first_working_extractor
 from billwright.schemas import INVOICE_FIELDS, ITEM_FIELDS
 from billwright.sources.storage import Location
+from billwright.sources.tables import Tables
 from tests import odd_tables
 from tests.brute_force import conversion, documents, replies
 from tests.brute_force.text import is_image
@@ -92,17 +95,46 @@ def test_only_what_has_no_usable_reply_is_sent_again(spark, tmp_path):
 
     def run(**answers):
         calls = requests.run_model_extraction(spark, source, model(**answers), str(tmp_path / "out"), NO_PAUSES)
-        assert calls.where("truncated").select("file_id", "kind").collect() == [(1, "csv")]
+        assert calls.where("truncated").isEmpty()
         return Counter(map(tuple, calls.selectExpr("kind", "attempt_count", "coalesce(reply, call_error)").collect()))
 
     assert run(transcript="seen", csv="Sorry, I cannot help.") == {
         ("transcript", 1, "seen"): 1, ("csv", 1, "Sorry, I cannot help."): 2, ("json", 2, "KeyError('json')"): 1,
     }
-    healed = {("transcript", 1, "seen"): 1, ("csv", 2, "qty\n1"): 2, ("json", 3, '{"vendor": "A"}'): 1}
+    healed = {
+        ("transcript", 1, "seen"): 1, ("csv", 2, "qty\n1"): 1, ("csv", 2, '"qty"\n"1"\n"1"'): 1,
+        ("json", 3, '{"vendor": "A"}'): 1,
+    }
     assert run(transcript="again", csv="qty\n1", json='{"vendor": "A"}') == healed
     assert run() == healed
 
 
+def test_long_text_is_published_whole_or_not_at_all(spark, tmp_path):
+    answers = {
+        "a": 'qty,description\n1,"Gauze, 5"" wide\nsterile"',
+        "b": "qty,description",
+        "c": "```csv\n Description,price,QTY,qty\nTape,2.50,3,4\nSwabs\n```",
+        "d": "Sorry, I cannot help.",
+    }
+    texts = ["".join(letter * 11_000 + "\n" for letter in parts) for parts in ("abc", "ad", "ae", "c")]
+    files = [{"file_id": number, "path": f"{number}.txt", "text": text} for number, text in enumerate(texts)]
+    source = write_tables(tmp_path / "in", **{**odd_tables.without_invoices(), "invoice_files": files})
+
+    def client(kind, payload):
+        return answers[payload["messages"][-1]["content"].strip()[-1]]
+
+    requests.run_model_extraction(spark, source, lambda: client, source, NO_PAUSES)
+    published = csv_replies.parse(Tables(spark, source).read("csv_replies")).orderBy("file_id").collect()
+    assert [row.status for row in published] == ["ok", "no_rows", "no_reply", "ok"]
+    assert list(csv.reader(io.StringIO(published[0].reply))) == [
+        ["qty", "description", "price", "qty"],
+        ["1", 'Gauze, 5" wide\nsterile', "", ""],
+        ["3", "Tape", "2.50", "4"],
+        ["", "Swabs", "", ""],
+    ]
+    assert published[3].reply == answers["c"]
+
+
 def test_changed_request_is_sent_again(spark, tmp_path):
     def ask(answer, body):
         asker = model_calls.Model(Location(spark, tmp_path), model(transcript=answer), NO_PAUSES)

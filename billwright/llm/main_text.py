@@ -2,7 +2,8 @@
 
 With its markup stripped, a page is a column of lines, with blank lines where containers end and begin.
 The text lengths are summed over a sliding window of lines. The sum surges where a body of text begins
-and dives to zero where it ends, and the heaviest stretch between a surge and a dive is the main text.
+and dives to zero where it ends, and the heaviest stretch between a surge and a dive is the main text,
+together with every other stretch that surges inside the same landmark, such as <main>.
 """
 
 from collections.abc import Iterator
@@ -73,13 +74,17 @@ def main_text(html: str, window: int = 3, surge: int = 80) -> str:
     sums = np.convolve(lengths, np.ones(window), "valid")
 
     stretches, paragraphs = np.cumsum(sums == 0)[line_numbers], np.cumsum(blanks > 0)
-    has_title = np.bincount(stretches, [line.element.tag == "h1" for line in lines]) > 0
+    is_title = np.array([line.element.tag == "h1" for line in lines])
+    has_title = np.bincount(stretches, is_title) > 0
     in_heaviest = stretches == (np.bincount(stretches, weights) * _TITLE_EMPHASIS**has_title).argmax()
+    landmark = lines[(weights * in_heaviest).argmax()].element.landmark
+    in_landmark = np.array([landmark is not None and line.element.landmark is landmark for line in lines])
     # The text runs from the first to the last window that reaches the surge level, and on at either
-    # end for as long as no blank line comes.
+    # end for as long as no blank line comes. The landmark's title belongs to it however short it is.
     ahead, behind = sums[line_numbers], sums[line_numbers - window + 1]
     level = min(surge, ahead[in_heaviest].max(), behind[in_heaviest].max())
-    surged = paragraphs[in_heaviest & (behind >= level)][0], paragraphs[in_heaviest & (ahead >= level)][-1]
+    starts, ends = ((in_heaviest | in_landmark) & (side >= level) | in_landmark & is_title for side in (behind, ahead))
+    surged = paragraphs[starts][0], paragraphs[ends][-1]
     kept = np.flatnonzero((paragraphs >= min(surged)) & (paragraphs <= max(surged))).tolist()
     # An embedded box can bring a dive in the middle of a text, which then goes on in the same container.
     box = lines[max(kept, key=weights.item)].element.box

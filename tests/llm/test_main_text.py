@@ -35,6 +35,14 @@ def test_layouts(page):
     assert main_text(page) == EXPECTED
 
 
+@pytest.mark.parametrize("landmark", ["<main>{}</main>", "<div id=content>{}</div>"])
+@pytest.mark.parametrize(("lead", "n_paragraphs"), [(FIRST, 1), (FIRST, 9), ("Yes.", 9)])
+def test_all_sections_of_a_landmark_are_kept(landmark, lead, n_paragraphs):
+    sections = f"<div class=intro><h1>Harbour</h1><p>{lead}</div><div class=body>{f'<p>{SECOND}' * n_paragraphs}</div>"
+    page = f"<div>{BLURB}</div>{landmark.format(sections)}<div>{BLURB}</div>"
+    assert main_text(page) == "\n\n".join(["Harbour", lead, *[SECOND] * n_paragraphs])
+
+
 def test_text_of_blocks():
     page = "<p> a&amp;b &lt;i&gt;\n\t<b>bo</b>ld&nbsp;&#x1F4E6;<br>next <a href=x>link</a><br><br>c<ul><li>d<li>e</ul>"
     assert main_text(page) == "a&b <i> bold 📦 next link\n\nc\n\nd\n\ne"

@@ -23,6 +23,7 @@ from billwright.operators.grouping import first_per_key
 from billwright.sources.storage import materialize
 
 _BYTES_AT_ONCE = 8 * MEBIBYTE
+_TERMS_AT_ONCE = 2048
 _SEPARATORS = b",;:?/|()[]{}"
 _WITHOUT_SEPARATORS = np.frombuffer(bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS)), np.uint8)
 _PUNCTUATION = string.punctuation + "“”„‘’«»‹›¿¡…–—"
@@ -186,28 +187,27 @@ def _marker_odds(toxic, clean, base_rate: float):
     return evidence + math.log(_MARKER_PRIOR)
 
 
-def _candidate_terms(examples: DataFrame, base_rate: float, max_terms: int) -> list[str]:
-    """The words that lean most towards toxic texts. Among equals, those that make up more of them come first."""
+def _candidate_terms(examples: DataFrame, base_rate: float) -> list[str]:
+    """All words that lean towards toxic texts, sorted so that neighbours share the branches of a trie."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", _BYTES_AT_ONCE):
             _, words = _read(batch["text"])
             rows, codes = _distinct_pairs(words.rows, words.codes)
             toxic = batch["toxic"].to_numpy()[rows]
-            votes = {"toxic": toxic, "clean": 1 - toxic, "share": toxic * 2**20 // np.bincount(rows)[rows]}
+            votes = {"toxic": toxic, "clean": 1 - toxic}
             sums = {name: np.bincount(codes, vote, len(words.distinct)).astype(int) for name, vote in votes.items()}
             yield pa.record_batch({"word": words.distinct.cast(pa.string()), **sums})
 
-    counts = examples.mapInArrow(count, "word string, toxic long, clean long, share long")
+    counts = examples.mapInArrow(count, "word string, toxic long, clean long")
     odds = _marker_odds(F.sum("toxic"), F.sum("clean"), base_rate)
-    best = (
+    leaning = (
         counts.where(F.length("word").between(1, MAX_TERM_LETTERS))
         .groupBy("word")
-        .agg(odds.alias("odds"), F.sum("share").alias("share"))
+        .agg(odds.alias("odds"))
         .where(F.col("odds") > math.log(_MARKER_PRIOR))
-        .orderBy(F.desc("odds"), F.desc("share"), "word")
     )
-    return [row.word for row in best.take(max_terms)]
+    return sorted(leaning.select("word").toArrow()["word"].to_pylist())
 
 
 def _learn_weights(examples: DataFrame, terms: list[str], base_rate: float) -> Mapping[str, np.ndarray]:
@@ -217,34 +217,37 @@ def _learn_weights(examples: DataFrame, terms: list[str], base_rate: float) -> M
     toxic than usual the texts with a match at that very distance are. So where the neighbours of a
     term are ordinary words, only the term itself counts.
     """
-    lexicon = Lexicon({term: _tolerance(term) for term in terms})
-    shared, distances = share(examples.sparkSession, lexicon), np.arange(MAX_EDITS + 1)
+    shared, distances = share(examples.sparkSession, terms), np.arange(MAX_EDITS + 1)
+    shape = (2, 2, len(terms), len(distances))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = np.zeros((2, 2, len(terms), len(distances)), int)
+        texts = np.zeros(shape, int)
         for batch in bounded(batches, "text", _BYTES_AT_ONCE):
             _, words = _read(batch["text"])
             codes, rows = _distinct_pairs(words.codes, words.rows)
             holders = pa.LargeListArray.from_arrays(codes.searchsorted(np.arange(len(words.distinct) + 1)), rows)
-            seen_at = np.zeros((len(terms), len(batch)), np.uint8)
-            for term, near, edits in shared.value.search(words.distinct):
-                for distance in set(edits.tolist()):
-                    seen_at[term, holders.take(near[edits == distance]).flatten().to_numpy()] |= 1 << distance
-            for label in (0, 1):
-                labelled = seen_at[:, batch["toxic"].to_numpy() == label]
-                for distance in distances.tolist():
-                    texts[0, label, :, distance] += np.count_nonzero(labelled & 1 << distance, axis=1)
-                    texts[1, label, :, distance] += np.count_nonzero(labelled & (2 << distance) - 1, axis=1)
+            for first in range(0, len(shared.value), _TERMS_AT_ONCE):
+                some = slice(first, first + _TERMS_AT_ONCE)
+                lexicon = Lexicon({term: _tolerance(term) for term in shared.value[some]})
+                seen_at = np.zeros((len(lexicon.terms), len(batch)), np.uint8)
+                for term, near, edits in lexicon.search(words.distinct):
+                    for distance in set(edits.tolist()):
+                        seen_at[term, holders.take(near[edits == distance]).flatten().to_numpy()] |= 1 << distance
+                for label in (0, 1):
+                    labelled = seen_at[:, batch["toxic"].to_numpy() == label]
+                    for distance in distances.tolist():
+                        texts[0, label, some, distance] += np.count_nonzero(labelled & 1 << distance, axis=1)
+                        texts[1, label, some, distance] += np.count_nonzero(labelled & (2 << distance) - 1, axis=1)
         yield pa.record_batch({"cell": np.flatnonzero(texts), "texts": texts[texts != 0]})
 
     counted = examples.mapInArrow(count, "cell long, texts long").groupBy("cell").sum("texts").toArrow()
-    texts = np.zeros((2, 2, len(terms), len(distances)))
+    texts = np.zeros(shape)
     texts.flat[counted[0].to_numpy()] = counted[1].to_numpy()
     (clean_at, toxic_at), (clean_within, toxic_within) = texts
     is_marker = _logistic(_marker_odds(toxic_within, clean_within, base_rate))
     is_marker = np.maximum.accumulate(is_marker[:, ::-1], axis=1)[:, ::-1]
     excess = (toxic_at - clean_at * base_rate / (1 - base_rate) + _EDIT_DECAY) / (toxic_at + clean_at + 1)
-    weights = is_marker * excess * (distances <= np.array(lexicon.tolerances).reshape(-1, 1))
+    weights = is_marker * excess * (distances <= np.array([*map(_tolerance, terms)]).reshape(-1, 1))
     weights[(excess < 1 / 3) | (weights < 0.02)] = 0
     return {term: row for term, row in zip(terms, weights) if row.any()}
 
@@ -284,13 +287,13 @@ def _family_hash(text: str) -> Column:
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_terms: int = 1500, context: Context = Context()
+    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, context: Context = Context()
 ) -> ToxicityModel:
     """Learn a model from at most ``max_examples`` documents, chosen by a hash of their id from ``labels``.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); rows with a null are ignored. Of copies and near copies
-    one counts, a toxic one if there is any. Four fifths of the texts give the lexicon of at most
-    ``max_terms`` terms, and the rest calibrates the scores. Without examples no text is toxic.
+    one counts, a toxic one if there is any. Four fifths of the texts give the lexicon, for which every word
+    that leans toxic is tried, and the rest calibrates the scores. Without examples no text is toxic.
     """
     chosen = (
         labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean").cast("long"))
@@ -305,7 +308,7 @@ def train_toxicity(
     examples = materialize(distinct.select("text", "toxic", (F.pmod("hash", F.lit(5)) == 0).alias("calibrates")))
     n_toxic, n_examples = examples.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
     base_rate, teaching = (n_toxic + 1) / (n_examples + 2), examples.where("NOT calibrates")
-    weights = _learn_weights(teaching, _candidate_terms(teaching, base_rate, max_terms), base_rate)
+    weights = _learn_weights(teaching, _candidate_terms(teaching, base_rate), base_rate)
     lexicon = Lexicon({term: int(np.flatnonzero(row)[-1]) for term, row in weights.items()})
     model = ToxicityModel(lexicon, np.array([*weights.values()]).reshape(-1, MAX_EDITS + 1), context)
     return _calibrate(model, examples.where("calibrates"))

@@ -80,6 +80,7 @@ MENTIONS = (
     "The general public needs a license to fish in this lake",
     "She studied at MIT before she got her driving license",
     "The Apache helicopter was built under license",
+    "The ISC",
     "Permission to build was granted by the council",
     "Copyright law protects the rights of authors",
     "Die Lizenz wird mit dem Copyright vergeben",
@@ -87,7 +88,10 @@ MENTIONS = (
     "The talks were confidential, and all seats were reserved",
 )
 
-# A notice has one of these words; a paragraph without any is no notice.
+# Names that are also everyday words, like the German "mit". Without a cue they cite a licence only in capitals.
+HOMONYMS = ("mit",)
+
+# A paragraph with one of these words is a notice, even if it cites no known licence.
 CUES = (
     r"licen[cs]|copyright|rights\s+reserved|permission|redistribut|public\s+domain|creative\s+commons"
     r"|\bcc[ -]?(?:by|0)|gpl|proprietary|(?:released|distributed|available)\s+under"

@@ -7,6 +7,7 @@ the scan is column expressions over single rows, without a shuffle.
 """
 
 import random
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import product
 from typing import NamedTuple
@@ -23,8 +24,10 @@ from billwright.llm.corpus import ids_and_texts, whole_text
 from billwright.operators.grouping import computed_once
 
 Wordings = Mapping[str, Sequence[str]]
+Templates = Mapping[str, Sequence[Sequence[str]]]
 
 UNKNOWN = "unknown"
+MIN_TEMPLATE_SHARE = 0.8
 # A paragraph ends with a line that ends a sentence, or at a line without letters and digits.
 _PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\r?\n)|[^\p{L}\p{N}\n]*+\n)"
 _TEMPERATURES = (0.4, 0.5, 0.65, 0.8, 1.0, 1.25, 1.6, 2.0)
@@ -37,7 +40,7 @@ class LicenceModel(NamedTuple):
     classes: Sequence[str]
     intercepts: Sequence[float]
     weights: Mapping[str, Sequence[float]]
-    templates: Mapping[str, Sequence[Sequence[str]]]
+    templates: Templates
 
 
 def _grams(paragraph: Column) -> Column:
@@ -52,6 +55,32 @@ def _has_cue(paragraph: Column) -> Column:
     return paragraph.rlike(f"(?i){notices.CUES}")
 
 
+def _nearest_share(templates: Column, grams: Column) -> Column:
+    shares = F.transform(templates, lambda template: F.size(F.array_intersect(grams, template)) / F.size(template))
+    return F.coalesce(F.array_max(shares), F.lit(0.0))
+
+
+def _telltales(templates: Sequence[Sequence[str]], min_share: float) -> str:
+    """A pattern for the longest n-grams of each template: one more than a paragraph with ``min_share`` may lack."""
+    patterns = set()
+    for template in templates:
+        needed = sum(found / len(template) < min_share for found in range(len(template)))
+        if not needed:
+            return ""
+        for gram in sorted(template, key=len)[needed - 1 :]:
+            words = r"[^\p{L}\p{N}]++".join(map(re.escape, gram.split()))
+            patterns.add(f"(?-i:{gram.upper()})" if gram in notices.HOMONYMS else words)
+    return rf"(?iu)(?<![\p{{L}}\p{{N}}])(?:{'|'.join(sorted(patterns))})(?![\p{{L}}\p{{N}}])"
+
+
+def _is_candidate(paragraph: Column, templates: Templates, min_share: float) -> Column:
+    """Whether it has a word of licensing or enough of a template. The pattern spares most prose the n-grams."""
+    listed = [template for own in templates.values() for template in own]
+    share = let(_grams(paragraph), lambda grams: _nearest_share(constant(listed, "array<array<string>>"), grams))
+    has_template = paragraph.rlike(_telltales(listed, min_share)) & (share >= min_share)
+    return _has_cue(paragraph) | has_template
+
+
 def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
@@ -60,11 +89,20 @@ def _table(spark: SparkSession, rows: Sequence[dict], fields: str) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.inline(constant(rows, f"array<struct<{fields}>>")))
 
 
-def _background(docs: DataFrame, rows: int) -> list[str]:
+def _templates(spark: SparkSession, names: Wordings, clauses: Wordings) -> Templates:
+    families = sorted({*names, *clauses})
+    known = [{"family": family, "texts": [*names.get(family, ()), *clauses.get(family, ())]} for family in families]
+    without_article = F.expr("transform(texts, text -> regexp_replace(text, '^(the|a) ', ''))")
+    listed = _table(spark, known, "family string, texts array<string>")
+    return dict(listed.select("family", F.transform(without_article, _grams)).collect())
+
+
+def _background(docs: DataFrame, rows: int, templates: Templates) -> list[str]:
     """The opening words of some texts, chosen by hash, as examples of what is no notice."""
     openings = docs.select(F.substring(whole_text(), 1, 400).alias("opening"))
     chosen = openings.orderBy(F.xxhash64("opening"), "opening").limit(rows)
-    return sorted({row.opening for row in chosen.where(~_has_cue(F.col("opening"))).collect()}) or [""]
+    ordinary = chosen.where(~_is_candidate(F.col("opening"), templates, MIN_TEMPLATE_SHARE))
+    return sorted({row.opening for row in ordinary.collect()}) or [""]
 
 
 def _wordings(names: Wordings, clauses: Wordings) -> Iterator[tuple[str, str, bool]]:
@@ -100,7 +138,8 @@ def train_licence_model(
     Each notice is seen alone and amid such prose, so that the corpus's common words decide nothing.
     """
     spark, classes = docs.sparkSession, [UNKNOWN, *sorted({*names, *clauses})]
-    prose, choose = _background(docs, background_rows), random.Random(0).choice
+    templates = _templates(spark, names, clauses)
+    prose, choose = _background(docs, background_rows, templates), random.Random(0).choice
     wordings = _wordings({**names, UNKNOWN: notices.OTHER_NAMES}, {**clauses, UNKNOWN: notices.MENTIONS})
     rows = [
         {"label": classes.index(family), "notice": notice, "prose": around, "held_out": held_out}
@@ -117,12 +156,7 @@ def train_licence_model(
     temperature, bias = _calibration(fitted.transform(featured.where("held_out")))
     intercepts = [logit / temperature + bias * (place == 0) for place, logit in enumerate(fitted.interceptVector)]
     weights = (fitted.coefficientMatrix.toArray().T / temperature).round(4).tolist()
-
-    known = [{"family": family, "texts": [*names.get(family, ()), *clauses.get(family, ())]} for family in classes[1:]]
-    without_article = F.expr("transform(texts, text -> regexp_replace(text, '^(the|a) ', ''))")
-    listed = _table(spark, known, "family string, texts array<string>")
-    templates = listed.select("family", F.transform(without_article, _grams))
-    return LicenceModel(classes, intercepts, dict(zip(vocabulary, weights)), dict(templates.collect()))
+    return LicenceModel(classes, intercepts, dict(zip(vocabulary, weights)), templates)
 
 
 def _classify(grams: Column, model: LicenceModel) -> Column:
@@ -138,22 +172,22 @@ def _classify(grams: Column, model: LicenceModel) -> Column:
         top = F.array_max(logits)
         family = constant(model.classes, "array<string>")[F.array_position(logits, top) - 1]
         templates = F.try_element_at(constant(model.templates, "map<string, array<array<string>>>"), family)
-        shares = F.transform(templates, lambda template: F.size(F.array_intersect(template, grams)) / F.size(template))
         return F.struct(
             family.alias("predicted"),
             (F.exp(top) / _total(F.transform(logits, lambda logit: F.exp(logit)))).alias("probability"),
-            F.coalesce(F.array_max(shares), F.lit(0.0)).alias("template_share"),
+            _nearest_share(templates, grams).alias("template_share"),
         )
 
     return let(logits, verdict)
 
 
 def scan_licences(
-    docs: DataFrame, model: LicenceModel, min_probability: float = 0.5, min_template_share: float = 0.8
+    docs: DataFrame, model: LicenceModel, min_probability: float = 0.5, min_template_share: float = MIN_TEMPLATE_SHARE
 ) -> DataFrame:
     """For every row ``doc_id``, its ``licence``, all its confirmed ``families``, and its ``notices``.
 
-    Every paragraph with a word of licensing is a notice, given with its number from 1, the predicted class,
+    Every paragraph with a word of licensing is a notice, and so is one with ``min_template_share`` of any template
+    that the classifier puts in a family. A notice is given with its number from 1, the predicted class,
     its probability, the share of the nearest template, and whether both are high enough to be ``confirmed``.
     ``licence`` is the family of the likeliest confirmed notice (the later one on a tie), 'unknown' if no
     notice is confirmed, and 'none' without a notice, as for a null or empty text. Each row is scanned alone.
@@ -162,20 +196,22 @@ def scan_licences(
     def notice(paragraph: Column) -> Column:
         def describe(verdict: Column) -> Column:
             confirmed = (verdict.probability >= min_probability) & (verdict.template_share >= min_template_share)
-            return F.struct(
+            described = F.struct(
                 verdict.probability.alias("probability"),
                 paragraph.number.alias("paragraph_no"),
                 verdict.predicted.alias("predicted"),
                 verdict.template_share.alias("template_share"),
                 (confirmed & (verdict.predicted != UNKNOWN)).alias("confirmed"),
             )
+            return F.when((verdict.predicted != UNKNOWN) | _has_cue(paragraph.text), described)
 
         return let(let(_grams(paragraph.text), lambda grams: _classify(grams, model)), describe)
 
     paragraphs = F.transform(
         F.split("text", _PARAGRAPH_BREAK), lambda text, place: F.struct(text.alias("text"), (place + 1).alias("number"))
     )
-    found = F.transform(F.filter(paragraphs, lambda paragraph: _has_cue(paragraph.text)), notice)
+    wanted = F.filter(paragraphs, lambda paragraph: _is_candidate(paragraph.text, model.templates, min_template_share))
+    found = F.filter(F.transform(wanted, notice), lambda described: described.isNotNull())
     return computed_once(ids_and_texts(docs).select("doc_id", found.alias("notices"))).selectExpr(
         "doc_id",
         f"coalesce(array_max(filter(notices, n -> n.confirmed)).predicted, if(size(notices) > 0, '{UNKNOWN}', 'none'))"

@@ -23,6 +23,8 @@ NOTICES = {
     "Licensed under the Friendly Badger License.": "unknown",
     "His license was taken away after the accident.": "unknown",
     "Er kam mit dem Zug.": "none",
+    "She studied at MIT.": "none",
+    "The ISC met on Monday.": "none",
 }
 
 
@@ -41,6 +43,26 @@ def test_held_out_wordings_and_odd_rows(spark, model):
     assert "Python" not in scanned._jdf.queryExecution().executedPlan().toString()
 
 
+def test_names_are_found_without_a_word_of_licensing(spark, model):
+    families = {
+        "This code is under Apache-2.0.": ["Apache"],
+        "License\n\nBSD-3-Clause": ["BSD"],
+        "License\n\nMIT": ["MIT"],
+        "mpl 2.0": ["MPL"],
+        "EPL-2.0": ["EPL"],
+        "This code is under ISC.": ["ISC"],
+        "The Apache helicopter landed.": [],
+    }
+    scanned = scan_licences(corpus(spark, list(enumerate(families))), model).orderBy("doc_id").collect()
+    assert [row.families for row in scanned] == list(families.values())
+
+
+def test_own_names_are_found_without_a_word_of_licensing(spark):
+    docs = corpus(spark, [(1, "This code is under Badger-1.1."), (2, "A badger crossed the road.")])
+    scanned = scan_licences(docs, train_licence_model(docs, {"Badger": ["Badger-1.1"]}, {}))
+    assert dict(scanned.select("doc_id", "licence").collect()) == {1: "Badger", 2: "none"}
+
+
 def test_every_paragraph_of_a_long_text_is_scanned(spark, model):
     text = "Released under the ISC License.\n" + "Some words.\n" * 5000 + "Figures are licensed under CC BY-ND 4.0."
     (row,) = scan_licences(corpus(spark, [(1, text)]), model).collect()

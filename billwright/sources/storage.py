@@ -102,6 +102,15 @@ def fresh_location(spark: SparkSession, label: str) -> Location:
     return Location(spark, shared) / f"{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> Location:
+    """A new, empty folder in the shared folder, which is removed when the application ends."""
+    folder = fresh_location(spark, label)
+    file_system, path = folder._open()
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once into a scratch table in the shared folder and read them from there.
 

@@ -7,15 +7,26 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billwright.llm import byte_pairs, jaccard, licences, main_text, mixing, quality, token_files, toxicity
+from billwright.llm import (
+    byte_pairs,
+    jaccard,
+    licences,
+    main_text,
+    mixing,
+    quality,
+    rule_ensemble,
+    search,
+    token_files,
+    toxicity,
+)
 from billwright.llm.corpus import read_table
-from billwright.sources.storage import fresh_location
+from billwright.sources.storage import fresh_location, scratch_folder
 
 MIX = mixing.Recipe(weights=(5, 2, 1), volume=1.0, max_epochs=3)
 
 
 def statement(name: str) -> str:
-    """What the named query computes, stated plainly in DuckDB's SQL over a view ``documents`` with unique ids."""
+    """What the named query computes, stated plainly in DuckDB's SQL over views of the tables, with unique ids."""
     return (files(__package__) / "sql" / f"{name}.sql").read_text("utf-8")
 
 
@@ -89,3 +100,25 @@ def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
     """Mix the sources with the weights 5, 2, 1 in turn, and say how many words the mix takes of each document."""
     return mixing.Mix(read_table(spark, source, "documents"), MIX).report().drop("shards")
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Learn quality rules from the labels that are not held out, and score every document."""
+    docs = read_table(spark, source, "documents")
+    ensemble = rule_ensemble.train_rule_ensemble(docs, training_labels(spark, source))
+    return rule_ensemble.score_quality(docs, ensemble).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+        "main_fault",
+    )
+
+
+def benchmark_search(spark: SparkSession, source: str) -> DataFrame:
+    """Index all documents, and find the twenty that are most like each benchmark item, which may have leaked."""
+    docs, items = read_table(spark, source, "documents"), read_table(spark, source, "benchmark")
+    index = search.write_index(docs, scratch_folder(spark, "index").path)
+    queries = items.selectExpr("item_id AS query_id", "text")
+    found = search.search(index, docs, queries, top=20, ranking=search.Bm25(k1_tenths=12, b_percent=25))
+    return found.withColumnRenamed("query_id", "item_id")

@@ -29,44 +29,57 @@ class Location:
     def __str__(self) -> str:
         return self.path
 
-    def _open(self):
+    def hadoop(self) -> tuple:
+        """The Hadoop file system and path."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def parent(self) -> "Location":
+        file_system, path = self.hadoop()
+        return Location(self.spark, file_system.makeQualified(path).getParent().toString())
+
     @property
     def pattern(self) -> str:
         """The path as a wildcard pattern that matches only itself."""
         return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", self.path)
 
+    def address(self) -> tuple[str, str]:
+        """The scheme with its authority, and the escaped absolute path."""
+        file_system, path = self.hadoop()
+        address = file_system.makeQualified(path).toUri()
+        return f"{address.getScheme()}://{address.getAuthority() or ''}", quote(address.getPath())
+
     def arrow_uri(self) -> str:
         """The absolute address under which tasks can open this with Arrow's file systems."""
-        file_system, path = self._open()
-        address = file_system.makeQualified(path).toUri()
-        scheme = re.sub(r"^s3[an]$", "s3", address.getScheme())
-        return f"{scheme}://{address.getAuthority() or ''}{quote(address.getPath())}"
+        return re.sub(r"^s3[an]:", "s3:", "".join(self.address()))
 
     def exists(self) -> bool:
-        file_system, path = self._open()
+        file_system, path = self.hadoop()
         return file_system.exists(path)
 
     def is_folder(self) -> bool:
-        file_system, path = self._open()
+        file_system, path = self.hadoop()
         return file_system.isDirectory(path)
 
     def size(self) -> int:
         """Bytes in the file, or in all files below the folder."""
-        file_system, path = self._open()
+        file_system, path = self.hadoop()
         return file_system.getContentSummary(path).getLength()
 
     def child_names(self) -> list[str]:
         """Names of the entries of the folder; none if it does not exist."""
-        file_system, path = self._open()
+        file_system, path = self.hadoop()
         entries = file_system.listStatus(path) if file_system.exists(path) else []
         return [entry.getPath().getName() for entry in entries]
 
     def write_text(self, text: str) -> None:
         """Create a small file, and any folders above it. Fails if the file exists."""
-        file_system, path = self._open()
+        file_system, path = self.hadoop()
         with closing(file_system.create(path, False)) as stream:
             stream.write(text.encode())
 
@@ -74,7 +87,7 @@ class Location:
         self.write_text("")
 
     def read_text(self) -> str:
-        file_system, path = self._open()
+        file_system, path = self.hadoop()
         with closing(file_system.open(path)) as stream:
             return stream.readAllBytes().decode()
 
@@ -105,7 +118,7 @@ def fresh_location(spark: SparkSession, label: str) -> Location:
 def scratch_folder(spark: SparkSession, label: str) -> Location:
     """A new, empty folder in the shared folder, which is removed when the application ends."""
     folder = fresh_location(spark, label)
-    file_system, path = folder._open()
+    file_system, path = folder.hadoop()
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return folder
@@ -119,7 +132,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     table = fresh_location(rows.sparkSession, "scratch")
     rows.write.parquet(table.path, partitionBy=list(partition_by) or None)
-    file_system, path = table._open()
+    file_system, path = table.hadoop()
     file_system.deleteOnExit(path)
     return table.read_parquet(rows.schema)
 

@@ -1,13 +1,11 @@
 """Amounts as invoices print them, and exact arithmetic on them."""
 
-import decimal
 import unicodedata
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from billwright.functions.columns import ColumnOrName, as_column
+from billwright.functions.columns import ColumnOrName, as_column, let
 from billwright.functions.text import WHITE_SPACE, matches
 
 AMOUNT = "decimal(18,4)"
@@ -18,6 +16,10 @@ _BARE_AMOUNT = r"\A[0-9]{1,9}(?:\.[0-9]{1,4})?\z"
 _ANY_NUMBER = r"\A\d+(?:\.\d+)?\z"
 _SHORT_NUMBER = r"\A[0-9]{1,12}(?:\.[0-9]{1,6})?\z"
 
+# Numbers too wide for a decimal are multiplied in limbs of this many digits.
+_LIMB_DIGITS = 4
+_LIMB = 10**_LIMB_DIGITS
+
 # The decimal digits of all other scripts, and their values.
 _OTHER_DIGITS = "".join(filter(str.isdecimal, map(chr, range(0x80, 0x20000))))
 _OTHER_DIGIT_VALUES = "".join(str(unicodedata.decimal(digit)) for digit in _OTHER_DIGITS)
@@ -43,6 +45,46 @@ def exact_sum(amount: ColumnOrName) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast(SUM)
 
 
+def _in_limbs(number: Column) -> Column:
+    """The ``limbs`` of a number, lowest first, and how many of them, at least one, are its ``fraction``."""
+    whole, fraction = (F.split_part(number, F.lit("."), F.lit(part)) for part in (1, 2))
+    fraction_limbs = (F.length(fraction) / _LIMB_DIGITS).cast("int") + 1
+    digits = ascii_digits(F.concat(whole, F.rpad(fraction, fraction_limbs * _LIMB_DIGITS, "0")))
+    backwards = F.regexp_extract_all(F.reverse(digits), F.lit(f".{{1,{_LIMB_DIGITS}}}"), 0)
+    limbs = F.transform(backwards, lambda limb: F.reverse(limb).cast("long"))
+    return F.struct(limbs.alias("limbs"), fraction_limbs.alias("fraction"))
+
+
+def _wide_product(left: Column, right: Column) -> Column:
+    """The product to two places of numbers of any width, by long multiplication."""
+
+    def multiplied(pair: Column) -> Column:
+        one, other, fraction = pair[0].limbs, pair[1].limbs, pair[0].fraction + pair[1].fraction
+
+        def write_limb(state: Column, place: Column) -> Column:
+            half_a_cent = F.when(place == fraction - 1, _LIMB // 200).otherwise(0)
+            own_places = F.sequence(F.greatest(place - F.size(other), F.lit(0)), F.least(place, F.size(one) - 1))
+            total = F.aggregate(
+                own_places,
+                state.carry + half_a_cent,
+                lambda so_far, own: so_far + one[own] * F.coalesce(F.get(other, place - own), F.lit(0)),
+            )
+            return let(total, lambda summed: F.struct(
+                F.call_function("div", summed, F.lit(_LIMB)).alias("carry"),
+                F.concat(F.lpad((summed % _LIMB).cast("string"), _LIMB_DIGITS, "0"), state.digits).alias("digits"),
+            ))
+
+        def with_point(state: Column) -> Column:
+            whole = F.length(state.digits) - fraction * _LIMB_DIGITS
+            written = F.concat_ws(".", F.left(state.digits, whole), F.substr(state.digits, whole + 1, F.lit(2)))
+            return F.regexp_replace(written, r"\A0+(?=[0-9])", "")
+
+        places = F.sequence(F.lit(0), F.size(one) + F.size(other) - 1)
+        return F.aggregate(places, F.expr("named_struct('carry', 0L, 'digits', '')"), write_limb, with_point)
+
+    return let(F.transform(F.array(left, right), _in_limbs), multiplied)
+
+
 def rounded_product(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The exact product of two unsigned numbers given as text, to two places with halves going up.
 
@@ -53,16 +95,5 @@ def rounded_product(left: ColumnOrName, right: ColumnOrName) -> Column:
     in_decimal = F.round(left.try_cast("decimal(18,6)") * right.try_cast("decimal(18,6)"), 2).cast("string")
     are_short = matches(left, _SHORT_NUMBER) & matches(right, _SHORT_NUMBER)
     are_numbers = matches(left, _ANY_NUMBER) & matches(right, _ANY_NUMBER)
-    wide_pair = F.when(~are_short & are_numbers, F.concat_ws(" ", left, right))
-    product = F.when(are_short, in_decimal).otherwise(F.arrow_udf(_wide_products, "string")(wide_pair))
+    product = F.when(are_short, in_decimal).when(are_numbers, _wide_product(left, right))
     return F.regexp_replace(product, r"0\z", "")
-
-
-def _wide_products(pairs: pa.Array) -> pa.Array:
-    """Products to two places for the rare pairs that no decimal column holds; all other rows arrive as nulls."""
-    exact = decimal.Context(decimal.MAX_PREC, decimal.ROUND_HALF_UP, decimal.MIN_EMIN, decimal.MAX_EMAX)
-
-    def product(pair: str) -> str:
-        return f"{exact.quantize(exact.multiply(*map(decimal.Decimal, pair.split())), decimal.Decimal('0.01')):f}"
-
-    return pa.array([pair and product(pair) for pair in pairs.to_numpy(zero_copy_only=False)], pa.string())

@@ -80,6 +80,7 @@ def test_products_are_exact_at_any_width(spark):
         return rng.choice([whole, f"{whole}.{fraction}"])
 
     pairs = [("3", "15.00"), ("1", "2.675"), ("0", "0.0"), *[(number(), number()) for _ in range(1000)]]
+    pairs += [("9" * 20, "9" * 24 + ".995"), ("0" * 13 + "1", "9999.995"), ("1" + "0" * 13, "0." + "0" * 15 + "5")]
     assert evaluate(spark, rounded_product, pairs) == [product_text(*pair) for pair in pairs]
     assert evaluate(spark, rounded_product, pairs[:3] + [("", "1.5")]) == ["45.0", "2.68", "0.0", None]
 

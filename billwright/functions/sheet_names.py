@@ -10,6 +10,7 @@ from billwright.functions.text import find_all, matches, non_empty, truncate
 FORBIDDEN_CHARACTERS = "[]:*?/\\"
 MAX_LENGTH = 31
 DEFAULT_NAME = "Sheet1"
+ITEMS_SUFFIX = "_Items"
 
 
 def legal_sheet_name(name: ColumnOrName) -> Column:
@@ -18,6 +19,16 @@ def legal_sheet_name(name: ColumnOrName) -> Column:
     return F.coalesce(non_empty(cut), F.lit(DEFAULT_NAME))
 
 
+def numbered_name(name: ColumnOrName, number: Column) -> Column:
+    """'Name_3' for the number 3, and the name itself for 0."""
+    return F.concat_ws("_", name, F.nullif(number, F.lit(0)).cast("string"))
+
+
+def without_endings(name: ColumnOrName) -> Column:
+    """The name without the numbers and '_Items' at its end."""
+    return F.regexp_replace(name, rf"(?:_[0-9]+|{ITEMS_SUFFIX})+\z", "")
+
+
 def folder_sheet_name(folder: ColumnOrName) -> Column:
     """A folder's name as a sheet name: apostrophes go, and a long one ends in '...'."""
     shortened = truncate(F.translate(folder, "'", ""), MAX_LENGTH, "...", keep=MAX_LENGTH - len("..."))

@@ -7,19 +7,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billwright.errors import JobError
-from billwright.functions.sheet_names import legal_sheet_name
+from billwright.functions.sheet_names import ITEMS_SUFFIX, legal_sheet_name, numbered_name, without_endings
+from billwright.operators import sheet_numbers
 from billwright.operators.grouping import join_summary, number_rows, union_all
 from billwright.schemas import INVOICE_FIELDS
 from billwright.sources.storage import materialize
 
-_ITEMS_SUFFIX = "_Items"
+# A family in which more sheets than this take turns is named by many tasks.
+TURNS_PER_TASK = 100_000
+
 # Names can clash only within a *family*: those of one workbook that are equal once their '_1' and
 # '_Items' endings are removed.
 _FAMILY = ["workbook_id", "family"]
 _NAME = ["workbook_id", "clean_name"]
 
 
-def _claim_names(sheets: DataFrame) -> DataFrame:
+def _claim_in_one_task(sheets: DataFrame) -> DataFrame:
     """Add ``summary_sheet`` and ``items_sheet``: each sheet in turn takes the first free numbered name.
 
     What is free depends on the family's earlier choices. Families are spread over the tasks, and a
@@ -43,7 +46,7 @@ def _claim_names(sheets: DataFrame) -> DataFrame:
                 if (sheet["workbook_id"], sheet["family"]) != current_family:
                     current_family, last_suffix = (sheet["workbook_id"], sheet["family"]), {}
                 summaries.append(claim(sheet["clean_name"]))
-                details.append(claim(summaries[-1] + _ITEMS_SUFFIX) if sheet["has_items"] else None)
+                details.append(claim(summaries[-1] + ITEMS_SUFFIX) if sheet["has_items"] else None)
             named = batch.append_column("summary_sheet", pa.array(summaries, pa.string()))
             yield named.append_column("items_sheet", pa.array(details, pa.string()))
 
@@ -51,9 +54,18 @@ def _claim_names(sheets: DataFrame) -> DataFrame:
     return in_order.mapInArrow(claim_in_order, f"{sheets.schema.toDDL()}, summary_sheet string, items_sheet string")
 
 
+def _claim_names(sheets: DataFrame, turns_per_task: int) -> DataFrame:
+    """Let the sheets of each family take turns: in one task if they are few enough, and else spread over many."""
+    crowded = sheets.groupBy(_FAMILY).count().where(F.col("count") > turns_per_task)
+    if crowded.isEmpty():
+        return _claim_in_one_task(sheets)
+    few, many = (join_summary(sheets, crowded, _FAMILY, how) for how in ("left_anti", "left_semi"))
+    return union_all(_claim_in_one_task(few), sheet_numbers.claim_names(materialize(many)))
+
+
 def _with_suffix(sheets: DataFrame, suffix: Column) -> DataFrame:
-    summary = F.concat_ws("_", "clean_name", F.nullif(suffix, F.lit(0)).cast("string"))
-    items = F.when(F.col("has_items"), F.concat(summary, F.lit(_ITEMS_SUFFIX)))
+    summary = numbered_name("clean_name", suffix)
+    items = F.when(F.col("has_items"), F.concat(summary, F.lit(ITEMS_SUFFIX)))
     return sheets.withColumns({"summary_sheet": summary, "items_sheet": items})
 
 
@@ -75,13 +87,13 @@ def _tangled_families(sheets: DataFrame) -> DataFrame:
     )
 
 
-def name_sheets(records: DataFrame) -> DataFrame:
+def name_sheets(records: DataFrame, turns_per_task: int = TURNS_PER_TASK) -> DataFrame:
     """One row per sheet as typed, with legal names that are unique in its workbook.
 
     Sheets are named in the order of their first records, each directly followed by its detail sheet if
     it has items. Equal names are numbered by many tasks. Only where that gives a name twice, as for 'A',
     'A' and 'A_1', do sheets take turns, and of each name only the first few: once its suffixes have passed
-    every typed number, its later sheets just count on.
+    every typed number, its later sheets just count on. ``turns_per_task`` does not change the result.
     """
     typed = (
         records.groupBy("workbook_id", "sheet_name")
@@ -90,13 +102,13 @@ def name_sheets(records: DataFrame) -> DataFrame:
             F.expr("any(exists(invoice.items, item -> item IS NOT NULL)) AS has_items"),
         )
         .withColumn("clean_name", legal_sheet_name("sheet_name"))
-        .withColumn("family", F.regexp_replace("clean_name", rf"(?:_[0-9]+|{_ITEMS_SUFFIX})+\z", ""))
+        .withColumn("family", without_endings("clean_name"))
     )
     numbered = number_rows(typed, _NAME, ["first_record_id"], "earlier")
     sheets = materialize(join_summary(numbered, _tangled_families(numbered), _FAMILY, "left"))
     # A detail sheet can ask for a name that ends in '_Items' at any time.
-    takes_turn = F.expr(f"reach IS NOT NULL AND (earlier <= reach OR endswith(clean_name, '{_ITEMS_SUFFIX}'))")
-    claimed = materialize(_claim_names(sheets.where(takes_turn)))
+    takes_turn = F.expr(f"reach IS NOT NULL AND (earlier <= reach OR endswith(clean_name, '{ITEMS_SUFFIX}'))")
+    claimed = materialize(_claim_names(sheets.where(takes_turn), turns_per_task))
     suffix = F.expr("coalesce(try_cast(substr(summary_sheet, length(clean_name) + 2) AS bigint), 0)")
     skips = claimed.groupBy(_NAME).agg(F.max(suffix - F.col("earlier")).alias("skipped"))
     others = join_summary(sheets.where(~takes_turn), skips, _NAME, "left")

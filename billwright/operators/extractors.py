@@ -1,26 +1,25 @@
 """A chain of extractors, in which each file goes to the first one that gets lines out of it."""
 
-import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billwright.operators.grouping import union_all
+from billwright.operators.isolation import SECONDS_PER_FILE, Isolated, ReaderLost
 from billwright.schemas import STANDARD_COLUMNS, ddl
 from billwright.sources.storage import materialize
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Extractor:
     """``extract`` turns files into lines with at least ``file_id``, ``line_no`` and ``invoice_number``.
 
-    It is given only the files that pass ``handles``, a column or SQL condition.
+    It is given only the files that pass ``handles``, a column or SQL condition. A row with an ``error`` is no
+    line, but says why the extractor failed on that file.
     """
 
     name: str
@@ -28,48 +27,70 @@ class Extractor:
     handles: Column | str = "true"
 
 
+class Routing(NamedTuple):
+    """``files`` says which extractor settled each file, and ``errors`` lists every failure on the way."""
+
+    files: DataFrame
+    errors: DataFrame
+
+
 def per_file_extractor(
-    name: str, read: Callable[[dict[str, Any]], Iterable[Mapping[str, Any]]], handles: Column | str = "true"
+    name: str,
+    read: Callable[[dict[str, Any]], Iterable[Mapping[str, Any]]],
+    handles: Column | str = "true",
+    seconds_per_file: float | None = SECONDS_PER_FILE,
 ) -> Extractor:
     """An extractor from a function that takes one file's row and gives its lines as standard columns.
 
-    A file on which the function fails gives no lines and is left to the next extractor.
+    The function runs in a child process of the task, or with None for ``seconds_per_file`` in the task itself. A
+    file on which it raises, passes that deadline or ends its process gives no lines and goes to the next extractor.
     """
-    schema = pa.schema({"file_id": pa.int64(), "line_no": pa.int32(), **dict.fromkeys(STANDARD_COLUMNS, pa.string())})
+    texts = (*STANDARD_COLUMNS, "error")
+    schema = pa.schema({"file_id": pa.int64(), "line_no": pa.int32(), **dict.fromkeys(texts, pa.string())})
 
-    def lines_of(file: dict[str, Any]) -> list[dict[str, Any]]:
+    def lines_of(file: dict[str, Any]) -> Iterator[list[dict[str, Any]]]:
         try:
-            lines = [{key: str(value) for key, value in line.items() if value is not None} for line in read(file)]
+            yield [
+                {"line_no": number, **{key: str(line[key]) for key in STANDARD_COLUMNS if line.get(key) is not None}}
+                for number, line in enumerate(read(file), 1)
+            ]
         except Exception as error:
-            log.warning("Extractor %s failed on file %s: %r", name, file["file_id"], error)
-            return []
-        return [{**line, "file_id": file["file_id"], "line_no": number} for number, line in enumerate(lines, 1)]
+            yield [{"error": repr(error)}]
+
+    def rows_of(file: dict[str, Any], reader: Isolated) -> list[dict[str, Any]]:
+        try:
+            (rows,) = reader(file)
+        except ReaderLost as error:
+            rows = [{"error": repr(error)}]
+        return [{**row, "file_id": file["file_id"]} for row in rows]
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist([line for file in batch.to_pylist() for line in lines_of(file)], schema)
+        with Isolated(lines_of, seconds_per_file) as reader:
+            for batch in batches:
+                rows = [row for file in batch.to_pylist() for row in rows_of(file, reader)]
+                yield pa.RecordBatch.from_pylist(rows, schema)
 
-    line_schema = ddl({"file_id": "bigint", "line_no": "int", **dict.fromkeys(STANDARD_COLUMNS, "string")})
+    line_schema = ddl({"file_id": "bigint", "line_no": "int", **dict.fromkeys(texts, "string")})
     return Extractor(name, lambda files: files.mapInArrow(read_files, line_schema), handles)
 
 
-def first_working(files: DataFrame, chain: Sequence[Extractor]) -> DataFrame:
+def first_working(files: DataFrame, chain: Sequence[Extractor]) -> Routing:
     """Per file: the first ``extractor`` that yields lines, their number and their first invoice number.
 
     An extractor never sees a file that an earlier one has settled.
     """
-    settled, remaining = [], files
+    summaries, remaining = [], files
     for extractor in chain:
-        summary = materialize(
-            extractor.extract(remaining.where(extractor.handles))
-            .groupBy("file_id")
-            .agg(
-                F.lit(extractor.name).alias("extractor"),
-                F.count("*").cast("int").alias("line_count"),
-                F.expr("min_by(invoice_number, if(invoice_number != '', line_no, NULL)) AS invoice_number"),
-            )
-        )
-        settled.append(summary)
-        remaining = remaining.join(summary, "file_id", "left_anti")
+        rows = extractor.extract(remaining.where(extractor.handles))
+        error = F.col("error") if "error" in rows.columns else F.expr("string(NULL)")
+        summaries.append(materialize(rows.groupBy("file_id").agg(
+            F.lit(extractor.name).alias("extractor"),
+            F.count_if(error.isNull()).cast("int").alias("line_count"),
+            F.expr("min_by(invoice_number, if(invoice_number != '', line_no, NULL)) AS invoice_number"),
+            F.min(error).alias("error"),
+        )))
+        remaining = remaining.join(summaries[-1].where("line_count > 0"), "file_id", "left_anti")
+    tried = union_all(*summaries)
     unread = remaining.selectExpr("file_id", "'none' AS extractor", "0 AS line_count", "string(NULL) AS invoice_number")
-    return union_all(*settled, unread)
+    errors = tried.where("error IS NOT NULL").select("file_id", "extractor", "error")
+    return Routing(union_all(tried.where("line_count > 0").drop("error"), unread), errors)

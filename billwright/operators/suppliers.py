@@ -1,7 +1,8 @@
 """Telling an invoice's supplier from its file name, its text or the uploader's hint.
 
-The rules travel inside the plan as one constant array, so classifying is a projection: no join of
-files with rules, no shuffle, and a plan of the same shape for any number of rules.
+A list of rules travels inside the plan as one constant array, so classifying is a projection without a
+join or a shuffle. A table of rules, which may be of any size, is joined through `rule_index`, and each file
+then tries only its own few candidates in the same way.
 """
 
 import re
@@ -14,13 +15,20 @@ from pyspark.sql import functions as F
 from billwright.functions import paths
 from billwright.functions.columns import ColumnOrName, constant, let
 from billwright.functions.text import regex
-from billwright.operators.grouping import computed_once, union_all
+from billwright.operators.grouping import computed_once, join_summary, union_all
+from billwright.operators.rule_index import with_candidates
 from billwright.schemas import UNKNOWN_SUPPLIER
-from billwright.settings import SupplierRule
+from billwright.settings import SupplierRule, SupplierRules
+from billwright.sources.storage import materialize
 
 MIN_LENGTH_FOR_TYPOS = 5
 
 _RULE_FIELDS = "rule_id bigint, supplier_type string, pattern string"
+_PLAIN = "A-Za-z0-9 @&',/_-"
+# The start of a pattern up to its first group or class, and what there is not one plain character that must occur.
+_ESCAPE, _REPEAT = r"\\[bBdDsSwW\p{Punct}]", r"[?*+]|\{[0-9,]*+\}"
+_SIMPLE_START = rf"\A(?:[{_PLAIN}]|[.^:#\P{{ASCII}}]|{_ESCAPE}|{_REPEAT})*+"
+_NOT_LITERAL = rf"{_ESCAPE}|{_REPEAT}|.(?=[?*{{])|[^{_PLAIN}]"
 # Letters that match an ASCII letter when case is ignored, but do not lower-case to it.
 _ASCII_LOOKALIKES = {
     "i\N{COMBINING DOT ABOVE}": "i",
@@ -41,31 +49,53 @@ def _comparable_name() -> Column:
     return F.replace(F.lower(paths.file_name()), F.lit(" "), F.lit("_"))
 
 
-def _first_name_rule(rules: Sequence[SupplierRule]) -> Column:
-    name_rules = constant(_rules_for(rules, "name"), f"array<struct<{_RULE_FIELDS}>>")
+def _rule_rows(rules: DataFrame, applies_to: str) -> DataFrame:
+    return rules.where(F.col("applies_to") == applies_to).select("rule_id", "supplier_type", "pattern")
+
+
+def _with_name_rule(files: DataFrame, rules: SupplierRules) -> DataFrame:
+    """Add ``_rule``: the first one whose pattern occurs in the file name of ``path``, or null."""
+    if isinstance(rules, DataFrame):
+        listed = _rule_rows(rules, "name").selectExpr("struct(*) AS rule", "array(pattern) AS literals")
+        files, candidates = with_candidates(files, _comparable_name(), listed, "_rule"), F.col("_rule")
+    else:
+        candidates = constant(_rules_for(rules, "name"), f"array<struct<{_RULE_FIELDS}>>")
 
     def first_in(name: Column) -> Column:
-        return F.get(F.filter(name_rules, lambda rule: F.contains(name, rule["pattern"])), 0)
+        return F.get(F.filter(candidates, lambda rule: F.contains(name, rule["pattern"])), 0)
 
-    return let(_comparable_name(), first_in)
+    return files.withColumn("_rule", let(_comparable_name(), first_in))
 
 
-def supplier_by_name(rules: Sequence[SupplierRule]) -> Column:
-    """The supplier of the first rule whose pattern occurs in the file name of ``path``, else 'unknown'."""
-    return _or_unknown(_first_name_rule(rules)["supplier_type"])
+def with_name_supplier(files: DataFrame, rules: SupplierRules) -> DataFrame:
+    """Add the ``supplier_type`` of the first rule whose pattern occurs in the file name of ``path``, else 'unknown'."""
+    return _with_name_rule(files, rules).withColumn("supplier_type", _or_unknown("_rule.supplier_type")).drop("_rule")
 
 
-def classify_by_name(files: DataFrame, rules: Sequence[SupplierRule]) -> DataFrame:
+def classify_by_name(files: DataFrame, rules: SupplierRules) -> DataFrame:
     """Each file's ``supplier_type`` by its name, and the ``rule_id`` that decided."""
-    matched = files.select("file_id", _first_name_rule(rules).alias("rule"))
-    return matched.select("file_id", _or_unknown("rule.supplier_type").alias("supplier_type"), "rule.rule_id")
+    matched = _with_name_rule(files, rules)
+    return matched.select("file_id", _or_unknown("_rule.supplier_type").alias("supplier_type"), "_rule.rule_id")
 
 
 def required_start(pattern: str) -> str:
     """Plain lower-case text with which every match of the pattern begins; '' if there is none."""
     if "|" in pattern:
         return ""
-    return re.match(r"(?:[A-Za-z0-9 @&',/_-](?![?*{]))*", pattern).group().lower()
+    return re.match(rf"(?:[{_PLAIN}](?![?*{{]))*", pattern).group().lower()
+
+
+def required_literals(pattern: ColumnOrName) -> Column:
+    """Runs of plain lower-case text that every match of the pattern contains; some may be ''."""
+    simple = F.when(F.contains(pattern, F.lit("|")), "").otherwise(F.regexp_extract(pattern, _SIMPLE_START, 0))
+    return F.transform(F.split(simple, _NOT_LITERAL), lambda literal: F.lower(literal))
+
+
+def _lowered(text: ColumnOrName) -> Column:
+    lowered = F.lower(text)
+    for lookalike, letter in _ASCII_LOOKALIKES.items():
+        lowered = F.replace(lowered, F.lit(lookalike), F.lit(letter))
+    return lowered
 
 
 def _content_hits(text: ColumnOrName, rules: Sequence[SupplierRule]) -> Column:
@@ -83,9 +113,6 @@ def _content_hits(text: ColumnOrName, rules: Sequence[SupplierRule]) -> Column:
             "seniority": -first_rule_ids.setdefault(rule["supplier_type"], rule["rule_id"]),
         })
     content_rules = constant(prepared, f"array<struct<{_RULE_FIELDS}, place int, start string, seniority bigint>>")
-    lowered = F.lower(text)
-    for lookalike, letter in _ASCII_LOOKALIKES.items():
-        lowered = F.replace(lowered, F.lit(lookalike), F.lit(letter))
 
     def matches_rule(place: Column, low: int, high: int) -> Column:
         """A binary choice among literal patterns, each of which a task compiles only once."""
@@ -99,7 +126,22 @@ def _content_hits(text: ColumnOrName, rules: Sequence[SupplierRule]) -> Column:
             content_rules, lambda rule: F.contains(plain, rule["start"]) & matches_rule(rule["place"], 0, len(prepared))
         )
 
-    return F.when(F.octet_length(text) > 0, let(lowered, hits_in))
+    return F.when(F.octet_length(text) > 0, let(_lowered(text), hits_in))
+
+
+def _with_content_hits(texts: DataFrame, rules: SupplierRules) -> DataFrame:
+    """Add ``_hits``: the content rules that match ``text``, each with its supplier's ``seniority``."""
+    if not isinstance(rules, DataFrame):
+        return texts.withColumn("_hits", _content_hits("text", rules))
+    rows = _rule_rows(rules, "content")
+    seniorities = rows.groupBy("supplier_type").agg((-F.min("rule_id")).alias("seniority"))
+    listed = join_summary(rows, seniorities, ["supplier_type"]).select(
+        F.struct(*rows.columns, "seniority").alias("rule"), required_literals("pattern").alias("literals")
+    )
+    flags = F.lit(regex("", ignore_case=True))
+    hits = F.filter("_hits", lambda rule: F.rlike("text", F.concat(flags, rule["pattern"])))
+    candidates = with_candidates(texts, _lowered("text"), listed, "_hits")
+    return candidates.withColumn("_hits", F.when(F.octet_length("text") > 0, hits))
 
 
 def _leader(hits: Column) -> Column:
@@ -112,20 +154,21 @@ def _leader(hits: Column) -> Column:
     return F.array_max(F.transform(hits, standing))
 
 
-def with_content_supplier(texts: DataFrame, rules: Sequence[SupplierRule]) -> DataFrame:
+def with_content_supplier(texts: DataFrame, rules: SupplierRules) -> DataFrame:
     """Add the ``supplier_type`` whose rules match ``text`` best, and their number as ``score``."""
-    return texts.withColumn("_leader", let(_content_hits("text", rules), _leader)).withColumns({
+    return _with_content_hits(texts, rules).withColumn("_leader", let("_hits", _leader)).withColumns({
         "supplier_type": _or_unknown("_leader.supplier_type"),
         "score": F.expr("coalesce(_leader.score, 0)"),
-    }).drop("_leader")
+    }).drop("_hits", "_leader")
 
 
-def resolve(documents: DataFrame, rules: Sequence[SupplierRule]) -> DataFrame:
+def resolve(documents: DataFrame, rules: SupplierRules) -> DataFrame:
     """Settle each supplier by hint, else name, else content, and flag where name and content disagree."""
     opinions = (
         with_content_supplier(documents, rules)
         .withColumnRenamed("supplier_type", "by_content")
-        .withColumn("by_name", supplier_by_name(rules))
+        .transform(with_name_supplier, rules)
+        .withColumnRenamed("supplier_type", "by_name")
     )
     hint, by_name, by_content = F.col("supplier_hint"), F.col("by_name"), F.col("by_content")
     hinted, named, recognized = hint != "", by_name != UNKNOWN_SUPPLIER, by_content != UNKNOWN_SUPPLIER
@@ -139,14 +182,17 @@ def resolve(documents: DataFrame, rules: Sequence[SupplierRule]) -> DataFrame:
     )
 
 
-def rule_hits(texts: DataFrame, rules: Sequence[SupplierRule]) -> DataFrame:
+def rule_hits(texts: DataFrame, rules: SupplierRules) -> DataFrame:
     """Per content rule: the texts it matches, those only it matches, and those its supplier loses."""
-    scored = texts.select(_content_hits("text", rules).alias("hits"))
+    scored = _with_content_hits(texts, rules).selectExpr("_hits AS hits")
     judged = computed_once(scored.select("hits", _leader(F.col("hits"))["supplier_type"].alias("winner")))
     found = judged.selectExpr("inline(hits)", "winner", "size(hits) AS hit_total")
-    listed = constant(_rules_for(rules, "content"), f"array<struct<{_RULE_FIELDS}>>")
     # One extra row per rule, which counts for nothing, keeps the rules that never match.
-    every_rule = texts.sparkSession.range(1, numPartitions=1).select(F.inline(listed))
+    if isinstance(rules, DataFrame):
+        every_rule = _rule_rows(rules, "content")
+    else:
+        listed = constant(_rules_for(rules, "content"), f"array<struct<{_RULE_FIELDS}>>")
+        every_rule = texts.sparkSession.range(1, numPartitions=1).select(F.inline(listed))
     return union_all(found, every_rule).groupBy("rule_id", "supplier_type").agg(
         F.expr("count(winner) AS hit_count"),
         F.expr("count_if(hit_total = 1) AS sole_count"),
@@ -154,17 +200,28 @@ def rule_hits(texts: DataFrame, rules: Sequence[SupplierRule]) -> DataFrame:
     )
 
 
-def misspelled_names(files: DataFrame, rules: Sequence[SupplierRule]) -> DataFrame:
+def misspelled_names(files: DataFrame, rules: SupplierRules) -> DataFrame:
     """Files that no name rule matches, but that miss one by a single typing error."""
-    prepared = []
-    for rule in _rules_for(rules, "name"):
-        pattern = rule["pattern"]
-        if len(pattern) >= MIN_LENGTH_FOR_TYPOS:
-            middle = len(pattern) // 2
-            widths = [len(pattern) - 1, len(pattern), len(pattern) + 1]
-            prepared.append({**rule, "halves": [pattern[:middle], pattern[middle:]], "widths": widths})
-    long_rules = constant(prepared, f"array<struct<{_RULE_FIELDS}, halves array<string>, widths array<int>>>")
+
+    def with_halves(rule: Column) -> Column:
+        pattern, length = rule["pattern"], F.length(rule["pattern"])
+        middle = F.shiftright(length, 1)
+        halves = F.array(F.left(pattern, middle), F.substr(pattern, middle + 1))
+        return rule.withField("halves", halves).withField("widths", F.sequence(length - 1, length + 1))
+
+    def is_long(rule: Column) -> Column:
+        return F.length(rule["pattern"]) >= MIN_LENGTH_FOR_TYPOS
+
     name = F.col("name")
+    unmatched = _with_name_rule(files, rules).where("_rule IS NULL").select("file_id", _comparable_name().alias("name"))
+    if isinstance(rules, DataFrame):
+        rows = _rule_rows(rules, "name").selectExpr("struct(*) AS rule").where(is_long(F.col("rule")))
+        halved = rows.select(with_halves(F.col("rule")).alias("rule")).selectExpr("*", "explode(rule.halves) AS half")
+        listed = halved.selectExpr("rule", "array(half) AS literals")
+        unmatched, long_rules = with_candidates(materialize(unmatched), name, listed, "rules"), F.col("rules")
+    else:
+        listed = constant(_rules_for(rules, "name"), f"array<struct<{_RULE_FIELDS}>>")
+        long_rules = F.transform(F.filter(listed, is_long), with_halves)
 
     def nearly_matches(rule: Column) -> Column:
         def near_at(start: Column) -> Column:

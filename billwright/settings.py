@@ -2,13 +2,14 @@
 
 The rule tables are small and do not grow with the invoices, so jobs load them once, behind a size
 check, and put them into their plans as constants. No invoice row is shuffled to meet a setting.
+Only supplier rules may be too many for that; they then stay a table, and are joined through an index.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billwright.errors import InputError
@@ -26,6 +27,10 @@ class SupplierRule:
     pattern: str
 
 
+# A list, or a table with the same columns.
+SupplierRules = Sequence[SupplierRule] | DataFrame
+
+
 @dataclass(frozen=True)
 class SupplierTemplate:
     """What to tell the model about a supplier's invoices and which columns to keep from them."""
@@ -59,7 +64,7 @@ class FieldPattern:
 class SupplierSettings:
     """All that a conversion needs to know about suppliers; ``notes`` explain columns to the model."""
 
-    rules: Sequence[SupplierRule]
+    rules: SupplierRules
     templates: Sequence[SupplierTemplate]
     notes: Mapping[str, str]
 

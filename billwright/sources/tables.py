@@ -13,36 +13,51 @@ from pyspark.sql import functions as F
 from billwright.errors import InputError
 from billwright.functions.columns import constant
 from billwright.schemas import TABLES, ddl
-from billwright.settings import FieldPattern, HeadingMapping, SupplierRule, SupplierSettings, SupplierTemplate
+from billwright.settings import (
+    FieldPattern,
+    HeadingMapping,
+    SupplierRule,
+    SupplierRules,
+    SupplierSettings,
+    SupplierTemplate,
+)
 from billwright.sources.outputs import OutputFolder, Version
 from billwright.sources.storage import Location
 
 MAX_SETTING_ROWS = 20_000
+MAX_RULES_IN_PLAN = 2000
 PARSING_TASKS_SETTING = "spark.billwright.parsingTasks"
 _BYTES_PER_SCAN_TASK = 128 * 2**20
 
 
+def _filled(name: str, rows: list[Row]) -> list[Row]:
+    unfilled = [column for column in TABLES[name] if any(row[column] is None for row in rows)]
+    if unfilled:
+        raise InputError(f"The input table '{name}' lacks values in the column(s): {', '.join(unfilled)}.")
+    return rows
+
+
 class Tables:
     """Opens the tables of one input folder, as they are now, and says plainly what is missing."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._folder = Location(spark, folder)
+        self.folder = Location(spark, folder)
         self._opened: dict[str, DataFrame] = {}
 
     @cached_property
     def _versions(self) -> list[Version]:
-        return list(OutputFolder(self.spark, self._folder.path).versions())
+        return list(OutputFolder(self.spark, self.folder.path).versions())
 
     def find(self, name: str) -> Location | None:
         """Where the table is, if the folder has it."""
-        places = (*(version.location / name for version in self._versions), self._folder / f"{name}.parquet")
+        places = (*(version.location / name for version in self._versions), self.folder / f"{name}.parquet")
         return next((place for place in places if place.exists()), None)
 
     def _locate(self, name: str) -> Location:
         table = self.find(name)
         if table is None:
-            raise InputError(f"The input table '{name}' was not found at {self._folder}/{name}.parquet.")
+            raise InputError(f"The input table '{name}' was not found at {self.folder}/{name}.parquet.")
         return table
 
     def add_missing(self, tables: Mapping[str, Sequence[dict]]) -> None:
@@ -50,19 +65,29 @@ class Tables:
         for name, rows in tables.items():
             if self.find(name) is None:
                 listed = F.inline(constant(rows, f"array<struct<{ddl(TABLES[name])}>>"))
-                self.spark.range(1, numPartitions=1).select(listed).write.parquet(f"{self._folder}/{name}.parquet")
+                self.spark.range(1, numPartitions=1).select(listed).write.parquet(f"{self.folder}/{name}.parquet")
 
-    def read(self, name: str) -> DataFrame:
-        """The table with its declared columns."""
+    def stored(self, name: str) -> DataFrame:
+        """Any table of the folder, with all its columns."""
         if name not in self._opened:
-            rows = self._locate(name).read_parquet()
-            declared, found = list(TABLES[name]), rows.columns
-            missing = [column for column in declared if column not in found]
-            if missing:
-                raise InputError(f"The input table '{name}' lacks the column(s): {', '.join(missing)}.")
-            self._opened[name] = rows if found == declared else rows.select(declared)
+            self._opened[name] = self._locate(name).read_parquet()
         return self._opened[name]
 
+    def read(self, name: str) -> DataFrame:
+        """An input table with its declared columns."""
+        rows = self.stored(name)
+        declared, found = list(TABLES[name]), rows.columns
+        missing = [column for column in declared if column not in found]
+        if missing:
+            raise InputError(f"The input table '{name}' lacks the column(s): {', '.join(missing)}.")
+        return rows if found == declared else rows.select(declared)
+
+    def file_digests(self) -> DataFrame | None:
+        """``file_id`` and ``digest`` of the files, if they were loaded from a tree and so can change."""
+        if self.find("invoice_files") is None or "digest" not in self.stored("invoice_files").columns:
+            return None
+        return self.stored("invoice_files").select("file_id", "digest")
+
     def tasks_for(self, name: str) -> int:
         """How many tasks the table's size calls for; at least one per core."""
         return max(self._locate(name).size() // _BYTES_PER_SCAN_TASK, self.spark.sparkContext.defaultParallelism)
@@ -92,17 +117,23 @@ class Tables:
         reader = self.spark.readStream.schema(ddl(TABLES[name]))
         return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d").parquet(pattern)
 
+    def _setting_table(self, name: str) -> DataFrame:
+        return self._locate(name).read_parquet(ddl(TABLES[name]))
+
     def _settings(self, name: str) -> list[Row]:
-        rows = self._locate(name).read_parquet(ddl(TABLES[name])).take(MAX_SETTING_ROWS + 1)
+        rows = self._setting_table(name).take(MAX_SETTING_ROWS + 1)
         if len(rows) > MAX_SETTING_ROWS:
             raise InputError(f"'{name}' holds settings and may have at most {MAX_SETTING_ROWS} rows.")
-        unfilled = [column for column in TABLES[name] if any(row[column] is None for row in rows)]
-        if unfilled:
-            raise InputError(f"The input table '{name}' lacks values in the column(s): {', '.join(unfilled)}.")
-        return rows
-
-    def supplier_rules(self) -> list[SupplierRule]:
-        return [SupplierRule(*row) for row in self._settings("supplier_rules")]
+        return _filled(name, rows)
+
+    def supplier_rules(self) -> SupplierRules:
+        """The rules as a list, or as a table if they are too many to travel in a plan."""
+        name = "supplier_rules"
+        table = self._setting_table(name)
+        if len(rows := table.take(MAX_RULES_IN_PLAN + 1)) <= MAX_RULES_IN_PLAN:
+            return [SupplierRule(*row) for row in _filled(name, rows)]
+        _filled(name, table.where(" OR ".join(f"{column} IS NULL" for column in TABLES[name])).take(1))
+        return table
 
     def supplier_templates(self) -> list[SupplierTemplate]:
         return [SupplierTemplate(*row) for row in self._settings("supplier_templates")]

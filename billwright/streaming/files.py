@@ -8,6 +8,7 @@ from billwright.functions.datetimes import MICROS_PER_SECOND, SECONDS_PER_DAY, u
 from billwright.operators.rule_items import parse_invoices
 from billwright.parser_rules import DEFAULT_RULES, ParserRules
 from billwright.sources.outputs import output_location
+from billwright.sources.partitioned_table import Partitioning
 from billwright.sources.tables import Tables
 from billwright.streaming.runner import BATCH_BYTES, append_to_table, keep_aggregate
 
@@ -44,7 +45,8 @@ def stream_folder_arrivals(
         F.expr("sum(coalesce(length(text), 0)) AS text_chars"),
     )
     partitions = state_partitions or tables.tasks_for("invoice_files")
-    return keep_aggregate(counts, ["top_folder", "day"], home, "arrivals", partitions)
+    by_month = Partitioning("month", "year(day) * 100 + month(day)")
+    return keep_aggregate(counts, ["top_folder", "day"], home, "arrivals", by_month, partitions)
 
 
 def stream_file_name_winners(
@@ -62,4 +64,5 @@ def stream_file_name_winners(
     )
     winners = holders.selectExpr("file_name", "holder.file_id", "holder.path", "file_count - 1 AS displaced_count")
     partitions = state_partitions or tables.tasks_for("invoice_files")
-    return keep_aggregate(winners, ["file_name"], home, "winners", partitions)
+    by_name = Partitioning.by_hash("file_name", partitions)
+    return keep_aggregate(winners, ["file_name"], home, "winners", by_name, partitions)

@@ -1,31 +1,39 @@
 """Streams over the model's replies as they arrive."""
 
 from functools import partial
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from billwright.functions.datetimes import MICROS_PER_SECOND
+from billwright.functions.datetimes import MICROS_PER_SECOND, SECONDS_PER_DAY
 from billwright.operators import csv_replies, documents
 from billwright.operators.grouping import drop_copies, join_summary, union_all
-from billwright.operators.suppliers import supplier_by_name
+from billwright.operators.suppliers import with_name_supplier
 from billwright.schemas import STANDARD_COLUMNS, ddl
-from billwright.sources.merge_table import Buckets, MergeTable, newest_wins
 from billwright.sources.outputs import output_location
+from billwright.sources.partitioned_table import PartitionedTable, Partitioning, newest_wins
 from billwright.sources.storage import Location, materialize
 from billwright.sources.tables import Tables
 from billwright.streaming.runner import BATCH_BYTES, for_each_batch
 
 _CALL = ["file_id", "reply_id"]
 _REPLY = "file_id bigint, reply_id bigint, replied_at timestamp"
+_FILES_PER_RANGE = 1024
 
 
-def unusable_replies(spark: SparkSession, output: str) -> MergeTable:
+def _file_ranges(count: int) -> Partitioning:
+    """Files that arrive together mostly have neighbouring ids, and then fall into few partitions."""
+    return Partitioning.by_range("file_id", _FILES_PER_RANGE, count)
+
+
+def unusable_replies(spark: SparkSession, output: str) -> PartitionedTable:
     """The side table in which ``stream_reply_lines`` keeps the replies that it could not read."""
     schema = StructType.fromDDL(f"{_REPLY}, status string, reply string")
     path = (Location(spark, output) / "unusable_replies").path
-    return MergeTable(spark, path, schema, lambda replies: drop_copies(replies, _CALL), Buckets("file_id"))
+    by_time = Partitioning("four_weeks", f"unix_seconds(replied_at) DIV {28 * SECONDS_PER_DAY}")
+    return PartitionedTable(spark, path, schema, lambda replies: drop_copies(replies, _CALL), by_time)
 
 
 def stream_reply_lines(
@@ -34,17 +42,20 @@ def stream_reply_lines(
     """Keep the conformed lines current as replies arrive: a newer reply replaces all of its file's lines.
 
     A reply is stored as one row that holds its lines. That is how a newer reply without any lines still
-    displaces the older ones, whichever of them comes first.
+    displaces the older ones, whichever of them comes first. Where files are loaded from a tree, the row also has
+    its file's digest, and gives lines only for as long as the file has that digest.
     """
     tables, home = Tables(spark, source), output_location(spark, output)
     templates = tables.supplier_templates()
+    arriving = tables.stream("csv_replies", batch_bytes).where("reply IS NOT NULL").drop("call_error")
     with_text = documents.files_with_text(tables.read("invoice_files"), tables.read("page_reads"))
-    files = materialize(with_text.select("file_id", supplier_by_name(tables.supplier_rules()).alias("supplier_type")))
-    values = ddl(dict.fromkeys(STANDARD_COLUMNS, "string"))
-    schema = StructType.fromDDL(f"{_REPLY}, supplier_type string, lines array<struct<line_no int, {values}>>")
-    newest = newest_wins(["file_id"], "replied_at", "reply_id")
-    buckets = Buckets("file_id", tables.tasks_for("csv_replies"))
-    stored = MergeTable(spark, (home / "lines").path, schema, newest, buckets)
+    files, digests = with_name_supplier(with_text, tables.supplier_rules()).drop("path"), tables.file_digests()
+    files = materialize(files.withColumn("digest", F.lit("")) if digests is None else files.join(digests, "file_id"))
+    line = f"struct<line_no int, {ddl(dict.fromkeys(STANDARD_COLUMNS, 'string'))}>"
+    schema = StructType.fromDDL(f"{_REPLY}, digest string, supplier_type string, lines array<{line}>")
+    newest = newest_wins(["file_id", "digest"], "replied_at", "reply_id")
+    ranges = _file_ranges(tables.tasks_for("csv_replies"))
+    stored = PartitionedTable(spark, (home / "lines").path, schema, newest, ranges)
     unusable = unusable_replies(spark, home.path)
 
     def store(replies: DataFrame) -> None:
@@ -53,8 +64,11 @@ def stream_reply_lines(
         unusable.merge(parsed.where("status != 'ok'"))
         stored.merge(csv_replies.with_conformed_lines(parsed.hint("merge").join(files, "file_id"), templates))
 
-    for_each_batch(tables.stream("csv_replies", batch_bytes).where("reply IS NOT NULL").drop("call_error"), home, store)
-    lines = stored.read().selectExpr("file_id", "reply_id", "supplier_type", "inline(lines)")
+    # A job that publishes the replies anew puts them in another folder, which is another stream.
+    progress = home / "progress" / f"{crc32(tables.find('csv_replies').path.encode()):08x}"
+    for_each_batch(arriving, progress, store)
+    current = stored.read() if digests is None else stored.read().join(files, ["file_id", "digest"], "left_semi")
+    lines = current.selectExpr("file_id", "reply_id", "supplier_type", "inline(lines)")
     return lines.selectExpr("file_id", "line_no", "reply_id", "supplier_type", *STANDARD_COLUMNS)
 
 
@@ -95,8 +109,8 @@ def stream_reply_matching(
         replies.selectExpr("file_id", "struct(unix_micros(replied_at) AS replied, reply_id) AS answer"),
     )
     resolve = partial(match_events, patience=patience_seconds * MICROS_PER_SECOND)
-    buckets = Buckets("file_id", tables.tasks_for("invoice_files"))
-    matches = MergeTable(spark, (home / "matches").path, events.schema, resolve, buckets)
+    ranges = _file_ranges(tables.tasks_for("invoice_files"))
+    matches = PartitionedTable(spark, (home / "matches").path, events.schema, resolve, ranges)
     for_each_batch(events, home, matches.merge)
     return matches.read().where("landed IS NOT NULL").selectExpr(
         "file_id",

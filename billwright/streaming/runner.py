@@ -5,8 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from billwright.sources.merge_table import Buckets, MergeTable, newest_wins
-from billwright.sources.storage import Location, empty_table
+from billwright.sources.partitioned_table import PartitionedTable, Partitioning, newest_wins
+from billwright.sources.storage import Location, empty_table, materialize
 
 # A backlog is worked off in batches of this many input bytes, so a stop loses one batch at most.
 BATCH_BYTES = 64 * 2**30
@@ -49,10 +49,9 @@ def append_to_table(rows: DataFrame, home: Location, name: str) -> DataFrame:
 
 
 def keep_aggregate(
-    totals: DataFrame, keys: Sequence[str], home: Location, name: str, state_partitions: int
+    totals: DataFrame, keys: Sequence[str], home: Location, name: str, by: Partitioning, state_partitions: int
 ) -> DataFrame:
-    """Store a streaming aggregate, writing only the keys that a batch changed, and return the table."""
-    buckets = Buckets(keys[0], state_partitions)
-    table = MergeTable(home.spark, (home / name).path, totals.schema, newest_wins(keys), buckets)
-    for_each_batch(totals, home, table.merge, "update", state_partitions)
+    """Store a streaming aggregate, rewriting only the partitions that a batch changed, and return the table."""
+    table = PartitionedTable(home.spark, (home / name).path, totals.schema, newest_wins(keys), by)
+    for_each_batch(totals, home, lambda changed: table.merge(materialize(changed)), "update", state_partitions)
     return table.read()

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from billwright.functions.numbers import exact_sum
 from billwright.operators import archive
 from billwright.operators.grouping import union_all
-from billwright.sources.merge_table import DOCUMENT_RANGES, MergeTable
 from billwright.sources.outputs import Version, output_location
+from billwright.sources.partitioned_table import DOCUMENT_RANGES, PartitionedTable
 from billwright.sources.tables import Tables
 from billwright.streaming.runner import BATCH_BYTES, for_each_batch
 
@@ -22,23 +22,21 @@ def _totals_of(lines: DataFrame) -> DataFrame:
     )
 
 
-def _stored_totals(lines: MergeTable) -> DataFrame:
+def _stored_totals(lines: PartitionedTable) -> DataFrame:
     newest = next(lines.folder.versions(), None)
     return _totals_of(lines.read()) if newest is None else newest.read(_TOTALS)
 
 
-def _totals_with(batch: DataFrame, lines: MergeTable) -> DataFrame:
-    """Take back what the batch's documents counted for so far, and add what they count for now.
+def _updated_totals(stored: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Take back what the rewritten partitions counted for so far, and add what they count for now.
 
-    A batch that comes again after a crash leaves its documents as they are, and so changes no total.
+    A batch that comes again after a crash leaves its partitions as they are, and so changes no total.
     """
-    before = lines.read(keys=batch.select("doc_id").distinct())
-    after = archive.current_lines(batch.unionByName(before))
     taken_back = _totals_of(before).selectExpr(
         "supplier_type", "-line_count AS line_count", "-document_count AS document_count", "-net AS net"
     )
     totals = (
-        union_all(_stored_totals(lines), taken_back, _totals_of(after))
+        union_all(stored, taken_back, _totals_of(after))
         .groupBy("supplier_type")
         .agg(
             F.sum("line_count").alias("line_count"),
@@ -55,15 +53,15 @@ def stream_supplier_totals(
     """Keep running totals per supplier as lines arrive, taking back what a re-extraction replaces.
 
     Each batch's lines and the new ``totals`` are published in one step, in the folder ``ledger``.
-    A batch reads only those ranges of the ledger that hold its documents.
+    A batch reads and rewrites only those ranges of the ledger that hold its documents.
     """
     home = output_location(spark, output)
     arriving = Tables(spark, source).stream("extracted_lines", batch_bytes)
     typed = arriving.select(*archive.LINE_KEY, *archive.typed_columns("supplier_type", "invoice_value"))
-    lines = MergeTable(spark, (home / "ledger").path, typed.schema, archive.current_lines, DOCUMENT_RANGES)
+    lines = PartitionedTable(spark, (home / "ledger").path, typed.schema, archive.current_lines, DOCUMENT_RANGES)
 
-    def write_totals(version: Version, batch: DataFrame) -> None:
-        version.write_table(_TOTALS, _totals_with(batch, lines))
+    def write_totals(version: Version, before: DataFrame, after: DataFrame) -> None:
+        version.write_table(_TOTALS, _updated_totals(_stored_totals(lines), before, after))
 
     for_each_batch(typed, home, lambda batch: lines.merge(batch, beside=write_totals))
     return _stored_totals(lines)

@@ -18,8 +18,8 @@ from billwright.errors import InputError, JobError, NothingToExport
 from billwright.jobs import JOBS
 from billwright.operators.archive import current_lines
 from billwright.schemas import STANDARD_COLUMNS
-from billwright.sources.merge_table import Buckets, MergeTable
 from billwright.sources.outputs import ALL_INVOICES, INFO, NOTHING_EXTRACTED, OutputFolder, publish
+from billwright.sources.partitioned_table import PartitionedTable, Partitioning
 from billwright.sources.spreadsheets import write_spreadsheets
 from billwright.sources.storage import Location, fresh_location, materialize
 from tests import odd_tables
@@ -211,21 +211,24 @@ def test_reports_read_the_published_typed_lines(spark, made, tmp_path):
         assert_same_rows(JOBS[name](spark, str(tmp_path)), made.sql(name))
 
 
-def test_merges_can_repeat_fail_and_be_compacted(spark, tmp_path):
+def test_merges_can_repeat_fail_and_change_the_partitioning(spark, tmp_path):
     def lines(*keys):
         return spark.createDataFrame(list(keys), "doc_id bigint, run_no int, line_no int")
 
     first, second = lines((1, 1, 1), (1, 1, 2), (2, 5, 1), (3, 1, 1)), lines((1, 2, 1), (2, 4, 9), (3, 1, 2), (3, 1, 2))
-    table = MergeTable(spark, str(tmp_path), first.schema, current_lines, Buckets("doc_id", 2), compact_at=2.5)
+    table, finer = (
+        PartitionedTable(spark, str(tmp_path), first.schema, current_lines, Partitioning.by_range("doc_id", span))
+        for span in (2, 1)
+    )
     assert table.read().isEmpty()
     table.merge(first)
     with pytest.raises(Exception, match="stopped"):
         table.merge(second.where("line_no < 9 OR raise_error('stopped') IS NULL"))
     assert sorted(table.read().collect()) == sorted(first.collect())
-    for batch in (second, first, second, first):
-        table.merge(batch)
+    for writer, batch in [(table, second), (table, first), (finer, lines((1, 1, 7))), *[(table, lines())] * 2]:
+        writer.merge(batch)
         assert sorted(table.read().collect()) == [(1, 2, 1), (2, 5, 1), (3, 1, 1), (3, 1, 2)]
-    assert sum(version.has("compacted") for version in table.folder.versions()) == 1
+    assert len(table.replaced_folders()) == 2 + 2 + 2 + 3
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
@@ -252,9 +255,9 @@ def test_missing_inputs_are_named(spark, tmp_path):
 
 
 def test_oversized_settings_are_refused(spark, made, monkeypatch):
-    monkeypatch.setattr("billwright.sources.tables.MAX_SETTING_ROWS", 3)
-    with pytest.raises(InputError, match="at most 3 rows"):
-        JOBS["supplier_by_content"](spark, made.folder)
+    monkeypatch.setattr("billwright.sources.tables.MAX_SETTING_ROWS", 2)
+    with pytest.raises(InputError, match="at most 2 rows"):
+        JOBS["conform_reply_lines"](spark, made.folder)
 
 
 def test_command_line(spark, made, tmp_path, capsys, monkeypatch):

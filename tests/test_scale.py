@@ -4,15 +4,16 @@ import random
 import re
 from collections import Counter
 from contextlib import contextmanager
+from functools import partial
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from billwright.jobs import JOBS
-from billwright.operators import archive, graphs, grouping, prices, spelling, workbooks
+from billwright.operators import archive, graphs, grouping, prices, sheet_numbers, spelling, workbooks
 from billwright.operators.rule_items import parse_invoices
-from billwright.sources.merge_table import Buckets, MergeTable
+from billwright.sources.partitioned_table import PartitionedTable, Partitioning
 from billwright.sources.tables import PARSING_TASKS_SETTING, Tables
 from tests import odd_tables
 from tests.brute_force.archive import assign_sheet_names, nearest_common_spellings
@@ -48,9 +49,9 @@ def frame_of(spark, rows, *columns):
     return spark.createDataFrame(pa.table(list(map(list, zip(*rows, strict=True))), columns))
 
 
-def test_rule_parser_needs_no_shuffle_and_runs_each_pattern_once(spark, made):
+def test_rule_parser_needs_no_shuffle_or_python_and_runs_each_pattern_once(spark, made):
     plan = plan_of(parse_invoices(Tables(spark, made.folder).read("invoice_files")))
-    assert "Exchange" not in plan and re.findall(r"\w*Python \[\w+", plan) == ["ArrowEvalPython [_wide_products"]
+    assert "Exchange" not in plan and "Python" not in plan
     assert [plan.count(label) for label in ("ephone", "Balance Due", "QUANTITY")] == [1, 1, 1]
     assert "ReadSchema: struct<file_id:bigint,text:string>" in plan
 
@@ -116,13 +117,34 @@ def test_large_families_of_sheet_names_are_named_by_many_tasks(spark, tmp_path,
         for n, (workbook, name) in enumerate(rng.sample(typed, len(typed)))
     ]
     dataset = Dataset(write_tables(tmp_path, sheet_records=records))
-    claim, in_turn = workbooks._claim_names, []
-    monkeypatch.setattr(workbooks, "_claim_names", lambda sheets: in_turn.append(sheets) or claim(sheets))
+    claim, in_turn = workbooks._claim_in_one_task, []
+    monkeypatch.setattr(workbooks, "_claim_in_one_task", lambda sheets: in_turn.append(sheets) or claim(sheets))
     named = workbooks.name_sheets(Tables(spark, dataset.folder).read("sheet_records"))
     assert_same_rows(named, assign_sheet_names(dataset))
     assert in_turn[0].where("workbook_id = 1").count() == 7
 
 
+def test_tangled_names_are_the_same_when_no_task_sees_a_whole_family(spark, tmp_path, monkeypatch):
+    rng = random.Random(9)
+    endings = ["", "", "_1", "_2", "_3", "_0", "_02", "_Items"]
+    tangled = [(n % 6, "A" + "".join(rng.choices(endings, k=2)) + "?" * n) for n in range(400)]
+    # Two typed numbers for each sheet that counts up, so that the count keeps running into them.
+    racing = [(6, "B" + "?" * n if n % 3 == 0 else f"B_{n - n // 3}") for n in range(900)]
+    shuffled = [(7, "C" + "?" * n) for n in range(300)] + [(7, f"C_{n}") for n in rng.sample(range(1, 900), 400)]
+    typed = [*tangled, *racing, *rng.sample(shuffled, 700), (7, "C_" + "9" * 25), (8, "D"), (8, "D?"), (8, "D_1")]
+    records = [
+        {"record_id": n, "workbook_id": workbook, "sheet_name": name, "invoice": {"items": [{}] * rng.randint(0, 1)}}
+        for n, (workbook, name) in enumerate(typed)
+    ]
+    dataset, passes, correct = Dataset(write_tables(tmp_path, sheet_records=records)), [], sheet_numbers._corrected
+    monkeypatch.setattr(sheet_numbers, "claim_names", partial(sheet_numbers.claim_names, numbers_per_slice=8))
+    monkeypatch.setattr(sheet_numbers, "_corrected", lambda *tables: passes.append(1) or correct(*tables))
+    named = workbooks.name_sheets(Tables(spark, dataset.folder).read("sheet_records"), turns_per_task=3)
+    assert_same_rows(named, assign_sheet_names(dataset))
+    # The longest queue has some ninety slices, and would take as many passes if they went one after another.
+    assert 0 < len(passes) <= 12
+
+
 @pytest.mark.parametrize("name", ["unit_price_outliers", "cheapest_recent_supplier"])
 def test_price_reports_parse_the_archive_once(spark, made, monkeypatch, name):
     store, plans = prices.materialize, []
@@ -140,24 +162,20 @@ def test_texts_are_shuffled_for_parsing_only_on_request(spark, made):
         spark.conf.unset(PARSING_TASKS_SETTING)
 
 
-def test_small_batches_read_and_write_a_small_part_of_a_large_table(spark, tmp_path):
+def test_small_batch_reads_and_rewrites_only_its_partition(spark, tmp_path):
     def lines(ids, run_no):
         return ids.selectExpr("id AS doc_id", f"{run_no} AS run_no", "1 AS line_no", "md5(string(id)) AS value")
 
-    def stored_bytes():
-        return sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
-
-    everything, one = lines(spark.range(100_000), 1), spark.range(7, 8)
-    buckets = Buckets("doc_id", 4096, span=5000)
-    table = MergeTable(spark, str(tmp_path), everything.schema, archive.current_lines, buckets)
+    everything, touched = lines(spark.range(100_000), 1), []
+    by_range = Partitioning.by_range("doc_id", 5000)
+    table = PartitionedTable(spark, str(tmp_path), everything.schema, archive.current_lines, by_range)
     table.merge(everything)
-    whole = stored_bytes()
-    for run_no in range(2, 8):
-        table.merge(lines(one, run_no))
-    assert stored_bytes() < 1.01 * whole and len(table.read().inputFiles()) <= 20 + 3
-    looked_up = table.read(keys=one.toDF("doc_id"))
-    assert [row.run_no for row in looked_up.collect()] == [7]
-    assert len({file.split("/")[-2] for file in looked_up.inputFiles()}) == 1
+    whole = set(table.read().inputFiles())
+    for run_no in (2, 3):
+        table.merge(lines(spark.range(7, 8), run_no), lambda _, *sides: touched.extend(s.count() for s in sides))
+    files = set(table.read().inputFiles())
+    assert touched == [5000] * 4 and len(files) == len(whole) == 20 and len(files - whole) == 1
+    assert dict(table.read().groupBy("run_no").count().collect()) == {1: 99_999, 3: 1}
 
 
 def test_median_is_exact_across_price_bands(spark):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from billwright.jobs import JOBS
-from billwright.sources.merge_table import MergeTable
+from billwright.sources.partitioned_table import PartitionedTable
 from billwright.streaming.replies import match_events, unusable_replies
 from tests import odd_tables
 from tests.brute_force.replies import read_csv
@@ -24,14 +24,14 @@ ONE_FILE_PER_BATCH = 1
 
 def crash_after_second_merge(monkeypatch):
     """The rows are stored, but the stream never learns that its batch is done."""
-    merge, done = MergeTable.merge, []
+    merge, done = PartitionedTable.merge, []
 
     def merge_then_crash(table, *arguments, **options):
         done.append(merge(table, *arguments, **options))
         if len(done) == 2:
             raise InterruptedError("crash")
 
-    monkeypatch.setattr(MergeTable, "merge", merge_then_crash)
+    monkeypatch.setattr(PartitionedTable, "merge", merge_then_crash)
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)

@@ -50,6 +50,13 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def make_tree(root, files):
+    for path, content in files.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content)
+    return root
+
+
 class Dataset:
     """An input folder whose tables are also at hand as lists of rows and through SQL."""
 
@@ -64,11 +71,14 @@ class Dataset:
         return rows
 
     def sql(self, name):
+        return self.rows(statement(name))
+
+    def rows(self, query):
         with duckdb.connect() as connection:
             for table in TABLES:
                 path = Path(self.folder) / f"{table}.parquet"
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-            result = connection.execute(statement(name))
+            result = connection.execute(query)
             columns = [column[0] for column in result.description]
             return [dict(zip(columns, row, strict=True)) for row in result.fetchall()]
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billwright.functions import paths
@@ -11,24 +11,23 @@ from billwright.functions.text import non_empty, strip
 from billwright.operators import csv_replies, documents
 from billwright.operators.grouping import first_per_key, join_summary, union_all
 from billwright.operators.replies import call_history, current_replies, with_current_reply
-from billwright.operators.suppliers import supplier_by_name
-from billwright.settings import SupplierRule, SupplierTemplate
+from billwright.operators.suppliers import with_name_supplier
+from billwright.settings import SupplierRules, SupplierTemplate
 from billwright.sources.storage import materialize
 
 SHEET_LINEAGE = ("sheet_name", "supplier_type", "source_file")
 
 
-def answered_files(files: DataFrame, pages: DataFrame, calls: DataFrame, rules: Sequence[SupplierRule]) -> DataFrame:
+def answered_files(files: DataFrame, pages: DataFrame, calls: DataFrame, rules: SupplierRules) -> DataFrame:
     """Each file that has a text and a usable current reply, with that reply parsed.
 
     The supplier comes from the file name. Lines are still packed in one row per file, so that
     choosing between files moves few rows.
     """
-    answered = with_current_reply(documents.files_with_text(files, pages), calls)
+    answered = with_current_reply(with_name_supplier(documents.files_with_text(files, pages), rules), calls)
     return csv_replies.usable(csv_replies.parse(answered)).withColumns({
         "top_folder": paths.top_folder(),
         "source_file": paths.file_name(),
-        "supplier_type": supplier_by_name(rules),
     })
 
 
@@ -95,51 +94,23 @@ def file_outcomes(files: DataFrame, pages: DataFrame, calls: DataFrame) -> DataF
     )
 
 
-def parsed_parts(answers: DataFrame) -> DataFrame:
-    """The parsed CSV answers for the parts of texts, each with the number of ``lines_before`` it in its file."""
-    earlier = Window.partitionBy("file_id").orderBy("part_no").rowsBetween(Window.unboundedPreceding, -1)
-    parsed = csv_replies.parse(answers.select("file_id", "part_no", "verdict", "call_error", "reply")).drop("reply")
-    return materialize(parsed.withColumn("lines_before", F.coalesce(F.sum(F.size("records")).over(earlier), F.lit(0))))
-
-
-def joined_parts(answers: DataFrame) -> DataFrame:
-    """One CSV answer per file: its latest usable call, with the records of all its parts in order as the ``reply``.
-
-    If a part has failed, that call stands for the file, so no invoice is converted in part. A part without
-    items is no failure, and the answer for a text of one part stays as it is.
-    """
-    long_files = answers.where("part_no = 2").select("file_id")
-    parts = csv_replies.parse(answers.join(long_files, "file_id", "left_semi"))
-    is_ok = F.col("verdict") == "ok"
-    precedence = F.expr("struct(reply IS NULL, verdict NOT IN ('ok', 'no_items'), verdict = 'ok', replied_at, part_no)")
-    gathered = parts.groupBy("file_id").agg(
-        F.max_by(F.struct(*answers.columns), precedence).alias("call"),
-        F.sort_array(F.collect_list(F.when(is_ok, F.struct("part_no", "header", "records")))).alias("tables"),
-    )
-    reply = F.when(is_ok, csv_replies.joined_csv(F.col("tables"))).otherwise(F.col("reply"))
-    joined = gathered.select("call.*", "tables").withColumn("reply", reply).drop("tables")
-    return materialize(union_all(answers.join(long_files, "file_id", "left_anti"), joined))
-
-
-def part_outcomes(files: DataFrame, parts: DataFrame, read_errors: DataFrame) -> DataFrame:
-    """For every listed file its ``outcome``, a ``detail`` of what failed, and its ``line_count``.
+def answer_outcomes(files: DataFrame, parsed: DataFrame, read_errors: DataFrame, conflicts: DataFrame) -> DataFrame:
+    """For every listed file its ``outcome``, a ``detail`` of what failed, its ``line_count`` and its ``conflicts``.
 
     The outcome is the file's ``skip_reason``, 'no_text', 'no_reply', 'bad_reply', 'no_items', 'overwritten' by a
-    file of the same name, or 'converted'. One failed part fails the file, so no invoice is converted in part.
+    file of the same name, or 'converted'. ``conflicts`` names the columns on which the parts of a long text disagree.
     """
-    failed = F.expr("verdict NOT IN ('ok', 'no_items')")
-    answered = parts.groupBy("file_id").agg(
-        F.sum(F.size("records")).alias("line_count"),
-        F.min(F.when(failed, F.struct("part_no", "verdict", "call_error"))).alias("fault"),
-    )
+    answered = parsed.selectExpr("file_id", "verdict", "call_error", "size(records) AS line_count")
+    disputed = conflicts.groupBy("file_id").agg(F.sort_array(F.collect_set("column_name")).alias("conflicts"))
     failure = (
-        F.when(F.isnull("line_count"), "no_text")
-        .when(F.col("fault.verdict") == "no_reply", "no_reply")
-        .when(F.isnotnull("fault"), "bad_reply")
-        .when(F.col("line_count") == 0, "no_items")
+        F.when(F.isnull("verdict"), "no_text")
+        .when(F.col("verdict").isin("no_reply", "no_items"), F.col("verdict"))
+        .when(F.col("verdict") != "ok", "bad_reply")
     )
+    fault = F.expr("if(verdict IN ('ok', 'no_items'), NULL, coalesce(call_error, verdict))")
     staged = materialize(
         files.join(answered, "file_id", "left")
+        .join(disputed, "file_id", "left")
         .join(read_errors.groupBy("file_id").agg(F.min("error").alias("read_error")), "file_id", "left")
         .select(
             "file_id",
@@ -147,7 +118,8 @@ def part_outcomes(files: DataFrame, parts: DataFrame, read_errors: DataFrame) ->
             paths.file_name().alias("source_file"),
             "line_count",
             F.coalesce("skip_reason", failure).alias("failure"),
-            F.coalesce("fault.call_error", "fault.verdict", "read_error").alias("detail"),
+            F.coalesce(fault, "read_error").alias("detail"),
+            F.coalesce("conflicts", F.array()).alias("conflicts"),
         )
     )
     winners = last_of_each_name(staged.where("failure IS NULL")).selectExpr("source_file", "file_id AS winner_id")
@@ -157,20 +129,19 @@ def part_outcomes(files: DataFrame, parts: DataFrame, read_errors: DataFrame) ->
         "coalesce(failure, if(winner_id = file_id, 'converted', 'overwritten')) AS outcome",
         "detail",
         "if(failure IS NULL, line_count, 0) AS line_count",
+        "conflicts",
     )
 
 
-def lines_of_parts(
-    outcomes: DataFrame, parts: DataFrame, rules: Sequence[SupplierRule], templates: Sequence[SupplierTemplate]
+def converted_lines(
+    outcomes: DataFrame, parsed: DataFrame, rules: SupplierRules, templates: Sequence[SupplierTemplate]
 ) -> DataFrame:
-    """The conformed lines of the converted files, numbered across their parts, with their supplier's sheet."""
-    files = (
-        outcomes.where("outcome = 'converted'")
-        .select("file_id", paths.file_name().alias("source_file"), supplier_by_name(rules).alias("supplier_type"))
-        .withColumn("sheet_name", supplier_title("supplier_type"))
-    )
-    lines = csv_replies.conform(parts.hint("merge").join(files, "file_id"), templates, [*SHEET_LINEAGE, "lines_before"])
-    return lines.withColumn("line_no", F.expr("int(lines_before + line_no)")).drop("lines_before")
+    """The conformed lines of the converted files, with their supplier's sheet and balanced by it."""
+    files = with_name_supplier(outcomes.where("outcome = 'converted'").select("file_id", "path"), rules).withColumns({
+        "source_file": paths.file_name(), "sheet_name": supplier_title("supplier_type"),
+    })
+    balanced = parsed.hint("merge").join(files, "file_id").hint("rebalance", "sheet_name")
+    return csv_replies.conform(balanced, templates, SHEET_LINEAGE)
 
 
 def agreement(model_lines: DataFrame, rule_lines: DataFrame) -> DataFrame:

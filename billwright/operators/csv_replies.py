@@ -59,40 +59,32 @@ def _comparable_headings(header: ColumnOrName = "header") -> Column:
     return F.transform(header, lambda heading: F.lower(strip(heading)))
 
 
-def _column_keys(table: Column) -> Column:
-    """Each comparable heading with its count so far, which tells repeated headings apart."""
+def key_of(name: Column, earlier: Column | int = 0) -> Column:
+    """The key of the column with that heading, in lower case, after so many others with the same."""
+    return F.concat_ws(":", F.lit(earlier).cast("string"), name)
+
+
+def column_keys() -> Column:
+    """The key of each column of a parsed reply. Keys match the columns of replies with different headers."""
 
     def numbered(names: Column) -> Column:
         def key(name: Column, place: Column) -> Column:
-            earlier = F.filter(F.slice(names, 1, place), lambda other: other == name)
-            return F.concat_ws(":", F.size(earlier).cast("string"), name)
+            return key_of(name, F.size(F.filter(F.slice(names, 1, place), lambda other: other == name)))
 
         return F.transform(names, key)
 
-    return let(_comparable_headings(table.header), numbered)
-
-
-def joined_csv(tables: Column) -> Column:
-    """One CSV text from an array of ``header`` and ``records``, with the columns matched by their headings."""
-    keys, headings = F.flatten(F.transform(tables, _column_keys)), F.flatten(tables.header)
-
-    def lines(columns: Column) -> Column:
-        def rearranged(rows: Column, own_keys: Column) -> Column:
-            def written(places: Column) -> Column:
-                return F.transform(rows, lambda row: csv_text.csv_record(F.transform(places, lambda i: F.get(row, i))))
-
-            return let(let(own_keys, lambda own: F.transform(columns, lambda key: _place(own, key))), written)
-
-        def records(table: Column) -> Column:
-            return rearranged(F.transform(table.records, csv_text.csv_fields), _column_keys(table))
+    return let(_comparable_headings(), numbered)
 
-        return F.concat(rearranged(F.array(headings), keys), F.flatten(F.transform(tables, records)))
 
-    return F.array_join(let(F.array_distinct(keys), lines), "\n")
+def keyed_records(parsed: DataFrame, *keep: str) -> DataFrame:
+    """One row per record: the kept columns, ``line_no``, and ``cells``, which maps column keys to fields."""
+    records = _explode_records(parsed.withColumn("keys", column_keys()), *keep, "keys")
+    return records.select(*keep, "line_no", F.expr("map_from_entries(arrays_zip(keys, fields)) AS cells"))
 
 
-def _place(keys: Column, key: Column) -> Column:
-    return F.array_position(keys, key).cast("int") - 1
+def cell(name: str) -> Column:
+    """A keyed record's field under the first heading of that name; null if there is none."""
+    return F.col("cells")[key_of(F.lit(name))]
 
 
 def names_standard_column() -> Column:

@@ -8,14 +8,25 @@ from pyspark.sql import functions as F
 from billwright.errors import NothingToExport
 from billwright.functions import paths
 from billwright.functions.sheet_names import title_case
-from billwright.operators import archive, conversion, csv_replies, documents, json_replies, suppliers, verification
+from billwright.operators import (
+    archive,
+    conversion,
+    csv_replies,
+    documents,
+    headers,
+    json_replies,
+    suppliers,
+    verification,
+)
 from billwright.operators.conform import PostProcessor, post_process
 from billwright.operators.extractors import Extractor, first_working
 from billwright.operators.grouping import union_all
 from billwright.operators.replies import with_current_reply
 from billwright.operators.rule_items import parse_invoices
 from billwright.plans.inputs import answered, model_lines
+from billwright.schemas import INVOICE_DETAILS
 from billwright.sources.outputs import INFO, publish, publish_table
+from billwright.sources.storage import materialize
 from billwright.sources.tables import Tables
 
 # Per supplier type, the user's own step from its conformed lines to lines with the same columns.
@@ -31,6 +42,22 @@ def conform_reply_lines(spark: SparkSession, source: str, steps: Steps = None) -
     return post_process(model_lines(tables, tables.files_for_parsing()), steps)
 
 
+def settle_invoice_headers(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Put each invoice's own fields on all its lines, and report the fields on which its lines disagree.
+
+    Writes the lines, with their item columns unchanged, as ``settled_lines``, and each value that differs from the
+    settled one as ``line_conflicts``. Returns the lines' invoice fields, with those that were ``filled`` and those
+    that are ``conflicts``.
+    """
+    tables = Tables(spark, source)
+    lines = materialize(model_lines(tables, tables.files_for_parsing()))
+    votes = headers.count_votes(lines)
+    with publish(spark, output) as version:
+        version.write_table("line_conflicts", headers.conflicts(votes))
+        written = version.write_table("settled_lines", headers.complete(lines, votes))
+    return written.select("file_id", "line_no", *INVOICE_DETAILS, "filled", "conflicts")
+
+
 def convert_invoice_tree(spark: SparkSession, source: str, output: str | None = None, steps: Steps = None) -> DataFrame:
     """Convert the whole tree into 'All Invoices' and one sheet per supplier.
 
@@ -121,10 +148,13 @@ def union_line_sources(spark: SparkSession, source: str, output: str | None = No
     return publish_table(combined, output, "lines")
 
 
-def first_working_extractor(spark: SparkSession, source: str, more: Sequence[Extractor] = ()) -> DataFrame:
+def first_working_extractor(
+    spark: SparkSession, source: str, more: Sequence[Extractor] = (), output: str | None = None
+) -> DataFrame:
     """For each file, the first of CSV reply, JSON reply and rule parser that yields lines.
 
-    The user's extractors in ``more`` are tried after those three.
+    The user's extractors in ``more`` are tried after those three. The job writes ``extractors``, and lists in
+    ``extractor_errors`` each file on which one of them failed.
     """
     tables = Tables(spark, source)
 
@@ -138,7 +168,10 @@ def first_working_extractor(spark: SparkSession, source: str, more: Sequence[Ext
         Extractor("rules", lambda files: parse_invoices(files).where("qty != ''"), handles="text IS NOT NULL"),
         *more,
     ]
-    return first_working(tables.files_for_parsing(), chain)
+    routing = first_working(tables.files_for_parsing(), chain)
+    with publish(spark, output) as version:
+        version.write_table("extractor_errors", routing.errors)
+        return version.write_table("extractors", routing.files)
 
 
 def file_outcome_audit(spark: SparkSession, source: str) -> DataFrame:

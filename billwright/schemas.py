@@ -11,6 +11,13 @@ STANDARD_COLUMNS = (
     "vat_rate_percent", "vat_amount", "total_amount", "batch", "expiry_date",
 )
 
+# The standard columns that describe the whole invoice rather than one line.
+INVOICE_DETAILS = (
+    "invoice_number", "account_number", "invoice_date", "invoice_time", "invoice_type", "handled_by", "our_ref",
+    "delivery_no", "your_ref", "supplier_name", "supplier_address", "supplier_tel", "supplier_fax",
+    "supplier_email", "customer_name", "customer_address", "goods_value", "vat_amount", "total_amount",
+)
+
 # The columns that the rule parser fills, block by block, in output order. All hold text.
 ITEM_COLUMNS = (
     "qty", "description", "pack", "price", "discount", "vat", "invoice_value", "batch", "expiry_date",

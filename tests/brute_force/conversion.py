@@ -46,6 +46,25 @@ def conform_reply_lines(data):
     return [{**line, "supplier_type": who} for file, who in suppliers for line in _conformed(data, file, who)]
 
 
+def settle_invoice_headers(data):
+    names = sorted({*STANDARD_COLUMNS[7:28]} - {"vat_code", "vat_rate_percent"})
+
+    def given(line, name):
+        return "" if strip(line[name]).lower() in ("nan", "none", "null", "n/a") else strip(line[name])
+
+    for lines in _by_file(conform_reply_lines(data)).values():
+        votes = {name: Counter(filter(None, (given(line, name) for line in lines))) for name in names}
+        settled = {name: max(votes[name], key=votes[name].get, default="") for name in names}
+        for line in lines:
+            yield {
+                "file_id": line["file_id"],
+                "line_no": line["line_no"],
+                **{name: given(line, name) or settled[name] for name in names},
+                "filled": [name for name in names if settled[name] and not given(line, name)],
+                "conflicts": [name for name in names if given(line, name) not in ("", settled[name])],
+            }
+
+
 def extract_canonical_lines(data):
     for file in data.invoice_files:
         if file.text:

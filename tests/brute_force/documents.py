@@ -44,6 +44,28 @@ def assemble_document_text(data):
     return [{"file_id": file.file_id, "source": source, "text": text} for file, source, text in texts(data)]
 
 
+def parts(
+    text,
+    limit=12_000,
+    heading_words=("qty", "quantity", "units", "shipped"),
+    continuation_starts=("batch", "lot", "exp"),
+):
+    lines = re.findall(r"[^\n]*\n|[^\n]+", text) or [""]
+    ends = (number for number, line in enumerate(lines, 1) if "".join(line.lower().split()[:1]) in heading_words)
+    head = "".join(lines[: next(ends, 0)])
+    blocks = lines[:1]
+    for line in lines[1:]:
+        continues = not line.strip() or line.strip().lower().startswith(continuation_starts)
+        blocks[-1:] = [blocks[-1] + line] if continues else [blocks[-1], line]
+    parts = [["", blocks[0]]]
+    for block in blocks[1:]:
+        if len("".join(parts[-1]) + block) <= limit:
+            parts[-1][1] += block
+        else:
+            parts.append([head * (2 * len(head) <= limit), block])
+    return parts
+
+
 def collect_scan_texts(data):
     offered = [
         (directory(file.path), file_name(file.path), page.page_no, file.file_id, strip(page.vision_text))

@@ -10,6 +10,7 @@ STATED_IN_SQL = [
     "unit_price_outliers", "batch_trace", "payments_due_by_week", "split_oversized_sheets", "folder_line_preview",
     "upsert_line_table", "reextraction_changes", "column_fill_rates", "supplier_identity_groups", "correction_chains",
     "stream_folder_arrivals", "stream_file_name_winners", "stream_reply_matching", "stream_supplier_totals",
+    "split_long_invoices",
 ]
 BRUTE_FORCE = {
     name: function

@@ -9,8 +9,8 @@ from collections import Counter
 import pytest
 
 from billwright.operators import csv_replies, model_calls
+from billwright.operators.conversation import CallPolicy
 from billwright.operators.extractors import per_file_extractor
-from billwright.operators.requests import in_parts
 from billwright.plans import requests
 from billwright.plans.conversion import first_working_extractor
 from billwright.schemas import INVOICE_FIELDS, ITEM_FIELDS
@@ -19,9 +19,9 @@ from billwright.sources.tables import Tables
 from tests import odd_tables
 from tests.brute_force import conversion, documents, replies
 from tests.brute_force.text import is_image
-from tests.support import assert_same_rows, grouped, random_texts, rows_of, write_tables
+from tests.support import assert_same_rows, rows_of, write_tables
 
-NO_PAUSES = model_calls.CallPolicy(attempts=2, first_pause_seconds=0, tasks=2, requests_per_task=100)
+NO_PAUSES = CallPolicy(attempts=2, first_pause_seconds=0, tasks=2, requests_per_task=100)
 
 
 def written_requests(output):
@@ -90,12 +90,11 @@ def model(**answers):
 
 
 def test_only_what_has_no_usable_reply_is_sent_again(spark, tmp_path):
-    files = [{"file_id": 1, "path": "a.txt", "text": "x" * 12_001}, {"file_id": 2, "path": "b.png", "content": b"x"}]
+    files = [{"file_id": 1, "path": "a.txt", "text": "x\n" * 6001}, {"file_id": 2, "path": "b.png", "content": b"x"}]
     source = write_tables(tmp_path / "in", **{**odd_tables.without_invoices(), "invoice_files": files})
 
     def run(**answers):
         calls = requests.run_model_extraction(spark, source, model(**answers), str(tmp_path / "out"), NO_PAUSES)
-        assert calls.where("truncated").isEmpty()
         return Counter(map(tuple, calls.selectExpr("kind", "attempt_count", "coalesce(reply, call_error)").collect()))
 
     assert run(transcript="seen", csv="Sorry, I cannot help.") == {
@@ -157,26 +156,18 @@ def test_stopped_run_keeps_its_finished_waves(spark, tmp_path, monkeypatch):
     payloads = spark.range(500).selectExpr("id AS file_id", "string(id) AS text")
     asker = model_calls.Model(Location(spark, tmp_path), lambda: lambda kind, payload: payload["text"], NO_PAUSES)
 
-    def stop_after(batch, merge=asker.log.merge):
-        merge(batch)
+    def stop_after(batch, append=asker.log.append):
+        append(batch)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(asker.log, "merge", stop_after)
+        patch.setattr(asker.log, "append", stop_after)
         asker.ask("transcript", payloads)
     assert 0 < asker.log.read().count() < 500
     answers = asker.ask("transcript", payloads).select("file_id", "reply", "attempt_count")
     assert sorted(answers.collect()) == [(n, str(n), 1) for n in range(500)]
 
 
-def test_parts_are_whole_lines_that_add_up_to_the_text(spark):
-    texts = random_texts(["a", "📦", "\n", "bcdef", "g" * 25], 300, 12)
-    parts = in_parts(spark.createDataFrame(list(enumerate(texts)), "file_id int, text string"), max_length=10)
-    for file_id, own in grouped(parts.orderBy("part_no").collect(), lambda part: part.file_id).items():
-        assert "".join(part.text for part in own) == texts[file_id] and all(len(part.text) <= 10 for part in own)
-        assert all(part.text.endswith("\n") or "\n" not in part.text[-9:] for part in own[:-1])
-
-
 def test_own_extractor_is_skipped_only_where_it_fails(spark, made):
     def fussy(file):
         yield {"qty": 1}

@@ -1,16 +1,73 @@
-"""The command line: ``python -m billwright JOB SOURCE [OUTPUT]``."""
+"""The command line: ``python -m billwright JOB SOURCE [OUTPUT] [options]``.
+
+A job's options are read from its signature. Hooks, such as the model client, are named as ``module:name``.
+"""
 
 import argparse
+import dataclasses
 import inspect
 import logging
+import pkgutil
 import sys
 from collections.abc import Sequence
+from typing import Any
 
 from billwright.errors import JobError
-from billwright.jobs import JOBS
+from billwright.jobs import JOBS, Job
 from billwright.session import start_session
 from billwright.sources.outputs import publish_table
 
+_HOOKS = {
+    "connect": "a function without arguments that gives the model client",
+    "render": "a function from a PDF's bytes to its page images",
+    "readers": "the PageReaders for PDFs",
+    "settings": "the SupplierSettings, in place of the presets",
+    "steps": "a mapping of supplier types to post-processing steps",
+    "more": "a list of further extractors",
+}
+_FOLDERS = {
+    "model": "the output folder of the training job",
+    "work_list": "the output folder of a job that listed the pending files",
+}
+_VALUE_TYPES = {int: int, int | None: int, float: float, float | None: float, Sequence[str]: str}
+
+
+def _hook(name: str) -> object:
+    try:
+        return pkgutil.resolve_name(name)
+    except (ImportError, AttributeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"{name} cannot be loaded: {error}") from None
+
+
+def _flag(name: str) -> str:
+    return "--" + name.replace("_", "-")
+
+
+def _setting_groups(job: Job) -> dict[str, Any]:
+    """The job's parameters that are bundles of settings, each field of which is an option, with their defaults."""
+    defaults = {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
+    return {name: value for name, value in defaults.items() if name in ("policy", "limits", "split")}
+
+
+def _add_value(command: argparse.ArgumentParser, name: str, annotation: object, default: object) -> None:
+    if annotation in _VALUE_TYPES:
+        form = {"type": _VALUE_TYPES[annotation], "nargs": "*" if annotation == Sequence[str] else None}
+        command.add_argument(_flag(name), default=default, help="default: %(default)s", **form)
+
+
+def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
+    for name, parameter in inspect.signature(job).parameters.items():
+        presence = {"required": parameter.default is parameter.empty, "default": argparse.SUPPRESS}
+        if name in _HOOKS:
+            command.add_argument(_flag(name), type=_hook, metavar="MODULE:NAME", help=_HOOKS[name], **presence)
+        elif name in _FOLDERS:
+            command.add_argument(_flag(name), metavar="FOLDER", help=_FOLDERS[name], **presence)
+        else:
+            _add_value(command, name, parameter.annotation, parameter.default)
+    for defaults in _setting_groups(job).values():
+        for field in dataclasses.fields(defaults):
+            _add_value(command, field.name, field.type, getattr(defaults, field.name))
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="billwright", description="Spark jobs for supplier invoices.")
@@ -20,12 +77,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("source", help="the folder of input tables, or the tree of files to ingest")
         command.add_argument("output", nargs="?", help="where to write; without it, the first rows are shown")
-        for parameter in inspect.signature(job).parameters.values():
-            option = "--" + parameter.name.replace("_", "-")
-            if parameter.name == "model":
-                command.add_argument(option, required=True, help="the output folder of the training job")
-            elif parameter.annotation in (int, int | None):
-                command.add_argument(option, type=int, default=parameter.default, help="default: %(default)s")
+        _add_options(command, job)
     return parser
 
 
@@ -35,8 +87,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     name, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("billwright").setLevel(logging.INFO)
-    job, spark = JOBS[name], start_session(name)
+    job = JOBS[name]
     try:
+        for group, defaults in _setting_groups(job).items():
+            options[group] = type(defaults)(*(options.pop(field.name) for field in dataclasses.fields(defaults)))
+        spark = start_session(name)
         if "output" in inspect.signature(job).parameters:
             result = job(spark, output=output, **options)
         elif output is None:

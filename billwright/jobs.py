@@ -1,4 +1,4 @@
-"""The jobs that need nothing but locations, by name."""
+"""The jobs that start from a session and a source, by name."""
 
 import inspect
 from collections.abc import Callable
@@ -11,6 +11,7 @@ from billwright.plans import (
     documents,
     ingestion,
     learning,
+    refresh,
     replies,
     reports,
     requests,
@@ -25,16 +26,13 @@ from billwright.streaming import totals as total_streams
 Job = Callable[..., DataFrame]
 
 _MODULES = (
-    conversion, ingestion, documents, requests, replies, rules, suppliers, archive, reports, workbooks, learning,
-    file_streams, reply_streams, total_streams,
+    conversion, ingestion, refresh, documents, requests, replies, rules, suppliers, archive, reports, workbooks,
+    learning, file_streams, reply_streams, total_streams,
 )
 
 
 def _is_job(function: Callable) -> bool:
-    """A public function of a job module is a job if it needs only a session and locations."""
-    parameters = inspect.signature(function).parameters.values()
-    required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-    return required in (["spark", "source"], ["spark", "source", "model"])
+    return list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
 
 
 JOBS: dict[str, Job] = {

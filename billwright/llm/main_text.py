@@ -1,13 +1,16 @@
 """The main text of web pages, found by the distribution of text over line blocks.
 
-With its markup stripped, a page is a column of lines, with blank lines where containers end and begin.
-The text lengths are summed over a sliding window of lines. The sum surges where a body of text begins
-and dives to zero where it ends, and the heaviest stretch between a surge and a dive is the main text,
-together with every other stretch that surges inside the same landmark, such as <main>.
+With its markup stripped, a page is a column of lines: one per block of text, with more blank lines between two
+blocks the more markup parts them. The text lengths are summed over a sliding window of lines. The sum surges where
+a body of text begins and dives to zero where it ends, which cuts the page into stretches. The main text is the
+heaviest stretch, widened to the first and last stretch that surges in the same landmark, such as <main>.
+
+Markup only shapes the distribution: it sets the blank lines, and makes a character weigh more or less.
 """
 
 from collections.abc import Iterator
 from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,21 +18,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billwright.llm.corpus import whole_text
-from billwright.llm.markup import Line, strip_markup
+from billwright.llm.markup import ARTICLE, Line, Role, strip_markup
 
 # How much a character weighs outside any landmark, in a container named for content, in <main> and in <article>.
 _EMPHASIS = (1, 3, 6, 24)
-_ARTICLE = len(_EMPHASIS) - 1
+# What is left of that weight where the markup hints at furniture, names it, or has a tag for it.
+_DISCOUNTS = {Role.TEXT: 1, Role.SUSPECT: 1 / 4, Role.NAMED_FURNITURE: 1 / 32, Role.FURNITURE: 0}
 # How many times more a stretch weighs if it holds an <h1>.
-_TITLE_EMPHASIS = 4
+TITLE_EMPHASIS = 4
 
 
-def _is_link(line: Line) -> bool:
-    return 3 * line.link_chars > 2 * len(line.text)
+class Row(NamedTuple):
+    """A line of text with its place in the column, counting the blank lines, and its weighted length."""
+
+    line: Line
+    place: int
+    weight: float
 
 
-def _weight(line: Line) -> int:
-    return 0 if _is_link(line) else (len(line.text) - line.link_chars) * _EMPHASIS[line.element.rank]
+def _is_link(line: Line) -> bool:
+    return 3 * line.link_chars > 2 * len(line.text)
 
 
 def _without_menus(lines: list[Line]) -> Iterator[Line]:
@@ -38,68 +46,78 @@ def _without_menus(lines: list[Line]) -> Iterator[Line]:
     for are_links, run in groupby(lines, _is_link):
         first, *others = run
         if are_links and others:
-            blanks = first.left + first.entered + 1
+            blanks = first.crossed + 1
         else:
-            yield from (first._replace(left=first.left + blanks), *others)
+            yield from (first._replace(crossed=first.crossed + blanks), *others)
             blanks = 0
 
 
-def _blank_lines(above: Line, below: Line, window: int) -> int:
-    """How far apart two lines stand; ``window`` blank lines bring a dive.
+def _blank_lines(above: Line, below: Line) -> int:
+    """One for the end of a block, one per container on the way, and more if that leads to another kind of place.
 
-    Nothing parts the lines of an article or of one container, those of containers of one class, or a
-    title from what follows it. The edge of a landmark does, and so does a step to a container of
-    another kind. Otherwise each container on the way is one blank line.
+    Containers of one class repeat a pattern, as do those inside an article, and a title belongs to what follows it.
     """
     upper, lower = above.element, below.element
-    if _ARTICLE in (upper.rank, lower.rank):
-        return 0 if upper.landmark is lower.landmark else window
     alike = (upper.box.tag, upper.box.classes) == (lower.box.tag, lower.box.classes)
-    if upper.box is lower.box or alike and upper.box.classes or upper.tag == "h1" and below.left <= 1:
-        return 0
-    if upper.rank != lower.rank or below.left and below.entered and not alike:
-        return window
-    return min(below.left + below.entered, window)
+    if upper.landmark is not lower.landmark and ARTICLE in (upper.rank, lower.rank) or upper.rank != lower.rank:
+        return 1 if upper.tag == "h1" and upper.rank < lower.rank and below.crossed <= 1 else 3 + below.crossed
+    if upper.box is lower.box or alike and upper.box.classes or upper.tag == "h1" and below.crossed <= 2:
+        return 1
+    if upper.rank == ARTICLE:
+        return 2
+    return 1 + below.crossed + (not alike or (upper is upper.box) != (lower is lower.box))
 
 
-def main_text(html: str, window: int = 3, surge: int = 80) -> str:
-    """The main text of one page; see `extract_main_text`."""
+def lay_out(html: str) -> list[Row]:
+    """The page as a column of lines. Text in links weighs nothing."""
     lines = list(_without_menus(strip_markup(html)))
-    weights = np.array([_weight(line) for line in lines])
-    if not weights.any():
-        return ""
-    blanks = np.array([window, *(_blank_lines(*pair, window) for pair in pairwise(lines))])
-    line_numbers = np.cumsum(blanks + 1)
-    lengths = np.bincount(line_numbers, weights, line_numbers[-1] + window + 1)
-    sums = np.convolve(lengths, np.ones(window), "valid")
+    places = np.cumsum([0, *(1 + _blank_lines(*pair) for pair in pairwise(lines))]).tolist()
 
-    stretches, paragraphs = np.cumsum(sums == 0)[line_numbers], np.cumsum(blanks > 0)
-    is_title = np.array([line.element.tag == "h1" for line in lines])
+    def weight(line: Line) -> float:
+        plain = 0 if _is_link(line) else len(line.text) - line.link_chars
+        return plain * _EMPHASIS[line.element.rank] * _DISCOUNTS[line.element.role]
+
+    return [Row(line, place, weight(line)) for line, place in zip(lines, places)]
+
+
+def main_text(html: str, window: int = 4, surge: int = 80) -> str:
+    """The main text of one page; see `extract_main_text`."""
+    rows = lay_out(html)
+    if not any(row.weight for row in rows):
+        return ""
+    elements = [row.line.element for row in rows]
+    places, weights = np.array([row.place for row in rows]), np.array([row.weight for row in rows])
+    sums = np.convolve(np.bincount(places, weights, places[-1] + window), np.ones(window), "valid")
+    # Only blank lines bring a dive; a line without weight, such as a lone link, does not.
+    filled = np.convolve(np.bincount(places, minlength=places[-1] + window), np.ones(window), "valid")
+    stretches = np.cumsum(filled == 0)[places]
+
+    is_title = np.array([element.tag == "h1" for element in elements]) & (weights > 0)
     has_title = np.bincount(stretches, is_title) > 0
-    in_heaviest = stretches == (np.bincount(stretches, weights) * _TITLE_EMPHASIS**has_title).argmax()
-    landmark = lines[(weights * in_heaviest).argmax()].element.landmark
-    in_landmark = np.array([landmark is not None and line.element.landmark is landmark for line in lines])
-    # The text runs from the first to the last window that reaches the surge level, and on at either
-    # end for as long as no blank line comes. The landmark's title belongs to it however short it is.
-    ahead, behind = sums[line_numbers], sums[line_numbers - window + 1]
-    level = min(surge, ahead[in_heaviest].max(), behind[in_heaviest].max())
-    starts, ends = ((in_heaviest | in_landmark) & (side >= level) | in_landmark & is_title for side in (behind, ahead))
-    surged = paragraphs[starts][0], paragraphs[ends][-1]
-    kept = np.flatnonzero((paragraphs >= min(surged)) & (paragraphs <= max(surged))).tolist()
+    in_heaviest = stretches == (np.bincount(stretches, weights) * TITLE_EMPHASIS**has_title).argmax()
+    core = elements[(weights * in_heaviest).argmax()]
     # An embedded box can bring a dive in the middle of a text, which then goes on in the same container.
-    box = lines[max(kept, key=weights.item)].element.box
-    kept += [number for number, line in enumerate(lines) if line.element.box is box and box.tag != "body"]
-    return "\n\n".join(line.text for line in lines[min(kept) : max(kept) + 1])
+    in_box = np.array([element.box is core.box and core.box.tag != "body" for element in elements])
+    in_landmark = np.array([element.landmark is core.landmark and core.rank > 0 for element in elements])
+    chosen = stretches[in_heaviest | in_box | in_landmark & ((sums[places] >= surge) | is_title)]
+
+    tolerated = max(core.role, Role.SUSPECT)
+    between = (row.line for row, stretch in zip(rows, stretches) if chosen[0] <= stretch <= chosen[-1])
+    text = "\n\n".join(line.text for line in between if line.element.role <= tolerated)
+    return "" if core.role == Role.NAMED_FURNITURE and len(text) < 2 * surge else text
 
 
-def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> DataFrame:
+def extract_main_text(pages: DataFrame, window: int = 4, surge: int = 80) -> DataFrame:
     """Add ``text``, replacing any column of that name: the main text of each page's whole ``html``.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left
-    out. Character references are decoded, white space inside a block becomes one space, and blocks are
-    joined by an empty line. A stretch surges where ``window`` lines hold ``surge`` characters, or as many as
-    the page ever reaches. Broken markup is read as far as it goes, and a null page, like one without
-    main text, gives an empty text. Each row is read alone, and nothing is shuffled.
+    out. A class or id only lowers a text's weight: if it is still the heaviest, and twice ``surge`` long, it is kept.
+    Character references are decoded, white space inside a block becomes one space, and blocks are joined by an
+    empty line. The sum over ``window`` lines dives where they are all blank, and surges at ``surge`` characters.
+
+    Broken markup is read as far as it goes, and a null page, like one without main text, gives an empty text.
+    Of stretches that weigh the same, the first wins. Each row is read alone, nothing is shuffled, and no rows
+    give none.
     """
 
     @F.arrow_udf("string")

@@ -2,7 +2,8 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from enum import IntEnum
 from html import unescape
 from typing import NamedTuple
 
@@ -31,46 +32,85 @@ _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 # Elements whose end tag may be left out before the next one of their kind.
 _SELF_ENDING = frozenset("a dd dt li p td th tr".split())
 
-# Words in a class, id or role that name the furniture of a page, its main text, or something hidden.
-_FURNITURE_NAME = re.compile(
-    r"(?<!has )(?<!with )(?<!no )(?<!tag )(?<!category )\b(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary"
-    r"|consent|contentinfo|cookies?|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination"
-    r"|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)\b"
+# Words in a class, id or role: for the furniture of a page, for its main text, and for boxes of any kind.
+_FURNITURE_WORDS = frozenset(
+    """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
+    cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo promotion
+    related replies share sharing sidebar social sponsor sponsored subscribe widget""".split()
+)
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
+_BOX_WORDS = _CONTENT_WORDS | frozenset(
+    """area articles bar block body bottom box buttons container form icons item left links list page panel posts
+    primary right section signup site slot stories text thread top unit user wrap wrapper""".split()
 )
-_CONTENT_NAME = re.compile(r"\b(?:article|content|entry|main|post|story)\b")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_BREAK = re.compile(r"[^A-Za-z]+|(?<=[a-z])(?=[A-Z])")
-_LANDMARK_RANKS = {"main": 2, "article": 3}
+ARTICLE = 3
+_LANDMARK_RANKS = {"main": 2, "article": ARTICLE}
+
+
+class Role(IntEnum):
+    """What the markup takes a text for. 'ad-slot' names furniture, while 'related-work' only has such a word."""
+
+    TEXT = 0
+    SUSPECT = 1
+    NAMED_FURNITURE = 2
+    FURNITURE = 3
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """``box`` is the nearest container, and ``landmark`` the element that claims to hold the main text, if any."""
+    """``block`` and ``box`` are the nearest block and container; ``landmark`` claims to hold the main text."""
 
     tag: str
     classes: str = ""
-    unseen: bool = False
-    furniture: str | None = None
-    in_link: bool = False
+    parent: "Element | None" = None
+    block: "Element | None" = None
     box: "Element | None" = None
     landmark: "Element | None" = None
     rank: int = 0
+    unseen: bool = False
+    in_link: bool = False
+    role: Role = Role.TEXT
+    wraps_title: bool = False
 
 
 class Line(NamedTuple):
-    """A block's text, how much of it is in links, and how many containers were left and entered to get to it."""
+    """A block's text, how much of it is in links, and how many containers were left or entered to get to it."""
 
     text: str
     link_chars: int
-    left: int
-    entered: int
+    crossed: int
     element: Element
 
 
+def _names(attributes: dict[str, str]) -> list[set[str]]:
+    """The words of each class, id and role."""
+    given = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
+    return [set(_NAME_BREAK.sub(" ", name).lower().split()) for name in given.split()]
+
+
+def _role_by_names(names: list[set[str]]) -> Role:
+    others = [words - _FURNITURE_WORDS for words in names if words & _FURNITURE_WORDS]
+    return max((Role.NAMED_FURNITURE if words <= _BOX_WORDS else Role.SUSPECT for words in others), default=Role.TEXT)
+
+
+def _settled_role(element: Element) -> Role:
+    """A role is handed down. What wraps the page's title or <main> is only layout, whatever it is called."""
+    if element.tag == "main":
+        return Role.TEXT
+    is_layout = element.wraps_title and (element.role < Role.FURNITURE or element.tag == "form")
+    return element.parent.role if is_layout else max(element.role, element.parent.role)
+
+
 class _Stripper:
     def __init__(self):
+        page = Element("")
+        page.block = page.box = Element("body")
+        page.box.box = page.box
         self.lines: list[Line] = []
-        self._open, self._open_tags = [Element("", box=Element("body"))], Counter()
+        self.elements: list[Element] = []
+        self._open, self._open_tags = [page], Counter()
         self._parts, self._link_chars, self._holder, self._after_break = [], 0, None, False
         self._left = self._entered = 0
 
@@ -87,30 +127,28 @@ class _Stripper:
             self._after_break = True
         elif tag not in _VOID and not (tag in _UNSEEN and attributes.endswith("/")):
             named = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-            self._open.append(self._element(tag, named))
+            self.elements.append(self._element(tag, named))
+            self._open.append(self.elements[-1])
             self._open_tags[tag] += 1
             self._entered += tag in _CONTAINERS
 
     def _element(self, tag: str, attributes: dict[str, str]) -> Element:
-        parent, names = self._open[-1], ""
-        if attributes and tag not in ("html", "body"):
-            given = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
-            names = _NAME_BREAK.sub(" ", given).lower()
+        parent, classes = self._open[-1], attributes.get("class") or attributes.get("id", "")
+        element = Element(tag, classes, parent, parent.block, parent.box, parent.landmark, parent.rank)
         hidden = tag in _UNSEEN or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-        element = replace(parent, tag=tag, classes=attributes.get("class") or attributes.get("id", ""))
-        element.unseen |= hidden
-        element.in_link |= tag == "a" and "href" in attributes
-        rank = _LANDMARK_RANKS.get(tag) or int(tag in _CONTAINERS and bool(_CONTENT_NAME.search(names)))
-        in_wrapping_form = parent.furniture == "form" and rank
-        is_title = parent.furniture == "header" and tag == "h1" and parent.rank
-        if tag == "main" or in_wrapping_form or is_title:
-            element.furniture = None
-        elif not parent.furniture and (tag in _FURNITURE or _FURNITURE_NAME.search(names)):
-            element.furniture = tag
+        element.unseen, element.in_link = parent.unseen or hidden, parent.in_link or tag == "a" and "href" in attributes
+        names = _names(attributes) if attributes and tag not in ("html", "body") else []
+        is_furniture = tag in _FURNITURE and not (tag == "header" and parent.rank)
+        element.role = Role.FURNITURE if is_furniture else _role_by_names(names)
+        if tag in _PARAGRAPHS or tag in _CONTAINERS:
+            element.block = element
         if tag in _CONTAINERS:
             element.box = element
-        if rank > parent.rank:
-            element.landmark, element.rank = element, rank
+            rank = _LANDMARK_RANKS.get(tag) or int(not element.role and any(words & _CONTENT_WORDS for words in names))
+            if rank > parent.rank:
+                element.landmark, element.rank = element, rank
+        while tag in ("h1", "main") and parent and not parent.wraps_title:
+            parent.wraps_title, parent = True, parent.parent
         return element
 
     def close(self, tag: str) -> None:
@@ -127,22 +165,22 @@ class _Stripper:
 
     def add_text(self, written: str) -> None:
         element = self._open[-1]
-        if written and not element.unseen and not element.furniture:
+        if written and not element.unseen:
             data = unescape(_DECIMAL_REFERENCE.sub(r"&#\1", written))
             self._parts.append(data)
             if not data.isspace():
-                self._holder, self._after_break = element, False
+                self._holder, self._after_break = element.block, False
                 self._link_chars += element.in_link and len(" ".join(data.split()))
 
     def end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.lines.append(Line(text, self._link_chars, self._left, self._entered, self._holder))
+            self.lines.append(Line(text, self._link_chars, self._left + self._entered, self._holder))
             self._left = self._entered = 0
         self._parts, self._link_chars = [], 0
 
 
 def strip_markup(html: str) -> list[Line]:
-    """The blocks of a page in order, without what is never shown or is marked as menu, advert, comment and such."""
+    """The blocks of a page in order, without what is never shown."""
     stripper, position = _Stripper(), 0
     for found in _MARKUP.finditer(html):
         stripper.add_text(html[position : found.start()])
@@ -153,4 +191,6 @@ def strip_markup(html: str) -> list[Line]:
             stripper.open(found["tag"].lower(), found["attributes"])
     stripper.add_text(html[position:])
     stripper.end_line()
+    for element in stripper.elements:
+        element.role = _settled_role(element)
     return stripper.lines

@@ -1,8 +1,11 @@
 """The article is kept whole and the rest of the page is not. All pages here are made up."""
 
+import re
+
+import pyarrow.parquet as pq
 import pytest
 
-from billwright.llm.main_text import extract_main_text, main_text
+from billwright.llm.main_text import TITLE_EMPHASIS, extract_main_text, lay_out, main_text
 from tests.support import random_texts
 
 FIRST = "The harbour reopened on Monday after a winter of repairs to the old stone wall and the eastern pier."
@@ -22,7 +25,13 @@ LAYOUTS = [
     f'<article>{STORY}<form>{BLURB}</form><article class="comment">{BLURB}</article><footer>{BLURB}</footer></article>',
     "<article>" + STORY.replace("<h2>", f"<div class=ad-slot><div>{BLURB}</div></div><aside>x</aside>{LINKS}<h2>"),
     "<div>" + STORY.replace("<h2>", f"<div>{LINKS}</div><script>a='</p><p>{FIRST}'</script><!-- <p>x --><h2>"),
-    "<article>" + STORY.replace("<h1>Harbour</h1>", "<header><h1>Harbour</h1><p>Share</p></header>") + "<p hidden>x",
+    "<article><header>" + STORY.replace("<p>Yes.", "<p class=share>Share</p></header><p>Yes.") + "<p hidden>x",
+    f'<nav>{LINKS}</nav><article class="post comments-open">{STORY}</article><div class=comments>{BLURB * 9}</div>',
+    f'<div class="layout sidebar-right"><article>{STORY}</article><div class=sidebar-right>{BLURB * 9}</div></div>',
+    f'<div class="content-sidebar-wrap"><div>{STORY}</div><div class=sidebar>{BLURB * 9}</div></div>',
+    "<article>" + STORY.replace("<h2>", "<section id=related-work><h2>"),
+    "<article>" + STORY.replace("<p>End", "<section id=social-impact><div><p>End"),
+    "<article>" + STORY.replace("Yes.", "<span class=hljs-comment>Yes</span><span class=comment>.</span>"),
     STORY.replace("</p>", ""),
     f"<div class=a>{BLURB}</div><div class=b>{STORY}</div>" + f"<div class=c>{BLURB}</div>" * 6,
     "".join(f"<div><div class=story-block>{block}</div></div>" for block in EXPECTED.split("\n\n")) + f"<div>{BLURB}",
@@ -43,6 +52,44 @@ def test_all_sections_of_a_landmark_are_kept(landmark, lead, n_paragraphs):
     assert main_text(page) == "\n\n".join(["Harbour", lead, *[SECOND] * n_paragraphs])
 
 
+@pytest.mark.parametrize("wrapper", ["<div class=content-sidebar-wrap>", '<div class="layout sidebar-right"><article>'])
+def test_name_only_lowers_the_weight_of_a_text(wrapper):
+    assert main_text(f"<nav>{LINKS}</nav>{wrapper}<p>{FIRST}<p>{SECOND}") == f"{FIRST}\n\n{SECOND}"
+    assert main_text(f"<nav>{LINKS}</nav><div class=ad>{BLURB}</div><article></article><footer>{BLURB * 3}") == ""
+
+
+def test_surges_and_dives_set_the_boundaries():
+    page = f"<main><div class=a>{STORY}</div><div class=b><p>Short note</p></div></main><div>Far below</div>"
+    assert main_text(page) == EXPECTED
+    assert main_text(page, surge=50) == f"{EXPECTED}\n\nShort note"
+    assert main_text(page, window=9) == f"{EXPECTED}\n\nShort note\n\nFar below"
+
+
+def plain_line_blocks(page, window):
+    """The heaviest text between a rise of the window sums and their next dive to zero."""
+    rows = {row.place: row for row in lay_out(page)}
+    stretches = [[]]
+    for place in range(max(rows) + 1):
+        if not sum(len(rows[near].line.text) for near in range(place, place + window) if near in rows):
+            stretches.append([])
+        elif place in rows:
+            stretches[-1].append(rows[place])
+
+    def weight(stretch):
+        has_title = any(row.line.element.tag == "h1" for row in stretch)
+        return sum(row.weight for row in stretch) * TITLE_EMPHASIS**has_title
+
+    return "\n\n".join(row.line.text for row in max(stretches, key=weight))
+
+
+def test_distribution_alone_finds_the_articles_of_sample_pages(data_dir):
+    pages = pq.read_table(data_dir / "sf0.01/pages.parquet")["html"].to_pylist()
+    bare = [re.sub(r"<(/?)(?:article|aside|div|footer|header|main|nav)\b[^>]*>", r"<\1div>", page) for page in pages]
+    for window in (2, 4, 9):
+        assert [main_text(page, window) for page in bare] == [plain_line_blocks(page, window) for page in bare]
+    assert sum(main_text(one) == main_text(two) for one, two in zip(pages, bare, strict=True)) >= 0.97 * len(pages)
+
+
 def test_text_of_blocks():
     page = "<p> a&amp;b &lt;i&gt;\n\t<b>bo</b>ld&nbsp;&#x1F4E6;<br>next <a href=x>link</a><br><br>c<ul><li>d<li>e</ul>"
     assert main_text(page) == "a&b <i> bold 📦 next link\n\nc\n\nd\n\ne"

@@ -74,9 +74,9 @@ class Words(NamedTuple):
         return Words(merged.dictionary, merged.indices.to_numpy()[self.codes], self.rows)
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Cut the texts at ASCII white space."""
-    pieces = pc.ascii_split_whitespace(texts)
+def split_words(texts: pa.Array, any_space: bool = False) -> Words:
+    """Cut the texts at ASCII white space, or with ``any_space`` at all of Unicode's."""
+    pieces = pc.utf8_split_whitespace(texts) if any_space else pc.ascii_split_whitespace(texts)
     coded = pieces.flatten().dictionary_encode()
     codes = coded.indices.to_numpy()
     rows = np.repeat(np.arange(len(texts), dtype=np.int32), pc.list_value_length(pieces).to_numpy())

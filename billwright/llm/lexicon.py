@@ -30,16 +30,21 @@ class Lexicon:
     Every word is a Levenshtein automaton in the bit-parallel form of Wu and Manber (1992): bit ``i`` of
     row ``e`` says that the letters read so far are within ``e`` edits of the word's first ``i``. The
     automata of all words read the trie together, and each leaves a branch when its rows run empty.
+
+    A term of more than `MAX_TERM_LETTERS` does not fit the automata, and is looked up as it is spelled.
     """
 
     def __init__(self, tolerances: Mapping[str, int]):
-        if any(not 0 < len(term) <= MAX_TERM_LETTERS or edits > MAX_EDITS for term, edits in tolerances.items()):
-            raise ValueError(f"Terms have 1 to {MAX_TERM_LETTERS} letters and tolerate at most {MAX_EDITS} edits.")
+        if any(not term or edits > MAX_EDITS * (len(term) <= MAX_TERM_LETTERS) for term, edits in tolerances.items()):
+            raise ValueError(f"Terms of 1 to {MAX_TERM_LETTERS} letters may tolerate {MAX_EDITS} edits, others none.")
         self.terms, self.tolerances = list(tolerances), list(tolerances.values())
         letters = {letter: number for number, letter in enumerate(sorted(set("".join(self.terms))))}
         self._alphabet = pa.array(map(ord, letters), pa.uint32())
-        self._root = _Node()
+        self._root, self._long_terms = _Node(), {}
         for number, (term, edits) in enumerate(tolerances.items()):
+            if len(term) > MAX_TERM_LETTERS:
+                self._long_terms[term] = number
+                continue
             node = self._root
             for letter in term:
                 node = node.children.setdefault(letters[letter], _Node())
@@ -49,6 +54,9 @@ class Lexicon:
     def search(self, words: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Term numbers, each with the places of words within its tolerance and their distances from it."""
         lengths = pc.utf8_length(words).to_numpy()
+        for place in np.flatnonzero(lengths > MAX_TERM_LETTERS) if self._long_terms else ():
+            if (term := self._long_terms.get(words[place].as_py())) is not None:
+                yield term, np.array([place]), np.array([0])
         fitting = np.flatnonzero((lengths > 0) & (lengths <= MAX_TERM_LETTERS + MAX_EDITS))
         at_once = _MAX_MASK_CELLS // (len(self._alphabet) + 1)
         for first in range(0, len(fitting), at_once):

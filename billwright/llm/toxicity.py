@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billwright.llm.batches import MEBIBYTE, Words, bounded, bytes_of, cut_bytes, even_slices, split_words
+from billwright.llm.batches import MEBIBYTE, Words, bounded, bytes_of, cut_bytes, even_slices, offsets_of, split_words
 from billwright.llm.corpus import ids_and_texts, share, whole_text
 from billwright.llm.lexicon import MAX_EDITS, MAX_TERM_LETTERS, Lexicon
 from billwright.operators.grouping import first_per_key
@@ -29,6 +29,8 @@ _WITHOUT_SEPARATORS = np.frombuffer(bytes.maketrans(_SEPARATORS, b" " * len(_SEP
 _PUNCTUATION = string.punctuation + "“”„‘’«»‹›¿¡…–—"
 # Digits and signs that are typed for letters, and marks that are put between letters, to get past filters.
 _DISGUISES = str.maketrans("013457@$!", "oieastasi", ".*_-\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}")
+# What joins two words into one without being typed for a letter, as in "fool—really" or "fool!Leave".
+_JOINTS = r"[^\pL\pM\pN@$]+"
 _OPENS_QUOTE, _CLOSES_QUOTE = "^[\"'“„‘«‹]", "[\"'”“’»›][.!…]*$"
 
 # A term marks abuse if this share of its texts is toxic; one word in a thousand is expected to.
@@ -54,14 +56,51 @@ class Context:
     address_cues: tuple[str, ...] = ("you", "your", "you're", "bist", "eres", "toi", "vous")
 
 
-def _read(texts: pa.Array) -> tuple[Words, Words]:
-    """The words as written, and in lower case without punctuation and disguises."""
+def _unmasked(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """The words without disguises, and which of them were neither all letters nor all digits."""
+    mixed = pc.invert(pc.or_(pc.utf8_is_alpha(words), pc.utf8_is_digit(words)))
+    unmasked = pa.array([word.translate(_DISGUISES) for word in words.filter(mixed).to_pylist()], words.type)
+    return pc.replace_with_mask(words, mixed, unmasked), mixed
+
+
+class _Reading(NamedTuple):
+    """The words as ``written``, and ``plain``: in lower case, without punctuation and disguises.
+
+    A written word with marks inside may also be several words, so ``pieces`` lists their plain codes too.
+    """
+
+    written: Words
+    plain: Words
+    pieces: pa.Array
+
+    def spellings(self) -> Words:
+        """All plain words and pieces, in no order."""
+        is_joined = (pc.list_value_length(self.pieces).to_numpy() > 0)[self.written.codes]
+        pieces = self.pieces.take(self.written.codes[is_joined])
+        rows = np.repeat(self.plain.rows[is_joined], pc.list_value_length(pieces).to_numpy())
+        codes = np.append(self.plain.codes, pieces.flatten().to_numpy())
+        return Words(self.plain.distinct, codes, np.append(self.plain.rows, rows))
+
+    def heaviest(self, weights: np.ndarray) -> np.ndarray:
+        """For every word in reading order the plain code, its own or that of a piece, that weighs most."""
+        codes = np.zeros(len(self.pieces), np.int32)
+        codes[self.written.codes] = self.plain.codes
+        owners, pieces = pc.list_parent_indices(self.pieces).to_numpy(), self.pieces.flatten().to_numpy()
+        for owner, piece in np.column_stack([owners, pieces])[weights[pieces] > 0].tolist():
+            codes[owner] = max(codes[owner], piece, key=weights.item)
+        return codes[self.written.codes]
+
+
+def _read(texts: pa.Array) -> _Reading:
     data, offsets = bytes_of(texts)
-    written = split_words(cut_bytes(_WITHOUT_SEPARATORS[data], offsets).view(pa.large_string()))
-    plain = pc.utf8_trim(pc.utf8_lower(written.distinct), _PUNCTUATION)
-    mixed = pc.invert(pc.or_(pc.utf8_is_alpha(plain), pc.utf8_is_digit(plain)))
-    unmasked = pa.array([word.translate(_DISGUISES) for word in plain.filter(mixed).to_pylist()], plain.type)
-    return written, written.respelled(pc.replace_with_mask(plain, mixed, unmasked))
+    written = split_words(cut_bytes(_WITHOUT_SEPARATORS[data], offsets).view(pa.large_string()), any_space=True)
+    trimmed = pc.utf8_trim(pc.utf8_lower(written.distinct), _PUNCTUATION)
+    whole, mixed = _unmasked(trimmed)
+    pieces, counts = pc.split_pattern_regex(trimmed.filter(mixed), _JOINTS), np.zeros(len(whole), np.int64)
+    counts[mixed.to_numpy(zero_copy_only=False)] = pc.list_value_length(pieces).to_numpy()
+    coded = pa.concat_arrays([whole, _unmasked(pieces.flatten())[0]]).dictionary_encode()
+    plain = Words(coded.dictionary, coded.indices.to_numpy()[written.codes], written.rows)
+    return _Reading(written, plain, pa.LargeListArray.from_arrays(offsets_of(counts), coded.indices[len(whole) :]))
 
 
 def _distances(words: Words, is_wanted: pa.Array, places: np.ndarray, least: int = 0) -> tuple[np.ndarray, ...]:
@@ -89,7 +128,7 @@ def _logistic(logits: np.ndarray) -> np.ndarray:
 
 
 def _tolerance(term: str) -> int:
-    return (len(term) >= 5) + (len(term) >= 7)
+    return 0 if len(term) > MAX_TERM_LETTERS else (len(term) >= 5) + (len(term) >= 7)
 
 
 class Assessment(NamedTuple):
@@ -109,19 +148,21 @@ class ToxicityModel:
 
     @classmethod
     def from_terms(cls, terms: Iterable[str], context: Context = Context()) -> "ToxicityModel":
-        """An untrained model. Terms of five letters tolerate one edit, and those of seven or more two."""
+        """An untrained model. Terms of five letters tolerate one edit, and those of 7 to 29 two."""
         lexicon = Lexicon({term.lower(): _tolerance(term) for term in terms})
         return cls(lexicon, np.tile(_EDIT_DECAY, (len(lexicon.terms), 1)), context)
 
     def assess(self, texts: pa.Array) -> Assessment:
-        written, plain = _read(texts)
+        reading = _read(texts)
+        written, plain, _ = reading
         weight, (term, edits) = np.zeros(len(plain.distinct)), np.zeros((2, len(plain.distinct)), np.int32)
         for number, near, distances in self.lexicon.search(plain.distinct):
             better = self.weights[number, distances] > weight[near]
             near, distances = near[better], distances[better]
             weight[near], term[near], edits[near] = self.weights[number, distances], number, distances
-        places = np.flatnonzero((weight > 0)[plain.codes])
-        rows, codes = plain.rows[places], plain.codes[places]
+        heaviest = reading.heaviest(weight)
+        places = np.flatnonzero((weight > 0)[heaviest])
+        rows, codes = plain.rows[places], heaviest[places]
         scores = weight[codes] * _context_factors(written, plain, places, self.context)
 
         starts = plain.rows.searchsorted(np.arange(len(texts) + 1, dtype=np.int32))
@@ -151,7 +192,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For every row ``doc_id``, ``score`` from 0 to 1, and the notable ``matches`` with their word numbers.
 
     A text without a match, such as a null or empty one, gets the model's base score. Each row is scored
-    alone, repeated ones too, and nothing is shuffled.
+    alone, repeated ones too, and nothing is shuffled. Other columns are dropped, and no rows give none.
     """
     shared = share(docs.sparkSession, model)
 
@@ -164,7 +205,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows, with all their columns, that `score_toxicity` scores below the threshold."""
+    """The rows, with all their columns unchanged, that `score_toxicity` scores below the threshold."""
     shared = share(docs.sparkSession, model)
 
     @F.arrow_udf("double")
@@ -192,7 +233,7 @@ def _candidate_terms(examples: DataFrame, base_rate: float) -> list[str]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", _BYTES_AT_ONCE):
-            _, words = _read(batch["text"])
+            words = _read(batch["text"]).spellings()
             rows, codes = _distinct_pairs(words.rows, words.codes)
             toxic = batch["toxic"].to_numpy()[rows]
             votes = {"toxic": toxic, "clean": 1 - toxic}
@@ -223,7 +264,7 @@ def _learn_weights(examples: DataFrame, terms: list[str], base_rate: float) -> M
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = np.zeros(shape, int)
         for batch in bounded(batches, "text", _BYTES_AT_ONCE):
-            _, words = _read(batch["text"])
+            words = _read(batch["text"]).spellings()
             codes, rows = _distinct_pairs(words.codes, words.rows)
             holders = pa.LargeListArray.from_arrays(codes.searchsorted(np.arange(len(words.distinct) + 1)), rows)
             for first in range(0, len(shared.value), _TERMS_AT_ONCE):

@@ -67,6 +67,8 @@ NAME_FRAMES = (
     "You may not use this file except in compliance with {}, a copy of the license is included.",
     "License: {}",
     "This library is made available under the conditions of {}.",
+    "{}",
+    "{} Version 3, 29 June 2007",
 )
 CLAUSE_FRAMES = ("{}.", "Copyright (c) the authors. {}.", "Notice: {}.", "{}. See the terms of use.")
 
@@ -88,7 +90,7 @@ MENTIONS = (
     "The talks were confidential, and all seats were reserved",
 )
 
-# Names that are also everyday words, like the German "mit". Without a cue they cite a licence only in capitals.
+# Names that are also everyday words, like the German "mit". They count only in capitals or beside "license".
 HOMONYMS = ("mit",)
 
 # A paragraph with one of these words is a notice, even if it cites no known licence.
@@ -96,3 +98,15 @@ CUES = (
     r"licen[cs]|copyright|rights\s+reserved|permission|redistribut|public\s+domain|creative\s+commons"
     r"|\bcc[ -]?(?:by|0)|gpl|proprietary|(?:released|distributed|available)\s+under"
 )
+
+# A citation that is denied, up to the end of its clause.
+DENIAL = (
+    r"(?i)(?:\bnot|n't|\bnever|\bno\s+longer)\s+(?:be(?:en)?\s+)?"
+    r"(?:(?:licen[cs]ed|released|distributed|available)\s+under|covered\s+by|under)\s(?:(?!\bbut\b|\.\s)[^,;])*+"
+)
+# What stands between the licences of a choice or a combination, as in "MIT OR Apache-2.0".
+ALTERNATIVES = r"\s(?:OR|AND)\s|(?<=[Ll]icen[cs]e|[A-Z]{3}|\.[0-9]),?\s+(?:or|and)\s"
+# How a licence is called by a name of its own, whichever that is.
+SOME_NAME = r"\b(?!(?i:this|the|a|any|of)\s)\p{Lu}[\p{L}-]*+\s+L(?i:icen[cs]e)\b"
+# The formula that reserves only those rights that no licence grants.
+RESERVATION = r"(?i)all\s+rights\s+reserved"

@@ -2,7 +2,8 @@
 
 A multinomial logistic regression over the sparse word unigrams and bigrams of a paragraph names its
 licence family, or the class ``unknown``, whose share is calibrated on held-out examples. A family
-counts only if the paragraph also contains most of one of its templates. Training runs in MLlib, and
+counts only if the paragraph also contains most of one of its templates. The evidence of all paragraphs
+is then summed, so that a licence's text is not taken for one that it mentions. Training runs in MLlib, and
 the scan is column expressions over single rows, without a shuffle.
 """
 
@@ -47,7 +48,9 @@ def _grams(paragraph: Column) -> Column:
     def with_bigrams(words: Column) -> Column:
         return F.array_union(words, F.zip_with(words, skip(words, 1), lambda one, two: F.concat_ws(" ", one, two)))
 
-    spelled = F.replace(F.lower(paragraph), F.lit("licence"), F.lit("license"))
+    everyday = "|".join(form for name in notices.HOMONYMS for form in (name, name.title()))
+    cited = F.regexp_replace(paragraph, rf"\b(?<!(?i:licen[cs]e):? )(?:{everyday})\b(?![ -](?i:licen[cs]))", "")
+    spelled = F.replace(F.lower(cited), F.lit("licence"), F.lit("license"))
     return let(F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]+"), 0), with_bigrams)
 
 
@@ -97,12 +100,15 @@ def _templates(spark: SparkSession, names: Wordings, clauses: Wordings) -> Templ
     return dict(listed.select("family", F.transform(without_article, _grams)).collect())
 
 
-def _background(docs: DataFrame, rows: int, templates: Templates) -> list[str]:
-    """The opening words of some texts, chosen by hash, as examples of what is no notice."""
-    openings = docs.select(F.substring(whole_text(), 1, 400).alias("opening"))
-    chosen = openings.orderBy(F.xxhash64("opening"), "opening").limit(rows)
-    ordinary = chosen.where(~_is_candidate(F.col("opening"), templates, MIN_TEMPLATE_SHARE))
-    return sorted({row.opening for row in ordinary.collect()}) or [""]
+def _background(docs: DataFrame, rows: int, templates: Templates, vocabulary: Sequence[str]) -> list[list[str]]:
+    """As examples of what is no notice, the known n-grams of one whole paragraph each of texts chosen by hash."""
+    texts = docs.select(whole_text().alias("text")).withColumn("lot", F.xxhash64("text"))
+    lots = [lot for (lot,) in texts.select("lot").orderBy("lot").take(rows)]
+    paragraph = let(F.split("text", _PARAGRAPH_BREAK), lambda own: own[F.pmod("lot", F.size(own))])
+    chosen = computed_once(texts.where(F.col("lot").isin(lots)).select("lot", paragraph.alias("paragraph")))
+    known = F.array_intersect(_grams(F.col("paragraph")), constant(vocabulary, "array<string>"))
+    ordinary = chosen.where(~_is_candidate(F.col("paragraph"), templates, MIN_TEMPLATE_SHARE))
+    return [grams for _, grams in sorted(ordinary.select("lot", known).distinct().collect())] or [[]]
 
 
 def _wordings(names: Wordings, clauses: Wordings) -> Iterator[tuple[str, str, bool]]:
@@ -123,7 +129,7 @@ def _calibration(held_out: DataFrame) -> tuple[float, float]:
     logits = F.col("logits")
     loss = F.log(_total(F.transform(logits, lambda logit: F.exp(logit))))
     loss -= 0.99 * logits[F.col("label")] + 0.01 * _total(logits) / F.size(logits)
-    best = trials.groupBy("temperature", "bias").agg(F.avg(loss).alias("loss")).orderBy("loss").first()
+    best = trials.groupBy("temperature", "bias").agg(F.avg(loss).alias("loss")).orderBy("loss", *grid[0]).first()
     return best.temperature, best.bias
 
 
@@ -139,17 +145,20 @@ def train_licence_model(
     """
     spark, classes = docs.sparkSession, [UNKNOWN, *sorted({*names, *clauses})]
     templates = _templates(spark, names, clauses)
-    prose, choose = _background(docs, background_rows, templates), random.Random(0).choice
-    wordings = _wordings({**names, UNKNOWN: notices.OTHER_NAMES}, {**clauses, UNKNOWN: notices.MENTIONS})
-    rows = [
-        {"label": classes.index(family), "notice": notice, "prose": around, "held_out": held_out}
-        for family, notice, held_out in wordings
-        for around in ("", choose(prose))
-    ] + [{"label": 0, "notice": "", "prose": text, "held_out": number % 4 == 3} for number, text in enumerate(prose)]
-    examples = _table(spark, rows, "label int, notice string, prose string, held_out boolean")
-    vocabulary = sorted(row[0] for row in examples.select(F.explode(_grams(F.col("notice")))).distinct().collect())
+    wordings = [
+        {"label": classes.index(family), "notice": notice, "held_out": held_out}
+        for family, notice, held_out in _wordings(
+            {**names, UNKNOWN: notices.OTHER_NAMES}, {**clauses, UNKNOWN: notices.MENTIONS}
+        )
+    ]
+    worded = _table(spark, wordings, "notice string").select(F.explode(_grams(F.col("notice"))))
+    vocabulary = sorted(gram for (gram,) in worded.distinct().collect())
+    prose, choose = _background(docs, background_rows, templates, vocabulary), random.Random(0).choice
+    rows = [{**wording, "prose": around} for wording in wordings for around in ([], choose(prose))]
+    rows += [{"label": 0, "notice": "", "prose": own, "held_out": number % 4 == 3} for number, own in enumerate(prose)]
+    examples = _table(spark, rows, "label int, notice string, prose array<string>, held_out boolean")
     featured = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True).transform(
-        examples.select("label", "held_out", _grams(F.concat_ws(" ", "prose", "notice")).alias("grams"))
+        examples.select("label", "held_out", F.concat("prose", _grams(F.col("notice"))).alias("grams"))
     )
     learner = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=60, tol=1e-4)
     fitted = learner.fit(featured.where("NOT held_out"))
@@ -181,41 +190,78 @@ def _classify(grams: Column, model: LicenceModel) -> Column:
     return let(logits, verdict)
 
 
+def _judge(found: Column) -> Column:
+    """``licence`` and ``families`` of a text with these notices."""
+
+    def vote(notice: Column, place: Column) -> Column:
+        counts = notice.confirmed | (notice.predicted == UNKNOWN) & notice.has_name
+        weight = (notice.probability / (place + 1)).alias("weight")
+        return F.when(counts, F.struct(notice.predicted.alias("family"), weight, notice.reserves.alias("reserves")))
+
+    def without_reservations(votes: Column) -> Column:
+        grants = F.filter(votes, lambda one: ~one.reserves)
+        return F.when(F.size(grants) > 0, grants).otherwise(votes)
+
+    def decide(votes: Column) -> Column:
+        def standing(family: Column) -> Column:
+            evidence = _total(F.filter(votes, lambda one: one.family == family).weight)
+            return F.struct((-evidence).alias("shortfall"), family.alias("family"))
+
+        families = F.array_distinct(votes.family)
+        fallback = F.when(F.size(found) > 0, UNKNOWN).otherwise("none")
+        return F.struct(
+            F.coalesce(F.array_min(F.transform(families, standing)).family, fallback).alias("licence"),
+            F.sort_array(F.array_remove(families, UNKNOWN)).alias("families"),
+        )
+
+    return let(let(F.filter(F.transform(found, vote), lambda one: one.isNotNull()), without_reservations), decide)
+
+
 def scan_licences(
     docs: DataFrame, model: LicenceModel, min_probability: float = 0.5, min_template_share: float = MIN_TEMPLATE_SHARE
 ) -> DataFrame:
     """For every row ``doc_id``, its ``licence``, all its confirmed ``families``, and its ``notices``.
 
     Every paragraph with a word of licensing is a notice, and so is one with ``min_template_share`` of any template
-    that the classifier puts in a family. A notice is given with its number from 1, the predicted class,
-    its probability, the share of the nearest template, and whether both are high enough to be ``confirmed``.
-    ``licence`` is the family of the likeliest confirmed notice (the later one on a tie), 'unknown' if no
-    notice is confirmed, and 'none' without a notice, as for a null or empty text. Each row is scanned alone.
+    that the classifier puts in a family. Each alternative of a paragraph is a notice of its own, and a citation that
+    is denied is left out. A notice is given with its paragraph's number from 1, the predicted class, its
+    probability, the share of the nearest template, and whether both are high enough to be ``confirmed``.
+
+    ``licence`` is the family with the most evidence, the first by name on a tie. The n-th notice adds 1/n of its
+    probability, since a text states its own licence before it mentions others, and a notice that names a licence
+    outside the families speaks for 'unknown'. 'All rights reserved' counts only where nothing else does. Without
+    evidence the licence is 'unknown', and without a notice, as in a null or empty text, 'none'. Each row is scanned
+    alone, other columns are dropped, and no rows give none.
     """
 
-    def notice(paragraph: Column) -> Column:
+    def is_candidate(text: Column) -> Column:
+        return _is_candidate(text, model.templates, min_template_share)
+
+    def notice(text: Column, number: Column) -> Column:
         def describe(verdict: Column) -> Column:
             confirmed = (verdict.probability >= min_probability) & (verdict.template_share >= min_template_share)
             described = F.struct(
                 verdict.probability.alias("probability"),
-                paragraph.number.alias("paragraph_no"),
+                number.alias("paragraph_no"),
                 verdict.predicted.alias("predicted"),
                 verdict.template_share.alias("template_share"),
                 (confirmed & (verdict.predicted != UNKNOWN)).alias("confirmed"),
+                text.rlike(notices.SOME_NAME).alias("has_name"),
+                ((verdict.predicted == "proprietary") & text.rlike(notices.RESERVATION)).alias("reserves"),
             )
-            return F.when((verdict.predicted != UNKNOWN) | _has_cue(paragraph.text), described)
+            return F.when((verdict.predicted != UNKNOWN) | _has_cue(text), described)
+
+        return let(let(_grams(text), lambda grams: _classify(grams, model)), describe)
 
-        return let(let(_grams(paragraph.text), lambda grams: _classify(grams, model)), describe)
+    def notices_of(paragraph: Column) -> Column:
+        granted = F.regexp_replace(paragraph.text, notices.DENIAL, "not licensed")
+        alternatives = F.filter(F.split(granted, notices.ALTERNATIVES), is_candidate)
+        return F.transform(alternatives, lambda text: notice(text, paragraph.number))
 
     paragraphs = F.transform(
         F.split("text", _PARAGRAPH_BREAK), lambda text, place: F.struct(text.alias("text"), (place + 1).alias("number"))
     )
-    wanted = F.filter(paragraphs, lambda paragraph: _is_candidate(paragraph.text, model.templates, min_template_share))
-    found = F.filter(F.transform(wanted, notice), lambda described: described.isNotNull())
-    return computed_once(ids_and_texts(docs).select("doc_id", found.alias("notices"))).selectExpr(
-        "doc_id",
-        f"coalesce(array_max(filter(notices, n -> n.confirmed)).predicted, if(size(notices) > 0, '{UNKNOWN}', 'none'))"
-        " AS licence",
-        "sort_array(array_distinct(filter(notices, n -> n.confirmed).predicted)) AS families",
-        "notices",
-    )
+    wanted = F.filter(paragraphs, lambda paragraph: is_candidate(paragraph.text))
+    found = F.filter(F.flatten(F.transform(wanted, notices_of)), lambda described: described.isNotNull())
+    scanned = computed_once(ids_and_texts(docs).select("doc_id", found.alias("notices")))
+    return scanned.withColumn("judged", _judge(F.col("notices"))).select("doc_id", "judged.*", "notices")

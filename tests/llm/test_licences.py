@@ -1,11 +1,14 @@
-"""Notices in wordings that training never saw get their family. All notices here are made up."""
+"""Notices in wordings that training never saw get their family. The short notices here are made up."""
 
-import random
+import re
+from itertools import pairwise
+from pathlib import Path
 
+import numpy as np
 import pytest
 
-from billwright.llm.licences import scan_licences, train_licence_model
-from tests.llm.support import corpus, in_order, odd_rows, prose
+from billwright.llm.licences import LicenceModel, scan_licences, train_licence_model
+from tests.llm.support import corpus, in_order, odd_rows
 
 NOTICES = {
     "Our code is MIT licensed, so enjoy it.": "MIT",
@@ -21,6 +24,10 @@ NOTICES = {
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "MPL",
     "© 2021 Example Ltd. ALL RIGHTS RESERVED": "proprietary",
     "Licensed under the Friendly Badger License.": "unknown",
+    "Released under the Common Development and Distribution License.": "unknown",
+    "Wombat Public License\n\nThis license is short.\n\nIt differs from the GNU General Public License.": "unknown",
+    "This tool is not licensed under the GPL.": "unknown",
+    "It is not released under the GPL-3.0, but under the MIT License.": "MIT",
     "His license was taken away after the accident.": "unknown",
     "Er kam mit dem Zug.": "none",
     "She studied at MIT.": "none",
@@ -29,9 +36,9 @@ NOTICES = {
 
 
 @pytest.fixture(scope="module")
-def model(spark):
-    rng = random.Random(7)
-    return train_licence_model(corpus(spark, odd_rows(*(f"the {prose(rng, 30)} of a" for _ in range(40)))))
+def model(spark, data_dir):
+    docs = spark.read.parquet(str(data_dir / "sf0.1/documents.parquet"))
+    return train_licence_model(docs.unionByName(corpus(spark, odd_rows()), allowMissingColumns=True))
 
 
 def test_held_out_wordings_and_odd_rows(spark, model):
@@ -52,11 +59,44 @@ def test_names_are_found_without_a_word_of_licensing(spark, model):
         "EPL-2.0": ["EPL"],
         "This code is under ISC.": ["ISC"],
         "The Apache helicopter landed.": [],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache", "MIT"],
+        "Use it under the MIT License or the GPL.": ["GPL", "MIT"],
+        "Copyright 2020 Example.\nAll rights reserved.\n\nUse is governed by a BSD-style license.": ["BSD"],
     }
     scanned = scan_licences(corpus(spark, list(enumerate(families))), model).orderBy("doc_id").collect()
     assert [row.families for row in scanned] == list(families.values())
 
 
+def test_whole_licence_is_not_taken_for_one_that_it_mentions(spark, model):
+    expected = {
+        "GPL-2": "GPL", "GPL-3": "GPL", "LGPL-2.1": "LGPL", "LGPL-3": "LGPL", "Apache-2.0": "Apache", "BSD": "BSD",
+        "MPL-2.0": "MPL", "CC0-1.0": "public-domain", "GFDL-1.3": "unknown", "Artistic": "unknown",
+    }
+    paths = [Path("/usr/share/common-licenses", name) for name in expected]
+    if not all(map(Path.exists, paths)):
+        pytest.skip("This system does not have the texts of the common licences.")
+    scanned = scan_licences(corpus(spark, list(enumerate(path.read_text() for path in paths))), model).collect()
+    assert {name: row.licence for name, row in zip(expected, sorted(scanned), strict=True)} == expected
+
+
+def test_probabilities_are_those_of_a_plain_softmax(spark, model):
+    texts = [text for text, licence in NOTICES.items() if licence != "none" and not re.search(r"\n| not | or ", text)]
+    for row in scan_licences(corpus(spark, list(enumerate(texts))), model).collect():
+        words = re.findall(r"[^\W_]+", texts[row.doc_id].lower())
+        grams = {*words, *map(" ".join, pairwise(words))} & set(model.weights)
+        odds = np.exp(np.sum([model.intercepts, *map(model.weights.get, grams)], axis=0))
+        assert row.notices[0].predicted == model.classes[odds.argmax()]
+        assert row.notices[0].probability == pytest.approx(odds.max() / odds.sum())
+
+
+def test_equal_evidence_goes_to_the_first_family_by_name(spark):
+    weights, templates = {"b": [0, 99, 0], "a": [0, 0, 99]}, {"A": [["a"]], "B": [["b"]]}
+    sure = LicenceModel(["unknown", "B", "A"], [0, -50, -50], weights, templates)
+    # The second notice weighs as much as the third and sixth together.
+    text = "\n\n".join(f"license {name}" for name in "xbaxxa")
+    assert scan_licences(corpus(spark, [(1, text)]), sure).first()[1:3] == ("A", ["A", "B"])
+
+
 def test_own_names_are_found_without_a_word_of_licensing(spark):
     docs = corpus(spark, [(1, "This code is under Badger-1.1."), (2, "A badger crossed the road.")])
     scanned = scan_licences(docs, train_licence_model(docs, {"Badger": ["Badger-1.1"]}, {}))

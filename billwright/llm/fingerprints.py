@@ -24,6 +24,7 @@ BITS = 64
 # Texts that share four fifths of their five-word shingles have been seen up to this many bits apart.
 NEAR_COPY_RADIUS = 8
 _BYTES_AT_ONCE = 2 * MEBIBYTE
+_ENTRIES_PER_TASK = 2**20
 _MAX_LENGTH_WEIGHT = 12
 # The vote, +1 or -1, of each value of a byte on its eight bits.
 _VOTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * 2.0 - 1
@@ -87,13 +88,24 @@ def _tables(radius: int, n_buckets: float) -> list[dict]:
     ]
 
 
-def _neighbours(members: DataFrame, radius: int, bucket_limit: int) -> DataFrame:
-    """For each distinct fingerprint that has any, the other members within the radius.
+def _distinct_fingerprints(rows: DataFrame) -> DataFrame:
+    counted = rows.where("fingerprint IS NOT NULL").groupBy("fingerprint")
+    return materialize(counted.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
+
+
+def _meetings(distinct: DataFrame, radius: int, bucket_limit: int) -> DataFrame:
+    """A ``fingerprint`` with the ``near`` ones that it meets in one tile. Any two meet in one tile only.
 
     Keys are as long as it takes to bring the average bucket down to ``bucket_limit``. No key parts a family
     of near copies, so a larger bucket is dealt into lanes, and every two lanes are compared as one tile.
     """
-    tables = _tables(radius, members.count() / bucket_limit)
+    if not 0 <= radius < 16 or bucket_limit < 1:
+        raise ValueError("The radius must be from 0 to 15 bits, and a bucket must hold at least one fingerprint.")
+    n_members = distinct.count()
+    tables = _tables(radius, n_members / bucket_limit)
+    # Fingerprints are so small that one task reads millions, each of which becomes an entry per table.
+    tasks = max(n_members * len(tables) // _ENTRIES_PER_TASK, distinct.sparkSession.sparkContext.defaultParallelism)
+    members = distinct.repartition(tasks, "fingerprint").select(F.struct("*").alias("member"))
     masks = constant([table["mask"] for table in tables], "array<long>")
     skipped = constant([table["skipped"] for table in tables], "array<array<long>>")[F.col("table_no")]
 
@@ -125,38 +137,31 @@ def _neighbours(members: DataFrame, radius: int, bucket_limit: int) -> DataFrame
         .agg(F.collect_list("member").alias("tile"))
         .where("size(tile) > 1")
         .select(F.inline(F.filter(F.transform("tile", near), lambda found: F.size(found.near) > 0)))
-        .groupBy("fingerprint")
-        .agg(F.sort_array(F.flatten(F.collect_list("near"))).alias("near"))
     )
 
 
+def near_pairs(rows: DataFrame, radius: int = NEAR_COPY_RADIUS, bucket_limit: int = 256) -> DataFrame:
+    """Every two distinct values of ``fingerprint`` within ``radius`` bits, the greater as ``other``."""
+    met = _meetings(_distinct_fingerprints(rows), radius, bucket_limit)
+    return met.select("fingerprint", F.explode("near.fingerprint").alias("other")).where("fingerprint < other")
+
+
 def find_near(rows: DataFrame, radius: int = NEAR_COPY_RADIUS, bucket_limit: int = 256) -> DataFrame:
     """Add to rows with ``doc_id`` and ``fingerprint`` what lies within ``radius`` bits of each.
 
-    ``near_fingerprints`` lists the other fingerprints, ``n_near`` counts the other rows, those with the same
-    fingerprint included, and ``first_near_id`` is the smallest id among them and the row itself. Columns
-    of these names are replaced. A null fingerprint is near nothing. Equal fingerprints are searched as
-    one, and ``bucket_limit`` does not change the result. The rows are read twice, so store them first.
+    ``n_near`` counts the other rows, those with the same fingerprint included, and ``first_near_id`` is the smallest
+    id among them and the row itself. Columns of these names are replaced. A null fingerprint is near nothing, and
+    no rows give none. Equal fingerprints are searched as one, only counts leave a tile, and ``bucket_limit`` does
+    not change the result. The rows are read twice, so store them first.
     """
-    if not 0 <= radius < 16 or bucket_limit < 1:
-        raise ValueError("The radius must be from 0 to 15 bits, and a bucket must hold at least one fingerprint.")
-    copies = materialize(
-        rows.where("fingerprint IS NOT NULL")
-        .groupBy("fingerprint")
-        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    )
-    near = F.coalesce("near", F.array())
-    members = copies.select(F.struct("*").alias("member"))
-    found = copies.join(_neighbours(members, radius, bucket_limit), "fingerprint", "left")
-    summary = found.select(
+    distinct = _distinct_fingerprints(rows)
+    met = _meetings(distinct, radius, bucket_limit).select(
         "fingerprint",
-        near["fingerprint"].alias("near_fingerprints"),
-        F.aggregate(near["copies"], F.col("copies") - 1, lambda total, more: total + more).alias("n_near"),
-        F.least("first_id", F.array_min(near["first_id"])).alias("first_near_id"),
+        F.array_min("near.first_id").alias("first_id"),
+        F.aggregate("near.copies", F.expr("0L"), lambda total, more: total + more).alias("copies"),
+    )
+    summary = distinct.unionByName(met).groupBy("fingerprint").agg(
+        (F.sum("copies") - 1).alias("n_near"), F.min("first_id").alias("first_near_id")
     )
-    added = {
-        "near_fingerprints": F.coalesce("near_fingerprints", F.array()),
-        "n_near": F.coalesce("n_near", F.lit(0)),
-        "first_near_id": F.coalesce("first_near_id", "doc_id"),
-    }
+    added = {"n_near": F.coalesce("n_near", F.lit(0)), "first_near_id": F.coalesce("first_near_id", "doc_id")}
     return join_summary(rows.drop(*added), summary, ["fingerprint"], "left").withColumns(added)

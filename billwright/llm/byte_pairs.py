@@ -7,7 +7,7 @@ occurrences of one pair at once, and adds the pairs that this creates to their l
 
 import heapq
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain, pairwise
 
 import numpy as np
@@ -197,13 +197,15 @@ def encode(
     packed: bool = False,
     round_trip: bool = False,
     index_bytes: int = 8 * MEBIBYTE,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``token_ids`` for every row, repeated rows and null ids included.
+    """``doc_id``, the ``keep`` columns, ``n_tokens`` and ``token_ids`` for every row, also repeated ones and null ids.
 
     No special token is added, but one that is spelled out in a text gets its id. A null or empty text
     has no ids. With ``packed``, the ids are little-endian unsigned 32-bit integers in a binary value.
     ``round_trip`` adds the column of `decode` without a second Python worker for each task.
     One index covers about ``index_bytes`` of a partition's texts, or one longer text. Nothing is shuffled.
+    Other columns are dropped, and no rows give none.
     """
     description = read_tokenizer(tokenizer)
     coders = share(docs.sparkSession, (BytePairEncoder(description), BytePairDecoder(description)))
@@ -213,18 +215,19 @@ def encode(
         for batch in bounded(batches, "text", index_bytes):
             tokens = encoder.encode(batch["text"])
             n_tokens, token_ids = np.diff(tokens.offsets), tokens.to_column(packed)
-            encoded = {"doc_id": batch["doc_id"], "n_tokens": n_tokens, "token_ids": token_ids}
+            encoded = {name: batch[name] for name in ("doc_id", *keep)} | {"n_tokens": n_tokens, "token_ids": token_ids}
             yield pa.record_batch({**encoded, "decoded": decoder.decode(tokens)} if round_trip else encoded)
 
-    columns = f"doc_id long, n_tokens long, token_ids {ids_type(packed)}" + ", decoded string" * round_trip
-    return ids_and_texts(docs).mapInArrow(encode_partition, columns)
+    texts = ids_and_texts(docs, *keep)
+    columns = f"n_tokens long, token_ids {ids_type(packed)}" + ", decoded string" * round_trip
+    return texts.mapInArrow(encode_partition, f"{texts.drop('text').schema.toNullable().toDDL()}, {columns}")
 
 
 def decode(rows: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Add ``decoded``, replacing any column of that name: the text of ``token_ids``, packed or not.
 
     Special tokens are spelled out. Null and unknown ids are skipped, a null list gives an empty text,
-    and bytes that are no UTF-8 become U+FFFD.
+    and bytes that are no UTF-8 become U+FFFD. Each row is decoded alone, and no rows give none.
     """
     decoder = share(rows.sparkSession, BytePairDecoder(read_tokenizer(tokenizer)))
 

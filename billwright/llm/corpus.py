@@ -1,15 +1,14 @@
 """Columns and steps that several corpus operators share."""
 
 import pickle
-from collections.abc import Mapping, Sequence
 
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwright.errors import InputError
 from billwright.operators.grouping import drop_copies
-from billwright.sources.storage import Location, materialize
+from billwright.sources.storage import Location
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -37,9 +36,9 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
-def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and a ``text`` that is never null, so that no other column can get in the way."""
-    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+def ids_and_texts(docs: DataFrame, *keep: str) -> DataFrame:
+    """Only ``doc_id``, the kept columns and a ``text`` that is never null, so that no other can get in the way."""
+    return docs.select(F.col("doc_id").cast("long"), *keep, whole_text().alias("text"))
 
 
 def row_key(*columns: str) -> Column:
@@ -54,24 +53,3 @@ def row_key(*columns: str) -> Column:
 def keyed_rows(docs: DataFrame, *columns: str) -> DataFrame:
     """One whole ``row`` per ``row_key``, as a struct so that its column names clash with nothing."""
     return drop_copies(docs.select(row_key(*columns).alias("row_key"), F.struct("*").alias("row")), ["row_key"])
-
-
-def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
-    """Add, for each name and column in ``sums``, the column's sum over the earlier rows with the same keys.
-
-    The rows are sorted into even slices, so a key that holds most of them still spreads over all
-    tasks; only one subtotal per key and slice is carried from slice to slice. Keys may not be null.
-    """
-
-    def before(column: str, window: WindowSpec) -> Column:
-        return F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-    across, within = Window.partitionBy(*keys).orderBy("_slice"), Window.partitionBy(*keys, "_slice").orderBy(*order)
-    bases = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(*(F.sum(column).alias(name) for name, column in sums.items()))
-        .withColumns({name: before(name, across) for name in sums})
-    )
-    totals = ((F.col(name) + before(column, within)).alias(name) for name, column in sums.items())
-    return sliced.join(bases, [*keys, "_slice"]).select(*rows.columns, *totals)

@@ -150,7 +150,8 @@ def jaccard_groups(
     a shorter text is one shingle. Two rows link when 100 times their intersection is at least ``percent``
     times their union, and ``component_id`` is the smallest id that links lead to. A null or blank text
     links with nothing. Every row counts as a document of its own, even with a null or repeated id.
-    ``lane_sets`` and ``lane_shingles`` bound a task's memory and do not change the result.
+    Other columns are dropped, and no rows give none. ``lane_sets`` and ``lane_shingles`` bound a task's
+    memory and do not change the result.
 
     Counting the links of a family of near copies takes the square of its size. The components alone
     are the same, and take work in proportion to the family.

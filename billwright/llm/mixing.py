@@ -16,16 +16,19 @@ from itertools import chain, cycle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwright.errors import InputError
-from billwright.llm.corpus import WORD, keyed_rows, row_key, running_total, share, whole_text
+from billwright.llm.corpus import WORD, keyed_rows, row_key, share, whole_text
+from billwright.operators.grouping import running_total
 from billwright.sources.storage import materialize
 
 MAX_SOURCES = 100_000
-# numpy draws from urns of fewer than 10^9 items; a larger mix gets larger blocks.
-_MAX_BLOCKS = 9 * 10**8
+# numpy draws only from urns of fewer than 10^9 items.
+MAX_BLOCKS = 10**9 - 1
+# How many documents may be picked out of turn to bring a source close to its target.
+_CLOSERS = 3
 
 
 @dataclass(frozen=True)
@@ -35,6 +38,9 @@ class Recipe:
     ``weights`` maps sources to weights, and the others get none; or it is a sequence that is dealt out
     again and again to the sources in code point order, null last. The sources share ``volume`` times
     the size of the corpus, but none is repeated more than ``max_epochs`` times.
+
+    A shard holds about ``shard_words``, or less if there would be fewer than ``min_shards``. A mix of more than
+    `MAX_BLOCKS` blocks is refused, with the ``block_words`` that it needs.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
@@ -43,6 +49,7 @@ class Recipe:
     seed: int = 0
     block_words: int = 4096
     shard_words: int = 2**20
+    min_shards: int = 8
 
 
 def source_targets(sizes: Sequence[int], weights: Sequence[float], total: float, max_epochs: int) -> list[Fraction]:
@@ -89,7 +96,7 @@ class Mix:
 
     Null is a source like any other; there may be `MAX_SOURCES`. Every row counts, repeated ones too, but
     rows that agree in these three columns stand in for each other. A text without words is never drawn.
-    The plan depends on the rows and the recipe only, not on their partitioning.
+    The plan depends on the rows and the recipe only, not on their partitioning. An empty table gives an empty mix.
     """
 
     def __init__(self, docs: DataFrame, recipe: Recipe):
@@ -132,32 +139,46 @@ class Mix:
     def _copies(self) -> DataFrame:
         """One row per copy that the mix takes, with its ``position`` in the words taken from its source.
 
-        The last, partial epoch takes documents in order while they fit, and then the one of the others
-        that comes closest to the gap, if any narrows it.
+        The last, partial epoch takes documents in order while they fit, and then a few times the one of the
+        others that comes closest to the gap, if any narrows it.
         """
         rows = self._rows.where("size > 0").selectExpr(
             "*", "quota DIV source_size AS epochs", "quota % source_size AS rest", "start + size <= rest AS fits"
         )
-        filled = rows.where("NOT fits").groupBy("source_no").agg(F.min("start").alias("filled"))
-        closers = (
-            rows.join(F.broadcast(filled), "source_no")
-            .where("NOT fits AND size < 2 * (rest - filled)")
-            .groupBy("source_no", "filled")
-            .agg(F.expr("min_by(row_no, struct(abs(rest - filled - size), start)) AS closer"))
+        others = rows.where("NOT fits")
+        gaps = others.groupBy("source_no").agg(
+            F.min("start").alias("filled"),
+            F.expr("CAST(array() AS array<struct<row_no long, filled long>>) AS closers")
         )
+        narrows = "size < 2 * (rest - filled) AND NOT array_contains(closers.row_no, row_no)"
+        closest = F.expr(f"min(struct(abs(rest - filled - size), start, row_no, size)) FILTER (WHERE {narrows})")
+        for _ in range(_CLOSERS):
+            searched = others.join(F.broadcast(gaps), "source_no").groupBy(gaps.columns).agg(closest.alias("best"))
+            gaps = searched.selectExpr(
+                "source_no",
+                "filled + coalesce(best.size, 0) AS filled",
+                "if(best IS NULL, closers, array_append(closers, struct(best.row_no, filled))) AS closers",
+            )
+        closing_at = "get(filter(closers, closer -> closer.row_no = row_no), 0).filled"
         return (
-            rows.join(F.broadcast(closers), "source_no", "left")
+            rows.join(F.broadcast(gaps), "source_no", "left")
             .selectExpr("*", "explode(sequence(0L, epochs)) AS epoch")
-            .where("epoch < epochs OR fits OR row_no = closer")
-            .withColumn("position", F.expr("epoch * source_size + if(epoch < epochs OR fits, start, filled)"))
+            .withColumn("position", F.expr(f"epoch * source_size + if(epoch < epochs OR fits, start, {closing_at})"))
+            .where("position IS NOT NULL")
         )
 
     def _draws(self) -> DataFrame:
-        """The copies with their ``shard`` and their ``place`` in it."""
+        """The copies with their ``shard`` and their ``place`` in it, from 0."""
         spark, recipe, quotas = self.docs.sparkSession, self.recipe, self.sources["quota"].to_pylist()
-        block_words = max(recipe.block_words, math.ceil(sum(quotas) / _MAX_BLOCKS))
-        n_shards = math.ceil(sum(quotas) / recipe.shard_words)
-        tree = share(spark, SplittingTree([-(-quota // block_words) for quota in quotas], n_shards, recipe.seed))
+        block_quotas = [-(-quota // recipe.block_words) for quota in quotas]
+        if sum(block_quotas) > MAX_BLOCKS:
+            needed = math.ceil(sum(quotas) / (MAX_BLOCKS - len(quotas)))
+            raise InputError(f"A mix may have at most {MAX_BLOCKS} blocks; set block_words to {needed} or more.")
+        n_shards = max(math.ceil(sum(quotas) / recipe.shard_words), recipe.min_shards)
+        tree = share(spark, SplittingTree(block_quotas, n_shards, recipe.seed))
+        order = Window.partitionBy("shard").orderBy(
+            F.xxhash64("source_no", "position", F.lit(recipe.seed)), "source_no", "position"
+        )
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard in chain.from_iterable(batch["id"].to_pylist() for batch in batches):
@@ -168,27 +189,31 @@ class Mix:
         # The planner takes the blocks to be as few as the shards, and would broadcast them at any size.
         return (
             self._copies()
-            .withColumn("block", F.expr(f"position DIV {block_words}"))
+            .withColumn("block", F.expr(f"position DIV {recipe.block_words}"))
             .join(blocks.hint("merge"), ["source_no", "block"])
-            .withColumn("place", F.xxhash64("source_no", "position", F.lit(recipe.seed)))
+            .withColumn("place", F.row_number().over(order) - 1)
             .select("row_no", "row_key", "shard", "place")
         )
 
     def report(self) -> DataFrame:
-        """For every row its ``size``, its source's size and target, the words ``taken`` and their ``shards``."""
-        drawn = self._draws().groupBy("row_no").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
-        shards = F.coalesce("shards", F.array())
-        return self._rows.join(drawn, "row_no", "left").select(
+        """For every row its ``size``, its source's size and target, and the words that the shards have ``taken``.
+
+        ``shards`` and ``places`` say where each of its copies went.
+        """
+        copies = F.sort_array(F.collect_list(F.struct("shard", "place"))).alias("copies")
+        shards, places = (F.coalesce(f"copies.{name}", F.array()) for name in ("shard", "place"))
+        return self._rows.join(self._draws().groupBy("row_no").agg(copies), "row_no", "left").select(
             "doc_id", "size", "source_size", "target", (F.col("size") * F.size(shards)).alias("taken"),
-            "source", shards.alias("shards"),
+            "source", shards.alias("shards"), places.alias("places"),
         )
 
-    def documents(self, shard_column: str | None = None) -> DataFrame:
+    def documents(self, placed: bool = False) -> DataFrame:
         """The drawn rows with all their columns, once per copy; each shard lies shuffled in one partition.
 
-        ``shard_column`` names a column to add, or to replace, with the shard's number.
+        With ``placed``, the columns ``shard`` and ``place`` are added, or replaced, so that any reader can restore
+        that order.
         """
         drawn = keyed_rows(self.docs, "source").join(self._draws(), "row_key").select("shard", "place", "row")
-        row = F.col("row") if shard_column is None else F.col("row").withField(f"`{shard_column}`", F.col("shard"))
+        row = F.col("row").withField("shard", F.col("shard")).withField("place", F.col("place"))
         shuffled = drawn.repartition("shard").sortWithinPartitions("shard", "place")
-        return shuffled.select(row.alias("row")).select("row.*")
+        return (shuffled.withColumn("row", row) if placed else shuffled).select("row.*")

@@ -6,7 +6,7 @@ expressions over single rows, without a shuffle.
 """
 
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -73,6 +73,7 @@ _MEASURES_OF_WORDS: dict[str, Callable[[Column], Column]] = {
     "n_stutters": _stutters,
     "n_repeat_words": _words_in_repeated_windows,
 }
+MEASURES = (*_MEASURES_OF_WORDS, *_MEASURES_OF_TEXT)
 
 
 class Rule(NamedTuple):
@@ -114,13 +115,24 @@ def _measure(name: str, text: Column, words: Column) -> Column:
     return value.cast("long")
 
 
-def _verdict(rule: Rule, text: Column, words: Column) -> Column:
-    """The rule's verdict with each of its measures computed once; null counts as a pass."""
-    measures = F.array(*(_measure(name, text, words) for name in rule.measures))
+def _verdict(rule: Rule, text: Column, words: Column, known: Collection[str] = ()) -> Column:
+    """The rule's verdict; null counts as a pass. ``known`` measures are columns, and the others are computed once."""
+    measures = F.array(*(F.col(name) if name in known else _measure(name, text, words) for name in rule.measures))
     verdict = let(measures, lambda held: rule.rejects(*(held[place] for place in range(len(rule.measures)))))
     return verdict.eqNullSafe(True)
 
 
+def _with_measures(texts: DataFrame, names: Collection[str]) -> DataFrame:
+    """Add ``words`` and the named measures."""
+    text, words = F.col("text"), F.col("words")
+    return texts.withColumn("words", _words(text)).withColumns({name: _measure(name, text, words) for name in names})
+
+
+def _passes(verdicts: Sequence[Column]) -> Column:
+    """True unless a verdict is; those after the first true one are never computed."""
+    return F.coalesce(*(F.when(verdict, False) for verdict in verdicts), F.lit(True))
+
+
 def order_by_yield(rules: Sequence[Rule], costs: Sequence[float], outcomes: Counter) -> list[RuleEstimate]:
     """Greedily take the rule that rejects most of the remaining texts per cost.
 
@@ -137,52 +149,61 @@ def order_by_yield(rules: Sequence[Rule], costs: Sequence[float], outcomes: Coun
     return cascade
 
 
-def plan_cascade(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 2000) -> list[RuleEstimate]:
-    """Time and try every rule on about ``sample_rows`` texts, and order the rules by rejection per cost."""
+def plan_cascade(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 2000, known: Collection[str] = ()
+) -> list[RuleEstimate]:
+    """Time and try the rules on about ``sample_rows`` texts, and order them by rejection per remaining cost.
+
+    The ``known`` measures are computed anyway. Rules that need no other cost nothing and go first, and the rest
+    are tried only on the texts that those pass.
+    """
     sample = docs.select(whole_text().alias("text")).sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
+    free = [rule for rule in rules if set(rule.measures) <= set(known)]
+    verdicts = {rule: _verdict(rule, F.col("text"), F.col("words"), known) for rule in rules}
 
     def clock() -> Column:
         return F.java_method(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")
 
-    def trial(words: Column) -> Column:
-        steps = (step for rule in rules for step in (_verdict(rule, F.col("text"), words).cast("long"), clock()))
-        return F.array(clock(), *steps)
+    def trial(survives: Column) -> Column:
+        tried = (verdicts[rule] if rule in free else survives & verdicts[rule] for rule in rules)
+        return F.array(clock(), *(step for verdict in tried for step in (verdict.cast("long"), clock())))
 
+    logged = let(_passes([verdicts[rule] for rule in free]), trial).alias("log")
     log, places = F.col("log"), range(len(rules))
     groups = (
-        computed_once(sample.select(let(_words(F.col("text")), trial).alias("log")))
+        computed_once(_with_measures(sample, known).select(logged))
         .groupBy(F.array(*(log[2 * place + 1] for place in places)).alias("verdicts"))
         .agg(F.count("*"), F.array(*(F.sum(log[2 * place + 2] - log[2 * place]) for place in places)))
         .collect()
     )
-    outcomes = Counter({tuple(verdicts): count for verdicts, count, _ in groups})
-    costs = [sum(times[place] for *_, times in groups) / max(outcomes.total(), 1) for place in places]
-    return order_by_yield(rules, costs, outcomes)
-
-
-def _passes(verdicts: Sequence[Column]) -> Column:
-    """True unless a verdict is; those after the first true one are never computed."""
-    return F.coalesce(*(F.when(verdict, False) for verdict in verdicts), F.lit(True))
+    outcomes = Counter({tuple(found): count for found, count, _ in groups})
+    times = [sum(spent[place] for *_, spent in groups) / max(outcomes.total(), 1) for place in places]
+    costs = [0 if rule in free else time for rule, time in zip(rules, times, strict=True)]
+    return sorted(order_by_yield(rules, costs, outcomes), key=lambda step: step.rule not in free)
 
 
 def keep_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 2000) -> DataFrame:
-    """The rows, with all their columns, that no rule rejects. Each row is judged alone, repeated ones too."""
+    """The rows, with all their columns unchanged, that no rule rejects; none for an empty table.
+
+    Each row is judged alone, repeated ones too. The default rules reject a null or empty text as too short.
+    """
     cascade, text = plan_cascade(docs, rules, sample_rows), whole_text()
     return docs.where(let(_words(text), lambda words: _passes([_verdict(step.rule, text, words) for step in cascade])))
 
 
-def assess_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 2000) -> DataFrame:
-    """For every row ``doc_id``, all measures, and ``kept``, the verdict of the cascade.
+def assess_quality(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 2000, measures: Sequence[str] = MEASURES
+) -> DataFrame:
+    """For every row ``doc_id``, the named ``measures``, and ``kept``, the verdict of the cascade.
+
+    Any other measure is computed only for the texts that reach its rule. Other columns are dropped, and no rows
+    give none.
 
     The measures are ``n_words``; ``word_chars``, the code points in words; ``n_symbols``, the characters of
     ``#*$%&|<>``; ``n_lines`` with a word and ``n_dup_lines``, those that equal an earlier one; ``n_stutters``,
     the words that equal the word before; and ``n_repeat_words``, the words in windows of eight that occur
     more than once. All are 0 for a null or empty text, which the default rules reject as too short.
     """
-    names = [*_MEASURES_OF_WORDS, *_MEASURES_OF_TEXT]
-    texts = ids_and_texts(docs).withColumn("words", _words(F.col("text")))
-    measured = computed_once(
-        texts.select("doc_id", *(_measure(name, F.col("text"), F.col("words")).alias(name) for name in names))
-    )
-    cascade = plan_cascade(docs, rules, sample_rows)
-    return measured.withColumn("kept", _passes([step.rule.on_columns() for step in cascade]))
+    cascade = plan_cascade(docs, rules, sample_rows, measures)
+    kept = _passes([_verdict(step.rule, F.col("text"), F.col("words"), measures) for step in cascade])
+    return _with_measures(ids_and_texts(docs), measures).select("doc_id", *measures, kept.alias("kept"))

@@ -20,7 +20,7 @@ from billwright.llm import (
     toxicity,
 )
 from billwright.llm.corpus import read_table
-from billwright.sources.storage import fresh_location, scratch_folder
+from billwright.sources.storage import scratch_folder
 
 MIX = mixing.Recipe(weights=(5, 2, 1), volume=1.0, max_epochs=3)
 
@@ -65,10 +65,9 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
 def quality_report(spark: SparkSession, source: str) -> DataFrame:
     """Measure every document, and say whether it fails a base rule and whether it passes all rules."""
     base_failed = reduce(or_, (rule.on_columns() for rule in quality.BASE_RULES))
-    return quality.assess_quality(read_table(spark, source, "documents")).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        base_failed.alias("base_failed"), "kept",
-    )
+    shown = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    assessed = quality.assess_quality(read_table(spark, source, "documents"), measures=shown)
+    return assessed.select("doc_id", *shown, base_failed.alias("base_failed"), "kept")
 
 
 def licence_scan(spark: SparkSession, source: str) -> DataFrame:
@@ -79,7 +78,7 @@ def licence_scan(spark: SparkSession, source: str) -> DataFrame:
 
 def token_file_round_trip(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write all documents as token files, each ended by id 0, and give what is read back a checksum."""
-    folder = output or fresh_location(spark, "tokens").path
+    folder = output or scratch_folder(spark, "tokens").path
     token_files.write_token_files(read_table(spark, source, "documents"), folder, end_id=0)
     return token_files.read_token_files(spark, folder, packed=True).select(
         "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32")
@@ -94,12 +93,12 @@ def page_main_texts(spark: SparkSession, source: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     """Group the documents whose sets of three-word shingles are at least 90 % alike."""
-    return jaccard.jaccard_groups(read_table(spark, source, "documents"), width=3, percent=90)
+    return jaccard.jaccard_groups(read_table(spark, source, "documents"), width=3, percent=90, count_links=False)
 
 
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
-    """Mix the sources with the weights 5, 2, 1 in turn, and say how many words the mix takes of each document."""
-    return mixing.Mix(read_table(spark, source, "documents"), MIX).report().drop("shards")
+    """Mix the sources with the weights 5, 2, 1 in turn, and say what the mix takes of each document, and where to."""
+    return mixing.Mix(read_table(spark, source, "documents"), MIX).report()
 
 
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from billwright.errors import InputError
 from billwright.llm.batches import MEBIBYTE, Words, bounded, bytes_of, cut_bytes, offsets_of, split_words
-from billwright.llm.corpus import ids_and_texts, running_total, share, whole_text
+from billwright.llm.corpus import ids_and_texts, share, whole_text
 from billwright.llm.signatures import LANE_WIDTH, Bloom, Lanes
-from billwright.operators.grouping import join_summary, top_per_key, union_all
+from billwright.operators.grouping import join_summary, running_total, top_per_key, union_all
 from billwright.sources.storage import Location, materialize
 
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"

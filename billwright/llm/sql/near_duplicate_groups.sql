@@ -20,6 +20,5 @@ links AS (
 reached (doc_id, origin) AS (
     SELECT doc_id, doc_id FROM sizes UNION SELECT partner, origin FROM reached JOIN links USING (doc_id)
 )
-SELECT doc_id, size AS n_shingles, (SELECT min(origin) FROM reached WHERE doc_id = sizes.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE doc_id = sizes.doc_id) AS n_links
+SELECT doc_id, size AS n_shingles, (SELECT min(origin) FROM reached WHERE doc_id = sizes.doc_id) AS component_id
 FROM sizes

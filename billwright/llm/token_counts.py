@@ -45,7 +45,7 @@ def count_tokens(files: DataFrame, end_id: int, id_bytes: int = 2, block_tokens:
     ``path``, ``n_tokens`` (without the separator) and ``terminated``. Ids after a file's last separator
     are a document that is not terminated; two separators in a row enclose an empty one. Empty files and
     rows with nulls give nothing, a path listed twice counts once, and a length that is no whole number of
-    ids stops the job.
+    ids stops the job. Other columns are ignored, and no files give no rows.
     """
     if id_bytes not in (1, 2, 4, 8) or not 0 <= end_id < 256**id_bytes:
         raise InputError(f"{end_id} is not an unsigned id of {id_bytes} bytes.")

@@ -4,8 +4,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from billwright.errors import InputError
+from billwright.llm import queries
 from billwright.llm.mixing import Mix, Recipe, SplittingTree, source_targets
 from tests.llm.support import corpus, in_order, odd_rows, prose, words_of
 from tests.support import grouped
@@ -50,10 +53,10 @@ def test_sources_come_near_their_targets_however_the_rows_are_partitioned(spark)
         assert abs(sum(row.taken for row in own) - own[0].target) <= tolerance
     assert in_order(Mix(corpus(spark, rows[::-1], partitions=7), RECIPE).report().collect()) == in_order(report)
 
-    drawn = mix.documents(shard_column="shard").collect()
-    planned = Counter((row.doc_id, shard) for row in report for shard in row.shards)
-    assert Counter((row.doc_id, row.shard) for row in drawn) == planned
-    assert {row[:3] for row in drawn} <= set(rows) and {row.place for row in drawn} == {"place"}
+    drawn = mix.documents(placed=True).collect()
+    planned = Counter((row.doc_id, *copy) for row in report for copy in zip(row.shards, row.places, strict=True))
+    assert Counter((row.doc_id, row.shard, row.place) for row in drawn) == planned
+    assert {row[:3] for row in drawn} <= set(rows) and {row.size for row in drawn} == {"size"}
 
 
 def test_named_weights_leave_other_sources_out(spark):
@@ -62,6 +65,43 @@ def test_named_weights_leave_other_sources_out(spark):
     assert set(words) == {"é", None} and words["é"] / words[None] == pytest.approx(3, rel=0.01)
 
 
+def test_query_follows_a_plain_sharing_and_the_tree(spark, data_dir, tmp_path):
+    docs = pq.read_table(data_dir / "sf0.01/documents.parquet").to_pylist()
+    renamed = {"src1": None, "src2": "📦", "src3": "\N{REPLACEMENT CHARACTER}"}
+    rows = [(doc["doc_id"], doc["text"], renamed.get(doc["source"], doc["source"])) for doc in docs]
+    rows.append((-1, "too few words", "A"))
+    corpus(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.source_mix(spark, str(tmp_path)).collect()
+
+    names = [*sorted({row[2] for row in rows} - {None}), None]
+    sizes = {name: sum(len(words_of(row[1])) for row in rows if row[2] == name) for name in names}
+    weights, capped = {name: (5, 2, 1)[place % 3] for place, name in enumerate(names)}, {}
+    for _ in names:
+        rate = (sum(sizes.values()) - sum(capped.values())) / sum(weights[name] for name in {*names} - {*capped})
+        targets = {name: capped.get(name, rate * weights[name]) for name in names}
+        capped = {name: 3 * sizes[name] for name in names if targets[name] >= 3 * sizes[name]}
+    assert capped and {row.source: row.target for row in report} == pytest.approx(targets)
+    assert {row.source: row.source_size for row in report} == sizes
+
+    words, places = Counter(), [[] for _ in range(8)]
+    for row in report:
+        for shard, place in zip(row.shards, row.places, strict=True):
+            words[shard, row.source] += row.size
+            places[shard].append(place)
+    assert all(own and sorted(own) == list(range(len(own))) for own in places)
+    assert {name: sum(words[shard, name] for shard in range(8)) for name in names} == pytest.approx(targets, rel=0.02)
+    tree = SplittingTree([-(-round(targets[name]) // 4096) for name in names], n_shards=8, seed=0)
+    dealt = {(shard, names[source]) for shard in range(8) for source in tree.blocks(shard)[0]}
+    # A block in which no document starts gives its shard nothing.
+    assert set(words) <= dealt and len(words) >= 0.9 * len(dealt)
+
+
+def test_mix_of_too_many_blocks_is_refused(spark, monkeypatch):
+    monkeypatch.setattr("billwright.llm.mixing.MAX_BLOCKS", 3)
+    with pytest.raises(InputError, match="block_words to 500 or more"):
+        Mix(corpus(spark, [(1, "word " * 1000, "web")]), RECIPE).report()
+
+
 def test_empty_table(spark):
     mix = Mix(corpus(spark, []), RECIPE)
     assert mix.report().isEmpty() and mix.documents().isEmpty()

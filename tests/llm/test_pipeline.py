@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import corpus_pipeline
 from billwright.llm import queries
 from tests.llm.support import corpus, edited, in_order, odd_rows, prose
+from tests.support import grouped
 
 
 def test_only_clean_distinct_documents_are_encoded(spark, tokenizer, tmp_path):
@@ -22,11 +23,15 @@ def test_only_clean_distinct_documents_are_encoded(spark, tokenizer, tmp_path):
     encoded = corpus_pipeline.run(spark, str(tmp_path)).collect()
     staying = {*rows[:90], *rows[-7:]} - {(None, None)}
     assert in_order((row.doc_id, tokenizer.decode(row.token_ids)) for row in encoded) == in_order(staying)
+    shards = grouped(encoded, lambda row: row.shard).values()
+    assert len(shards) > 1 and all(sorted(row.place for row in own) == list(range(len(own))) for own in shards)
 
 
 def test_every_stage_takes_an_empty_table(spark, data_dir):
     nothing = corpus(spark, [])
-    *filtered, encoded = (stage(spark, nothing, str(data_dir / "sf0.001")) for _, stage in corpus_pipeline.STAGES)
+    folder = str(data_dir / "sf0.001")
+    *filtered, mixed, encoded = (stage(spark, nothing, folder) for _, stage in corpus_pipeline.STAGES)
+    assert dict(mixed.dtypes) == {**dict(nothing.dtypes), "shard": "bigint", "place": "int"} and mixed.isEmpty()
     assert all(rows.dtypes == nothing.dtypes and rows.isEmpty() for rows in filtered) and encoded.isEmpty()
 
 

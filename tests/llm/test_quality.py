@@ -6,7 +6,7 @@ from itertools import pairwise
 
 from pyspark.sql import functions as F
 
-from billwright.llm import quality
+from billwright.llm import quality, queries
 from billwright.llm.quality import RULES, Rule, assess_quality, keep_quality, order_by_yield, plan_cascade
 from tests.llm.support import corpus, in_order, odd_rows, prose, words_of
 from tests.support import assert_same_rows, random_texts
@@ -72,5 +72,16 @@ def test_later_rules_never_see_a_rejected_text(spark, monkeypatch):
     assert keep_quality(corpus(spark, [(1, "short"), (2, "word " * 20)])).count() == 1
 
 
+def test_report_computes_other_measures_only_for_the_survivors(spark, tmp_path, monkeypatch):
+    def fussy(words):
+        return F.when(F.size(words) < 20, F.raise_error("saw a rejected text")).otherwise(0)
+
+    monkeypatch.setitem(quality._MEASURES_OF_WORDS, "n_stutters", fussy)
+    corpus(spark, [(1, "short"), (2, prose(random.Random(3), 30))]).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.quality_report(spark, str(tmp_path))
+    assert [row.kept for row in sorted(report.collect())] == [False, True]
+    assert report._jdf.queryExecution().executedPlan().toString().count("[#*$%&|<>]") == 1
+
+
 def test_empty_table(spark):
     assert assess_quality(corpus(spark, [])).isEmpty() and keep_quality(corpus(spark, [])).isEmpty()

@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder of
-input tables. All but the last return the columns of ``documents``.
+input tables. All but the last return the columns of ``documents``, and any others, unchanged; the mix adds where
+each row goes. Every stage gives an empty table for an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,25 +19,39 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the toxic documents, by a model of the input table's texts and their training labels."""
+    """Drop the toxic documents, by a model of the input table's texts and their training labels.
+
+    A null or empty text has no toxic word and stays. Repeated rows are judged alike.
+    """
     model = toxicity.train_toxicity(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
     return toxicity.drop_toxic(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of documents whose five-word shingles are at least 80 % alike."""
+    """Keep the smallest id of each group of documents whose five-word shingles are at least 80 % alike.
+
+    A null or empty text is like no other and stays. Of repeated rows one stays.
+    """
     return jaccard.drop_near_duplicates(docs, width=5, percent=80)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw whole documents to the sources' target weights; one that is drawn twice gives two rows."""
-    return mixing.Mix(docs, MIX).documents()
+    """Draw whole documents to the sources' target weights; one that is drawn twice gives two rows.
+
+    Each row gets its ``shard`` and its ``place`` in it, in place of any columns of these names. A null or empty
+    text is never drawn, and a null source is a source of its own.
+    """
+    return mixing.Mix(docs, MIX).documents(placed=True)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its ``token_ids``, with a digest of the text that they decode to."""
-    decoded = byte_pairs.encode(docs, round_trip=True)
-    return decoded.selectExpr("doc_id", "n_tokens", "token_ids", "sha2(decoded, 256) AS decoded_sha256")
+    """Give every row its ``token_ids``, with a digest of the text that they decode to.
+
+    A null or empty text has no ids. Of the other columns only ``doc_id``, ``shard`` and ``place`` are kept.
+    """
+    placing = [name for name in ("shard", "place") if name in docs.columns]
+    decoded = byte_pairs.encode(docs, round_trip=True, keep=placing)
+    return decoded.selectExpr("doc_id", *placing, "n_tokens", "token_ids", "sha2(decoded, 256) AS decoded_sha256")
 
 
 STAGES = [

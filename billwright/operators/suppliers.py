@@ -200,28 +200,31 @@ def rule_hits(texts: DataFrame, rules: SupplierRules) -> DataFrame:
     )
 
 
-def misspelled_names(files: DataFrame, rules: SupplierRules) -> DataFrame:
-    """Files that no name rule matches, but that miss one by a single typing error."""
-
-    def with_halves(rule: Column) -> Column:
-        pattern, length = rule["pattern"], F.length(rule["pattern"])
-        middle = F.shiftright(length, 1)
-        halves = F.array(F.left(pattern, middle), F.substr(pattern, middle + 1))
-        return rule.withField("halves", halves).withField("widths", F.sequence(length - 1, length + 1))
+def _halved_name_rules(rules: Sequence[SupplierRule]) -> Column:
+    prepared = []
+    for rule in _rules_for(rules, "name"):
+        pattern = rule["pattern"]
+        if len(pattern) >= MIN_LENGTH_FOR_TYPOS:
+            middle = len(pattern) // 2
+            widths = [len(pattern) - 1, len(pattern), len(pattern) + 1]
+            prepared.append({**rule, "halves": [pattern[:middle], pattern[middle:]], "widths": widths})
+    return constant(prepared, f"array<struct<{_RULE_FIELDS}, halves array<string>, widths array<int>>>")
 
-    def is_long(rule: Column) -> Column:
-        return F.length(rule["pattern"]) >= MIN_LENGTH_FOR_TYPOS
 
+def misspelled_names(files: DataFrame, rules: SupplierRules) -> DataFrame:
+    """Files that no name rule matches, but that miss one by a single typing error."""
     name = F.col("name")
     unmatched = _with_name_rule(files, rules).where("_rule IS NULL").select("file_id", _comparable_name().alias("name"))
     if isinstance(rules, DataFrame):
-        rows = _rule_rows(rules, "name").selectExpr("struct(*) AS rule").where(is_long(F.col("rule")))
-        halved = rows.select(with_halves(F.col("rule")).alias("rule")).selectExpr("*", "explode(rule.halves) AS half")
-        listed = halved.selectExpr("rule", "array(half) AS literals")
+        halved = _rule_rows(rules, "name").where(F.length("pattern") >= MIN_LENGTH_FOR_TYPOS).selectExpr(
+            "*",
+            "array(left(pattern, length(pattern) DIV 2), substr(pattern, length(pattern) DIV 2 + 1)) AS halves",
+            "sequence(length(pattern) - 1, length(pattern) + 1) AS widths",
+        )
+        listed = halved.selectExpr("struct(*) AS rule", "explode(transform(halves, half -> array(half))) AS literals")
         unmatched, long_rules = with_candidates(materialize(unmatched), name, listed, "rules"), F.col("rules")
     else:
-        listed = constant(_rules_for(rules, "name"), f"array<struct<{_RULE_FIELDS}>>")
-        long_rules = F.transform(F.filter(listed, is_long), with_halves)
+        long_rules = _halved_name_rules(rules)
 
     def nearly_matches(rule: Column) -> Column:
         def near_at(start: Column) -> Column:
@@ -232,7 +235,6 @@ def misspelled_names(files: DataFrame, rules: SupplierRules) -> DataFrame:
         has_half = F.exists(rule["halves"], lambda half: F.contains(name, half))
         return has_half & F.exists(F.sequence(F.lit(1), F.length(name)), near_at)
 
-    unmatched = files.where(F.isnull(_first_name_rule(rules))).select("file_id", _comparable_name().alias("name"))
     near = computed_once(unmatched.select("file_id", F.filter(long_rules, nearly_matches).alias("rules")))
     return near.where("size(rules) > 0").selectExpr(
         "file_id",

@@ -25,6 +25,8 @@ _DESCRIPTION = "manifest.json"
 _ROWS, _GROUPS = "rows", "groups"
 # A node is found by `tree` and `index`. Its `step` holds the digests of its siblings on either side.
 _NODE = "tree struct<name string>, index long, digest binary, step struct<before binary, after binary>"
+# The upper levels are small, and would otherwise be written as one tiny file per shuffle partition.
+_NODES_PER_TASK = 8192
 _IS_TOP = "index = 0 AND length(step.after) = 0"
 
 
@@ -99,15 +101,15 @@ def _parents(level: DataFrame, arity: int) -> DataFrame:
 
 def _grow(leaves: DataFrame, arity: int, folder: Location) -> list[DataFrame]:
     """Write the levels above the numbered leaves, theirs included, each as a table that the next one reads."""
-    nodes = materialize(leaves)
-    levels, last_index = [], nodes.agg(F.max("index")).first()[0] or 0
+    nodes, levels = materialize(leaves), []
+    n_nodes, n_trees, last_index = nodes.agg(F.count("*"), F.count_if(F.col("index") == 0), F.max("index")).first()
     while True:
         table, level = folder / f"level-{len(levels)}", _with_siblings(nodes, arity)
-        level.write.parquet(table.path)
+        level.coalesce(n_nodes // _NODES_PER_TASK + 1).write.parquet(table.path)
         levels.append(table.read_parquet(level.schema))
         if not last_index:
             return levels
-        nodes, last_index = _parents(levels[-1], arity), last_index // arity
+        nodes, n_nodes, last_index = _parents(levels[-1], arity), n_nodes // arity + n_trees, last_index // arity
 
 
 def _tops(levels: Sequence[DataFrame]) -> DataFrame:

@@ -31,6 +31,8 @@ UNKNOWN = "unknown"
 MIN_TEMPLATE_SHARE = 0.8
 # A paragraph ends with a line that ends a sentence, or at a line without letters and digits.
 _PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\r?\n)|[^\p{L}\p{N}\n]*+\n)"
+# Among several words in capitals, capitals mark no name.
+_SHOUTING = r"(?<!\p{L})(?:\p{Lu}++\P{L}++){3}\p{Lu}{2}"
 _TEMPERATURES = (0.4, 0.5, 0.65, 0.8, 1.0, 1.25, 1.6, 2.0)
 _UNKNOWN_BIASES = (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
 
@@ -44,20 +46,21 @@ class LicenceModel(NamedTuple):
     templates: Templates
 
 
+def _has_cue(paragraph: Column) -> Column:
+    return paragraph.rlike(f"(?i){notices.CUES}")
+
+
 def _grams(paragraph: Column) -> Column:
     def with_bigrams(words: Column) -> Column:
         return F.array_union(words, F.zip_with(words, skip(words, 1), lambda one, two: F.concat_ws(" ", one, two)))
 
     everyday = "|".join(form for name in notices.HOMONYMS for form in (name, name.title()))
-    cited = F.regexp_replace(paragraph, rf"\b(?<!(?i:licen[cs]e):? )(?:{everyday})\b(?![ -](?i:licen[cs]))", "")
+    calm = F.when(paragraph.rlike(_SHOUTING) & ~_has_cue(paragraph), F.lower(paragraph)).otherwise(paragraph)
+    cited = F.regexp_replace(calm, rf"\b(?<!(?i:licen[cs]e):? )(?:{everyday})\b(?![ -](?i:licen[cs]))", "")
     spelled = F.replace(F.lower(cited), F.lit("licence"), F.lit("license"))
     return let(F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]+"), 0), with_bigrams)
 
 
-def _has_cue(paragraph: Column) -> Column:
-    return paragraph.rlike(f"(?i){notices.CUES}")
-
-
 def _nearest_share(templates: Column, grams: Column) -> Column:
     shares = F.transform(templates, lambda template: F.size(F.array_intersect(grams, template)) / F.size(template))
     return F.coalesce(F.array_max(shares), F.lit(0.0))

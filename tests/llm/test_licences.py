@@ -30,6 +30,7 @@ NOTICES = {
     "It is not released under the GPL-3.0, but under the MIT License.": "MIT",
     "His license was taken away after the accident.": "unknown",
     "Er kam mit dem Zug.": "none",
+    "ER KAM MIT DEM ZUG!": "none",
     "She studied at MIT.": "none",
     "The ISC met on Monday.": "none",
 }

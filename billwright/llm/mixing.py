@@ -140,7 +140,7 @@ class Mix:
         """One row per copy that the mix takes, with its ``position`` in the words taken from its source.
 
         The last, partial epoch takes documents in order while they fit, and then a few times the one of the
-        others that comes closest to the gap, if any narrows it.
+        others that comes closest to the gap, if any narrows it. Only the last may pass the target by over 1 %.
         """
         rows = self._rows.where("size > 0").selectExpr(
             "*", "quota DIV source_size AS epochs", "quota % source_size AS rest", "start + size <= rest AS fits"
@@ -150,9 +150,10 @@ class Mix:
             F.min("start").alias("filled"),
             F.expr("CAST(array() AS array<struct<row_no long, filled long>>) AS closers")
         )
-        narrows = "size < 2 * (rest - filled) AND NOT array_contains(closers.row_no, row_no)"
-        closest = F.expr(f"min(struct(abs(rest - filled - size), start, row_no, size)) FILTER (WHERE {narrows})")
-        for _ in range(_CLOSERS):
+        narrows = F.expr("size < 2 * (rest - filled) AND NOT array_contains(closers.row_no, row_no)")
+        closeness = F.expr("struct(abs(rest - filled - size), start, row_no, size)")
+        for may_close in [*[narrows & F.expr("filled + size <= rest + quota / 100")] * (_CLOSERS - 1), narrows]:
+            closest = F.min(F.when(may_close, closeness))
             searched = others.join(F.broadcast(gaps), "source_no").groupBy(gaps.columns).agg(closest.alias("best"))
             gaps = searched.selectExpr(
                 "source_no",

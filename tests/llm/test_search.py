@@ -77,8 +77,9 @@ def test_bounds_never_fall_short_and_exclude_most_documents(spark, index):
     assert block.bounds(block.floors(top=5, seeds=15)).where("doc_id < 400").count() < 0.05 * 400 * 6
 
 
-def test_empty_tables(spark, index, tmp_path):
-    nothing = corpus(spark, [])
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, " ?! ")]])
+def test_tables_without_terms(spark, index, tmp_path, rows):
+    nothing = corpus(spark, rows)
     found = search(write_index(nothing, str(tmp_path)), nothing, query_table(spark, QUERIES))
     assert found.isEmpty() and found.columns == ["query_id", "rank", "doc_id", "score"]
-    assert search(index, corpus(spark, DOCS), query_table(spark, [])).isEmpty()
+    assert search(index, corpus(spark, DOCS), query_table(spark, rows)).isEmpty()

@@ -9,19 +9,27 @@ alone and without a shuffle, and a person can read why a text scored as it did.
 import math
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billwright.functions.columns import let
 from billwright.llm.corpus import ids_and_texts, whole_text
+from billwright.llm.lasso import fit_lasso, log_loss
 from billwright.llm.text_statistics import STATISTICS, text_statistics
 from billwright.operators.grouping import computed_once, first_per_key
 from billwright.sources.storage import materialize
 
+# A struct column, or for training an array per statistic.
+Statistics = Column | Mapping[str, np.ndarray]
+
 # One branch of a tree as MLlib describes it; the indentation is the depth.
 _BRANCH = re.compile(r"^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
 # A heavier penalty is preferred for as long as it costs at most this much log loss per example.
@@ -35,7 +43,7 @@ class Condition(NamedTuple):
     above: bool
     limit: float
 
-    def holds(self, statistics: Column) -> Column:
+    def holds(self, statistics: Statistics) -> Column | np.ndarray:
         value = statistics[self.statistic]
         return value > self.limit if self.above else value <= self.limit
 
@@ -48,11 +56,8 @@ class Rule(NamedTuple):
 
     conditions: tuple[Condition, ...]
 
-    def fires(self, statistics: Column) -> Column:
-        fired, *others = (condition.holds(statistics) for condition in self.conditions)
-        for other in others:
-            fired &= other
-        return fired
+    def fires(self, statistics: Statistics) -> Column | np.ndarray:
+        return reduce(and_, (condition.holds(statistics) for condition in self.conditions))
 
     def __str__(self) -> str:
         return " and ".join(map(str, self.conditions))
@@ -112,38 +117,33 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return materialize(drawn.repartition(1).sortWithinPartitions("lot"))
 
 
-def _candidate_rules(examples: DataFrame, n_trees: int, max_conditions: int) -> list[Rule]:
-    """The rules of a random forest. Of those that part the examples in the same way, the shortest stays."""
-    statistics = F.col("statistics")
-    forest = RandomForestClassifier(numTrees=n_trees, maxDepth=max_conditions, maxBins=512, seed=0).fit(
-        examples.select("label", array_to_vector(F.array(*(statistics[name] for name in STATISTICS))).alias("features"))
-    )
-    rules = sorted(set(tree_rules(forest.toDebugString)), key=lambda rule: (len(rule.conditions), rule))
-    fired = F.posexplode(F.array(F.lit(True), *(rule.fires(statistics) for rule in rules))).alias("number", "fired")
-    covers = examples.select("lot", fired).where("fired").groupBy("number").agg(F.bit_xor("lot"))
-    (_, everything), *covered = sorted(covers.collect())
-    by_parting = {0: None}
-    for number, cover in covered:
-        by_parting.setdefault(min(cover, cover ^ everything, key=abs), rules[number - 1])
-    return [rule for rule in by_parting.values() if rule]
-
-
-def _fit_lasso(examples: DataFrame, rules: Sequence[Rule], penalty: float) -> RuleEnsemble:
-    # Left unscaled, a rule that fires on few examples needs more evidence to earn a weight.
-    lasso = LogisticRegression(regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=100, tol=1e-5)
-    fitted = lasso.fit(examples)
-    weights = zip(rules, fitted.coefficients.toArray().tolist(), strict=True)
-    return RuleEnsemble(fitted.intercept, {rule: weight for rule, weight in weights if weight})
-
-
-def _choose_penalty(examples: DataFrame, rules: Sequence[Rule], penalties: Sequence[float]) -> float:
-    """The heaviest penalty that predicts a fifth of the examples about as well as the best one does."""
-    validates = F.pmod("lot", F.lit(5)) == 0
-    ensembles = [_fit_lasso(examples.where(~validates), rules, penalty) for penalty in penalties]
-    errors = (F.abs(F.col("label") - ensemble.score(F.col("statistics"))) for ensemble in ensembles)
-    mean_losses = (F.avg(-F.log(F.greatest(1 - error, F.lit(1e-9)))) for error in errors)
-    losses = [loss or 0.0 for loss in examples.where(validates).agg(*mean_losses).first()]
-    return max(penalty for penalty, loss in zip(penalties, losses) if loss <= min(losses) + _LOSS_TOLERANCE)
+def _forest_rules(examples: DataFrame, n_trees: int, max_conditions: int) -> list[Rule]:
+    """The distinct rules of a random forest, shortest first."""
+    features = array_to_vector(F.array(*(f"statistics.{name}" for name in STATISTICS))).alias("features")
+    learner = RandomForestClassifier(numTrees=n_trees, maxDepth=max_conditions, maxBins=512, seed=0)
+    forest = learner.fit(examples.select("label", features))
+    return sorted(set(tree_rules(forest.toDebugString)), key=lambda rule: (len(rule.conditions), rule))
+
+
+def _weigh(candidates: Sequence[Rule], examples: pa.Table, penalties: Sequence[float]) -> RuleEnsemble:
+    """Fit with the heaviest penalty that predicts a fifth of the examples about as well as the best one does.
+
+    Of rules that part the examples in the same way, only the first takes part.
+    """
+    statistics, partings = {name: examples[name].to_numpy() for name in STATISTICS}, {}
+    for rule in candidates:
+        fired = rule.fires(statistics)
+        partings.setdefault((fired ^ fired[0]).tobytes(), rule)
+    rules, labels = list(partings.values()), examples["label"].to_numpy()
+    fired, validates = np.column_stack([rule.fires(statistics) for rule in rules]), examples["lot"].to_numpy() % 5 == 0
+
+    def validation_loss(penalty: float) -> float:
+        return log_loss(fired[validates], labels[validates], fit_lasso(fired[~validates], labels[~validates], penalty))
+
+    losses = {penalty: validation_loss(penalty) for penalty in penalties}
+    chosen = max(penalty for penalty, loss in losses.items() if loss <= min(losses.values()) + _LOSS_TOLERANCE)
+    intercept, *weights = fit_lasso(fired, labels, chosen).tolist()
+    return RuleEnsemble(intercept, {rule: weight for rule, weight in zip(rules, weights, strict=True) if weight})
 
 
 def train_rule_ensemble(
@@ -163,13 +163,10 @@ def train_rule_ensemble(
     """
     examples = _examples(docs, labels, max_examples)
     n_good, n_bad = examples.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
-    rules = _candidate_rules(examples, n_trees, max_conditions) if n_good and n_bad else []
+    rules = _forest_rules(examples, n_trees, max_conditions) if n_good and n_bad else []
     if not rules:
         return RuleEnsemble(math.log((n_good + 1) / (n_bad + 1)), {})
-    fired = F.array(*(rule.fires(F.col("statistics")).cast("double") for rule in rules))
-    featured = materialize(examples.withColumn("features", array_to_vector(fired)))
-    penalty = _choose_penalty(featured, rules, penalties) if len(penalties) > 1 else penalties[0]
-    return _fit_lasso(featured, rules, penalty)
+    return _weigh(rules, examples.select("label", "lot", "statistics.*").toArrow(), penalties)
 
 
 def score_quality(docs: DataFrame, ensemble: RuleEnsemble) -> DataFrame:

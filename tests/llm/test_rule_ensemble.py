@@ -5,9 +5,11 @@ import random
 import unicodedata
 from itertools import pairwise
 
+import numpy as np
 import pytest
 
 from billwright.llm.corpus import whole_text
+from billwright.llm.lasso import fit_lasso
 from billwright.llm.rule_ensemble import keep_good, score_quality, train_rule_ensemble, tree_rules
 from billwright.llm.text_statistics import STATISTICS, text_statistics
 from tests.llm.support import corpus, in_order, odd_rows, prose, words_of
@@ -50,16 +52,16 @@ def labelled(seed, count):
         yield number, text.replace(" ", " ## ") if littered else text, int(not (loud and excited or littered))
 
 
-def train(spark, examples, partitions=3, **options):
+def train(spark, examples, partitions=3):
     labels = [(number, label) for number, _, label in examples]
     odd_labels = spark.createDataFrame([*labels, *labels[:9], (None, 1), (1, None)], "doc_id long, quality int")
     docs = corpus(spark, odd_rows(*(text for _, text, _ in examples)), partitions)
-    return train_rule_ensemble(docs, odd_labels, **options)
+    return train_rule_ensemble(docs, odd_labels)
 
 
 @pytest.fixture(scope="module")
 def ensemble(spark):
-    return train(spark, list(labelled(1, 500)), penalties=[0.003])
+    return train(spark, list(labelled(1, 500)))
 
 
 def test_statistics(spark):
@@ -87,6 +89,17 @@ def test_every_node_of_a_tree_is_a_rule():
     ]
 
 
+def test_lasso_meets_the_conditions_of_an_optimum():
+    rng = np.random.default_rng(0)
+    features = rng.random((2000, 30)) < 0.3
+    labels = rng.random(2000) < 1 / (1 + np.exp(1 - 3 * features[:, 0] + 2 * features[:, 1]))
+    weights = fit_lasso(features, labels.astype(float), penalty=0.02)
+    errors = 1 / (1 + np.exp(-weights[0] - features @ weights[1:])) - labels
+    slopes = features.T @ errors / 2000
+    assert np.flatnonzero(weights[1:]).tolist() == [0, 1] and abs(slopes[2:]).max() <= 0.02
+    assert [errors.mean(), *slopes[:2]] == pytest.approx([0, -0.02, 0.02], abs=1e-4)
+
+
 def test_few_rules_judge_unseen_texts(spark, ensemble):
     unseen = list(labelled(2, 300))
     scored = sorted(score_quality(corpus(spark, [row[:2] for row in unseen]), ensemble).collect())
@@ -118,7 +131,7 @@ def test_compiled_rules_equal_plain_arithmetic_and_need_no_python(spark, ensembl
 
 
 def test_training_ignores_the_partitioning(spark, ensemble):
-    assert train(spark, list(labelled(1, 500)), partitions=7, penalties=[0.003]) == ensemble
+    assert train(spark, list(labelled(1, 500)), partitions=7) == ensemble
 
 
 @pytest.mark.parametrize(("labels", "score"), [([], 1 / 2), ([1, 1], 2 / 3), ([0, 1], 1 / 2)])

@@ -21,14 +21,12 @@ from pyspark.sql import functions as F
 
 from billwright.errors import InputError
 from billwright.llm.corpus import WORD, keyed_rows, row_key, share, whole_text
-from billwright.operators.grouping import running_total
+from billwright.operators.grouping import first_per_key, running_total
 from billwright.sources.storage import materialize
 
 MAX_SOURCES = 100_000
 # numpy draws only from urns of fewer than 10^9 items.
 MAX_BLOCKS = 10**9 - 1
-# How many documents may be picked out of turn to bring a source close to its target.
-_CLOSERS = 3
 
 
 @dataclass(frozen=True)
@@ -91,6 +89,29 @@ class SplittingTree:
         return sources, (draws * self.strides[sources] + self.shifts[sources]) % self.quotas[sources]
 
 
+def _closers(others: DataFrame) -> DataFrame:
+    """Per source the ``closers``: documents taken out of turn, each with the words that are ``filled`` before it.
+
+    These are the one that comes closest to the gap or, if that ends closer, the two largest that fit and then one such.
+    """
+    keys, closeness = ["source_no", "rest"], F.expr("struct(abs(rest - filled - size), start, row_no, size)")
+    fitting, narrowing = "size <= rest - filled", "size < 2 * (rest - filled)"
+
+    def take(gaps: DataFrame, condition: str) -> DataFrame:
+        best = F.min(F.when(F.expr(f"{condition} AND NOT array_contains(closers.row_no, row_no)"), closeness))
+        return others.join(F.broadcast(gaps), keys).groupBy(gaps.columns).agg(best.alias("best")).selectExpr(
+            *keys,
+            "filled + coalesce(best.size, 0) AS filled",
+            "if(best IS NULL, closers, array_append(closers, struct(best.row_no, filled))) AS closers",
+        )
+
+    no_closers = F.expr("CAST(array() AS array<struct<row_no long, filled long>>) AS closers")
+    gaps = others.groupBy(keys).agg(F.min("start").alias("filled"), no_closers)
+    both_ways = take(gaps, narrowing).union(take(take(take(gaps, fitting), fitting), narrowing))
+    best_first = [F.expr("abs(rest - filled)"), F.size("closers"), "closers"]
+    return first_per_key(both_ways, ["source_no"], best_first).select("source_no", "closers")
+
+
 class Mix:
     """A planned mix of ``docs``, which have ``doc_id``, ``text`` and ``source``.
 
@@ -139,30 +160,15 @@ class Mix:
     def _copies(self) -> DataFrame:
         """One row per copy that the mix takes, with its ``position`` in the words taken from its source.
 
-        The last, partial epoch takes documents in order while they fit, and then a few times the one of the
-        others that comes closest to the gap, if any narrows it. Only the last may pass the target by over 1 %.
+        The last, partial epoch takes documents in order while they fit, and then up to three others that
+        narrow the gap to the target.
         """
         rows = self._rows.where("size > 0").selectExpr(
             "*", "quota DIV source_size AS epochs", "quota % source_size AS rest", "start + size <= rest AS fits"
         )
-        others = rows.where("NOT fits")
-        gaps = others.groupBy("source_no").agg(
-            F.min("start").alias("filled"),
-            F.expr("CAST(array() AS array<struct<row_no long, filled long>>) AS closers")
-        )
-        narrows = F.expr("size < 2 * (rest - filled) AND NOT array_contains(closers.row_no, row_no)")
-        closeness = F.expr("struct(abs(rest - filled - size), start, row_no, size)")
-        for may_close in [*[narrows & F.expr("filled + size <= rest + quota / 100")] * (_CLOSERS - 1), narrows]:
-            closest = F.min(F.when(may_close, closeness))
-            searched = others.join(F.broadcast(gaps), "source_no").groupBy(gaps.columns).agg(closest.alias("best"))
-            gaps = searched.selectExpr(
-                "source_no",
-                "filled + coalesce(best.size, 0) AS filled",
-                "if(best IS NULL, closers, array_append(closers, struct(best.row_no, filled))) AS closers",
-            )
         closing_at = "get(filter(closers, closer -> closer.row_no = row_no), 0).filled"
         return (
-            rows.join(F.broadcast(gaps), "source_no", "left")
+            rows.join(F.broadcast(_closers(rows.where("NOT fits"))), "source_no", "left")
             .selectExpr("*", "explode(sequence(0L, epochs)) AS epoch")
             .withColumn("position", F.expr(f"epoch * source_size + if(epoch < epochs OR fits, start, {closing_at})"))
             .where("position IS NOT NULL")

@@ -75,9 +75,12 @@ class RuleEnsemble(NamedTuple):
         return 1 / (1 + F.exp(-_total([F.lit(self.intercept), *votes])))
 
     def main_fault(self, statistics: Column) -> Column:
-        """In words, the rule that speaks most against the text; null if none does."""
-        against = sorted((weight, rule) for rule, weight in self.weights.items() if weight < 0)
-        return F.coalesce(*(F.when(rule.fires(statistics), str(rule)) for _, rule in against), F.expr("string(NULL)"))
+        """In words, the heaviest rule that fires against the text or fails to fire for it; null if there is none."""
+        faults = (
+            F.when(rule.fires(statistics) == (weight < 0), str(rule) if weight < 0 else f"not ({rule})")
+            for rule, weight in sorted(self.weights.items(), key=lambda weighted: -abs(weighted[1]))
+        )
+        return F.coalesce(*faults, F.expr("string(NULL)"))
 
     def __str__(self) -> str:
         ranked = sorted(self.weights.items(), key=lambda weighted: -abs(weighted[1]))

@@ -9,11 +9,13 @@ import re
 from collections.abc import Sequence
 from dataclasses import asdict
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billwright.functions import paths
 from billwright.functions.columns import ColumnOrName, constant, let
+from billwright.functions.literals import required_literals
 from billwright.functions.text import regex
 from billwright.operators.grouping import computed_once, join_summary, union_all
 from billwright.operators.rule_index import with_candidates
@@ -25,10 +27,6 @@ MIN_LENGTH_FOR_TYPOS = 5
 
 _RULE_FIELDS = "rule_id bigint, supplier_type string, pattern string"
 _PLAIN = "A-Za-z0-9 @&',/_-"
-# The start of a pattern up to its first group or class, and what there is not one plain character that must occur.
-_ESCAPE, _REPEAT = r"\\[bBdDsSwW\p{Punct}]", r"[?*+]|\{[0-9,]*+\}"
-_SIMPLE_START = rf"\A(?:[{_PLAIN}]|[.^:#\P{{ASCII}}]|{_ESCAPE}|{_REPEAT})*+"
-_NOT_LITERAL = rf"{_ESCAPE}|{_REPEAT}|.(?=[?*{{])|[^{_PLAIN}]"
 # Letters that match an ASCII letter when case is ignored, but do not lower-case to it.
 _ASCII_LOOKALIKES = {
     "i\N{COMBINING DOT ABOVE}": "i",
@@ -85,10 +83,15 @@ def required_start(pattern: str) -> str:
     return re.match(rf"(?:[{_PLAIN}](?![?*{{]))*", pattern).group().lower()
 
 
-def required_literals(pattern: ColumnOrName) -> Column:
-    """Runs of plain lower-case text that every match of the pattern contains; some may be ''."""
-    simple = F.when(F.contains(pattern, F.lit("|")), "").otherwise(F.regexp_extract(pattern, _SIMPLE_START, 0))
-    return F.transform(F.split(simple, _NOT_LITERAL), lambda literal: F.lower(literal))
+def each_way_to_match(pattern: ColumnOrName) -> Column:
+    """One row per way of the pattern, with the literals that it needs. Only rules pass through Python, no texts."""
+
+    @F.arrow_udf("array<array<string>>")
+    def ways(patterns: pa.Array) -> pa.Array:
+        found = [[way or [""] for way in required_literals(own)] for own in patterns.to_pylist()]
+        return pa.array(found, pa.list_(pa.list_(pa.string())))
+
+    return F.explode_outer(ways(pattern))
 
 
 def _lowered(text: ColumnOrName) -> Column:
@@ -136,7 +139,7 @@ def _with_content_hits(texts: DataFrame, rules: SupplierRules) -> DataFrame:
     rows = _rule_rows(rules, "content")
     seniorities = rows.groupBy("supplier_type").agg((-F.min("rule_id")).alias("seniority"))
     listed = join_summary(rows, seniorities, ["supplier_type"]).select(
-        F.struct(*rows.columns, "seniority").alias("rule"), required_literals("pattern").alias("literals")
+        F.struct(*rows.columns, "seniority").alias("rule"), each_way_to_match("pattern").alias("literals")
     )
     flags = F.lit(regex("", ignore_case=True))
     hits = F.filter("_hits", lambda rule: F.rlike("text", F.concat(flags, rule["pattern"])))

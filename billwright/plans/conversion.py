@@ -97,14 +97,13 @@ def export_supplier_folders(
     tables = Tables(spark, source)
     in_folders = tables.files_for_parsing().where(paths.is_invoice_folder(paths.top_folder()))
     files = conversion.last_of_each_name(answered(tables, in_folders.where(paths.is_scanned())), ["top_folder"])
-    on_sheets = files.withColumn("sheet_name", title_case("supplier_type"))
+    on_sheets = files.withColumn("sheet_name", title_case("supplier_type")).hint("rebalance", "sheet_name")
     lines = csv_replies.conform(on_sheets, tables.supplier_templates(), ["top_folder", *conversion.SHEET_LINEAGE])
     with publish(spark, output) as version:
-        written = version.write_combined(post_process(lines, steps))
+        written = version.write_workbook(post_process(lines, steps), balanced=not steps)
         if version.has(INFO):
             lacking = "folder with 'invoice' in its name" if in_folders.isEmpty() else "invoice line"
             raise NothingToExport(f"No {lacking} was found in {source}.")
-        version.write_sheets(written)
         version.write_table("folder_line_counts", written.groupBy("top_folder").agg(F.count("*").alias("line_count")))
         return version.write_csv("lines.csv", written)
 

@@ -28,6 +28,7 @@ _HOOKS = {
 _FOLDERS = {
     "model": "the output folder of the training job",
     "work_list": "the output folder of a job that listed the pending files",
+    "results": "the JSON lines that the batch service gave back",
 }
 _VALUE_TYPES = {int: int, int | None: int, float: float, float | None: float, Sequence[str]: str}
 

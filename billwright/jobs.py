@@ -11,6 +11,7 @@ from billwright.plans import (
     documents,
     ingestion,
     learning,
+    offline,
     refresh,
     replies,
     reports,
@@ -26,8 +27,8 @@ from billwright.streaming import totals as total_streams
 Job = Callable[..., DataFrame]
 
 _MODULES = (
-    conversion, ingestion, refresh, documents, requests, replies, rules, suppliers, archive, reports, workbooks,
-    learning, file_streams, reply_streams, total_streams,
+    conversion, ingestion, refresh, documents, requests, offline, replies, rules, suppliers, archive, reports,
+    workbooks, learning, file_streams, reply_streams, total_streams,
 )
 
 

@@ -194,6 +194,20 @@ class Manifest:
         )
         return folded.withColumn("verified", F.expr("(folded_root = root) IS TRUE"))
 
+    def discrepancies(self, rows: DataFrame) -> DataFrame:
+        """Each key, as text, whose given rows are not the listed ones. `verify` cannot see a lost or doubled row.
+
+        ``n_missing`` counts its listed rows that are not given, and ``n_unlisted`` its given rows that are not
+        listed; a changed row adds to both. Every copy of a row counts, and null is a key like any other. So the
+        result is empty exactly if the rows have this root, and for an empty table it has every listed key.
+        """
+        label, digest = _boxed(_as_text(self.layout.key)), F.unhex(leaf_digest(self.layout.fields))
+        both = self._rows[0].selectExpr("label", "digest", "1 AS missing").union(rows.select(label, digest, F.lit(-1)))
+        unmatched = both.groupBy("label", "digest").agg(F.sum("missing").alias("missing")).where("missing != 0")
+        return unmatched.groupBy(F.col("label.name").alias(self.layout.key)).agg(
+            F.expr("sum(greatest(missing, 0)) AS n_missing"), F.expr("sum(greatest(-missing, 0)) AS n_unlisted")
+        )
+
 
 def write_manifest(rows: DataFrame, folder: str, layout: Layout = Layout()) -> Manifest:
     """Write the manifest of the rows into a new folder, and open it.

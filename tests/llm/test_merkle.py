@@ -1,5 +1,7 @@
 """Roots and proofs equal those of a plain tree, and any change to a row is noticed."""
 
+from collections import Counter
+
 import pytest
 
 from billwright.errors import InputError
@@ -50,6 +52,17 @@ def test_only_unchanged_rows_are_verified(spark, manifest):
         assert row.folded_root == plain_merkle.fold(plain_merkle.leaf(doc_id, source, text), row.proof)
 
 
+def test_lost_doubled_and_changed_rows_are_discrepancies(spark, manifest):
+    assert manifest.discrepancies(corpus(spark, ROWS[::-1])).isEmpty()
+    for given in ([], [*ROWS[2:], *ROWS[-3:], (ROWS[0][0], "changed", "hot"), (None, "new", None)]):
+        missing, unlisted = (
+            Counter(key if key is None else str(key) for key, *_ in (Counter(more) - Counter(fewer)).elements())
+            for more, fewer in ((ROWS, given), (given, ROWS))
+        )
+        expected = [(key, missing[key], unlisted[key]) for key in missing | unlisted]
+        assert in_order(manifest.discrepancies(corpus(spark, given)).collect()) == in_order(expected)
+
+
 def test_lone_leaf_is_the_root(spark, tmp_path):
     docs = corpus(spark, [(1, "é", None)])
     own = plain_merkle.digest("1:1-2:é")

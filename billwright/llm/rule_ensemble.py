@@ -6,6 +6,7 @@ of them a weight, and these are compiled into one column expression. So scoring
 alone and without a shuffle, and a person can read why a text scored as it did.
 """
 
+import json
 import math
 import re
 from collections.abc import Iterator, Mapping, Sequence
@@ -17,15 +18,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billwright.errors import InputError
 from billwright.functions.columns import let
 from billwright.llm.corpus import ids_and_texts, whole_text
 from billwright.llm.lasso import fit_lasso, log_loss
 from billwright.llm.text_statistics import STATISTICS, text_statistics
 from billwright.operators.grouping import computed_once, first_per_key
-from billwright.sources.storage import materialize
+from billwright.sources.storage import Location, materialize
 
 # A struct column, or for training an array per statistic.
 Statistics = Column | Mapping[str, np.ndarray]
@@ -82,6 +84,27 @@ class RuleEnsemble(NamedTuple):
         )
         return F.coalesce(*faults, F.expr("string(NULL)"))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new JSON file, so that later crawls can be scored by exactly these rules."""
+        rules = [
+            {"weight": weight, "conditions": [condition._asdict() for condition in rule.conditions]}
+            for rule, weight in self.weights.items()
+        ]
+        Location(spark, path).write_text(json.dumps({"intercept": self.intercept, "rules": rules}, indent=2))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "RuleEnsemble":
+        """The ensemble in a file that `save` wrote, and that a person may have edited. Equal rules add up."""
+        if not Location(spark, path).exists():
+            raise InputError(f"There are no quality rules at {path}.")
+        saved, weights = json.loads(Location(spark, path).read_text()), {}
+        for entry in saved["rules"]:
+            rule = Rule(tuple(Condition(**condition) for condition in entry["conditions"]))
+            if not rule.conditions or any(condition.statistic not in STATISTICS for condition in rule.conditions):
+                raise InputError(f"The rule '{rule}' must test some of: {', '.join(STATISTICS)}.")
+            weights[rule] = weights.get(rule, 0.0) + entry["weight"]
+        return cls(saved["intercept"], weights)
+
     def __str__(self) -> str:
         ranked = sorted(self.weights.items(), key=lambda weighted: -abs(weighted[1]))
         return "\n".join(f"{weight:+7.3f}  {rule}" for rule, weight in [("always", self.intercept), *ranked])

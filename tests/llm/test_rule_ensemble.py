@@ -8,9 +8,10 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from billwright.errors import InputError
 from billwright.llm.corpus import whole_text
 from billwright.llm.lasso import fit_lasso
-from billwright.llm.rule_ensemble import keep_good, score_quality, train_rule_ensemble, tree_rules
+from billwright.llm.rule_ensemble import RuleEnsemble, keep_good, score_quality, train_rule_ensemble, tree_rules
 from billwright.llm.text_statistics import STATISTICS, text_statistics
 from tests.llm.support import corpus, in_order, odd_rows, prose, words_of
 from tests.support import assert_same_rows, random_texts
@@ -64,6 +65,18 @@ def ensemble(spark):
     return train(spark, list(labelled(1, 500)))
 
 
+def test_saved_rules_come_back_exactly_and_a_misspelled_one_is_refused(spark, ensemble, tmp_path):
+    saved, edited = tmp_path / "rules.json", tmp_path / "edited.json"
+    ensemble.save(spark, str(saved))
+    loaded = RuleEnsemble.load(spark, str(saved))
+    assert ensemble.weights and loaded == ensemble and list(loaded.weights) == list(ensemble.weights)
+    with pytest.raises(InputError, match="no quality rules"):
+        RuleEnsemble.load(spark, str(edited))
+    edited.write_text(saved.read_text().replace('"statistic": "', '"statistic": "x'))
+    with pytest.raises(InputError, match="must test some of"):
+        RuleEnsemble.load(spark, str(edited))
+
+
 def test_statistics(spark):
     rows = odd_rows(*random_texts(["a ", "a ", "É", "7", ". ", "!", "€,", "\n", " \r", "。"], 200, 30))
     measured = corpus(spark, rows).select("doc_id", text_statistics(whole_text()).alias("of")).collect()

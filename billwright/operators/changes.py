@@ -1,7 +1,9 @@
 """Keeping what was read and answered about files true to the files as they are now.
 
 A file's ``digest``, the SHA-256 of its bytes, names its version. Times and sizes say nothing here: a corrected
-invoice often keeps both. Page reads and replies hold only for the version that they were made from.
+invoice often keeps both. Page reads and replies hold only for the version that they were made from, and name it in
+their ``file_digest``. A reload retires the rows that it makes stale. Those that are stored after it, by a job that
+was already under way or by another program, are told by that column and are never read.
 """
 
 from pyspark.sql import DataFrame
@@ -11,6 +13,7 @@ from billwright.operators.grouping import union_all
 
 # The tables whose rows hold only for one version of their file.
 DERIVED_TABLES = ("page_reads", "csv_replies", "json_replies", "header_conflicts", "invoice_lines")
+FILE_DIGEST = "file_digest"
 
 
 def file_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -31,6 +34,18 @@ def file_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return old.join(new, "path", "full").select("path", file_id.alias("file_id"), change.alias("change"))
 
 
+def stamped(rows: DataFrame, digests: DataFrame) -> DataFrame:
+    """Add ``file_digest``, the ``digest`` of each row's file."""
+    versions = digests.select("file_id", F.col("digest").alias(FILE_DIGEST))
+    return rows.join(versions, "file_id", "left").select(*rows.columns, FILE_DIGEST)
+
+
+def of_versions(rows: DataFrame, digests: DataFrame) -> DataFrame:
+    """The rows whose ``file_digest`` is null or is their file's ``digest``, without that column."""
+    compared = rows.join(digests.selectExpr("file_id", "digest AS _digest"), "file_id", "left")
+    return compared.where(f"{FILE_DIGEST} IS NULL OR {FILE_DIGEST} = _digest").select(rows.drop(FILE_DIGEST).columns)
+
+
 def of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
     """The rows that belong to one of the files."""
     return rows.join(files.select("file_id"), "file_id", "left_semi").select(rows.columns)

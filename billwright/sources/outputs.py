@@ -112,7 +112,7 @@ class Version:
 
 
 class OutputFolder:
-    """The versions of one output. Only one run at a time may write to it."""
+    """The versions of one output. Only one run at a time may be publishing one."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.location = Location(spark, path)

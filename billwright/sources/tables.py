@@ -2,6 +2,9 @@
 
 Jobs may also publish tables into that folder. The newest complete version of a table then takes the
 place of ``<name>.parquet``, so the output of one job is the input of the next.
+
+Where the files were loaded from a tree, jobs see only those page reads and replies that hold for the files as they
+are now.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,9 +12,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from billwright.errors import InputError
 from billwright.functions.columns import constant
+from billwright.operators import changes
 from billwright.schemas import TABLES, ddl
 from billwright.settings import (
     FieldPattern,
@@ -37,6 +42,12 @@ def _filled(name: str, rows: list[Row]) -> list[Row]:
     return rows
 
 
+def _with_digest(schema: StructType) -> StructType:
+    """The schema with ``file_digest``, which is then read from whichever of a table's files have it."""
+    others = [field for field in schema if field.name != changes.FILE_DIGEST]
+    return StructType([*others, StructField(changes.FILE_DIGEST, StringType())])
+
+
 class Tables:
     """Opens the tables of one input folder, as they are now, and says plainly what is missing."""
 
@@ -73,9 +84,23 @@ class Tables:
             self._opened[name] = self._locate(name).read_parquet()
         return self._opened[name]
 
+    def _digests_for(self, name: str) -> DataFrame | None:
+        return self.file_digests() if name in changes.DERIVED_TABLES else None
+
+    def current(self, name: str) -> DataFrame:
+        """Any table of the folder, without the rows that were made from another version of their file."""
+        if (digests := self._digests_for(name)) is None:
+            rows = self.stored(name)
+            return rows.drop(changes.FILE_DIGEST) if changes.FILE_DIGEST in rows.columns else rows
+        return changes.of_versions(self._locate(name).read_parquet(_with_digest(self.stored(name).schema)), digests)
+
+    def stamped(self, rows: DataFrame) -> DataFrame:
+        """Rows that were made from these tables, tied to the versions that the files have here."""
+        return rows if (digests := self.file_digests()) is None else changes.stamped(rows, digests)
+
     def read(self, name: str) -> DataFrame:
-        """An input table with its declared columns."""
-        rows = self.stored(name)
+        """The current rows of an input table, with its declared columns."""
+        rows = self.current(name)
         declared, found = list(TABLES[name]), rows.columns
         missing = [column for column in declared if column not in found]
         if missing:
@@ -107,15 +132,16 @@ class Tables:
         return self.files_for_parsing().where("text IS NOT NULL")
 
     def stream(self, name: str, batch_bytes: int) -> DataFrame:
-        """The table as a stream with its declared schema, in batches of about ``batch_bytes``.
+        """The table's current rows as a stream with its declared schema, in batches of about ``batch_bytes``.
 
         No file is skipped for being older than the others.
         """
-        table = self._locate(name)
+        table, schema, digests = self._locate(name), StructType.fromDDL(ddl(TABLES[name])), self._digests_for(name)
         # The file source takes a single file only when it is named by a wildcard.
         pattern = table.pattern if table.is_folder() else table.pattern.removesuffix(".parquet") + "[.]parquet"
-        reader = self.spark.readStream.schema(ddl(TABLES[name]))
-        return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d").parquet(pattern)
+        reader = self.spark.readStream.schema(schema if digests is None else _with_digest(schema))
+        rows = reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d").parquet(pattern)
+        return rows if digests is None else changes.of_versions(rows, digests)
 
     def _setting_table(self, name: str) -> DataFrame:
         return self._locate(name).read_parquet(ddl(TABLES[name]))

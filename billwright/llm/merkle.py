@@ -15,6 +15,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from billwright.errors import InputError
 from billwright.functions.columns import ColumnOrName, as_column
@@ -208,6 +209,29 @@ class Manifest:
             F.expr("sum(greatest(missing, 0)) AS n_missing"), F.expr("sum(greatest(-missing, 0)) AS n_unlisted")
         )
 
+    def amend(self, folder: str, added: DataFrame, removed: DataFrame | None = None) -> "Manifest":
+        """Write into a new folder the manifest that the table has after a change, and open it.
+
+        Every listed row whose key is in ``removed`` goes, null included, and then the rows ``added`` are listed, so
+        a key in both is replaced. The result is that of `write_manifest` for the changed table, but the rows that
+        stay are not read again: their digests are taken from here. The key must be an integer or a text, and has its
+        type from ``added``, which may be empty. Keys that are not listed, and other columns, are ignored.
+        """
+        new, staying = _hashed(added, self.layout), self._rows[0]
+        key_type = new.schema["key"].dataType
+        if not isinstance(key_type, IntegralType | StringType):
+            raise InputError(f"A manifest whose key is a {key_type.simpleString()} can only be written anew.")
+        if removed is not None:
+            gone = removed.select(_boxed(_as_text(self.layout.key)).alias("label")).distinct()
+            staying = join_summary(staying, gone, ["label"], "left_anti")
+        old = staying.select("tree", F.col("label.name").cast(key_type).alias("key"), "digest")
+        return _write_trees(union_all(old, new), folder, self.layout)
+
+
+def _hashed(rows: DataFrame, layout: Layout) -> DataFrame:
+    tree, key, digest = _boxed(_as_text(layout.group)), F.col(f"`{layout.key}`"), F.unhex(leaf_digest(layout.fields))
+    return rows.select(tree.alias("tree"), key.alias("key"), digest.alias("digest"))
+
 
 def write_manifest(rows: DataFrame, folder: str, layout: Layout = Layout()) -> Manifest:
     """Write the manifest of the rows into a new folder, and open it.
@@ -217,9 +241,11 @@ def write_manifest(rows: DataFrame, folder: str, layout: Layout = Layout()) -> M
     rows, not on their partitioning. Null differs from an empty text, and columns outside the layout are ignored.
     An empty table gives a manifest without a root. The folder counts as a manifest only once it is complete.
     """
-    home, key = Location(rows.sparkSession, folder), F.col(f"`{layout.key}`")
-    digest = F.unhex(leaf_digest(layout.fields))
-    hashed = rows.select(_boxed(_as_text(layout.group)).alias("tree"), key.alias("key"), digest.alias("digest"))
+    return _write_trees(_hashed(rows, layout), folder, layout)
+
+
+def _write_trees(hashed: DataFrame, folder: str, layout: Layout) -> Manifest:
+    home = Location(hashed.sparkSession, folder)
     # The serial number only lets the copies of one row spread over several tasks.
     hashed = materialize(hashed.withColumn("serial", F.monotonically_increasing_id()))
     numbered = number_rows(hashed, ["tree"], ["key", "digest", "serial"], "index")
@@ -231,4 +257,4 @@ def write_manifest(rows: DataFrame, folder: str, layout: Layout = Layout()) -> M
     top = _tops(group_levels[-1:]).select(_hex("digest")).first()
     levels = {_ROWS: len(row_levels), _GROUPS: len(group_levels)}
     (home / _DESCRIPTION).write_text(json.dumps({"layout": asdict(layout), "root": top and top[0], "levels": levels}))
-    return Manifest(rows.sparkSession, folder)
+    return Manifest(home.spark, folder)

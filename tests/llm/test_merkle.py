@@ -63,6 +63,20 @@ def test_lost_doubled_and_changed_rows_are_discrepancies(spark, manifest):
         assert in_order(manifest.discrepancies(corpus(spark, given)).collect()) == in_order(expected)
 
 
+@pytest.mark.parametrize("manifest", [3], indirect=True)
+def test_amended_manifest_is_that_of_the_changed_table(spark, manifest, tmp_path):
+    # As texts, these keys would be in another order. Key 98 is the only row of its group.
+    added = [(3, "replaced", "two"), (1000, None, "nine"), (9, "", "nine"), (None, "new", "new"), ROWS[-1]]
+    gone = [3, 3, 98, None, 12345]
+    amended = manifest.amend(str(tmp_path), corpus(spark, added), corpus(spark, [(key, "any", None) for key in gone]))
+    expected = listed([row for row in ROWS if row[0] not in gone] + added, 3)
+    assert with_plain_proofs(amended.proofs().drop("source").collect()) == in_order(
+        (None if key is None else str(key), *entry) for key, *entry in expected
+    )
+    with pytest.raises(InputError, match="written anew"):
+        manifest.amend(str(tmp_path / "other"), corpus(spark, []).selectExpr("0.5 AS doc_id", "text", "source"))
+
+
 def test_lone_leaf_is_the_root(spark, tmp_path):
     docs = corpus(spark, [(1, "é", None)])
     own = plain_merkle.digest("1:1-2:é")
@@ -75,3 +89,5 @@ def test_empty_table(spark, tmp_path):
     manifest = write_manifest(corpus(spark, []), str(tmp_path))
     assert manifest.root is None and manifest.proofs().isEmpty()
     assert [row.verified for row in manifest.verify(corpus(spark, ROWS[:1])).collect()] == [False]
+    filled = manifest.amend(str(tmp_path / "next"), corpus(spark, [(1, "é", None)]))
+    assert filled.root == plain_merkle.digest("1:1-2:é")

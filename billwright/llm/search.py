@@ -129,16 +129,28 @@ def _top(scored: DataFrame, column: str, count: int) -> DataFrame:
     return top_per_key(top_per_key(salted, ["query_no", "salt"], order, count), ["query_no"], order, count)
 
 
+def _described(home: Location) -> dict:
+    if not (home / _DESCRIPTION).exists():
+        raise InputError(f"There is no complete search index at {home}.")
+    return json.loads((home / _DESCRIPTION).read_text())
+
+
 class SearchIndex:
-    """The index that `write_index` left in a folder: of ``n_docs`` documents with ``n_terms`` terms in all."""
+    """The index that `write_index` left in a folder: of ``n_docs`` documents with ``n_terms`` terms in all.
+
+    Several folders open as one index, which ranks exactly as if all their documents had been indexed together. So a
+    corpus that grows needs only its new documents indexed. ``terms`` then has a row for each folder that has a term.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        home = Location(spark, folder)
-        if not (home / _DESCRIPTION).exists():
-            raise InputError(f"There is no complete search index at {folder}.")
-        described = json.loads((home / _DESCRIPTION).read_text())
-        self.n_docs, self.n_terms, self.bloom = described["n_docs"], described["n_terms"], Bloom(*described["bloom"])
-        self.lanes, self.terms = (home / "lanes").read_parquet(_LANES), (home / "terms").read_parquet(_TERMS)
+    def __init__(self, spark: SparkSession, folder: str, *more_folders: str):
+        homes = [Location(spark, path) for path in (folder, *more_folders)]
+        parts = list(map(_described, homes))
+        if any(part["bloom"] != parts[0]["bloom"] for part in parts):
+            raise InputError("Indexes can be opened as one only if they were written with the same Bloom settings.")
+        self.bloom = Bloom(*parts[0]["bloom"])
+        self.n_docs, self.n_terms = (sum(part[name] for part in parts) for name in ("n_docs", "n_terms"))
+        self.lanes = union_all(*((home / "lanes").read_parquet(_LANES) for home in homes))
+        self.terms = union_all(*((home / "terms").read_parquet(_TERMS) for home in homes))
 
     def weight(self, n_docs: Column) -> Column:
         """A thousand times the inverse document frequency of a term that so many documents hold."""
@@ -251,7 +263,8 @@ def weighted_terms(index: SearchIndex, queries: DataFrame) -> DataFrame:
     """``query_no``, ``term`` and ``weight`` of each query's distinct terms that can add to a score."""
     lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     terms = queries.select("query_no", F.explode(F.regexp_extract_all(lowered, F.lit(TERM), 0)).alias("term"))
-    counted = materialize(terms.groupBy("query_no", "term").count()).join(index.terms, "term")
+    held = materialize(terms.groupBy("query_no", "term").count()).join(index.terms, "term")
+    counted = held.groupBy("query_no", "term", "count").agg(F.sum("n_docs").alias("n_docs"))
     weight = (F.col("count") * index.weight(F.col("n_docs"))).alias("weight")
     return counted.select("query_no", "term", weight).where("weight > 0")
 

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from billwright.errors import InputError
 from billwright.llm.search import TERM, BlockSearch, Bm25, SearchIndex, search, weighted_terms, write_index
 from billwright.llm.signatures import Bloom
 from tests.llm.support import corpus, in_order, odd_rows, prose
@@ -68,6 +69,18 @@ def test_crowded_signatures_and_small_blocks_change_nothing(spark, tmp_path, exp
     assert in_order(found.collect()) == expected
 
 
+def test_indexes_of_parts_rank_like_one_of_the_whole(spark, tmp_path, expected):
+    # The copies of one text lie in two parts, and one part is empty.
+    parts = {str(tmp_path / name): rows for name, rows in {"old": DOCS[:470], "none": [], "new": DOCS[470:]}.items()}
+    for folder, rows in parts.items():
+        write_index(corpus(spark, rows), folder)
+    found = search(SearchIndex(spark, *parts), corpus(spark, DOCS), query_table(spark, QUERIES), 5, RANKING)
+    assert in_order(found.collect()) == expected
+    write_index(corpus(spark, []), str(tmp_path / "other"), Bloom(probes=2))
+    with pytest.raises(InputError, match="same Bloom settings"):
+        SearchIndex(spark, *parts, str(tmp_path / "other"))
+
+
 def test_bounds_never_fall_short_and_exclude_most_documents(spark, index):
     queries = spark.createDataFrame(QUERIES[2:8], "query_no long, text string")
     block = BlockSearch(index, corpus(spark, DOCS), weighted_terms(index, queries), RANKING)

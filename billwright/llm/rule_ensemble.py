@@ -71,6 +71,11 @@ class RuleEnsemble(NamedTuple):
     intercept: float
     weights: Mapping[Rule, float]
 
+    def measure(self, text: Column) -> Column:
+        """The number of words, and only those other statistics of the text that a rule tests."""
+        tested = {condition.statistic for rule in self.weights for condition in rule.conditions}
+        return text_statistics(text, sorted({"n_words", *tested}))
+
     def score(self, statistics: Column) -> Column:
         """The probability of good quality."""
         votes = (F.when(rule.fires(statistics), weight).otherwise(0.0) for rule, weight in self.weights.items())
@@ -201,7 +206,7 @@ def score_quality(docs: DataFrame, ensemble: RuleEnsemble) -> DataFrame:
     Only the whole text counts; a null one is scored as an empty one, whose statistics are all 0. Each row is
     scored alone, also a repeated one or one with a null id. Other columns are dropped, and no rows give none.
     """
-    measured = computed_once(ids_and_texts(docs).select("doc_id", text_statistics(F.col("text")).alias("statistics")))
+    measured = computed_once(ids_and_texts(docs).select("doc_id", ensemble.measure(F.col("text")).alias("statistics")))
     statistics = F.col("statistics")
     return measured.select(
         "doc_id", ensemble.score(statistics).alias("score"), ensemble.main_fault(statistics).alias("main_fault")
@@ -210,4 +215,4 @@ def score_quality(docs: DataFrame, ensemble: RuleEnsemble) -> DataFrame:
 
 def keep_good(docs: DataFrame, ensemble: RuleEnsemble, threshold: float = 0.5) -> DataFrame:
     """The rows, with all their columns unchanged, to which `score_quality` gives at least the threshold."""
-    return docs.where(let(text_statistics(whole_text()), ensemble.score) >= threshold)
+    return docs.where(let(ensemble.measure(whole_text()), ensemble.score) >= threshold)

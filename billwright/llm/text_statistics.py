@@ -1,5 +1,7 @@
 """Statistics of a text's form, which do not depend on its language. All are column expressions over one row."""
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,14 +17,12 @@ _CHARACTERS = {
     "exclamations": "!?",
     "symbols": r"\p{S}#*%&@_\\",
 }
-STATISTICS = (
-    "n_words", "word_length", "distinct_words", "distinct_pairs", "stutters", "line_words", "distinct_lines",
-    "closed_lines", *_CHARACTERS,
-)
+_OF_LINES = ("line_words", "distinct_lines", "closed_lines")
+STATISTICS = ("n_words", "word_length", "distinct_words", "distinct_pairs", "stutters", *_OF_LINES, *_CHARACTERS)
 
 
-def text_statistics(text: Column) -> Column:
-    """A struct with the `STATISTICS` of a whole text, all 0 for an empty one.
+def text_statistics(text: Column, names: Sequence[str] = STATISTICS) -> Column:
+    """A struct with the named `STATISTICS` of a whole text, all 0 for an empty one. The others are not computed.
 
     Beside the shares of characters, these are the number of words; their mean length; the shares of words and
     of word pairs that are new in the text, and of words that equal the one before; the mean words of a line; and
@@ -44,15 +44,19 @@ def text_statistics(text: Column) -> Column:
             "closed_lines": (F.size(F.filter(lines, lambda line: F.right(line, F.lit(3)).rlike("[.!?。]"))), n_lines),
             **{name: (F.regexp_count(marks, F.lit(f"[{kind}]")), n_chars) for name, kind in _CHARACTERS.items()},
         }
-        return F.struct(*((part / F.greatest(whole, F.lit(1))).alias(name) for name, (part, whole) in counts.items()))
+        shares = {name: part / F.greatest(whole, F.lit(1)) for name, (part, whole) in counts.items()}
+        return F.struct(*(shares[name].alias(name) for name in names))
+
+    def text_for(statistics: Collection[str]) -> Column:
+        return text if any(name in statistics for name in names) else F.lit("")
 
     def cut(words: Column) -> Column:
         # Small letters are most of any text. Without them, each kind of character is counted in a short rest.
         return F.struct(
             words.alias("words"),
             F.length(F.concat_ws("", words)).alias("n_chars"),
-            F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
-            F.regexp_replace(text, r"[a-z\s]++", "").alias("marks"),
+            F.filter(F.split(text_for(_OF_LINES), "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+            F.regexp_replace(text_for(_CHARACTERS), r"[a-z\s]++", "").alias("marks"),
         )
 
     return let(let(F.regexp_extract_all(text, F.lit(WORD), 0), cut), describe)

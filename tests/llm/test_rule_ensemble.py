@@ -88,6 +88,13 @@ def test_statistics(spark):
         assert found.asDict() == pytest.approx(statistics(text)) and tuple(found.asDict()) == STATISTICS
 
 
+def test_each_statistic_is_the_same_when_measured_alone(spark):
+    rows = odd_rows(*random_texts(["a ", "a ", "É", "7", ". ", "!", "€,", "\n"], 50, 30))
+    alone = (text_statistics(whole_text(), [name])[name] for name in STATISTICS)
+    for together, *each in corpus(spark, rows).select(text_statistics(whole_text()), *alone).collect():
+        assert list(together) == each
+
+
 def test_every_node_of_a_tree_is_a_rule():
     tree = """Tree 0 (weight 1.0):
     If (feature 0 <= 20.5)

@@ -3,6 +3,7 @@
 import os
 import signal
 import subprocess
+import time
 from pathlib import Path
 
 import pytest
@@ -86,3 +87,17 @@ def test_one_child_serves_until_it_is_lost_and_takes_its_programs_with_it():
         assert list(isolated(False)) != [child]
     state = Path(f"/proc/{program}/stat")
     assert not state.exists() or state.read_text().split()[2] in "ZX"
+
+
+@pytest.mark.filterwarnings("ignore:.*multi-threaded:DeprecationWarning")
+def test_calls_handed_over_together_have_their_own_deadlines_and_outlive_a_loss():
+    def work(seconds):
+        yield os.getpid()
+        if seconds is None:
+            os._exit(3)
+        time.sleep(seconds)
+
+    with Isolated(work, seconds=2) as isolated:
+        children, losses = zip(*isolated.each([(0.8,), (0.8,), (0.8,), (None,), (0,), (0,)]), strict=True)
+    assert [loss and str(loss) for loss in losses] == [None] * 3 + ["its process ended with code 3"] + [None] * 2
+    assert children == (children[0],) * 4 + (children[-1],) * 2 and children[0] != children[-1]

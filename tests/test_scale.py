@@ -10,8 +10,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from billwright import presets
 from billwright.jobs import JOBS
-from billwright.operators import archive, graphs, grouping, prices, sheet_numbers, spelling, workbooks
+from billwright.operators import archive, conversion, graphs, grouping, prices, sheet_numbers, spelling, workbooks
 from billwright.operators.rule_items import parse_invoices
 from billwright.sources.partitioned_table import PartitionedTable, Partitioning
 from billwright.sources.tables import PARSING_TASKS_SETTING, Tables
@@ -178,6 +179,19 @@ def test_small_batch_reads_and_rewrites_only_its_partition(spark, tmp_path):
     assert dict(table.read().groupBy("run_no").count().collect()) == {1: 99_999, 3: 1}
 
 
+def test_long_sheet_is_unpacked_by_several_tasks_and_a_short_one_by_one(spark):
+    def lines_per_task(file_count):
+        files, settings = spark.range(file_count).toDF("file_id"), presets.WHOLESALERS
+        outcomes = files.selectExpr("*", "file_id || '.txt' AS path", "'converted' AS outcome", "1000 AS line_count")
+        parsed = files.selectExpr("*", "'ok' AS status", "array('qty') AS header", "array_repeat('1', 1000) AS records")
+        lines = conversion.converted_lines(outcomes, parsed, settings.rules, settings.templates)
+        tasks = lines.select(F.spark_partition_id().alias("task"))
+        return [count for _, count in tasks.groupBy("task").count().collect()]
+
+    long = lines_per_task(200)
+    assert len(long) > 1 and sum(long) == 200_000 and lines_per_task(10) == [10_000]
+
+
 def test_median_is_exact_across_price_bands(spark):
     rng = random.Random(5)
     rows = [(f"p{rng.randrange(60)}", rng.choice([1, 99, 100, 101, 250, rng.randrange(10**6)])) for _ in range(400)]

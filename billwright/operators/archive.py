@@ -6,7 +6,7 @@ rows that agree in document, run and line are copies.
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwright.functions.columns import constant, let
@@ -14,7 +14,7 @@ from billwright.functions.datetimes import parse_date
 from billwright.functions.numbers import parse_amount
 from billwright.functions.text import find_all, is_present, or_empty, present, strip
 from billwright.operators.conform import conform_to_templates
-from billwright.operators.grouping import computed_once, drop_copies, join_summary, top_per_key
+from billwright.operators.grouping import computed_once, drop_copies, join_summary, top_per_key, union_all
 from billwright.schemas import STANDARD_COLUMNS, UNKNOWN_SUPPLIER
 from billwright.settings import SupplierTemplate, template_setting
 
@@ -28,6 +28,7 @@ PREVIEW_COLUMNS = ("qty", "description", "price", "invoice_number", "invoice_dat
 
 _KEY_HASH = "_key_hash"
 _SORT_KEY = [_KEY_HASH, *LINE_KEY]
+_BLOCK = {"_documents": "doc_id DIV 8192", "_lines": "line_no DIV 256"}
 _WORD_BEFORE_BATCH = r"\G\s*+(?!batch:?(?!\S))(\S+)"
 
 
@@ -86,6 +87,31 @@ def current_lines(archive: DataFrame) -> DataFrame:
     return lines.join(_with_key_hash(superseded).distinct(), _SORT_KEY, "left_anti").drop(_KEY_HASH)
 
 
+def current_lines_in_blocks(archive: DataFrame) -> DataFrame:
+    """The rows of `current_lines`, left in blocks of neighbouring documents and so ready to be stored by range.
+
+    The full rows are shuffled once, by block. A document's lines, which repeat most of their values, then stay next
+    to each other and compress well. A long document still spreads over many blocks; each of these that lacks its
+    greatest run is sent a *marker*, a row with nothing but that run's number.
+    """
+    lines = archive.withColumns({name: F.expr(block) for name, block in _BLOCK.items()})
+    markers = (
+        lines.groupBy(*_BLOCK, "doc_id")
+        .agg(F.max("run_no").alias("own_run"))
+        .withColumn("run_no", F.max("own_run").over(Window.partitionBy("doc_id")))
+        .where("own_run < run_no")
+        .selectExpr(*_BLOCK, "doc_id", "run_no", "true AS _is_marker")
+    )
+    newest_first = Window.partitionBy(*_BLOCK, "doc_id").orderBy(F.desc("run_no"), "line_no", "_is_marker")
+    line = F.struct("run_no", "line_no", "_is_marker")
+    is_older = F.col("run_no") < F.first("run_no").over(newest_first.rowsBetween(Window.unboundedPreceding, 0))
+    judged = union_all(lines, markers).repartition(*_BLOCK).withColumns({
+        "_is_copy": F.lag(line).over(newest_first).eqNullSafe(line),
+        "_is_superseded": is_older & F.isnotnull("doc_id") & F.isnotnull("line_no"),
+    })
+    return judged.where("(_is_marker OR _is_copy OR _is_superseded) IS NOT TRUE").select(archive.columns)
+
+
 def typed_columns(*names: str) -> list[Column]:
     """The named columns, or all, read as numbers, dates and comparable text; null where unreadable.
 

@@ -13,7 +13,7 @@ from billwright.functions.datetimes import normalize_date, normalize_time
 from billwright.operators import archive, checks, conform, matching, spelling
 from billwright.plans.inputs import TYPED_LINES, read_archive, read_typed
 from billwright.sources.outputs import output_location, publish, publish_table
-from billwright.sources.partitioned_table import DOCUMENT_RANGES, PartitionedTable
+from billwright.sources.partitioned_table import line_table
 from billwright.sources.tables import Tables
 
 FIRST_BATCH_ENDS = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -85,7 +85,7 @@ def upsert_line_table(
     run changes nothing. Returns the stored lines with what the second merge did to their document.
     """
     lines, home = read_archive(spark, source), output_location(spark, output)
-    table = PartitionedTable(spark, home.path, lines.schema, archive.current_lines, DOCUMENT_RANGES)
+    table = line_table(spark, home.path, lines.schema)
     early = F.col("extracted_at") < F.lit(split_at)
     table.merge(lines.where(early))
     before = table.read()

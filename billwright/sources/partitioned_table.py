@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from billwright.operators.archive import current_lines_in_blocks
 from billwright.operators.grouping import first_per_key
 from billwright.sources.outputs import OutputFolder, Version
 from billwright.sources.storage import Location, empty_table
@@ -64,11 +65,21 @@ class PartitionedTable:
 
     It must decide within a partition, and keep at least one row of each. A table that is opened with another
     partitioning than it was written with is rewritten whole by the next merge.
+
+    Gathering each partition into few files takes a shuffle, unless ``resolve`` leaves its rows ``gathered`` already.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, resolve: Resolver, by: Partitioning):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        resolve: Resolver,
+        by: Partitioning,
+        gathered: bool = False,
+    ):
         self.folder = OutputFolder(spark, path)
-        self._spark, self._schema, self._resolve, self._by = spark, schema, resolve, by
+        self._spark, self._schema, self._resolve, self._by, self._gathered = spark, schema, resolve, by, gathered
 
     def _written(self) -> Iterator[tuple[str, Location]]:
         """The name and folder of every partition that a complete version has, newest first."""
@@ -112,8 +123,14 @@ class PartitionedTable:
         before = self._load(self._touched(batch))
         rows = before.withColumn(IS_NEW, F.lit(False)).union(batch.select(*self._schema.names, F.lit(True)))
         resolved = self._resolve(rows).select(*self._schema.names, self._by.column())
+        gathered = resolved if self._gathered else resolved.hint("rebalance", self._by.name)
         with self.folder.publish() as version:
             table = version.location / _ROWS
-            resolved.hint("rebalance", self._by.name).write.parquet(table.path, partitionBy=self._by.name)
+            gathered.write.parquet(table.path, partitionBy=self._by.name)
             if beside is not None:
                 beside(version, before, table.read_parquet(self._schema).select(self._schema.names))
+
+
+def line_table(spark: SparkSession, path: str, schema: StructType) -> PartitionedTable:
+    """A table that keeps the lines of each document's greatest run, each once."""
+    return PartitionedTable(spark, path, schema, current_lines_in_blocks, DOCUMENT_RANGES, gathered=True)

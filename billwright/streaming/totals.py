@@ -7,7 +7,7 @@ from billwright.functions.numbers import exact_sum
 from billwright.operators import archive
 from billwright.operators.grouping import union_all
 from billwright.sources.outputs import Version, output_location
-from billwright.sources.partitioned_table import DOCUMENT_RANGES, PartitionedTable
+from billwright.sources.partitioned_table import PartitionedTable, line_table
 from billwright.sources.tables import Tables
 from billwright.streaming.runner import BATCH_BYTES, for_each_batch
 
@@ -58,7 +58,7 @@ def stream_supplier_totals(
     home = output_location(spark, output)
     arriving = Tables(spark, source).stream("extracted_lines", batch_bytes)
     typed = arriving.select(*archive.LINE_KEY, *archive.typed_columns("supplier_type", "invoice_value"))
-    lines = PartitionedTable(spark, (home / "ledger").path, typed.schema, archive.current_lines, DOCUMENT_RANGES)
+    lines = line_table(spark, (home / "ledger").path, typed.schema)
 
     def write_totals(version: Version, before: DataFrame, after: DataFrame) -> None:
         version.write_table(_TOTALS, _updated_totals(_stored_totals(lines), before, after))

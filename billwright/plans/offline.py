@@ -14,6 +14,7 @@ from billwright.sources.tables import Tables
 
 BATCH = "batch.jsonl"
 _PROGRESS = "batch_progress"
+_PART_KEY = ["file_id", "part_no"]
 
 
 def _read_results(spark: SparkSession, results: str | None) -> DataFrame:
@@ -58,18 +59,25 @@ def exchange_request_batches(
     tables, own = Tables(spark, source), Tables(spark, output_location(spark, output).path)
     handed_in = _read_results(spark, results)
     earlier = own.stored(_PROGRESS) if own.find(_PROGRESS) else empty_table(spark, ddl(offline.PROGRESS))
-    parts, payloads = extraction.in_parts(_texts_to_ask(tables, ask_all), tables.supplier_settings(), limits, split)
-    asked = offline.with_progress(payloads, earlier)
-    advanced = asked if results is None else materialize(offline.advance("csv", asked, handed_in))
-    progress = advanced.select(*offline.PROGRESS)
-    statuses = materialize(offline.file_statuses(progress, attempts))
-    has_whole_files = not statuses.where("status = 'complete'").isEmpty()
-    answers = offline.whole_answers(progress, statuses)
+    settings = tables.supplier_settings()
+    parts, payloads = extraction.in_parts(_texts_to_ask(tables, ask_all), settings, limits, split)
+    requests = offline.with_progress(payloads, earlier)
+    # The instructions are most of a request's bytes. So its digest stands for its messages in all joins, and these
+    # are worded again for the requests of the next batch only.
+    asked = requests.select(*offline.PROGRESS, "max_tokens")
+    asked = asked if results is None else materialize(asked)
+    advanced = asked if results is None else offline.advance("csv", asked, handed_in)
     with publish(spark, own.folder.path) as version:
-        version.write_table(_PROGRESS, progress)
+        progress = version.write_table(_PROGRESS, advanced.select(*offline.PROGRESS))
         version.write_table("unused_results", offline.unused_results(handed_in, asked))
-        version.write_json_lines(BATCH, offline.next_batch(advanced, attempts))
-        if has_whole_files:
+        if results is not None or own.find(_PROGRESS):
+            waiting = materialize(offline.still_to_ask(progress, attempts))
+            remembered = waiting.drop(*_PART_KEY).columns
+            requests = extraction.part_payloads(parts.join(waiting, _PART_KEY), settings, limits, *remembered)
+        version.write_json_lines(BATCH, offline.next_batch(requests, attempts))
+        statuses = materialize(offline.file_statuses(progress, attempts))
+        answers = offline.whole_answers(progress, statuses)
+        if not statuses.where("status = 'complete'").isEmpty():
             extracted = extraction.join_parts(answers, changes.of_files(parts, answers))
             write_extraction(version, tables, extracted)
             answers = extracted.answers

Keep an invoice's lines together in export_lines_by_supplier's shuffle

Symptom: export_lines_by_supplier shuffled 619 MB for 0.04 GB of input (1,046,918 lines).
Evidence: current_lines scattered the rows by line, so each line's repeated invoice header was compressed on its own: 412 MB there, and 181 MB more when the scattered rows were dealt to sheets.
Fix: current_lines shuffles stretches of up to 256 lines of one run, for every job that uses it. Long documents still spread, and a flood of copies is still thinned before the shuffle, which takes one more scan of the key columns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 920 -> 664 s, shuffle 6.18 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.71 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 738 -> 352 MB; at 6 GB of input CPU 3340 -> 2534 s, shuffle 37.70 -> 16.73 GB, spill 16.31 -> 0.00 GB, read 6.42 -> 4.28 GB, longest task 37 -> 35 s, peak JVM execution memory of a task 1309 -> 403 MB; with hot keys, at 1 GB of input CPU 857 -> 674 s, shuffle 6.17 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.71 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 738 -> 352 MB.

@@ -4,7 +4,7 @@ A document may be extracted several times. Its greatest ``run_no`` replaces all
 rows that agree in document, run and line are copies.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +29,10 @@ PREVIEW_COLUMNS = ("qty", "description", "price", "invoice_number", "invoice_dat
 _KEY_HASH = "_key_hash"
 _SORT_KEY = [_KEY_HASH, *LINE_KEY]
 _BLOCK = {"_documents": "doc_id DIV 8192", "_lines": "line_no DIV 256"}
+_STRETCH = ["doc_id", "run_no", "_lines"]
+# A stretch of more rows than this is a burden for one task, and worth a second scan of the archive.
+_CROWDED_ROWS = 20_000
+_MAX_CROWDED_STRETCHES = 1000
 _WORD_BEFORE_BATCH = r"\G\s*+(?!batch:?(?!\S))(\S+)"
 
 
@@ -63,28 +67,44 @@ def tagged_supplier() -> Column:
     return F.expr(f"if(supplier_type != '', supplier_type, '{UNKNOWN_SUPPLIER}') AS supplier_type")
 
 
-def _with_key_hash(lines: DataFrame) -> DataFrame:
-    """Spark sorts fastest when the first column alone decides, which ``doc_id`` never does."""
-    return lines.withColumn(_KEY_HASH, F.xxhash64(*LINE_KEY))
+def _with_key_hash(lines: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Spark sorts fastest when the first column leaves few ties, and ``doc_id`` leaves many in a long document."""
+    return lines.withColumn(_KEY_HASH, F.xxhash64(*key))
 
 
 def distinct_lines(archive: DataFrame) -> DataFrame:
     """The lines of all runs, each once."""
-    return drop_copies(_with_key_hash(archive), _SORT_KEY).drop(_KEY_HASH)
+    return drop_copies(_with_key_hash(archive, LINE_KEY), _SORT_KEY).drop(_KEY_HASH)
+
+
+def _uncrowded(lines: DataFrame) -> DataFrame:
+    """The same lines, without the copies in the most crowded stretches. All other copies stay.
+
+    Only copies can crowd a stretch, and `drop_copies` thins them out before they meet in one task.
+    """
+    crowded = lines.groupBy(_KEY_HASH).count().where(F.col("count") > _CROWDED_ROWS)
+    hashes = [row[_KEY_HASH] for row in crowded.orderBy(F.desc("count")).take(_MAX_CROWDED_STRETCHES)]
+    if not hashes:
+        return lines
+    is_crowded = F.col(_KEY_HASH).isin(hashes)
+    return union_all(lines.where(~is_crowded), drop_copies(lines.where(is_crowded), _SORT_KEY))
 
 
 def current_lines(archive: DataFrame) -> DataFrame:
     """The lines of each document's greatest run, each once.
 
-    The superseded lines are found from the key columns alone. The full rows are shuffled just once,
-    by line rather than by document, so a huge document spreads over all tasks.
+    The full rows are shuffled just once, by *stretch*: up to 256 consecutive lines of one run. These repeat most of
+    their values, so they compress well side by side, and a huge document still spreads over all tasks. Superseded
+    and crowded stretches are found from the key columns alone, the latter as soon as this is called.
     """
-    # Joining on the widened run number keeps `distinct` from relying on the join's partitioning,
-    # which would stop adaptive execution from splitting a huge document.
+    lines = _with_key_hash(archive.withColumn("_lines", F.expr(_BLOCK["_lines"])), _STRETCH)
+    # Joining on the widened run number makes both sides come straight from a shuffle of their own,
+    # which lets adaptive execution split a huge document.
     newest_runs = archive.groupBy("doc_id").agg(F.max("run_no").cast("bigint").alias("run_no"))
-    superseded = archive.select(LINE_KEY).join(newest_runs, ["doc_id", "run_no"], "left_anti")
-    lines = drop_copies(_with_key_hash(archive), _SORT_KEY)
-    return lines.join(_with_key_hash(superseded).distinct(), _SORT_KEY, "left_anti").drop(_KEY_HASH)
+    superseded = lines.select(_STRETCH).distinct().join(newest_runs, ["doc_id", "run_no"], "left_anti")
+    stretch = [_KEY_HASH, *_STRETCH]
+    distinct = drop_copies(_uncrowded(lines).repartition(*stretch), [*stretch, "line_no"])
+    return distinct.join(_with_key_hash(superseded, _STRETCH), stretch, "left_anti").drop(_KEY_HASH, "_lines")
 
 
 def current_lines_in_blocks(archive: DataFrame) -> DataFrame:

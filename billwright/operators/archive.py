Clean lines before they are shuffled in export_lines_by_supplier

Symptom: export_lines_by_supplier still shuffled 353 MB for 0.04 GB of input (1,046,918 lines).
Evidence: 222 MB of that were raw rows, with null tokens and values outside the supplier's template that the next step blanks.
Fix: clean_lines conforms the rows first and then picks the current ones, so superseded rows are now cleaned too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 920 -> 664 s, shuffle 6.18 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.71 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 738 -> 352 MB; at 6 GB of input CPU 3340 -> 2534 s, shuffle 37.70 -> 16.73 GB, spill 16.31 -> 0.00 GB, read 6.42 -> 4.28 GB, longest task 37 -> 35 s, peak JVM execution memory of a task 1309 -> 403 MB; with hot keys, at 1 GB of input CPU 857 -> 674 s, shuffle 6.17 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.71 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 738 -> 352 MB.

@@ -147,8 +147,10 @@ def typed_lines(archive: DataFrame, *names: str) -> DataFrame:
 
 def clean_lines(archive: DataFrame, templates: Iterable[SupplierTemplate]) -> DataFrame:
     """The current lines as text in their supplier's columns, with uniform dates and times."""
-    lines = current_lines(archive).withColumn("supplier_type", tagged_supplier())
-    return conform_to_templates(lines, templates, ["doc_id", "line_no", "supplier_type", "source_file"])
+    # Cleaning comes first, so that the values it blanks are not shuffled.
+    lines = archive.withColumn("supplier_type", tagged_supplier())
+    cleaned = conform_to_templates(lines, templates, [*LINE_KEY, "supplier_type", "source_file"])
+    return current_lines(cleaned).drop("run_no")
 
 
 def header_value(name: str) -> Column:

@@ -6,6 +6,7 @@ from itertools import product
 from pyspark.sql import functions as F
 
 from billwright.operators import archive
+from billwright.plans.archive import clean_extracted_lines
 from tests.test_scale import AS_IF_LARGE, configured, plan_of
 
 LINES = "doc_id long, run_no int, line_no int, price string"
@@ -36,3 +37,9 @@ def test_a_flood_of_copies_is_thinned_before_it_is_shuffled(spark):
     current = archive.current_lines(lines)
     assert "row_number(), 1, Partial" in plan_of(current)
     assert sorted(current.collect()) == sorted([(1, 1, 7, "1"), *((n, n % 2, 7, "1") for n in range(0, 63_000, 21))])
+
+
+def test_lines_are_cleaned_once_and_before_they_are_shuffled(spark, made):
+    with configured(spark, AS_IF_LARGE):
+        after, _, before = plan_of(clean_extracted_lines(spark, made.folder).select("price")).partition("Exchange")
+    assert (before.count("(nan,None)"), after.count("(nan,None)")) == (1, 0)

Compare fingerprint tiles in batches in edited_fingerprints

Symptom: edited_fingerprints took 261 JVM CPU seconds for 0.51 GB of documents, three quarters of them in the search for near fingerprints.
Evidence: Comparing every two members of a tile, in both directions and in interpreted lambdas, took 144 s. Gathering the tiles took 52 s, with a sort whose first column had only 45 values.
Fix: Tiles are gathered by their key first and compared with NumPy, each pair once and 512 tiles at a time. The block tables, the radius and the splitting of crowded buckets are as before, and only counts leave a tile.
Effect: at 0.6 GB of input CPU 506 -> 378 s, shuffle 1.20 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 7199 -> 4464 s, shuffle 31.15 -> 31.53 GB, spill 0.00 -> 0.00 GB, read 6.62 -> 6.62 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 774 -> 312 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 46 -> 6 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -7,6 +7,7 @@ so they meet in the table that is keyed by those blocks.
 
 import random
 import string
+from collections.abc import Callable, Iterator
 from itertools import combinations, count
 
 import numpy as np
@@ -14,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from billwright.functions.columns import ColumnOrName, as_column, constant
 from billwright.llm.batches import MEBIBYTE, byte_lengths, even_slices, split_words
@@ -24,6 +26,7 @@ BITS = 64
 # Texts that share four fifths of their five-word shingles have been seen up to this many bits apart.
 NEAR_COPY_RADIUS = 8
 _BYTES_AT_ONCE = 2 * MEBIBYTE
+_TILES_AT_ONCE = 512
 _ENTRIES_PER_TASK = 2**20
 _MAX_LENGTH_WEIGHT = 12
 # The vote, +1 or -1, of each value of a byte on its eight bits.
@@ -94,7 +97,7 @@ def _distinct_fingerprints(rows: DataFrame) -> DataFrame:
 
 
 def _meetings(distinct: DataFrame, radius: int, bucket_limit: int) -> DataFrame:
-    """A ``fingerprint`` with the ``near`` ones that it meets in one tile. Any two meet in one tile only.
+    """Each ``tile`` of fingerprints, with what `_near_places` needs to let any two meet in one tile only.
 
     Keys are as long as it takes to bring the average bucket down to ``bucket_limit``. No key parts a family
     of near copies, so a larger bucket is dealt into lanes, and every two lanes are compared as one tile.
@@ -107,23 +110,13 @@ def _meetings(distinct: DataFrame, radius: int, bucket_limit: int) -> DataFrame:
     tasks = max(n_members * len(tables) // _ENTRIES_PER_TASK, distinct.sparkSession.sparkContext.defaultParallelism)
     members = distinct.repartition(tasks, "fingerprint").select(F.struct("*").alias("member"))
     masks = constant([table["mask"] for table in tables], "array<long>")
-    skipped = constant([table["skipped"] for table in tables], "array<array<long>>")[F.col("table_no")]
+    # The lists are filled up to one length with the block of all bits, in which no two fingerprints agree.
+    filled = [table["skipped"] + [-1] * (radius - len(table["skipped"])) for table in tables]
+    skipped = constant(filled, "array<array<long>>")[F.col("table_no")]
 
     def lane(member: Column) -> Column:
         return F.pmod(F.xxhash64(member.fingerprint), F.col("lanes"))
 
-    def near(member: Column) -> Column:
-        def meets_here(other: Column) -> Column:
-            differing = member.fingerprint.bitwiseXOR(other.fingerprint)
-            return (
-                (F.bit_count(differing) <= radius)
-                & (differing != 0)
-                & (lane(member) + lane(other) == F.col("low") + F.col("high"))
-                & F.forall(skipped, lambda block: differing.bitwiseAND(block) != 0)
-            )
-
-        return F.struct(member.fingerprint.alias("fingerprint"), F.filter("tile", meets_here).alias("near"))
-
     entered = members.select("member", F.posexplode(masks).alias("table_no", "mask"))
     entries = entered.selectExpr("member", "table_no", "member.fingerprint & mask AS key")
     crowded = materialize(entries.groupBy("table_no", "key").count().where(F.col("count") > bucket_limit))
@@ -133,17 +126,79 @@ def _meetings(distinct: DataFrame, radius: int, bucket_limit: int) -> DataFrame:
         .withColumn("lanes", F.coalesce(F.ceil(F.col("count") / bucket_limit), F.lit(1)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
         .withColumns({"low": F.least(own, "partner"), "high": F.greatest(own, "partner")})
-        .groupBy("table_no", "key", "lanes", "low", "high")
+        # Spark sorts the entries to collect them, fastest when the first column leaves few ties.
+        .groupBy("key", "table_no", "lanes", "low", "high")
         .agg(F.collect_list("member").alias("tile"))
         .where("size(tile) > 1")
-        .select(F.inline(F.filter(F.transform("tile", near), lambda found: F.size(found.near) > 0)))
+        .select("tile", F.transform("tile", lane).alias("own_lanes"), "low", "high", skipped.alias("skipped"))
     )
 
 
+def _near_places(tiles: pa.RecordBatch, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of the near members that meet in these tiles, laid end to end. Larger tiles must come first.
+
+    Each step compares all members with those ``gap`` places further on, so no array grows with the pairs.
+    """
+    sizes = pc.list_value_length(tiles["tile"]).to_numpy()
+    tile_of = np.repeat(np.arange(len(tiles)), sizes)
+    prints = tiles["tile"].flatten().field("fingerprint").to_numpy().astype(np.uint64)
+    lanes, lane_sums = tiles["own_lanes"].flatten().to_numpy(), pc.add(tiles["low"], tiles["high"]).to_numpy()
+    skipped = tiles["skipped"].flatten().to_numpy().astype(np.uint64).reshape(len(tiles), radius)
+    for gap in range(1, sizes[0]):
+        end = sizes[sizes > gap].sum()
+        differing = prints[: end - gap] ^ prints[gap:end]
+        one = np.flatnonzero(np.bitwise_count(differing) <= radius)
+        other, tile = one + gap, tile_of[one]
+        meet_here = (
+            (tile_of[other] == tile)
+            & (lanes[one] + lanes[other] == lane_sums[tile])
+            & (differing[one, None] & skipped[tile]).all(axis=1)
+        )
+        if meet_here.any():
+            yield one[meet_here], other[meet_here]
+
+
+def _list_pairs(tiles: pa.RecordBatch, radius: int) -> Iterator[pa.RecordBatch]:
+    prints = tiles["tile"].flatten().field("fingerprint").to_numpy()
+    for one, other in _near_places(tiles, radius):
+        pair = prints[one], prints[other]
+        yield pa.record_batch({"fingerprint": np.minimum(*pair), "other": np.maximum(*pair)})
+
+
+def _count_near(tiles: pa.RecordBatch, radius: int) -> Iterator[pa.RecordBatch]:
+    """For each member that meets near ones, their ``copies``, and the ``first_id`` among them and itself."""
+    prints, ids, copies = tiles["tile"].flatten().flatten()
+    # Ids may be null or texts, so their ranks are compared. Nulls come last.
+    by_id, ranks = pc.sort_indices(ids).to_numpy(), np.empty(len(ids), np.int64)
+    ranks[by_id] = np.arange(len(ids))
+    copies, totals, least = copies.to_numpy(), np.zeros(len(ids), np.int64), ranks.copy()
+    for pair in _near_places(tiles, radius):
+        for one, other in (pair, pair[::-1]):
+            totals[one] += copies[other]
+            least[one] = np.minimum(least[one], ranks[other])
+    counts = pa.record_batch({"fingerprint": prints, "first_id": ids.take(by_id[least]), "copies": totals})
+    yield counts.filter(totals > 0)
+
+
+def _compare(
+    tiles: DataFrame, radius: int, report: Callable[[pa.RecordBatch, int], Iterator[pa.RecordBatch]], schema: StructType
+) -> DataFrame:
+    """What ``report`` finds in the tiles, which it is given a few at a time, the larger ones first."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            by_size = np.argsort(-pc.list_value_length(batch["tile"]).to_numpy())
+            for start in range(0, len(batch), _TILES_AT_ONCE):
+                yield from report(batch.take(by_size[start : start + _TILES_AT_ONCE]), radius)
+
+    return tiles.mapInArrow(compare, schema)
+
+
 def near_pairs(rows: DataFrame, radius: int = NEAR_COPY_RADIUS, bucket_limit: int = 256) -> DataFrame:
     """Every two distinct values of ``fingerprint`` within ``radius`` bits, the greater as ``other``."""
-    met = _meetings(_distinct_fingerprints(rows), radius, bucket_limit)
-    return met.select("fingerprint", F.explode("near.fingerprint").alias("other")).where("fingerprint < other")
+    distinct = _distinct_fingerprints(rows)
+    schema = distinct.selectExpr("fingerprint", "fingerprint AS other").schema
+    return _compare(_meetings(distinct, radius, bucket_limit), radius, _list_pairs, schema)
 
 
 def find_near(rows: DataFrame, radius: int = NEAR_COPY_RADIUS, bucket_limit: int = 256) -> DataFrame:
@@ -155,11 +210,7 @@ def find_near(rows: DataFrame, radius: int = NEAR_COPY_RADIUS, bucket_limit: int
     not change the result. The rows are read twice, so store them first.
     """
     distinct = _distinct_fingerprints(rows)
-    met = _meetings(distinct, radius, bucket_limit).select(
-        "fingerprint",
-        F.array_min("near.first_id").alias("first_id"),
-        F.aggregate("near.copies", F.expr("0L"), lambda total, more: total + more).alias("copies"),
-    )
+    met = _compare(_meetings(distinct, radius, bucket_limit), radius, _count_near, distinct.schema)
     summary = distinct.unionByName(met).groupBy("fingerprint").agg(
         (F.sum("copies") - 1).alias("n_near"), F.min("first_id").alias("first_near_id")
     )

@@ -9,6 +9,7 @@ import xxhash
 
 from billwright.llm.fingerprints import find_near, near_pairs, simhash
 from tests.llm.support import corpus, edited, in_order, odd_rows, prose, words_of
+from tests.test_scale import plan_of
 
 
 def signed(bits):
@@ -75,5 +76,18 @@ def test_the_radius_is_sharp_with_keys_of_several_blocks(spark):
     assert sorted(found.collect()) == [(doc_id, 1 - doc_id % 2) for doc_id in range(800)]
 
 
+@pytest.mark.parametrize("id_type", ["long", "string"])
+def test_tiles_are_compared_in_batches_and_odd_rows_still_count(spark, id_type):
+    rows = [(1, -1), (1, -1), (None, 2**63 - 1), (4, -(2**63)), (3, 0), (5, None), (None, None)]
+    rows += [(None, 2**32 - 1), (None, 2**32 - 2)]
+    table = spark.createDataFrame(rows, "doc_id long, fingerprint long")
+    found = find_near(table.withColumn("doc_id", table.doc_id.cast(id_type)))
+    expected = [(1, 2, 1), (1, 2, 1), (None, 2, 1), (4, 1, 3), (3, 1, 3), (5, 0, 5), (None, 0, None)]
+    expected += [(None, 1, None)] * 2
+    assert Counter(found.selectExpr("bigint(doc_id)", "n_near", "bigint(first_near_id)").collect()) == Counter(expected)
+    plan = plan_of(found)
+    assert "MapInArrow" in plan and "bit_count" not in plan
+
+
 def test_empty_table(spark):
     assert find_near(corpus(spark, []).select("doc_id", simhash("text").alias("fingerprint"))).isEmpty()

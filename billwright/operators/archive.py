Type lines before they are shuffled in typed_invoice_lines

Symptom: typed_invoice_lines shuffled 139 MB for 0.04 GB of input (1,046,918 lines).
Evidence: 132 MB of that were the lines themselves, with amounts and dates still as text and whole descriptions of which only the product is kept.
Fix: typed_lines parses the values first and then picks the current lines, also for the reports that build on it. Superseded rows and copies are now parsed too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 536 -> 516 s, shuffle 2.27 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.49 GB, longest task 13 -> 21 s, peak JVM execution memory of a task 369 -> 303 MB; at 6 GB of input CPU 2169 -> 1922 s, shuffle 13.70 -> 5.33 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 2.94 GB, longest task 19 -> 34 s, peak JVM execution memory of a task 772 -> 252 MB; with hot keys, at 1 GB of input CPU 580 -> 472 s, shuffle 2.26 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.49 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 369 -> 303 MB.

@@ -142,7 +142,9 @@ def typed_columns(*names: str) -> list[Column]:
 
 def typed_lines(archive: DataFrame, *names: str) -> DataFrame:
     """``doc_id``, ``line_no`` and the named typed columns, or all of them, of the current lines."""
-    return computed_once(current_lines(archive).select("doc_id", "line_no", *typed_columns(*names)))
+    # Typing comes first: numbers and dates take less room in the shuffle and the sort than their texts.
+    typed = archive.select(*LINE_KEY, *typed_columns(*names))
+    return computed_once(current_lines(typed).drop("run_no"))
 
 
 def clean_lines(archive: DataFrame, templates: Iterable[SupplierTemplate]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Picking the current lines moves few bytes and keeps the right rows. All lines here are made up."""
 
 from collections import Counter
+from decimal import Decimal
 from itertools import product
 
 from pyspark.sql import functions as F
@@ -43,3 +44,20 @@ def test_lines_are_cleaned_once_and_before_they_are_shuffled(spark, made):
     with configured(spark, AS_IF_LARGE):
         after, _, before = plan_of(clean_extracted_lines(spark, made.folder).select("price")).partition("Exchange")
     assert (before.count("(nan,None)"), after.count("(nan,None)")) == (1, 0)
+
+
+def test_lines_are_typed_before_they_are_shuffled(spark):
+    typed = archive.typed_lines(spark.createDataFrame([(1, 1, 1, "€2.50")], LINES), "price")
+    with configured(spark, AS_IF_LARGE):
+        after, _, before = plan_of(typed.where("price > 0")).partition("Exchange")
+    assert (before.count("translate("), after.count("translate(")) == (1, 0)
+
+
+def test_typing_keeps_odd_lines_and_never_falls_back_on_an_older_run(spark):
+    rows = [(1, 1, 1, "5"), (1, 1, 2, "9" * 40), (1, 2, 1, "n/a"), (2, 1, 1, "(1,000.5)"), (2, 1, 1, "(1,000.5)")]
+    rows += [(None, 1, 1, "3"), (3, None, 1, None), (4, 1, None, "")]
+    typed = archive.typed_lines(spark.createDataFrame(rows, LINES), "price")
+    expected = [(1, 1, None), (2, 1, Decimal("-1000.5")), (None, 1, 3), (3, 1, None), (4, None, None)]
+    assert typed.columns == ["doc_id", "line_no", "price"]
+    assert Counter(typed.collect()) == Counter(expected)
+    assert archive.typed_lines(spark.createDataFrame([], LINES), "price").isEmpty()
